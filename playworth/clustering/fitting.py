@@ -14,8 +14,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playworth.clustering.medians import cluster_medians
-from playworth.clustering.points import Centres, Points, squared_euclidean
+from playworth.clustering.medians import MedianStep
+from playworth.clustering.points import Assignment, Centres, Points, squared_euclidean
 from playworth.functions.numbers import stable_sum
 
 MAX_ITERATIONS = 100
@@ -25,6 +25,9 @@ MAX_ITERATIONS = 100
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
+# One pass over the points: from the models' centres to the next centres of those that are ready.
+Step = Callable[[Mapping[int, Centres]], dict[int, Centres]]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -39,12 +42,6 @@ class Fit:
     iterations: int = 0
     converged: bool = False
 
-    @property
-    def last_move(self) -> float:
-        """The largest change of any coordinate in the last iteration."""
-        pairs = zip(chain(*self.assigned_by), chain(*self.centres), strict=True)
-        return max(abs(new - old) for old, new in pairs)
-
     def advanced(self, proposed: Centres, tolerance: float) -> Self:
         """The model one iteration later. A move within the tolerance is not made."""
         settled = all(
@@ -55,13 +52,6 @@ class Fit:
         return type(self)(centres, self.centres, self.iterations + 1, settled)
 
 
-class Method(NamedTuple):
-    """How to find the next centres of running fits, and the move that counts as none."""
-
-    recentre: Callable[[Points, Mapping[int, Fit]], dict[int, Centres]]
-    tolerance: float = ABSOLUTE_TOLERANCE
-
-
 class ClusterTotal(NamedTuple):
     """The number of points nearest to a centre, and their summed Manhattan distance to it."""
 
@@ -69,53 +59,40 @@ class ClusterTotal(NamedTuple):
     cost: float = 0.0
 
 
-def k_medians(precision: float = 0.0) -> Method:
-    """Manhattan distance and medians.
-
-    A ``precision`` above 0 accepts medians that far off and stops at moves that small, which
-    saves most passes over a very large audience.
-    """
+class MeanStep:
+    """The step of k-means, which unlike MLlib's can start from given centres."""
 
-    def recentre(points: Points, fits: Mapping[int, Fit]) -> dict[int, Centres]:
-        reach = {model: 2 * (fit.last_move or 1.0) for model, fit in fits.items()}
-        return cluster_medians(points, final_centres(fits), reach, precision)
-
-    return Method(recentre, max(precision, ABSOLUTE_TOLERANCE))
-
-
-def k_means() -> Method:
-    """Euclidean distance and means. Unlike MLlib's it starts from given centres."""
-
-    def recentre(points: Points, fits: Mapping[int, Fit]) -> dict[int, Centres]:
+    def __init__(self, points: Points, clusters: int) -> None:
         weight = F.col("weight")
-        means = (
-            points.assigned(final_centres(fits), squared_euclidean)
-            .groupBy("model", "cluster")
-            .agg(*[stable_sum(F.col(name) * weight) / F.sum(weight) for name in points.features])
-        )
-        moved = {(model, cluster): tuple(mean) for model, cluster, *mean in means.collect()}
-        return {
-            model: tuple(moved.get((model, cluster), old) for cluster, old in enumerate(fit.centres))
-            for model, fit in fits.items()
-        }
+        self._assign = Assignment(points, clusters, squared_euclidean)
+        self._means = [stable_sum(F.col(name) * weight) / F.sum(weight) for name in points.features]
 
-    return Method(recentre)
+    def __call__(self, models: Mapping[int, Centres]) -> dict[int, Centres]:
+        """Move each centre to the mean of the points nearest to it; without any it stays."""
+        moved = {model: list(centres) for model, centres in models.items()}
+        means = self._assign(models).groupBy("model", "cluster").agg(*self._means)
+        for model, cluster, *mean in means.collect():
+            moved[model][cluster] = tuple(mean)
+        return {model: tuple(centres) for model, centres in moved.items()}
 
 
 def fit_models(
     points: Points,
     starts: Mapping[int, Centres],
-    method: Method = k_medians(),
+    method: Callable[[Points, int], Step] = MedianStep,
     max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = ABSOLUTE_TOLERANCE,
 ) -> dict[int, Fit]:
-    """Iterate every model from its starting centres until it converges or runs out of iterations."""
+    """Iterate every model from its start until it converges or runs out of iterations."""
+    step = method(points, max(map(len, starts.values()), default=1))
     fits = {model: Fit(centres, centres) for model, centres in starts.items()}
-    for _ in range(max_iterations):
-        running = {model: fit for model, fit in fits.items() if not fit.converged}
-        if not running:
-            break
-        for model, proposed in method.recentre(points, running).items():
-            fits[model] = fits[model].advanced(proposed, method.tolerance)
+    while running := {
+        model: fit.centres
+        for model, fit in fits.items()
+        if not fit.converged and fit.iterations < max_iterations
+    }:
+        for model, proposed in step(running).items():
+            fits[model] = fits[model].advanced(proposed, tolerance)
     return fits
 
 
@@ -133,8 +110,9 @@ def cluster_totals(points: Points, models: Mapping[int, Centres]) -> dict[int, l
     """The size and cost of every cluster of every model, in one pass."""
     totals = {model: [ClusterTotal()] * len(centres) for model, centres in models.items()}
     if models:
+        assign = Assignment(points, max(map(len, models.values())))
         measured = (
-            points.assigned(models)
+            assign(models)
             .groupBy("model", "cluster")
             .agg(F.sum("weight"), stable_sum(F.col("distance") * F.col("weight")))
         )

@@ -18,9 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playworth.clustering.points import Centres, Points
+from playworth.clustering.points import Assignment, Centres, Points
 
-BINS = 4096
+BINS = 8192
 
 
 class _Range(NamedTuple):
@@ -46,81 +46,84 @@ class _Bin(NamedTuple):
         return self.least + spread / 2 if spread <= precision else None
 
 
-def cluster_medians(
-    points: Points,
-    models: Mapping[int, Centres],
-    reach: Mapping[int, float],
-    precision: float = 0.0,
-    bins: int = BINS,
-) -> dict[int, Centres]:
-    """The median of the points nearest to each centre; a centre without points stays put.
+class MedianStep:
+    """Moves centres to the medians of the points nearest to them in Manhattan distance.
 
-    ``reach`` is how far from its centres each model's medians are expected. A wrong guess costs
-    a pass but never changes the result. Medians are exact unless a ``precision`` is allowed.
+    Medians are exact unless a ``precision`` is allowed. A *cell* is one coordinate of one centre,
+    numbered through a model's centres in order.
     """
-    # A cell is one coordinate of one centre, numbered in the order of these flat lists.
-    medians = {model: list(chain(*centres)) for model, centres in models.items()}
-    ranges = {
-        model: [_Range(value - reach[model], 2 * reach[model]) for value in cells]
-        for model, cells in medians.items()
-    }
-    while ranges:
-        unfinished = set()
-        for (model, cell), middle in _middle_bins(points, models, ranges, bins).items():
-            median = _median(middle, precision)
-            if median is not None:
-                medians[model][cell] = median
-            else:
-                ranges[model][cell] = _Range(middle[0].least, middle[0].greatest - middle[0].least)
-                unfinished.add(model)
-        ranges = {model: ranges[model] for model in unfinished}
-    return {model: tuple(batched(cells, len(points.features))) for model, cells in medians.items()}
-
-
-def _median(middle: Sequence[_Bin], precision: float) -> float | None:
-    """The median, if the one or two bins that hold the middle ranks reveal it."""
-    total = middle[0].total
-    lower = middle[0].value_at((total + 1) // 2, precision)
-    upper = middle[-1].value_at(total // 2 + 1, precision)
-    return None if lower is None or upper is None else lower / 2 + upper / 2
-
-
-def _middle_bins(
-    points: Points, models: Mapping[int, Centres], ranges: Mapping[int, Sequence[_Range]], bins: int
-) -> dict[tuple[int, int], list[_Bin]]:
-    """One pass over the points: the bins with the middle ranks of each model and non-empty cell."""
-    assigned = points.assigned(
-        {model: models[model] for model in ranges},
-        starts={model: [each.start for each in cells] for model, cells in ranges.items()},
-        widths={model: [each.width for each in cells] for model, cells in ranges.items()},
-    )
-    cell = F.col("cluster") * len(points.features) + F.col("axis")
-    position = (F.col("value") - F.get("starts", cell)) / F.get("widths", cell) * bins
-    bin_number = F.floor(F.least(F.greatest(position, F.lit(-1.0)), F.lit(bins + 1.0)))
-    histogram = (
-        assigned.select("*", F.posexplode(F.array(*points.features)).alias("axis", "value"))
-        .groupBy("model", cell.alias("cell"), bin_number.alias("bin"))
-        .agg(
+
+    def __init__(
+        self, points: Points, clusters: int, precision: float = 0.0, bins: int = BINS
+    ) -> None:
+        self._assign = Assignment(points, clusters)
+        self._size = len(points.features)
+        self._precision = precision
+        self._reach: dict[int, float] = defaultdict(lambda: 2.0)
+        self._narrowed: dict[int, list[_Range]] = {}
+
+        cell = F.col("cluster") * self._size + F.col("axis")
+        position = (F.col("value") - F.get("starts", cell)) / F.get("widths", cell) * bins
+        bin_number = F.floor(F.least(F.greatest(position, F.lit(-1.0)), F.lit(bins + 1.0)))
+        self._values = F.posexplode(F.array(*points.features)).alias("axis", "value")
+        self._bin_key = [F.col("model"), cell.alias("cell"), bin_number.alias("bin")]
+        self._bin_figures = [
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
             F.sum("weight").alias("size"),
+        ]
+        so_far = Window.partitionBy("model", "cell").orderBy("bin")
+        overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        self._ranks = {"rank": F.sum("size").over(so_far), "total": F.sum("size").over(overall)}
+
+    def __call__(self, models: Mapping[int, Centres]) -> dict[int, Centres]:
+        """Make one pass, and return the new centres of the models whose medians are all known.
+
+        The other models go on in narrower ranges when they are passed again. A centre without
+        points stays where it is.
+        """
+        ranges = {model: self._ranges(model, centres) for model, centres in models.items()}
+        medians = {model: list(chain(*centres)) for model, centres in models.items()}
+        for (model, cell), middle in self._middle_bins(models, ranges).items():
+            total = middle[0].total
+            lower = middle[0].value_at((total + 1) // 2, self._precision)
+            upper = middle[-1].value_at(total // 2 + 1, self._precision)
+            if lower is None or upper is None:
+                ranges[model][cell] = _Range(middle[0].least, middle[0].greatest - middle[0].least)
+                self._narrowed[model] = ranges[model]
+            else:
+                medians[model][cell] = lower / 2 + upper / 2
+
+        moved = {}
+        for model in models.keys() - self._narrowed.keys():
+            pairs = zip(chain(*models[model]), medians[model], strict=True)
+            self._reach[model] = 2 * max(abs(new - old) for old, new in pairs) or 2.0
+            moved[model] = tuple(batched(medians[model], self._size))
+        return moved
+
+    def _ranges(self, model: int, centres: Centres) -> list[_Range]:
+        """Where to search: twice the last move around the centres. A miss only costs a pass."""
+        reach = self._reach[model]
+        around = [_Range(value - reach, 2 * reach) for value in chain(*centres)]
+        return self._narrowed.pop(model, around)
+
+    def _middle_bins(
+        self, models: Mapping[int, Centres], ranges: Mapping[int, Sequence[_Range]]
+    ) -> dict[tuple[int, int], list[_Bin]]:
+        """The one or two bins that hold the middle ranks of each model's non-empty cells."""
+        assigned = self._assign(
+            models,
+            starts={model: [each.start for each in cells] for model, cells in ranges.items()},
+            widths={model: [each.width for each in cells] for model, cells in ranges.items()},
+        )
+        middle = (
+            assigned.select("*", self._values)
+            .groupBy(*self._bin_key)
+            .agg(*self._bin_figures)
+            .withColumns(self._ranks)
+            .where("2 * rank >= total AND 2 * (rank - size) <= total")
         )
-    )
-    in_order = Window.partitionBy("model", "cell").orderBy("bin")
-    start = Window.unboundedPreceding
-    last_rank = F.sum("size").over(in_order.rowsBetween(start, Window.currentRow))
-    total = F.sum("size").over(in_order.rowsBetween(start, Window.unboundedFollowing))
-    middle = histogram.select(
-        "model",
-        "cell",
-        "least",
-        "greatest",
-        (last_rank - F.col("size") + 1).alias("first_rank"),
-        last_rank.alias("last_rank"),
-        total.alias("total"),
-    ).where("2 * last_rank >= total AND 2 * (first_rank - 1) <= total")
-
-    by_cell = defaultdict(list)
-    for model, cell_number, *figures in sorted(middle.collect()):
-        by_cell[model, cell_number].append(_Bin(*figures))
-    return by_cell
+        by_cell = defaultdict(list)
+        for model, cell, _, least, greatest, size, rank, total in sorted(middle.collect()):
+            by_cell[model, cell].append(_Bin(least, greatest, rank - size + 1, rank, total))
+        return by_cell

@@ -1,6 +1,7 @@
 """Fitted models as result tables. ``rows`` hold finite values in the columns named by ``features``."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +10,18 @@ from playworth.clustering import selection
 from playworth.clustering.fitting import (
     ClusterTotal,
     Fit,
+    MeanStep,
     cluster_totals,
     final_centres,
     fit_models,
-    k_means,
-    k_medians,
     labelling_centres,
 )
+from playworth.clustering.medians import MedianStep
 from playworth.clustering.points import Centres, held_points, nearest_cluster, squared_euclidean
 from playworth.functions.literals import small_table
 from playworth.functions.numbers import stable_mean
 from playworth.operators.joins import stack
+from playworth.session import concurrently
 from playworth.sources.scratch import materialise
 
 # Groups are fitted so many at a time, which bounds the centres that travel with each pass.
@@ -47,7 +49,8 @@ def fit_kmedians_roughly(
     Sizes and costs are still exact for the centres returned.
     """
     with held_points(rows, features) as points:
-        fits = fit_models(points, {0: start}, k_medians(precision))
+        rough_medians = partial(MedianStep, precision=precision)
+        fits = fit_models(points, {0: start}, rough_medians, tolerance=precision)
         totals = cluster_totals(points, final_centres(fits))
     table = small_table(rows.sparkSession, _fit_rows(fits[0], totals[0]), **_fit_columns(features))
     return table.drop("rounds", "converged")
@@ -79,11 +82,13 @@ def fit_kmedians_by_group(
 def centre_drift(rows: DataFrame, features: Sequence[str], saved: Centres) -> DataFrame:
     """Where one exact iteration would move each saved centre, and the Manhattan ``drift`` there."""
     with held_points(rows, features) as points:
-        moved = k_medians().recentre(points, {0: Fit(saved, saved)})[0]
+        step, found = MedianStep(points, len(saved)), {}
+        while not found:
+            found = step({0: saved})
         totals = cluster_totals(points, {0: saved})[0]
     table = [
         (cluster, *total, *new, sum(abs(a - b) for a, b in zip(old, new, strict=True)))
-        for cluster, (old, new, total) in enumerate(zip(saved, moved, totals, strict=True))
+        for cluster, (old, new, total) in enumerate(zip(saved, found[0], totals, strict=True))
     ]
     return small_table(
         rows.sparkSession,
@@ -142,9 +147,12 @@ def compare_with_kmeans(rows: DataFrame, features: Sequence[str], start: Centres
     ``shared_count`` of a cluster's points are in the k-medians cluster of the same number, too.
     """
     with held_points(rows, features) as points:
-        enough = _has_enough(cluster_totals(points, {0: start})[0])
-        means = fit_models(points, {0: start}, k_means())[0]
-        medians = fit_models(points, {0: start})[0]
+        enough = points.count >= len(start)
+        means, medians = concurrently(
+            rows.sparkSession,
+            lambda: fit_models(points, {0: start}, MeanStep)[0],
+            lambda: fit_models(points, {0: start}, MedianStep)[0],
+        )
     centres = [(cluster, *centre) for cluster, centre in enumerate(means.centres)] if enough else []
     members = (
         rows.withColumn("cluster", nearest_cluster(features, means.assigned_by, squared_euclidean))
@@ -172,12 +180,8 @@ def _distinct_batches(rows: DataFrame, column: str, size: int) -> Iterator[list[
         remaining = values.where(F.col(column) > batch[-1])
 
 
-def _has_enough(totals: Sequence[ClusterTotal]) -> bool:
-    return sum(total.point_count for total in totals) >= len(totals)
-
-
 def _fit_rows(fit: Fit, totals: Sequence[ClusterTotal]) -> list[tuple]:
-    if not _has_enough(totals):
+    if sum(total.point_count for total in totals) < len(totals):
         return []
     return [
         (cluster, *centre, *total, fit.iterations, fit.converged)

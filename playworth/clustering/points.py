@@ -17,6 +17,9 @@ Point = tuple[float, ...]
 Centres = tuple[Point, ...]
 Metric = Callable[[Sequence[Column]], Column]
 
+MIN_POINTS_PER_TASK = 5_000
+MAX_POINTS_PER_TASK = 4_000_000
+
 
 def manhattan(differences: Sequence[Column]) -> Column:
     """The sum of the absolute differences."""
@@ -41,54 +44,21 @@ def nearest_cluster(features: Sequence[str], centres: Centres, metric: Metric =
 
 @dataclass(frozen=True)
 class Points:
-    """Distinct points with the ``weight`` of their repeats, held ready for many passes.
+    """Distinct points with the ``weight`` of their repeats, which add up to ``count``.
 
-    Models are numbered from 0. Every model sees all points, unless the points have a ``group``:
+    Models are known by a number. Every model sees all points, unless the points have a ``group``:
     each model then sees those of the group with its number.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
-
-    def assigned(
-        self,
-        models: Mapping[int, Centres],
-        metric: Metric = manhattan,
-        **settings: Mapping[int, Sequence[float]],
-    ) -> DataFrame:
-        """A row per point and ``model``, with its nearest ``cluster`` and ``distance`` there.
-
-        All models are served by one scan. Each of ``settings`` becomes an array column that holds
-        the model's values.
-        """
-        grouped = "group" in self.rows.columns
-        by_group: list[list[dict]] = [[] for _ in range(max(models) + 1 if grouped else 1)]
-        for model, centres in models.items():
-            arrays = {name: values[model] for name, values in settings.items()}
-            described = {"model": model, "centres": list(chain(*centres)), **arrays}
-            by_group[model if grouped else 0].append(described)
-        fields = ", ".join(f"{name}: array<double>" for name in ("centres", *settings))
-        table = constant(by_group, f"array<array<struct<model: int, {fields}>>>")
-
-        # A model with fewer centres than the largest has null distances in the spare places.
-        size = len(self.features)
-        places = [
-            [F.get("centres", cluster * size + axis) for axis in range(size)]
-            for cluster in range(max(map(len, models.values())))
-        ]
-        return (
-            self.rows.select("*", F.inline(F.get(table, "group" if grouped else 0)))
-            .select("*", _distances(self.features, places, metric).alias("distances"))
-            .select(
-                "*",
-                _nearest(F.col("distances")).alias("cluster"),
-                F.array_min("distances").alias("distance"),
-            )
-        )
+    count: int
 
 
 @contextmanager
-def held_points(rows: DataFrame, features: Sequence[str], group: Column | None = None) -> Iterator[Points]:
+def held_points(
+    rows: DataFrame, features: Sequence[str], group: Column | None = None
+) -> Iterator[Points]:
     """Hold the finite ``features`` of rows as :class:`Points` for the length of a fit.
 
     Equal points collapse into one, so a value that most users share costs one row. The points
@@ -96,11 +66,58 @@ def held_points(rows: DataFrame, features: Sequence[str], group: Column | None =
     whatever the rows came from.
     """
     keys = list(features) if group is None else [*features, group.cast("int").alias("group")]
-    weighted = materialise(rows.groupBy(*keys).agg(F.count("*").alias("weight"))).persist()
+    weighted = materialise(rows.groupBy(*keys).agg(F.count("*").alias("weight")))
+    distinct, count = weighted.agg(F.count("*"), F.sum("weight")).first()
+
+    # Points are few bytes but much work, so their number sets the tasks rather than their size.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, distinct // MIN_POINTS_PER_TASK), distinct // MAX_POINTS_PER_TASK + 1)
+    held = weighted.repartition(tasks, *features).persist()
     try:
-        yield Points(weighted, tuple(features))
+        # Once Spark knows that one task's worth is one partition, it plans no shuffles for it.
+        yield Points(held.coalesce(1) if tasks == 1 else held, tuple(features), count or 0)
     finally:
-        weighted.unpersist()
+        held.unpersist()
+
+
+class Assignment:
+    """Pairs points with the nearest centre of many models in one scan, pass after pass.
+
+    The expressions are built once, for models of up to ``clusters`` centres. Only a literal with
+    the centres changes between passes, so all passes run the same compiled code.
+    """
+
+    def __init__(self, points: Points, clusters: int, metric: Metric = manhattan) -> None:
+        self._points = points
+        self._grouped = "group" in points.rows.columns
+        size = len(points.features)
+        # A model with fewer centres has null distances in the spare places.
+        places = [
+            [F.get("centres", cluster * size + axis) for axis in range(size)]
+            for cluster in range(clusters)
+        ]
+        self._results = [
+            _distances(points.features, places, metric).alias("distances"),
+            _nearest(F.col("distances")).alias("cluster"),
+            F.array_min("distances").alias("distance"),
+        ]
+
+    def __call__(
+        self, models: Mapping[int, Centres], **settings: Mapping[int, Sequence[float]]
+    ) -> DataFrame:
+        """A row per point and ``model``, with its nearest ``cluster`` and the ``distance`` there.
+
+        Each of ``settings`` becomes an array column that holds the values of the row's model.
+        """
+        groups: list[list[dict]] = [[] for _ in range(max(models) + 1 if self._grouped else 1)]
+        for model, centres in models.items():
+            arrays = {name: values[model] for name, values in settings.items()}
+            described = {"model": model, "centres": list(chain(*centres)), **arrays}
+            groups[model if self._grouped else 0].append(described)
+        fields = ", ".join(f"{name}: array<double>" for name in ("centres", *settings))
+        table = constant(groups, f"array<array<struct<model: int, {fields}>>>")
+        own_models = F.get(table, "group" if self._grouped else 0)
+        return self._points.rows.select("*", F.inline(own_models)).select("*", *self._results)
 
 
 def _distances(

@@ -16,7 +16,7 @@ from playworth.clustering.fitting import (
     labelling_centres,
     total_costs,
 )
-from playworth.clustering.points import Points, nearest_cluster
+from playworth.clustering.points import Assignment, Points, nearest_cluster
 
 
 class CurvePoint(NamedTuple):
@@ -76,16 +76,14 @@ def restarts(
     points: Points, clusters: int, seeds: Sequence[int], max_iterations: int = MAX_ITERATIONS
 ) -> list[Restart]:
     """Fit from a random start per seed and mark the cheapest. Too few points give no fits."""
-    drawn = draw_centres(points, clusters, seeds)
-    starts = {seed: centres for seed, centres in drawn.items() if len(centres) == clusters}
-    if not starts:
+    if points.count < clusters:
         return []
-    fits = fit_models(points, starts, max_iterations=max_iterations)
+    fits = fit_models(points, draw_centres(points, clusters, seeds), max_iterations=max_iterations)
     models = final_centres(fits)
     costs = total_costs(points, models)
     best = min(costs, key=lambda seed: (costs[seed], seed))
     overlaps = (
-        points.assigned(models)
+        Assignment(points, clusters)(models)
         .groupBy("model", "cluster", nearest_cluster(points.features, models[best]))
         .agg(F.sum("weight"))
     )

@@ -1,5 +1,9 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session of the command line, and running independent work side by side in one."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -16,3 +20,10 @@ def job_session(name: str) -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, in the caller's job group; results are in order."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

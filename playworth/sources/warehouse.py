@@ -1,12 +1,14 @@
 """Access to the warehouse tables, in batch and as streams."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playworth.functions.literals import empty_table
+from playworth.session import concurrently
 from playworth.sources import files
 from playworth.sources.schemas import TABLES, Schema, conform, ddl
 
@@ -74,9 +76,11 @@ class Warehouse:
         """One table, with its declared schema unless the caller needs other columns."""
         return read_table(self.spark, self.location(name), schema or TABLES[name])
 
-    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def tables(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, all checked before the caller does any work."""
-        return {name: self.table(name) for name in names}
+        # Listing a table's files and reading a footer is mostly waiting, so it is overlapped.
+        opened = concurrently(self.spark, *[partial(self.table, name) for name in names])
+        return dict(zip(names, opened, strict=True))
 
     def stream(self, name: str, schema: Schema | None = None) -> DataFrame:
         """One table as a stream of the files that it has and gets."""
