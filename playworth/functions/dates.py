@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MASK_DAYS = 63
+
 
 def clock_time(moment: datetime) -> Column:
     """A literal timestamp without a zone, comparable with the warehouse's UTC clock times."""
@@ -16,17 +18,17 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def weekday_bit(day: Column | str) -> Column:
-    """A date's weekday as one bit of a seven-bit mask.
+def day_bit(day_number: Column) -> Column:
+    """One day of a period of up to :data:`MASK_DAYS` days, numbered from 0, as a bit of a mask.
 
-    Masks combine with ``bit_or``, so the distinct days of a week can be counted from partial
-    aggregates, and in a stream, without shuffling the dates themselves.
+    Masks combine with ``bit_or``, so distinct days can be counted from partial aggregates, and in
+    a stream, without shuffling the dates themselves.
     """
-    return F.call_function("shiftleft", F.lit(1), F.weekday(day))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day_number)
 
 
-def count_weekdays(mask: Column | str) -> Column:
-    """The number of days in a mask of :func:`weekday_bit` values."""
+def count_days(mask: Column | str) -> Column:
+    """The number of days in a mask of :func:`day_bit` values."""
     return F.bit_count(mask).cast("bigint")
 
 

@@ -9,9 +9,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.nulls import present
-from playworth.functions.numbers import log_scale, stable_mean, stable_sum
+from playworth.functions.dates import count_days, day_bit
+from playworth.functions.numbers import log_scale, stable_sum
 from playworth.operators.joins import lookup
+from playworth.operators.play import play_near
 
 LOOKBACK_DAYS = 56
 ACTIVE_DAYS = 28
@@ -25,7 +26,7 @@ HABITS = (
     "log_tenure",
     "log_amount_7",
     "log_amount_28",
-    "typical_log_amount",
+    "log_daily_amount",
 )
 
 
@@ -35,36 +36,27 @@ def user_habits(play: DataFrame, as_of_dates: DataFrame, amount: str) -> DataFra
     ``amount`` is the money column that they measure. ``idle_days``, the ``active_days`` and the
     ``daily_amount`` on those come along.
     """
-    # One row per distinct date and day of lookback, however many users there are.
-    calendar = F.broadcast(
-        as_of_dates.select("as_of")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(LOOKBACK_DAYS))))
-        .withColumn("aggregated_at", F.date_sub("as_of", "age"))
+    recent = play_near(play, as_of_dates.select("as_of"), range(-LOOKBACK_DAYS, 0)).withColumns(
+        {"age": -F.col("offset"), "amount": F.col(amount).cast("double")}
     )
-    user_days = (
-        play.where(present("ggpass_id"))
-        .join(calendar, "aggregated_at", "left_semi")
-        .groupBy("ggpass_id", "aggregated_at")
-        .agg(F.greatest(F.sum(amount).cast("double"), F.lit(0.0)).alias("amount"))
-    )
-    age, spent = F.col("age"), F.col("amount")
-    return (
-        user_days.join(calendar, "aggregated_at")
-        .groupBy("ggpass_id", "as_of")
-        .agg(
-            *[F.log1p(F.count_if(age <= days)).alias(f"log_days_{days}") for days in (7, 14, 28, 56)],
-            F.log((LOOKBACK_DAYS + 1) / F.min(age)).alias("freshness"),
-            F.log1p(F.max(age)).alias("log_tenure"),
-            *[
-                log_scale(stable_sum(F.when(age <= days, spent).otherwise(0.0))).alias(f"log_amount_{days}")
-                for days in (7, 28)
-            ],
-            stable_mean(log_scale(spent)).alias("typical_log_amount"),
-            F.min(age).alias("idle_days"),
-            F.count("*").alias("active_days"),
-            stable_mean(spent).alias("daily_amount"),
-        )
+    age = F.col("age")
+
+    def days_within(days: int) -> Column:
+        return count_days(F.bit_or(day_bit(age - 1)).bitwiseAND(2**days - 1))
+
+    def amount_within(days: int) -> Column:
+        return F.greatest(stable_sum(F.when(age <= days, F.col("amount"))), F.lit(0.0))
+
+    daily_amount = amount_within(LOOKBACK_DAYS) / days_within(LOOKBACK_DAYS)
+    return recent.groupBy("ggpass_id", "as_of").agg(
+        *[F.log1p(days_within(days)).alias(f"log_days_{days}") for days in (7, 14, 28, 56)],
+        F.log((LOOKBACK_DAYS + 1) / F.min(age)).alias("freshness"),
+        F.log1p(F.max(age)).alias("log_tenure"),
+        *[log_scale(amount_within(days)).alias(f"log_amount_{days}") for days in (7, 28)],
+        log_scale(daily_amount).alias("log_daily_amount"),
+        F.min(age).alias("idle_days"),
+        days_within(LOOKBACK_DAYS).alias("active_days"),
+        daily_amount.alias("daily_amount"),
     )
 
 

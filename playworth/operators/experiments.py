@@ -5,10 +5,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playworth.functions.dates import count_days, day_bit
 from playworth.functions.nulls import present
 from playworth.functions.numbers import ratio_or_null, stable_sum
 from playworth.operators.joins import stack
 from playworth.operators.ordered import OrderedRows
+from playworth.operators.play import play_near
 from playworth.operators.versions import first_per_key
 
 
@@ -73,31 +75,26 @@ def dated_offers(bonus_offers: DataFrame) -> DataFrame:
 def play_around_mailings(
     valued_play: DataFrame, bonus_offers: DataFrame, window_days: int
 ) -> DataFrame:
-    """Days played and theoretical win of each user who played around a ``send_date``.
+    """How the play of each user changed around each ``send_date``, if there was any.
 
-    The ``_after`` columns cover ``window_days`` from that date on, and the ``_before`` columns as
-    many days up to it.
+    ``days_after`` covers ``window_days`` from that date on. ``days_change`` and ``theo_change``
+    compare this window with the equally long one before it.
     """
-    # Two windows of rows per distinct date, however many offers there are.
-    calendar = F.broadcast(
-        dated_offers(bonus_offers)
-        .select("send_date")
-        .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(-window_days), F.lit(window_days - 1))))
-        .withColumn("aggregated_at", F.date_add("send_date", "offset"))
-    )
-    user_days = (
-        valued_play.join(calendar, "aggregated_at", "left_semi")
-        .groupBy("ggpass_id", "aggregated_at")
-        .agg(F.sum("theo_win").alias("theo"))
+    send_dates = dated_offers(bonus_offers).select("send_date")
+    nearby = play_near(valued_play, send_dates, range(-window_days, window_days))
+    is_after = F.col("offset") >= 0
+    theo = F.coalesce(F.col("theo_win").cast("double"), F.lit(0.0))
+    days = F.bit_or(day_bit(F.col("offset") + window_days))
+    days_after = count_days(F.shiftright(days, window_days))
+    return (
+        nearby.withColumn("signed_theo", F.when(is_after, 1).otherwise(-1) * theo)
+        .groupBy("ggpass_id", "send_date")
+        .agg(
+            days_after.alias("days_after"),
+            (2 * days_after - count_days(days)).alias("days_change"),
+            stable_sum(F.col("signed_theo")).alias("theo_change"),
+        )
     )
-    totals = []
-    for side, within in (("before", F.col("offset") < 0), ("after", F.col("offset") >= 0)):
-        totals += [
-            F.count_if(within).alias(f"days_{side}"),
-            F.coalesce(F.sum(F.when(within, F.col("theo"))), F.lit(0)).cast("double").alias(f"theo_{side}"),
-        ]
-    return user_days.join(calendar, "aggregated_at").groupBy("ggpass_id", "send_date").agg(*totals)
 
 
 def measured_lift(bonus_offers: DataFrame, valued_play: DataFrame, window_days: int = 7) -> DataFrame:
@@ -118,7 +115,7 @@ def measured_lift(bonus_offers: DataFrame, valued_play: DataFrame, window_days:
     )
 
     def lift(measure: str) -> Column:
-        change = F.coalesce(F.col(f"{measure}_after") - F.col(f"{measure}_before"), F.lit(0.0))
+        change = F.coalesce(f"{measure}_change", F.lit(0.0))
         of_treated, of_controls = (
             ratio_or_null(stable_sum(change * F.col(arm)), F.sum(arm))
             for arm in ("treated", "controls")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP
-from playworth.functions.dates import count_weekdays, week_start, weekday_bit
+from playworth.functions.dates import MASK_DAYS, count_days, day_bit, week_start
 from playworth.functions.money import money_totals, theo_win
 from playworth.functions.nulls import present
 from playworth.operators.joins import lookup
@@ -62,7 +62,7 @@ def with_theo(
 def with_week(gameplay: DataFrame) -> DataFrame:
     """Add each row's ``game_week`` and its day as the mask ``weekdays``."""
     day = F.col("aggregated_at")
-    return gameplay.withColumns({"game_week": week_start(day), "weekdays": weekday_bit(day)})
+    return gameplay.withColumns({"game_week": week_start(day), "weekdays": day_bit(F.weekday(day))})
 
 
 def weekly_totals(play: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,7 +74,7 @@ def weekly_totals(play: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_days_played(totals: DataFrame) -> DataFrame:
     """Replace the ``weekdays`` mask of weekly totals by the number of ``days_played``."""
-    return totals.withColumn("days_played", count_weekdays("weekdays")).drop("weekdays")
+    return totals.withColumn("days_played", count_days("weekdays")).drop("weekdays")
 
 
 def user_weeks(valued_play: DataFrame) -> DataFrame:
@@ -86,3 +86,20 @@ def user_weeks(valued_play: DataFrame) -> DataFrame:
 def active_user_weeks(valued_play: DataFrame) -> DataFrame:
     """The :func:`user_weeks` in which more was staked than reversed."""
     return user_weeks(valued_play).where(has_stake())
+
+
+def play_near(play: DataFrame, dates: DataFrame, offsets: range) -> DataFrame:
+    """Pair users' play with each date that it lies one of the ``offsets`` in days after.
+
+    ``dates`` has a single column, which is added together with the ``offset``.
+    """
+    if len(offsets) > MASK_DAYS:
+        raise ValueError(f"a window covers at most {MASK_DAYS} days")
+    (name,) = dates.columns
+    calendar = (
+        dates.distinct()
+        .withColumn("offset", F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]))))
+        .withColumn("aggregated_at", F.date_add(name, "offset"))
+    )
+    # One window of rows per calendar date, however large the table that the dates come from.
+    return play.where(present("ggpass_id")).join(F.broadcast(calendar), "aggregated_at")

@@ -13,7 +13,7 @@ from playworth.functions.dates import first_midnight, week_start
 from playworth.functions.money import THEO_TOTAL, money_totals, rtp_or_default, theo_win
 from playworth.functions.nulls import present
 from playworth.functions.numbers import ratio_or_null
-from playworth.operators.joins import as_of_day
+from playworth.operators.joins import as_of_day, lookup
 from playworth.operators.ordered import OrderedRows
 from playworth.operators.play import has_stake, with_theo, with_week
 from playworth.operators.versions import latest_per_key
@@ -25,22 +25,25 @@ def kpi_rollup(valued_play: DataFrame) -> DataFrame:
     ``grain`` tells a subtotal from a group whose brand or site is null.
     """
     levels = ("game_week", "brand_id", "site_id")
-    # The rollup copies its input once per grain, so it gets user totals rather than raw play.
-    per_user = (
-        with_week(valued_play.where(F.isnotnull("aggregated_at")))
-        .groupBy(*levels, "ggpass_id")
-        .agg(*money_totals())
-    )
+    dated = with_week(valued_play.where(present("aggregated_at")))
     grain = (
         F.when(F.grouping("game_week") == 1, "total")
         .when(F.grouping("brand_id") == 1, "week")
         .when(F.grouping("site_id") == 1, "brand")
         .otherwise("site")
+        .alias("grain")
     )
-    return (
-        per_user.rollup(*levels)
-        .agg(grain.alias("grain"), *money_totals(), F.count_distinct("ggpass_id").alias("active_users"))
-        .select("grain", *levels, "bet", "ggr", "theo_win", "active_users")
+    # A rollup copies its input once per grain, so each measure is first reduced as far as it can
+    # be: money to a few rows per week, and users to one row each per site and week.
+    money = dated.groupBy(*levels).agg(*money_totals()).rollup(*levels).agg(grain, *money_totals())
+    users = (
+        dated.select(*levels, "ggpass_id")
+        .distinct()
+        .rollup(*levels)
+        .agg(grain, F.count_distinct("ggpass_id").alias("active_users"))
+    )
+    return lookup(money, users, ["grain", *levels], null_safe=True).select(
+        "grain", *levels, "bet", "ggr", "theo_win", "active_users"
     )
 
 

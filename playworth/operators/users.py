@@ -26,7 +26,7 @@ def user_averages(weekly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Means cover the rows that exist; idle weeks are not added. Rows without a user are ignored.
     """
     return (
-        weekly.where(F.col("ggpass_id") != "")
+        weekly.where(F.isnotnull("ggpass_id"))
         .groupBy(*by, "ggpass_id")
         .agg(F.count("*").alias("week_rows"), *_weekly_means(weekly))
     )
@@ -65,8 +65,8 @@ def lapsed_users(
         .withColumn("idle_days", F.datediff(F.lit(today), "last_played"))
         .where(F.col("idle_days") >= min_idle_days)
     )
-    valuable = user_averages(weekly).where(worth_targeting(min_weekly_theo)).drop("week_rows")
-    return valuable.join(last_stakes, "ggpass_id")
+    valuable = user_averages(_mailable(weekly)).where(worth_targeting(min_weekly_theo))
+    return valuable.drop("week_rows").join(last_stakes, "ggpass_id")
 
 
 def provider_audiences(
@@ -76,7 +76,7 @@ def provider_audiences(
 
     ``exclusive_users`` are the targeted users whom no other provider's campaign would reach.
     """
-    users = user_averages(provider_weeks, by=["provider"])
+    users = user_averages(_mailable(provider_weeks), by=["provider"])
     targeted = worth_targeting(min_weekly_theo)
     campaigns = users.groupBy("ggpass_id").agg(F.count_if(targeted).alias("campaigns"))
     pooled_adt = ratio_or_null(
@@ -97,6 +97,11 @@ def provider_audiences(
     )
 
 
+def _mailable(weekly: DataFrame) -> DataFrame:
+    """The rows whose user id survives the CSV export, where empty text is no id."""
+    return weekly.where(F.col("ggpass_id") != "")
+
+
 def _weekly_means(weekly: DataFrame) -> list[Column]:
     types = dict(weekly.dtypes)
     means = []

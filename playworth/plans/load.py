@@ -12,8 +12,8 @@ from playworth.functions.money import BET_TOTAL, GGR_TOTAL
 from playworth.functions.nulls import present
 from playworth.operators.joins import stack
 from playworth.sources import files
-from playworth.sources.schemas import DELIVERED_GAMEPLAY, ddl
-from playworth.sources.warehouse import read_so_far, read_table
+from playworth.sources.schemas import DELIVERED_GAMEPLAY, conform, ddl
+from playworth.sources.warehouse import read_so_far
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ class PlayStore:
     spark: SparkSession
     folder: str
 
-    def load(self, delivery_path: str, name: str) -> bool:
-        """Load a Parquet delivery under its unique name; false if that was done before."""
+    def load(self, delivery: DataFrame, name: str) -> bool:
+        """Load a delivery under its unique name; false if that was done before."""
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery name has letters, digits, '_', '.' and '-': {name!r}")
         receipt = f"{self.folder}/gameplay_receipts/{name}"
@@ -41,7 +41,7 @@ class PlayStore:
             log.info("delivery %s is loaded already", name)
             return False
 
-        rows = read_table(self.spark, delivery_path, DELIVERED_GAMEPLAY)
+        rows = conform(delivery, DELIVERED_GAMEPLAY, f"delivery {name}")
         rows = rows.withColumn("delivery", F.lit(name))
         valid = present("aggregated_at", "gp_id")
         reason = F.when(F.isnull("aggregated_at"), "no_date").otherwise("no_player")
@@ -49,7 +49,7 @@ class PlayStore:
         facts = rows.where(valid).hint("rebalance", "aggregated_at")
         _replace_partitions(facts, self._facts, "aggregated_at", "delivery")
         _replace_partitions(rows.where(~valid).withColumn("reason", reason), self._quarantine, "delivery")
-        files.write_text(self.spark, receipt, delivery_path)
+        files.write_text(self.spark, receipt, "loaded")
         return True
 
     def facts(self) -> DataFrame:

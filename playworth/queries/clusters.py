@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playworth.clustering import model_tables, segments
 from playworth.clustering.silhouette import mean_silhouettes
-from playworth.clustering.value_space import FEATURES, label_users, value_points
+from playworth.clustering.value_space import FEATURES
 from playworth.operators.offers import THEO
-from playworth.queries.standard import CAMPAIGN, MIN_WEEKLY_THEO, SAVED_CENTRES, SEED
-from playworth.sources.warehouse import Warehouse
-
-
-def cohort_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the uploaded list that can be clustered, with their coordinates."""
-    return value_points(Warehouse(spark, data_dir).table("cohort"), MIN_WEEKLY_THEO)
-
+from playworth.queries.standard import CAMPAIGN, SAVED_CENTRES, SEED, cohort_points, labelled_cohort
 
 _POINTS = """
 SELECT * EXCLUDE (cluster), log10(avg_weekly_theo_win + 1) AS log_theo,
@@ -21,13 +14,6 @@ SELECT * EXCLUDE (cluster), log10(avg_weekly_theo_win + 1) AS log_theo,
 FROM cohort WHERE isfinite(avg_weekly_theo_win) AND isfinite(avg_weekly_days_played)
   AND avg_weekly_theo_win >= 10
 """
-
-
-def labelled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`cohort_points` in the clusters of the saved centres."""
-    return label_users(Warehouse(spark, data_dir).table("cohort"), SAVED_CENTRES, MIN_WEEKLY_THEO)
-
-
 _SAVED = f"{[list(centre) for centre in SAVED_CENTRES]}::DOUBLE[][]"
 _MANHATTAN = "abs(log_theo - centre[1]) + abs(days - centre[2])"
 _EUCLIDEAN = "sqrt(pow(log_theo - centre[1], 2) + pow(days - centre[2], 2))"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playworth.operators import offers
 from playworth.plans.publish import export_holdout, export_user_list, publish_user_list
-from playworth.queries.clusters import LABELLED_COHORT_SQL, labelled_cohort
-from playworth.queries.standard import SEED
+from playworth.queries.clusters import LABELLED_COHORT_SQL
+from playworth.queries.standard import SEED, labelled_cohort
 from playworth.sources.scratch import new_folder
 from playworth.sources.warehouse import Warehouse
 

@@ -1,9 +1,10 @@
-"""The settings of the standard campaign, which the named queries use."""
+"""The settings of the standard campaign, and the inputs that several named queries share."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playworth.clustering.value_space import label_users, value_points
 from playworth.config import Campaign, PlayScope
 from playworth.operators.play import with_theo
 from playworth.sources.warehouse import Warehouse
@@ -30,3 +31,13 @@ def valued_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """All play with its theoretical win at the newest rates."""
     warehouse = Warehouse(spark, data_dir)
     return with_theo(warehouse.table("gameplay"), warehouse.table("game_rtp"), SCOPE.default_rtp)
+
+
+def cohort_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the uploaded list that can be clustered, with their coordinates."""
+    return value_points(Warehouse(spark, data_dir).table("cohort"), MIN_WEEKLY_THEO)
+
+
+def labelled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`cohort_points` in the clusters of the saved centres."""
+    return label_users(Warehouse(spark, data_dir).table("cohort"), SAVED_CENTRES, MIN_WEEKLY_THEO)

@@ -85,7 +85,7 @@ def _typed(cells: DataFrame, schema: Schema, source: str) -> DataFrame:
 
 
 def _number_records(cells: DataFrame, position: str) -> DataFrame:
-    """Number records as the lines of the files joined by name under one header, which is line 1."""
+    """Add a cell that counts the records of all files, taken by name, after a header as line 1."""
     # One task reads a file from start to end, so its records get consecutive serial numbers.
     serial = F.monotonically_increasing_id()
     records = materialise(cells.withColumns({"_file": F.input_file_name(), "_serial": serial}))
@@ -96,4 +96,5 @@ def _number_records(cells: DataFrame, position: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
         .select("_file", (first_line - F.col("first_serial")).alias("_shift"))
     )
-    return records.join(shifts, "_file").withColumn(position, F.col("_serial") + F.col("_shift"))
+    line = (F.col("_serial") + F.col("_shift")).cast("string")
+    return records.join(shifts, "_file").withColumn(position, line)

@@ -9,10 +9,10 @@ arrivals of its own days, and only what it adds to the totals (``increments``) i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.literals import empty_table
 from playworth.functions.money import BET_TOTAL, GGR_TOTAL
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.schemas import GAMEPLAY
+from playworth.sources.scratch import materialise
 from playworth.streaming.job import Flow, StreamJob
 
 _DAY = "aggregated_at"
@@ -25,58 +25,79 @@ def follow_site_totals(deliveries: DataFrame, folder: str, grace_days: int = 1)
 
     A record is late if it was first loaded more than ``grace_days`` after the day of play.
     """
-    spark = deliveries.sparkSession
-    nothing = _arrivals(empty_table(spark, deliveries.schema)).withColumn("batch", F.lit(0))
-    totals = KeyedTable(spark, f"{folder}/totals", _sum(_increments(nothing, 0, grace_days)).schema, _KEY)
+    dated = deliveries.where(F.isnotnull(_DAY))
+    schema = _sum(_first_sightings(_arrivals(dated, grace_days))).schema
+    totals = KeyedTable(deliveries.sparkSession, f"{folder}/totals", schema, _KEY)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrivals = _add_batch(_arrivals(batch).sortWithinPartitions(_DAY), f"{folder}/arrivals", number)
+        arrivals = _add_batch(_arrivals(batch, grace_days), f"{folder}/arrivals", number)
         days = arrivals.where(F.col("batch") == number).select(_DAY).distinct().collect()
         on_those_days = F.col(_DAY).isin([day for (day,) in days])
-        added = _increments(arrivals.where(on_those_days), number, grace_days)
-        totals.upsert(_sum(_add_batch(added, f"{folder}/increments", number).where(on_those_days)))
+        added = _increments(arrivals.where(on_those_days), number)
+        increments = _add_batch(added, f"{folder}/increments", number)
+        totals.upsert(_sum(increments.where(on_those_days)))
 
-    return StreamJob(folder, [Flow("totals", deliveries.where(F.isnotnull(_DAY)), store)], totals.read)
+    return StreamJob(folder, [Flow("totals", dated, store)], totals.read)
 
 
-def _arrivals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*GAMEPLAY).agg(
-        F.count("*").alias("copies"), F.min("loaded_at").alias("loaded_at")
+def _arrivals(rows: DataFrame, grace_days: int) -> DataFrame:
+    """A batch's records with their ``copies``, and whether all timed copies were ``late``."""
+    late = F.datediff(F.col("loaded_at").cast("date"), _DAY) > grace_days
+    return (
+        rows.groupBy(*GAMEPLAY)
+        .agg(F.count("*").alias("copies"), F.bool_and(late).alias("late"))
+        .withColumn("digest", F.xxhash64(*GAMEPLAY))
     )
 
 
 def _add_batch(rows: DataFrame, path: str, number: int) -> DataFrame:
     """Write the partition of one ``batch``, replacing an earlier try, and return all batches."""
-    rows.write.parquet(f"{path}/batch={number}", mode="overwrite")
+    # Sorted days let later batches skip the row groups of other days.
+    rows.sortWithinPartitions(_DAY).write.parquet(f"{path}/batch={number}", mode="overwrite")
     schema = rows.withColumn("batch", F.lit(number).cast("bigint")).schema
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
-def _increments(arrivals: DataFrame, number: int, grace_days: int) -> DataFrame:
-    """What one batch adds to the totals. A copy loaded earlier can take back a late record."""
-    arrivals = arrivals.withColumn("digest", F.xxhash64(*GAMEPLAY))
-    earlier = F.col("batch") < number
-    current = arrivals.where(F.col("batch") == number)
-    # The digest only narrows the search; a record that matches by chance adds nothing.
-    known = arrivals.where(earlier).join(current, "digest", "left_semi")
-
-    def lateness(first_load: Column) -> Column:
-        return (F.datediff(first_load.cast("date"), _DAY) > grace_days).eqNullSafe(True).cast("int")
-
-    is_new = ~F.bool_or(earlier)
-    copies = F.sum(F.when(earlier, 0).otherwise(F.col("copies")))
-    was_late = lateness(F.min(F.when(earlier, F.col("loaded_at"))))
-    records = (
-        current.unionByName(known)
-        .groupBy(*GAMEPLAY)
-        .agg(
-            is_new.cast("int").alias("record_count"),
-            (copies - is_new.cast("int")).alias("repeat_rows"),
-            (lateness(F.min("loaded_at")) - was_late).alias("late_records"),
-        )
+def _increments(arrivals: DataFrame, number: int) -> DataFrame:
+    """What one batch adds to the totals."""
+    is_earlier = F.col("batch") < number
+    current = arrivals.where(~is_earlier)
+    if number == 0:
+        return _sum(_first_sightings(current))
+    # Only digests are shuffled to find the few records that may have come before. Those are then
+    # compared in full, so digests that match by chance do no harm.
+    earlier_digests = arrivals.where(is_earlier).select("digest")
+    suspects = materialise(current.select("digest").join(earlier_digests, "digest", "left_semi"))
+    unseen = _first_sightings(current.join(suspects, "digest", "left_anti"))
+    seen = _further_sightings(arrivals.join(suspects, "digest", "left_semi"), is_earlier)
+    return _sum(unseen.unionByName(seen))
+
+
+def _first_sightings(arrivals: DataFrame) -> DataFrame:
+    return arrivals.select(
+        *GAMEPLAY,
+        F.lit(1).alias("record_count"),
+        (F.col("copies") - 1).alias("repeat_rows"),
+        _one_if(F.col("late")).alias("late_records"),
     )
-    new_money = {name: F.when(F.col("record_count") == 1, F.col(name)) for name in ("bet", "ggr")}
-    return _sum(records.withColumns(new_money))
+
+
+def _further_sightings(arrivals: DataFrame, is_earlier: Column) -> DataFrame:
+    """A known record adds no money, but a copy that was loaded in time takes back its lateness."""
+    is_new = ~F.bool_or(is_earlier)
+    copies = F.sum(F.when(is_earlier, 0).otherwise(F.col("copies")))
+    was_late = F.bool_and(F.when(is_earlier, F.col("late")))
+    records = arrivals.groupBy(*GAMEPLAY).agg(
+        _one_if(is_new).alias("record_count"),
+        (copies - _one_if(is_new)).alias("repeat_rows"),
+        (_one_if(F.bool_and("late")) - _one_if(was_late)).alias("late_records"),
+    )
+    counts = F.col("record_count") == 1
+    return records.withColumns({name: F.when(counts, F.col(name)) for name in ("bet", "ggr")})
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
 
 
 def _sum(parts: DataFrame) -> DataFrame:
