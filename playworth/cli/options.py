@@ -2,7 +2,6 @@
 
 from argparse import Namespace
 from datetime import date
-from decimal import Decimal
 from typing import Any
 
 from playworth.config import (

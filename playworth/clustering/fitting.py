@@ -14,8 +14,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playworth.clustering.assignment import Assignment, Metric
 from playworth.clustering.medians import MedianStep
-from playworth.clustering.points import Assignment, Centres, Points, squared_euclidean
+from playworth.clustering.points import Centres, Points
 from playworth.functions.numbers import stable_sum
 
 MAX_ITERATIONS = 100
@@ -64,7 +65,7 @@ class MeanStep:
 
     def __init__(self, points: Points, clusters: int) -> None:
         weight = F.col("weight")
-        self._assign = Assignment(points, clusters, squared_euclidean)
+        self._assign = Assignment(points, clusters, Metric.SQUARED_EUCLIDEAN)
         self._means = [stable_sum(F.col(name) * weight) / F.sum(weight) for name in points.features]
 
     def __call__(self, models: Mapping[int, Centres]) -> dict[int, Centres]:

@@ -15,10 +15,12 @@ from collections.abc import Mapping, Sequence
 from itertools import batched, chain
 from typing import NamedTuple
 
-from pyspark.sql import Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from playworth.clustering.points import Assignment, Centres, Points
+from playworth.clustering.assignment import Assignment
+from playworth.clustering.points import Centres, Points
+from playworth.clustering.runs import stand_ins
 
 BINS = 8192
 
@@ -56,17 +58,24 @@ class MedianStep:
     def __init__(
         self, points: Points, clusters: int, precision: float = 0.0, bins: int = BINS
     ) -> None:
+        self._points = points
         self._assign = Assignment(points, clusters)
-        self._size = len(points.features)
         self._precision = precision
-        self._reach: dict[int, float] = defaultdict(lambda: 2.0)
-        self._narrowed: dict[int, list[_Range]] = {}
-
-        cell = F.col("cluster") * self._size + F.col("axis")
-        position = (F.col("value") - F.get("starts", cell)) / F.get("widths", cell) * bins
-        bin_number = F.floor(F.least(F.greatest(position, F.lit(-1.0)), F.lit(bins + 1.0)))
-        self._values = F.posexplode(F.array(*points.features)).alias("axis", "value")
-        self._bin_key = [F.col("model"), cell.alias("cell"), bin_number.alias("bin")]
+        self._next_ranges: dict[int, list[_Range]] = {}
+
+        def cell(axis: Column | int) -> Column:
+            return F.col("cluster") * len(points.features) + axis
+
+        def bin_of(value: str, axis: Column | int) -> Column:
+            share = (F.col(value) - F.get("starts", cell(axis))) / F.get("widths", cell(axis))
+            return F.floor(F.least(F.greatest(share * bins, F.lit(-1.0)), F.lit(bins + 1.0)))
+
+        first, *others = points.features
+        run_points = stand_ins(first, in_one_bin=bin_of(first, 0) == bin_of("end", 0))
+        self._unpacked = ["model", "centres", "starts", "widths", *others, run_points]
+        self._by_axis = [F.col("*"), F.posexplode(F.array(*points.features)).alias("axis", "value")]
+        axis = F.col("axis")
+        self._bin_key = ["model", cell(axis).alias("cell"), bin_of("value", axis).alias("bin")]
         self._bin_figures = [
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
@@ -82,42 +91,45 @@ class MedianStep:
         The other models go on in narrower ranges when they are passed again. A centre without
         points stays where it is.
         """
-        ranges = {model: self._ranges(model, centres) for model, centres in models.items()}
+        ranges = {
+            model: self._next_ranges.get(model) or _ranges_around(centres, centres)
+            for model, centres in models.items()
+        }
         medians = {model: list(chain(*centres)) for model, centres in models.items()}
+        unfinished = set()
         for (model, cell), middle in self._middle_bins(models, ranges).items():
             total = middle[0].total
             lower = middle[0].value_at((total + 1) // 2, self._precision)
             upper = middle[-1].value_at(total // 2 + 1, self._precision)
             if lower is None or upper is None:
                 ranges[model][cell] = _Range(middle[0].least, middle[0].greatest - middle[0].least)
-                self._narrowed[model] = ranges[model]
+                unfinished.add(model)
             else:
                 medians[model][cell] = lower / 2 + upper / 2
 
         moved = {}
-        for model in models.keys() - self._narrowed.keys():
-            pairs = zip(chain(*models[model]), medians[model], strict=True)
-            self._reach[model] = 2 * max(abs(new - old) for old, new in pairs) or 2.0
-            moved[model] = tuple(batched(medians[model], self._size))
+        for model in models.keys() - unfinished:
+            moved[model] = tuple(batched(medians[model], len(self._points.features)))
+            ranges[model] = _ranges_around(moved[model], models[model])
+        self._next_ranges |= ranges
         return moved
 
-    def _ranges(self, model: int, centres: Centres) -> list[_Range]:
-        """Where to search: twice the last move around the centres. A miss only costs a pass."""
-        reach = self._reach[model]
-        around = [_Range(value - reach, 2 * reach) for value in chain(*centres)]
-        return self._narrowed.pop(model, around)
-
     def _middle_bins(
         self, models: Mapping[int, Centres], ranges: Mapping[int, Sequence[_Range]]
     ) -> dict[tuple[int, int], list[_Bin]]:
         """The one or two bins that hold the middle ranks of each model's non-empty cells."""
-        assigned = self._assign(
+        runs = self._points.runs
+        paired = self._assign.pair(
+            self._points.rows if runs is None else runs,
             models,
             starts={model: [each.start for each in cells] for model, cells in ranges.items()},
             widths={model: [each.width for each in cells] for model, cells in ranges.items()},
         )
+        assigned = self._assign.label(paired)
+        if runs is not None:
+            assigned = self._assign.label(assigned.select(*self._unpacked))
         middle = (
-            assigned.select("*", self._values)
+            assigned.select(*self._by_axis)
             .groupBy(*self._bin_key)
             .agg(*self._bin_figures)
             .withColumns(self._ranks)
@@ -127,3 +139,17 @@ class MedianStep:
         for model, cell, _, least, greatest, size, rank, total in sorted(middle.collect()):
             by_cell[model, cell].append(_Bin(least, greatest, rank - size + 1, rank, total))
         return by_cell
+
+
+def _ranges_around(centres: Centres, previous: Centres) -> list[_Range]:
+    """Search twice as far as any centre last moved along the axis. A miss only costs a pass."""
+    moves = [
+        max(abs(new[axis] - old[axis]) for new, old in zip(centres, previous, strict=True))
+        for axis in range(len(centres[0]))
+    ]
+    reach = [2 * (move or 1.0) for move in moves]
+    return [
+        _Range(value - far, 2 * far)
+        for centre in centres
+        for value, far in zip(centre, reach, strict=True)
+    ]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playworth.clustering import selection
+from playworth.clustering.assignment import Metric, nearest_cluster
 from playworth.clustering.fitting import (
     ClusterTotal,
     Fit,
@@ -17,7 +18,7 @@ from playworth.clustering.fitting import (
     labelling_centres,
 )
 from playworth.clustering.medians import MedianStep
-from playworth.clustering.points import Centres, held_points, nearest_cluster, squared_euclidean
+from playworth.clustering.points import Centres, held_points
 from playworth.functions.literals import small_table
 from playworth.functions.numbers import stable_mean
 from playworth.operators.joins import stack
@@ -155,7 +156,7 @@ def compare_with_kmeans(rows: DataFrame, features: Sequence[str], start: Centres
         )
     centres = [(cluster, *centre) for cluster, centre in enumerate(means.centres)] if enough else []
     members = (
-        rows.withColumn("cluster", nearest_cluster(features, means.assigned_by, squared_euclidean))
+        rows.withColumn("cluster", nearest_cluster(features, means.assigned_by, Metric.SQUARED_EUCLIDEAN))
         .groupBy("cluster")
         .agg(
             F.count("*").alias("point_count"),

@@ -1,58 +1,35 @@
-"""Sets of points, and the assignment of points to their nearest centre."""
+"""Sets of points held ready for the many passes of a fit."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.literals import constant
+from playworth.clustering.runs import pack_runs, run_length
 from playworth.sources.scratch import materialise
 
 Point = tuple[float, ...]
 Centres = tuple[Point, ...]
-Metric = Callable[[Sequence[Column]], Column]
 
 MIN_POINTS_PER_TASK = 5_000
 MAX_POINTS_PER_TASK = 4_000_000
 
 
-def manhattan(differences: Sequence[Column]) -> Column:
-    """The sum of the absolute differences."""
-    return reduce(add, map(F.abs, differences))
-
-
-def squared_euclidean(differences: Sequence[Column]) -> Column:
-    """The sum of the squared differences."""
-    return reduce(add, [difference * difference for difference in differences])
-
-
-def assign_clusters(rows: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
-    """Add the nearest ``cluster``, the lowest of a tie, and the Manhattan ``distance`` to it."""
-    distances = _distances(features, centres, manhattan)
-    return rows.withColumns({"cluster": _nearest(distances), "distance": F.array_min(distances)})
-
-
-def nearest_cluster(features: Sequence[str], centres: Centres, metric: Metric = manhattan) -> Column:
-    """The number of the centre nearest to a row's features; the lowest of a tie."""
-    return _nearest(_distances(features, centres, metric))
-
-
 @dataclass(frozen=True)
 class Points:
     """Distinct points with the ``weight`` of their repeats, which add up to ``count``.
 
     Models are known by a number. Every model sees all points, unless the points have a ``group``:
-    each model then sees those of the group with its number.
+    each model then sees those of the group with its number. Where it pays, the same points are
+    also held as ``runs``.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     count: int
+    runs: DataFrame | None = None
 
 
 @contextmanager
@@ -67,69 +44,22 @@ def held_points(
     """
     keys = list(features) if group is None else [*features, group.cast("int").alias("group")]
     weighted = materialise(rows.groupBy(*keys).agg(F.count("*").alias("weight")))
-    distinct, count = weighted.agg(F.count("*"), F.sum("weight")).first()
+    line = F.xxhash64(F.lit(0), *weighted.drop(features[0], "weight").columns)
+    distinct, count, lines = weighted.agg(
+        F.count("*"), F.sum("weight"), F.approx_count_distinct(line)
+    ).first()
 
     # Points are few bytes but much work, so their number sets the tasks rather than their size.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, distinct // MIN_POINTS_PER_TASK), distinct // MAX_POINTS_PER_TASK + 1)
-    held = weighted.repartition(tasks, *features).persist()
-    try:
-        # Once Spark knows that one task's worth is one partition, it plans no shuffles for it.
-        yield Points(held.coalesce(1) if tasks == 1 else held, tuple(features), count or 0)
-    finally:
-        held.unpersist()
-
-
-class Assignment:
-    """Pairs points with the nearest centre of many models in one scan, pass after pass.
-
-    The expressions are built once, for models of up to ``clusters`` centres. Only a literal with
-    the centres changes between passes, so all passes run the same compiled code.
-    """
-
-    def __init__(self, points: Points, clusters: int, metric: Metric = manhattan) -> None:
-        self._points = points
-        self._grouped = "group" in points.rows.columns
-        size = len(points.features)
-        # A model with fewer centres has null distances in the spare places.
-        places = [
-            [F.get("centres", cluster * size + axis) for axis in range(size)]
-            for cluster in range(clusters)
-        ]
-        self._results = [
-            _distances(points.features, places, metric).alias("distances"),
-            _nearest(F.col("distances")).alias("cluster"),
-            F.array_min("distances").alias("distance"),
-        ]
-
-    def __call__(
-        self, models: Mapping[int, Centres], **settings: Mapping[int, Sequence[float]]
-    ) -> DataFrame:
-        """A row per point and ``model``, with its nearest ``cluster`` and the ``distance`` there.
-
-        Each of ``settings`` becomes an array column that holds the values of the row's model.
-        """
-        groups: list[list[dict]] = [[] for _ in range(max(models) + 1 if self._grouped else 1)]
-        for model, centres in models.items():
-            arrays = {name: values[model] for name, values in settings.items()}
-            described = {"model": model, "centres": list(chain(*centres)), **arrays}
-            groups[model if self._grouped else 0].append(described)
-        fields = ", ".join(f"{name}: array<double>" for name in ("centres", *settings))
-        table = constant(groups, f"array<array<struct<model: int, {fields}>>>")
-        own_models = F.get(table, "group" if self._grouped else 0)
-        return self._points.rows.select("*", F.inline(own_models)).select("*", *self._results)
-
-
-def _distances(
-    features: Sequence[str], centres: Sequence[Sequence[Column | float]], metric: Metric
-) -> Column:
-    return F.array(
-        *[
-            metric([F.col(name) - value for name, value in zip(features, centre, strict=True)])
-            for centre in centres
-        ]
-    )
+    with ExitStack() as cached:
 
+        def hold(frame: DataFrame) -> DataFrame:
+            frame = frame.repartition(tasks, *features).persist()
+            cached.callback(frame.unpersist)
+            # Once Spark knows that one task's worth is one partition, it plans no shuffles for it.
+            return frame.coalesce(1) if tasks == 1 else frame
 
-def _nearest(distances: Column) -> Column:
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+        length = run_length(distinct, lines)
+        runs = hold(materialise(pack_runs(weighted, features[0], length))) if length else None
+        yield Points(hold(weighted), tuple(features), count or 0, runs)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from playworth.clustering.assignment import Assignment, nearest_cluster
 from playworth.clustering.fitting import (
     MAX_ITERATIONS,
     Fit,
@@ -16,7 +17,7 @@ from playworth.clustering.fitting import (
     labelling_centres,
     total_costs,
 )
-from playworth.clustering.points import Assignment, Points, nearest_cluster
+from playworth.clustering.points import Points
 
 
 class CurvePoint(NamedTuple):

@@ -6,7 +6,8 @@ The two are deliberately not standardised, so a tenfold value weighs as much as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playworth.clustering.points import Centres, assign_clusters
+from playworth.clustering.assignment import assign_clusters
+from playworth.clustering.points import Centres
 from playworth.functions.numbers import is_finite, log_scale
 from playworth.operators.offers import DAYS, THEO
 from playworth.operators.users import worth_targeting

@@ -5,13 +5,10 @@ task, and it can be kept as the state of a stream.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playworth.functions.dates import clock_time
-
 
 def newest_first(time: str, values: Sequence[str]) -> Column:
     """A version as a struct that sorts newest first, so that ``min`` picks the current one.
@@ -19,11 +16,13 @@ def newest_first(time: str, values: Sequence[str]) -> Column:
     Versions without a time come last. Ties go to the smallest ``values`` in the order given: text
     by code point, false before true, nulls last. ``time`` and ``values`` are fields of the struct.
     """
-    age = clock_time(datetime(1970, 1, 1)) - F.col(time).cast("timestamp_ntz")
-    fields = [F.isnull(time).alias("untimed"), age.alias("age")]
-    for name in values:
-        fields += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
-    return F.struct(*fields, time)
+    fields = [
+        f"`{time}` IS NULL AS untimed",
+        f"TIMESTAMP_NTZ '1970-01-01' - CAST(`{time}` AS TIMESTAMP_NTZ) AS age",
+        *(f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in values),
+        f"`{time}`",
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def first_present(name: str, position: str) -> Column:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playworth.clustering.points import Centres, nearest_cluster
+from playworth.clustering.assignment import nearest_cluster
+from playworth.clustering.points import Centres
 from playworth.clustering.value_space import FEATURES, with_features
 from playworth.operators.users import user_averages, worth_targeting
 from playworth.operators.weekly_export import clean_lines, rejected_lines

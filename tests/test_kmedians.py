@@ -1,5 +1,6 @@
 """K-medians and what is built on it, against hand-worked cases and brute force."""
 
+from dataclasses import replace
 from functools import partial
 from itertools import combinations
 
@@ -7,11 +8,14 @@ import numpy as np
 import pytest
 
 from playworth.clustering import model_tables, selection
+from playworth.clustering.assignment import assign_clusters
 from playworth.clustering.fitting import draw_centres, fit_models
 from playworth.clustering.medians import MedianStep
-from playworth.clustering.points import assign_clusters, held_points
+from playworth.clustering.points import held_points
+from playworth.clustering.runs import pack_runs
 from playworth.clustering.silhouette import mean_silhouettes
 from playworth.queries import clusters
+from playworth.sources.scratch import materialise
 from tests.helpers import frame, rows_of
 
 XY = ("x", "y")
@@ -96,6 +100,15 @@ def test_the_number_of_bins_does_not_change_a_fit(spark):
         assert fit_models(held, starts, partial(MedianStep, bins=8)) == fit_models(held, starts)
 
 
+@pytest.mark.parametrize(("length", "bins"), [(4, 16), (50, 8192)])
+def test_packing_points_into_runs_does_not_change_a_fit(spark, length, bins):
+    with held_points(points_frame(spark, lumpy_points(3000)), XY) as held:
+        starts = {0: ((1.0, 2.0), (1.0, 2.0), (2.0, 3.0)), **draw_centres(held, 5, seeds=[1])}
+        packed = replace(held, runs=materialise(pack_runs(held.rows, "x", length)))
+        assert packed.runs.count() < 2200 / length + 12
+        assert fit_models(packed, starts, partial(MedianStep, bins=bins)) == fit_models(held, starts)
+
+
 def test_centres_repeat_a_point_only_when_there_are_no_others(spark):
     with held_points(points_frame(spark, [(1, 1)] * 3 + [(2, 2)]), XY) as held:
         assert sorted(draw_centres(held, 2, [1])[1]) == [(1, 1), (2, 2)]
