@@ -4,6 +4,7 @@ Only play dated before ``as_of`` is ever used, so nothing that came later can le
 Features are scaled so that 0 describes a user without recent play.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from playworth.functions.dates import count_days, day_bit
 from playworth.functions.numbers import log_scale, stable_sum
-from playworth.operators.joins import lookup
 from playworth.operators.play import play_near
 
 LOOKBACK_DAYS = 56
@@ -30,13 +30,13 @@ HABITS = (
 )
 
 
-def user_habits(play: DataFrame, as_of_dates: DataFrame, amount: str) -> DataFrame:
+def user_habits(play: DataFrame, as_of_dates: Sequence[date], amount: str) -> DataFrame:
     """The :data:`HABITS` of every user with play in the lookback before each ``as_of`` date.
 
     ``amount`` is the money column that they measure. ``idle_days``, the ``active_days`` and the
     ``daily_amount`` on those come along.
     """
-    recent = play_near(play, as_of_dates.select("as_of"), range(-LOOKBACK_DAYS, 0)).withColumns(
+    recent = play_near(play, "as_of", as_of_dates, range(-LOOKBACK_DAYS, 0)).withColumns(
         {"age": -F.col("offset"), "amount": F.col(amount).cast("double")}
     )
     age = F.col("age")
@@ -60,12 +60,6 @@ def user_habits(play: DataFrame, as_of_dates: DataFrame, amount: str) -> DataFra
     )
 
 
-def with_habits(rows: DataFrame, play: DataFrame, amount: str) -> DataFrame:
-    """Add to rows the habits of their ``ggpass_id`` on their ``as_of`` date; zeros without play."""
-    habits = user_habits(play, rows, amount).drop("idle_days")
-    return lookup(rows, habits, ["ggpass_id", "as_of"]).fillna(0, subset=habits.columns[2:])
-
-
 def active_snapshots(play: DataFrame, as_of: date, horizon_days: int, amount: str) -> DataFrame:
     """The users active on ``as_of``, and those active one horizon earlier, with what followed.
 
@@ -74,20 +68,14 @@ def active_snapshots(play: DataFrame, as_of: date, horizon_days: int, amount: st
     """
     horizon = timedelta(days=horizon_days)
     trained_on, day = as_of - horizon, F.col("aggregated_at")
-    dates = play.sparkSession.range(1).select(F.explode(F.lit([trained_on, as_of])).alias("as_of"))
-    known = play.where(_from_until(day, trained_on - timedelta(days=LOOKBACK_DAYS), as_of))
     outcomes = (
-        play.where(_from_until(day, trained_on, as_of + horizon))
+        play.where((day >= trained_on) & (day < as_of + horizon))
         .groupBy("ggpass_id", F.when(day < as_of, trained_on).otherwise(as_of).alias("as_of"))
         .agg(F.count("*").alias("later_rows"), F.sum(amount).alias("later_amount"))
     )
     return (
-        user_habits(known, dates, amount)
+        user_habits(play, [trained_on, as_of], amount)
         .where(F.col("idle_days") <= ACTIVE_DAYS)
         .join(outcomes, ["ggpass_id", "as_of"], "left")
         .withColumn("is_training", F.col("as_of") < as_of)
     )
-
-
-def _from_until(day: Column, first: date, end: date) -> Column:
-    return (day >= first) & (day < end)

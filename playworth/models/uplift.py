@@ -47,8 +47,7 @@ def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) ->
     )
     sizes, cash_conversion = _bonus_terms(offers)
 
-    today = valued_play.sparkSession.range(1).select(F.lit(as_of).alias("as_of"))
-    options = user_habits(valued_play, today, "theo_win").withColumn(
+    options = user_habits(valued_play, [as_of], "theo_win").withColumn(
         "cb_amount", F.explode(F.lit([0, *sizes]).cast("array<bigint>"))
     )
     probability = F.when(F.col("cb_amount") > 0, redemption.score()).otherwise(0.0)

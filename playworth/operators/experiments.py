@@ -1,5 +1,6 @@
 """Holding out control groups, and measuring from past mailings what the projection assumes."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,11 @@ def dated_offers(bonus_offers: DataFrame) -> DataFrame:
     )
 
 
+def send_dates(bonus_offers: DataFrame) -> list[date]:
+    """The days on which the :func:`dated_offers` were sent."""
+    return [day for (day,) in dated_offers(bonus_offers).select("send_date").distinct().collect()]
+
+
 def play_around_mailings(
     valued_play: DataFrame, bonus_offers: DataFrame, window_days: int
 ) -> DataFrame:
@@ -80,8 +86,8 @@ def play_around_mailings(
     ``days_after`` covers ``window_days`` from that date on. ``days_change`` and ``theo_change``
     compare this window with the equally long one before it.
     """
-    send_dates = dated_offers(bonus_offers).select("send_date")
-    nearby = play_near(valued_play, send_dates, range(-window_days, window_days))
+    window = range(-window_days, window_days)
+    nearby = play_near(valued_play, "send_date", send_dates(bonus_offers), window)
     is_after = F.col("offset") >= 0
     theo = F.coalesce(F.col("theo_win").cast("double"), F.lit(0.0))
     days = F.bit_or(day_bit(F.col("offset") + window_days))

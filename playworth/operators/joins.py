@@ -6,12 +6,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_FIELD = 16
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """Put DataFrames under each other by column name; a column that a part lacks is null there."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
+def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a flat table, and mark it for broadcast only if it really is small.
+
+    Spark guesses the size of an aggregate from that of its input. By the time it knows better it
+    has shuffled the other side of the join, which for raw play is the costliest step of a job.
+    """
+    texts = [F.octet_length(name) for name, kind in dimension.dtypes if kind == "string"]
+    rows, *text_bytes = dimension.agg(F.count("*"), *map(F.sum, texts)).first()
+    size = rows * len(dimension.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes))
+    return F.broadcast(dimension) if size <= max_bytes else dimension
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playworth.config import Assumptions, OfferPolicy
 from playworth.functions.money import offer_amount
 from playworth.functions.numbers import finite_or_null, is_finite, stable_mean
-from playworth.operators.joins import lookup
+from playworth.operators.joins import broadcast_if_small, lookup
 from playworth.operators.ordered import OrderedRows, exact_medians
 from playworth.operators.versions import first_per_key
 
@@ -49,7 +49,8 @@ def rank_clusters(users: DataFrame, policy: OfferPolicy = OfferPolicy()) -> Data
 
 def assign_offers(users: DataFrame, policy: OfferPolicy = OfferPolicy()) -> DataFrame:
     """Add their cluster's rank, mean and ``offer_amount`` to the users with a cluster and a value."""
-    return lookup(_valued(users), rank_clusters(users, policy), ["cluster"], "inner")
+    prices = broadcast_if_small(rank_clusters(users, policy))
+    return lookup(_valued(users), prices, ["cluster"], "inner")
 
 
 def cluster_summary(users: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def compare_policies(
     """
     theo = F.col(THEO)
     individual = offer_amount(theo, policy)
-    offers = lookup(_valued(users), cluster_means(users), ["cluster"], "inner").select(
+    means = broadcast_if_small(cluster_means(users))
+    offers = lookup(_valued(users), means, ["cluster"], "inner").select(
         THEO,
         F.coalesce("cb_amount", F.lit(0)).alias("manual"),
         offer_amount(_valued(users).agg(stable_mean(theo)).scalar(), policy).alias("flat"),

@@ -27,6 +27,7 @@ class OrderedRows:
     sliced: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
+    placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> Self:
@@ -74,8 +75,9 @@ class OrderedRows:
         for name, amount in amounts.items():
             sums[name] = F.coalesce(f"_before.{name}", F.lit(0)) + F.sum(amount).over(so_far)
             sums[f"{name}_total"] = F.coalesce(f"_total.{name}", F.sum(amount).over(whole_slice))
-        summed = self._beside(carried).withColumns(sums).drop("_before", "_total", "_slices")
-        return replace(self, sliced=summed)
+        beside = lookup(self._placed(), F.broadcast(carried), [_SLICE, *self.group], null_safe=True)
+        summed = beside.withColumns(sums).drop("_before", "_total", "_slices")
+        return replace(self, sliced=summed, placed=True)
 
     def with_previous(self, column: str, name: str) -> Self:
         """Add the value of ``column`` in the group's previous row; null for its first."""
@@ -96,15 +98,19 @@ class OrderedRows:
         )
         inside = Window.partitionBy(_SLICE).orderBy(*self.group, *self.order)
         beside = (
-            self.sliced.withColumn("_neighbour", F.lead(row, offset).over(inside))
+            self._placed().withColumn("_neighbour", F.lead(row, offset).over(inside))
             .join(F.broadcast(carried), _SLICE, "left")
             .withColumn("_neighbour", F.coalesce("_neighbour", "_edge"))
         )
         value = F.when(F.col("_neighbour.group") == group, F.col("_neighbour.value"))
-        return replace(self, sliced=beside.withColumn(name, value).drop("_neighbour", "_edge"))
-
-    def _beside(self, carried: DataFrame) -> DataFrame:
-        return lookup(self.sliced, F.broadcast(carried), [_SLICE, *self.group], null_safe=True)
+        paired = beside.withColumn(name, value).drop("_neighbour", "_edge")
+        return replace(self, sliced=paired, placed=True)
+
+    def _placed(self) -> DataFrame:
+        """The rows with one slice per task; a window's own hashing would pile several up."""
+        if self.placed:
+            return self.sliced
+        return self.sliced.repartitionById(self.sliced.rdd.getNumPartitions() or 1, _SLICE)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

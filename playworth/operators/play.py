@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP
 from playworth.functions.dates import MASK_DAYS, count_days, day_bit, week_start
+from playworth.functions.literals import small_table
 from playworth.functions.money import money_totals, theo_win
 from playworth.functions.nulls import present
-from playworth.operators.joins import lookup
+from playworth.operators.joins import broadcast_if_small, lookup
 from playworth.operators.versions import latest_per_key
 
 
@@ -54,7 +55,7 @@ def with_theo(
     rates = latest_rtp(game_rtp).select(
         F.col("game_code").alias("game_type"), "rtp", F.lit(True).alias("is_listed")
     )
-    return lookup(gameplay, rates, ["game_type"]).withColumn(
+    return lookup(gameplay, broadcast_if_small(rates), ["game_type"]).withColumn(
         "theo_win", theo_win(F.col("bet"), F.col("rtp"), default_rtp)
     )
 
@@ -88,18 +89,19 @@ def active_user_weeks(valued_play: DataFrame) -> DataFrame:
     return user_weeks(valued_play).where(has_stake())
 
 
-def play_near(play: DataFrame, dates: DataFrame, offsets: range) -> DataFrame:
-    """Pair users' play with each date that it lies one of the ``offsets`` in days after.
+def play_near(play: DataFrame, name: str, dates: Sequence[date], offsets: range) -> DataFrame:
+    """Pair users' play with each of the ``dates`` that it follows by one of the ``offsets``.
 
-    ``dates`` has a single column, which is added together with the ``offset``.
+    The date is added under ``name``, and the days from it to the play as ``offset``.
     """
     if len(offsets) > MASK_DAYS:
         raise ValueError(f"a window covers at most {MASK_DAYS} days")
-    (name,) = dates.columns
     calendar = (
-        dates.distinct()
+        small_table(play.sparkSession, [[str(day)] for day in set(dates)], **{name: "date"})
         .withColumn("offset", F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]))))
         .withColumn("aggregated_at", F.date_add(name, "offset"))
     )
-    # One window of rows per calendar date, however large the table that the dates come from.
-    return play.where(present("ggpass_id")).join(F.broadcast(calendar), "aggregated_at")
+    first, last = (F.lit(end(dates, default=None)).cast("date") for end in (min, max))
+    in_span = F.col("aggregated_at").between(first + offsets[0], last + offsets[-1])
+    # The calendar has one window of rows per date, however much play there is.
+    return play.where(present("ggpass_id") & in_span).join(F.broadcast(calendar), "aggregated_at")

@@ -122,7 +122,7 @@ def test_uplift_recovers_a_planted_effect_although_keen_players_got_more(spark,
 def test_habits_end_the_day_before(spark):
     days = ("2025-11-09", "2025-11-10", "2025-12-28", "2025-12-29", "2025-12-29", "2026-01-05")
     play = frames(spark, {"gameplay": [stake(day, bet=33) for day in days]})["gameplay"]
-    (habits,) = user_habits(play, frame(spark, [(date(2026, 1, 5),)], as_of="date"), "bet").collect()
+    (habits,) = user_habits(play, [date(2026, 1, 5)], "bet").collect()
     assert (habits.idle_days, habits.active_days, habits.daily_amount) == (7, 3, 44)
     assert (habits.log_days_7, habits.log_days_14) == pytest.approx((math.log(2), math.log(3)))
     assert habits.log_amount_28 == pytest.approx(2)

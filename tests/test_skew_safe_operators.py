@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playworth.operators.changes import row_changes
 from playworth.operators.components import component_roots
-from playworth.operators.joins import as_of_day, lookup
+from playworth.operators.joins import as_of_day, broadcast_if_small, lookup
 from playworth.operators.ordered import OrderedRows, exact_medians
 from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, session_settings
 
@@ -83,6 +83,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         assert "skew=true" in executed_plan(lookup(rows, counts, ["key"]))
 
 
+def test_an_aggregate_is_broadcast_only_if_it_proves_small(spark):
+    rows = spark.range(1000).select(F.hex(F.col("id") % 10).alias("key"))
+    counts = rows.groupBy("key").count()
+    assert "BroadcastHashJoin" in executed_plan(lookup(rows, broadcast_if_small(counts), ["key"]))
+    too_large = broadcast_if_small(counts, max_bytes=100)
+    assert "Broadcast" not in executed_plan(lookup(rows, too_large, ["key"]))
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = frame(spark, [(1,), (None,)], key="bigint")
     names = frame(spark, [(1, "one"), (None, "none")], key="int", name="string")
