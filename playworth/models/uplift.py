@@ -17,12 +17,10 @@ from playworth.functions.numbers import ratio_or_zero
 from playworth.models.habits import HABITS, user_habits
 from playworth.models.redemption import describe_offers, fit_redemption, with_bonus_features
 from playworth.models.scorecard import Scorecard
-from playworth.operators.experiments import play_around_mailings
+from playworth.operators.experiments import RESPONSE_DAYS, play_around_mailings
 from playworth.operators.joins import lookup
 from playworth.sources.scratch import materialise
 
-_RESPONSE_DAYS = 7
-
 
 def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) -> DataFrame:
     """For every user with recent play before ``as_of``, the best of the bonus sizes tried so far.
@@ -32,8 +30,8 @@ def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) ->
     the cost is the bonus times the chance of redemption and the observed cash conversion.
     """
     described = describe_offers(bonus_offers, valued_play, "theo_win")
-    described = described.where(F.date_add("send_date", _RESPONSE_DAYS) <= as_of)
-    response = play_around_mailings(valued_play, bonus_offers, _RESPONSE_DAYS)
+    described = described.where(F.date_add("send_date", RESPONSE_DAYS) <= as_of)
+    response = play_around_mailings(valued_play, bonus_offers, RESPONSE_DAYS)
     offers = materialise(
         lookup(described, response.select("ggpass_id", "send_date", "days_after"), ["ggpass_id", "send_date"])
     )

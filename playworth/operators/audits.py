@@ -51,7 +51,7 @@ def version_conflicts(tables: Tables, rules: ContactRules = ContactRules()) -> D
     Their current state hangs on a tie-break. A key without any time ties in all its versions.
     """
     versions = stack(
-        relevant_versions(tables, history, rules).select(
+        relevant_versions(tables[history.name], history, rules).select(
             F.lit(history.name).alias("history"),
             F.col(history.key).alias("key_id"),
             F.col(history.time).alias("version_time"),

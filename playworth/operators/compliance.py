@@ -1,4 +1,6 @@
-"""Responsible-gaming checks of play and of user lists against the players' restrictions."""
+"""Checks of play, mailings and user lists against responsible-gaming and bonus rules."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,29 +9,35 @@ from playworth.functions.dates import first_midnight
 from playworth.functions.money import BET_TOTAL
 from playworth.functions.nulls import present
 from playworth.operators.eligibility import contact_tests
-from playworth.operators.identity import user_players
-from playworth.operators.joins import as_of_day, lookup
-from playworth.operators.play import has_stake
+from playworth.operators.experiments import dated_offers, send_dates
+from playworth.operators.identity import linked_player_groups, user_players
+from playworth.operators.joins import as_of_day, broadcast_if_small, lookup
+from playworth.operators.play import has_stake, played_since
 from playworth.operators.versions import GAME_LIMITS, latest_per_key
 
 _ACCOUNT = ("gp_id", "brand_id")
 
 
-def play_while_self_excluded(gameplay: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Stakes accepted on days that a player began self-excluded under that brand.
+def on_excluded_days(account_days: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Keep the rows, one per player, brand and ``aggregated_at``, whose day began self-excluded.
 
     Versions without a time are ignored. If versions at one instant disagree, the exclusion wins.
     """
-    versions = accounts.where(present(*_ACCOUNT, "updated_at"))
     excluded = F.col("is_self_excluded").eqNullSafe(True)
-    changes = versions.groupBy(
-        *_ACCOUNT, first_midnight(F.col("updated_at")).alias("aggregated_at")
-    ).agg(F.max_by(excluded, F.struct("updated_at", excluded)).alias("excluded"))
-    ever_excluded = versions.where(excluded).select(*_ACCOUNT).distinct()
-    suspect_days = lookup(_staked_days(gameplay), ever_excluded, _ACCOUNT, "left_semi")
+    changes = (
+        accounts.where(present("gp_id", "updated_at"))
+        .groupBy(*_ACCOUNT, first_midnight(F.col("updated_at")).alias("aggregated_at"))
+        .agg(F.max_by(excluded, F.struct("updated_at", excluded)).alias("excluded"))
+    )
+    judged = as_of_day(account_days, changes, _ACCOUNT, "aggregated_at")
+    return judged.where("excluded").drop("excluded")
+
+
+def play_while_self_excluded(gameplay: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Stakes accepted on days that a player began self-excluded under that brand."""
+    suspect_days = _staked_days(gameplay, of=_ever_excluded(accounts))
     return (
-        as_of_day(suspect_days, changes, _ACCOUNT, "aggregated_at")
-        .where("excluded")
+        on_excluded_days(suspect_days, accounts)
         .groupBy(*_ACCOUNT)
         .agg(
             F.sum("row_count").alias("breach_rows"),
@@ -55,7 +63,7 @@ def play_despite_limits(gameplay: DataFrame, limits: DataFrame) -> DataFrame:
     """
     covered = F.isnull("limit_time") | (F.col("aggregated_at") > F.col("limit_time").cast("date"))
     return (
-        lookup(_staked_days(gameplay), limits, _ACCOUNT, "inner")
+        _staked_days(gameplay, of=limits)
         .where(covered)
         .select(*_ACCOUNT, F.col("aggregated_at").alias("play_date"), "limit_time")
     )
@@ -81,10 +89,71 @@ def scrub_user_list(users: DataFrame, gameplay: DataFrame, eligible: DataFrame)
     return listed.join(counts, "ggpass_id", "left").fillna(0).withColumn("verdict", verdict)
 
 
-def _staked_days(gameplay: DataFrame) -> DataFrame:
+def offers_to_self_excluded(
+    bonus_offers: DataFrame, gameplay: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The bonuses sent on a day that some player of their user began self-excluded.
+
+    An exclusion counts whatever brand it was made under, and also if it names none.
+    """
+    sent = dated_offers(bonus_offers).where(~F.col("is_control"))
+    mailing_days = F.explode(F.lit(send_dates(sent)).cast("array<date>"))
+    suspect_days = _ever_excluded(accounts).withColumn("aggregated_at", mailing_days)
+    players = (
+        on_excluded_days(suspect_days, accounts)
+        .groupBy("gp_id")
+        .agg(F.collect_set("aggregated_at").alias("days"))
+    )
+    users = (
+        lookup(user_players(gameplay), players, ["gp_id"], "inner")
+        .select("ggpass_id", F.explode("days").alias("send_date"))
+        .groupBy("ggpass_id", "send_date")
+        .agg(F.count("*").alias("excluded_players"))
+    )
+    return lookup(sent, users, ["ggpass_id", "send_date"], "inner").select(
+        "offer_id",
+        "ggpass_id",
+        "send_date",
+        "cb_amount",
+        F.isnotnull("redeemed_at").alias("redeemed"),
+        "excluded_players",
+    )
+
+
+def repeated_bonus_claims(bonus_offers: DataFrame, gameplay: DataFrame, since: date) -> DataFrame:
+    """The groups of linked players that redeemed more than one bonus of the same mailing."""
+    owners = user_players(gameplay.where(played_since(since) & (F.col("ggpass_id") != "")))
+    # A user id links its players, so they are all in one group.
+    user_groups = (
+        lookup(owners, linked_player_groups(gameplay, since), ["gp_id"], "inner")
+        .select("ggpass_id", "group_id", "group_size")
+        .distinct()
+    )
+    claims = dated_offers(bonus_offers).where(F.isnotnull("redeemed_at"))
+    return (
+        lookup(claims, user_groups, ["ggpass_id"], "inner")
+        .groupBy("send_date", "group_id", "group_size")
+        .agg(
+            F.count("*").alias("claims"),
+            F.count_distinct("ggpass_id").alias("claiming_users"),
+            F.sum("cash_paid").alias("cash_paid"),
+        )
+        .where(F.col("claims") > 1)
+    )
+
+
+def _ever_excluded(accounts: DataFrame) -> DataFrame:
+    return accounts.where(present("gp_id") & F.col("is_self_excluded")).select(*_ACCOUNT).distinct()
+
+
+def _staked_days(gameplay: DataFrame, of: DataFrame) -> DataFrame:
+    """Rows and stakes per day of some accounts, whose other columns come along.
+
+    The accounts are few, so nearly all play is dropped before it is summed.
+    """
+    stakes = gameplay.where(present("aggregated_at") & has_stake())
     return (
-        gameplay.where(present(*_ACCOUNT, "aggregated_at"))
-        .where(has_stake())
-        .groupBy(*_ACCOUNT, "aggregated_at")
+        lookup(stakes, broadcast_if_small(of), _ACCOUNT, "inner")
+        .groupBy(*of.columns, "aggregated_at")
         .agg(F.count("*").alias("row_count"), F.sum("bet").alias("bet"))
     )

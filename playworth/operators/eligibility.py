@@ -51,10 +51,10 @@ def contact_tests(rules: ContactRules = ContactRules()) -> dict[str, Column]:
     }
 
 
-def relevant_versions(tables: Tables, history: History, rules: ContactRules) -> DataFrame:
+def relevant_versions(versions: DataFrame, history: History, rules: ContactRules) -> DataFrame:
     """The rows of a history that the rules read: keyed, and for consent on the right channel."""
-    versions = tables[history.name].where(F.isnotnull(history.key))
-    return in_consent_scope(versions, rules) if history is CONSENT else versions
+    keyed = versions.where(F.isnotnull(history.key))
+    return in_consent_scope(keyed, rules) if history is CONSENT else keyed
 
 
 def newest_records(tables: Tables, rules: ContactRules = ContactRules()) -> DataFrame:
@@ -65,7 +65,7 @@ def newest_records(tables: Tables, rules: ContactRules = ContactRules()) -> Data
     share one shuffle and one join.
     """
     versions = stack(
-        relevant_versions(tables, history, rules).select(
+        relevant_versions(tables[history.name], history, rules).select(
             F.lit(history.link).alias("link"),
             F.col(history.key).alias("key"),
             F.col(history.brand).alias("brandid"),

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from playworth.functions.dates import count_days, day_bit
 from playworth.functions.nulls import present
-from playworth.functions.numbers import ratio_or_null, stable_sum
-from playworth.operators.joins import stack
+from playworth.functions.numbers import ratio_or_null, stable_mean, stable_sum
+from playworth.operators.joins import lookup, stack
 from playworth.operators.ordered import OrderedRows
 from playworth.operators.play import play_near
 from playworth.operators.versions import first_per_key
 
+# How long after a mailing its effect on play is measured.
+RESPONSE_DAYS = 7
+
 
 def holdout_split(users: DataFrame, control_share: Fraction, seed: int) -> DataFrame:
     """Mark a random share of each cluster, rounded down, with ``is_control``.
@@ -103,41 +106,66 @@ def play_around_mailings(
     )
 
 
-def measured_lift(bonus_offers: DataFrame, valued_play: DataFrame, window_days: int = 7) -> DataFrame:
+def measured_lift(
+    bonus_offers: DataFrame, valued_play: DataFrame, window_days: int = RESPONSE_DAYS
+) -> DataFrame:
     """Each mailing's extra days and theoretical win per offer, as a difference in differences.
 
     An offer's change is its user's play in the ``window_days`` from the send date on, minus that
     in as many days before. The lift is the mean change of the treated minus that of the controls.
     """
     treated = ~F.col("is_control")
-    recipients = (
-        dated_offers(bonus_offers)
-        .groupBy("ggpass_id", "send_date")
+    redeemed = F.count_if(treated & F.isnotnull("redeemed_at"))
+    per_responder = ratio_or_null(_lift("days_change"), ratio_or_null(redeemed, F.count_if(treated)))
+    return (
+        _with_play_changes(bonus_offers, valued_play, window_days)
+        .groupBy("send_date")
         .agg(
-            F.count_if(treated).alias("treated"),
-            F.count_if(~treated).alias("controls"),
-            F.count_if(treated & F.isnotnull("redeemed_at")).alias("redeemed"),
+            F.count_if(treated).alias("treated_offers"),
+            F.count_if(~treated).alias("control_offers"),
+            _lift("days_change").alias("lift_days"),
+            _lift("theo_change").alias("lift_theo"),
+            per_responder.alias("lift_days_per_responder"),
         )
     )
 
-    def lift(measure: str) -> Column:
-        change = F.coalesce(f"{measure}_change", F.lit(0.0))
-        of_treated, of_controls = (
-            ratio_or_null(stable_sum(change * F.col(arm)), F.sum(arm))
-            for arm in ("treated", "controls")
-        )
-        return of_treated - of_controls
 
-    played = play_around_mailings(valued_play, bonus_offers, window_days)
-    response_rate = ratio_or_null(F.sum("redeemed"), F.sum("treated"))
+def realised_roi(
+    bonus_offers: DataFrame, valued_play: DataFrame, window_days: int = RESPONSE_DAYS
+) -> DataFrame:
+    """What each mailing really returned: its measured lift against the cash that it paid out.
+
+    ``gross_lift`` is the :func:`measured_lift` in theoretical win over all treated offers. A few
+    high rollers can swamp it, so it comes with its standard error.
+    """
+    treated = ~F.col("is_control")
+    size = F.count_if(treated)
+    squared_errors = [
+        F.try_divide(F.var_samp(F.when(arm, F.col("theo_change"))), F.count_if(arm))
+        for arm in (treated, ~treated)
+    ]
+    gross = size * _lift("theo_change")
+    cash = F.coalesce(F.sum(F.when(treated, F.col("cash_paid"))).cast("double"), F.lit(0.0))
     return (
-        recipients.join(played, ["ggpass_id", "send_date"], "left")
+        _with_play_changes(bonus_offers, valued_play, window_days)
         .groupBy("send_date")
         .agg(
-            F.sum("treated").alias("treated_offers"),
-            F.sum("controls").alias("control_offers"),
-            lift("days").alias("lift_days"),
-            lift("theo").alias("lift_theo"),
-            ratio_or_null(lift("days"), response_rate).alias("lift_days_per_responder"),
+            size.alias("treated_offers"),
+            gross.alias("gross_lift"),
+            (size * F.sqrt(sum(squared_errors))).alias("gross_lift_error"),
+            cash.alias("offer_cost"),
+            (gross - cash).alias("net_lift"),
+            ratio_or_null(gross - cash, cash).alias("roi"),
         )
     )
+
+
+def _with_play_changes(bonus_offers: DataFrame, valued_play: DataFrame, window_days: int) -> DataFrame:
+    played = play_around_mailings(valued_play, bonus_offers, window_days)
+    offers = lookup(dated_offers(bonus_offers), played, ["ggpass_id", "send_date"])
+    return offers.fillna(0, subset=["days_change", "theo_change"])
+
+
+def _lift(change: str) -> Column:
+    is_control, value = F.col("is_control"), F.col(change)
+    return stable_mean(F.when(~is_control, value)) - stable_mean(F.when(is_control, value))

@@ -84,6 +84,12 @@ def latest_per_key(
     )
 
 
+def current_versions(versions: DataFrame, history: History) -> DataFrame:
+    """The newest version of each non-null key of a history, whatever its brand."""
+    keyed = versions.where(F.isnotnull(history.key))
+    return latest_per_key(keyed, [history.key], history.time, [history.brand, *history.values])
+
+
 def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
     """The whole row at the lowest ``position`` of each key. Positions must be unique."""
     others = [name for name in rows.columns if name != key]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from playworth.config import ContactRules, PlayScope
 from playworth.operators.changes import row_changes
-from playworth.operators.eligibility import Tables
-from playworth.operators.versions import History, latest_per_key
+from playworth.operators.eligibility import Tables, relevant_versions
+from playworth.operators.versions import History, current_versions
 from playworth.operators.weekly_kpi import WEEKLY_KEY, weekly_kpi
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.scratch import materialise
@@ -31,16 +31,16 @@ def refresh_weekly_table(
     return table, changes
 
 
-def merge_versions(batch: DataFrame, history: History, folder: str) -> KeyedTable:
+def merge_versions(
+    batch: DataFrame, history: History, folder: str, rules: ContactRules = ContactRules()
+) -> KeyedTable:
     """Merge a batch of a history into the table of each key's newest version.
 
     A version is written only if it beats the stored one, so batches may come in any order and
-    more than once.
+    more than once. Of consent, the table keeps the channel and product of the ``rules``.
     """
     key = history.key
-    arrivals = latest_per_key(
-        batch.where(F.isnotnull(key)), [key], history.time, [history.brand, *history.values]
-    )
+    arrivals = current_versions(relevant_versions(batch, history, rules), history)
     table = KeyedTable(batch.sparkSession, folder, arrivals.schema, [key])
     stored = table.read().select(key, history.version().alias("stored"))
     is_newer = F.isnull("stored") | (history.version() < F.col("stored"))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playworth.config import ContactRules
-from playworth.operators import compliance, consent, eligibility
+from playworth.operators import consent, eligibility
 from playworth.operators.eligibility import ACCOUNT_TABLES, Tables
 from playworth.plans.publish import export_suppression_list
 from playworth.sources.scratch import new_folder
@@ -218,42 +218,3 @@ SELECT reach_date, product_type, channel_type, count(*) FILTER (is_in) AS opted_
        count(*) FILTER (was_in AND NOT is_in) AS lost
 FROM player_days GROUP BY ALL
 """
-
-
-def play_while_self_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stakes that were accepted from players who had barred themselves under that brand."""
-    warehouse = Warehouse(spark, data_dir)
-    return compliance.play_while_self_excluded(warehouse.table("gameplay"), warehouse.table("accounts"))
-
-
-PLAY_WHILE_SELF_EXCLUDED_SQL = """
-WITH instants AS (
-    SELECT gp_id, brand_id, updated_at, bool_or(is_self_excluded) AS excluded
-    FROM accounts WHERE updated_at IS NOT NULL GROUP BY ALL
-)
-SELECT g.gp_id, g.brand_id, count(*) AS breach_rows, count(DISTINCT aggregated_at) AS breach_days,
-       sum(bet)::DECIMAL(28,5) AS bet, min(aggregated_at) AS first_day,
-       max(aggregated_at) AS last_day
-FROM gameplay g ASOF JOIN instants i
-  ON g.gp_id = i.gp_id AND g.brand_id = i.brand_id AND g.aggregated_at::TIMESTAMP >= i.updated_at
-WHERE bet > 0 AND excluded GROUP BY ALL
-"""
-
-
-def scrub_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded user list checked against today's contact rules, just before it is mailed."""
-    warehouse = Warehouse(spark, data_dir)
-    return compliance.scrub_user_list(
-        warehouse.table("cohort"), warehouse.table("gameplay"), eligible_players(spark, data_dir)
-    )
-
-
-SCRUB_COHORT_SQL = f"""
-SELECT ggpass_id, count(DISTINCT g.gp_id) AS player_count, count(DISTINCT e.gp_id) AS eligible_count,
-       CASE WHEN player_count = 0 THEN 'unknown' WHEN eligible_count = player_count THEN 'clear'
-            WHEN eligible_count = 0 THEN 'blocked' ELSE 'mixed' END AS verdict
-FROM (SELECT DISTINCT ggpass_id FROM cohort WHERE ggpass_id IS NOT NULL)
-LEFT JOIN gameplay g USING (ggpass_id)
-LEFT JOIN ({ELIGIBLE_PLAYERS_SQL}) e ON e.gp_id = g.gp_id
-GROUP BY ggpass_id
-"""

@@ -9,6 +9,7 @@ from playworth.queries import (
     audience,
     audits,
     clusters,
+    compliance,
     economics,
     extraction,
     offers,
@@ -22,6 +23,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     audience,
+    compliance,
     extraction,
     segmentation,
     clusters,

@@ -115,17 +115,19 @@ def measured_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.measured_lift(offers, valued_play(spark, data_dir))
 
 
-MEASURED_LIFT_SQL = f"""
+_PLAY_CHANGES = f"""
 WITH changes AS (
-    SELECT sent_at::DATE AS send_date, is_control, redeemed_at IS NOT NULL AS redeemed,
+    SELECT sent_at::DATE AS send_date, is_control, redeemed_at IS NOT NULL AS redeemed, cash_paid,
            count(DISTINCT aggregated_at) FILTER (aggregated_at >= sent_at::DATE)
                - count(DISTINCT aggregated_at) FILTER (aggregated_at < sent_at::DATE) AS days,
            coalesce(sum(if(aggregated_at >= sent_at::DATE, theo, -theo)), 0) AS theo
     FROM bonus_offers o LEFT JOIN ({VALUED_PLAY_SQL}) v
       ON v.ggpass_id = o.ggpass_id AND aggregated_at BETWEEN sent_at::DATE - 7 AND sent_at::DATE + 6
     WHERE o.ggpass_id IS NOT NULL AND sent_at IS NOT NULL AND is_control IS NOT NULL
-    GROUP BY offer_id, sent_at, is_control, redeemed_at
-)
+    GROUP BY offer_id, sent_at, is_control, redeemed_at, cash_paid
+)"""
+
+MEASURED_LIFT_SQL = f"""{_PLAY_CHANGES}
 SELECT send_date, count(*) FILTER (NOT is_control) AS treated_offers,
        count(*) FILTER (is_control) AS control_offers,
        avg(days) FILTER (NOT is_control) - avg(days) FILTER (is_control) AS lift_days,
@@ -134,3 +136,21 @@ SELECT send_date, count(*) FILTER (NOT is_control) AS treated_offers,
            AS lift_days_per_responder
 FROM changes GROUP BY send_date
 """
+
+
+def realised_mailing_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return that each past mailing really had, to set beside the projected one."""
+    offers = Warehouse(spark, data_dir).table("bonus_offers")
+    return experiments.realised_roi(offers, valued_play(spark, data_dir))
+
+
+REALISED_ROI_SQL = f"""{_PLAY_CHANGES}
+SELECT send_date, count(*) FILTER (NOT is_control) AS treated_offers,
+       treated_offers * (avg(theo) FILTER (NOT is_control) - avg(theo) FILTER (is_control))
+           AS gross_lift,
+       treated_offers * sqrt(var_samp(theo) FILTER (NOT is_control) / treated_offers
+                             + var_samp(theo) FILTER (is_control) / count(*) FILTER (is_control))
+           AS gross_lift_error,
+       coalesce(sum(cash_paid) FILTER (NOT is_control), 0)::DOUBLE AS offer_cost, {_RETURN}
+FROM changes GROUP BY send_date
+"""

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playworth.config import DEFAULT_RTP
 from playworth.functions.nulls import present
@@ -12,9 +13,12 @@ from playworth.operators.compliance import limits_in_force, play_despite_limits
 from playworth.operators.joins import lookup
 from playworth.operators.play import has_stake, played_since, user_weeks, with_theo
 from playworth.sources.keyed_table import KeyedTable
+from playworth.sources.scratch import materialise
 from playworth.sources.warehouse import read_so_far
 from playworth.streaming.job import Flow, StreamJob
 
+_ALERT_COLUMNS = "gp_id bigint, brand_id string, play_date date, limit_time timestamp_ntz"
+
 
 def follow_weekly_theo(
     gameplay: DataFrame, game_rtp: DataFrame, folder: str, default_rtp: Decimal = DEFAULT_RTP
@@ -58,8 +62,8 @@ def follow_restricted_play(gameplay: DataFrame, game_limits: DataFrame, folder:
     batch finds there, it does not write again.
     """
     spark, path = gameplay.sparkSession, f"{folder}/alerts"
-    limits = limits_in_force(game_limits)
-    schema = play_despite_limits(gameplay, limits).schema
+    limits = materialise(limits_in_force(game_limits))
+    schema = StructType.fromDDL(_ALERT_COLUMNS)
 
     def alerts() -> DataFrame:
         return read_so_far(spark, path, schema)

@@ -6,6 +6,7 @@ from playworth.queries import (
     audience,
     audits,
     clusters,
+    compliance,
     economics,
     extraction,
     offers,
@@ -26,8 +27,10 @@ STATED_IN_SQL = {
     audience.audience_changes: audience.AUDIENCE_CHANGES_SQL,
     audience.consent_periods: audience.CONSENT_PERIODS_SQL,
     audience.daily_consent_reach: audience.DAILY_CONSENT_REACH_SQL,
-    audience.play_while_self_excluded: audience.PLAY_WHILE_SELF_EXCLUDED_SQL,
-    audience.scrub_cohort: audience.SCRUB_COHORT_SQL,
+    compliance.play_while_self_excluded: compliance.PLAY_WHILE_SELF_EXCLUDED_SQL,
+    compliance.scrub_cohort: compliance.SCRUB_COHORT_SQL,
+    compliance.offers_to_self_excluded: compliance.OFFERS_TO_SELF_EXCLUDED_SQL,
+    compliance.repeated_bonus_claims: compliance.REPEATED_BONUS_CLAIMS_SQL,
     audits.weekly_export_audit: audits.WEEKLY_EXPORT_AUDIT_SQL,
     audits.source_key_audit: audits.SOURCE_KEY_AUDIT_SQL,
     audits.version_conflicts: audits.VERSION_CONFLICTS_SQL,
@@ -43,6 +46,7 @@ STATED_IN_SQL = {
     economics.roi_sensitivity: economics.ROI_SENSITIVITY_SQL,
     economics.observed_conversion_rates: economics.OBSERVED_CONVERSION_RATES_SQL,
     economics.measured_campaign_lift: economics.MEASURED_LIFT_SQL,
+    economics.realised_mailing_roi: economics.REALISED_ROI_SQL,
     extraction.weekly_kpi_extract: extraction.WEEKLY_KPI_SQL,
     extraction.latest_game_rtp: extraction.LATEST_GAME_RTP_SQL,
     extraction.latest_profile: extraction.LATEST_PROFILE_SQL,
