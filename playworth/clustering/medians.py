@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from playworth.clustering.assignment import Assignment
 from playworth.clustering.points import Centres, Points
 from playworth.clustering.runs import stand_ins
+from playworth.functions.frames import all_rows
 
 BINS = 8192
 
@@ -82,7 +83,7 @@ class MedianStep:
             F.sum("weight").alias("size"),
         ]
         so_far = Window.partitionBy("model", "cell").orderBy("bin")
-        overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        overall = all_rows(so_far)
         self._ranks = {"rank": F.sum("size").over(so_far), "total": F.sum("size").over(overall)}
 
     def __call__(self, models: Mapping[int, Centres]) -> dict[int, Centres]:

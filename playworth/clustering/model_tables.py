@@ -1,4 +1,4 @@
-"""Fitted models as result tables. ``rows`` hold finite values in the columns named by ``features``."""
+"""Fitted models as result tables. The ``features`` of the ``rows`` given must be finite."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playworth.clustering import selection
 from playworth.clustering.assignment import Metric, nearest_cluster
 from playworth.clustering.fitting import (
+    MAX_ITERATIONS,
     ClusterTotal,
     Fit,
     MeanStep,
@@ -30,7 +31,7 @@ GROUPS_PER_BATCH = 512
 
 
 def fit_kmedians(
-    rows: DataFrame, features: Sequence[str], start: Centres, max_iterations: int = 100
+    rows: DataFrame, features: Sequence[str], start: Centres, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """One row per cluster of the exact fit from ``start``; none if points are fewer than centres.
 
@@ -103,7 +104,7 @@ def centre_drift(rows: DataFrame, features: Sequence[str], saved: Centres) -> Da
 
 
 def cost_curve(rows: DataFrame, features: Sequence[str], max_clusters: int, seed: int) -> DataFrame:
-    """One row per k up to ``max_clusters`` with its centres and cost; ``is_chosen`` is the elbow."""
+    """Centres and cost for each k up to ``max_clusters``; ``is_chosen`` marks the elbow."""
     with held_points(rows, features) as points:
         curve = selection.cost_curve(points, max_clusters, seed)
     table = [
@@ -122,7 +123,9 @@ def cost_curve(rows: DataFrame, features: Sequence[str], max_clusters: int, seed
     )
 
 
-def restarts(rows: DataFrame, features: Sequence[str], clusters: int, seeds: Sequence[int]) -> DataFrame:
+def restarts(
+    rows: DataFrame, features: Sequence[str], clusters: int, seeds: Sequence[int]
+) -> DataFrame:
     """One row per seed with its centres, cost and ``agreement`` with the cheapest fit."""
     with held_points(rows, features) as points:
         fits = selection.restarts(points, clusters, seeds)
@@ -142,30 +145,31 @@ def restarts(rows: DataFrame, features: Sequence[str], clusters: int, seeds: Seq
     )
 
 
-def compare_with_kmeans(rows: DataFrame, features: Sequence[str], start: Centres, value: str) -> DataFrame:
+def compare_with_kmeans(
+    rows: DataFrame, features: Sequence[str], start: Centres, value: str
+) -> DataFrame:
     """The clusters of k-means from ``start``, with the ``mean_value`` of a column in each.
 
     ``shared_count`` of a cluster's points are in the k-medians cluster of the same number, too.
     """
+    spark = rows.sparkSession
     with held_points(rows, features) as points:
-        enough = points.count >= len(start)
         means, medians = concurrently(
-            rows.sparkSession,
+            spark,
             lambda: fit_models(points, {0: start}, MeanStep)[0],
             lambda: fit_models(points, {0: start}, MedianStep)[0],
         )
-    centres = [(cluster, *centre) for cluster, centre in enumerate(means.centres)] if enough else []
-    members = (
-        rows.withColumn("cluster", nearest_cluster(features, means.assigned_by, Metric.SQUARED_EUCLIDEAN))
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("point_count"),
-            stable_mean(F.col(value)).alias("mean_value"),
-            F.count_if(F.col("cluster") == nearest_cluster(features, medians.assigned_by)).alias("shared_count"),
-        )
+    by_means = nearest_cluster(features, means.assigned_by, Metric.SQUARED_EUCLIDEAN)
+    by_medians = nearest_cluster(features, medians.assigned_by)
+    members = rows.groupBy(by_means.alias("cluster")).agg(
+        F.count("*").alias("point_count"),
+        stable_mean(F.col(value)).alias("mean_value"),
+        F.count_if(by_means == by_medians).alias("shared_count"),
     )
+    centres = means.centres if points.count >= len(start) else ()
+    numbered = [(cluster, *centre) for cluster, centre in enumerate(centres)]
     return (
-        small_table(rows.sparkSession, centres, cluster="int", **_centre_columns(features, "double"))
+        small_table(spark, numbered, cluster="int", **_centre_columns(features, "double"))
         .join(members, "cluster", "left")
         .fillna(0, subset=["point_count", "shared_count"])
     )

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playworth.functions.numbers import whole_quotient
+
 _SHORTEST_RUN = 48
 _LONGEST_RUN = 1024
 
@@ -28,10 +30,10 @@ def run_length(points: int, lines: int) -> int:
 def pack_runs(points: DataFrame, axis: str, length: int) -> DataFrame:
     """Pack distinct weighted points into runs of at most ``length`` along an axis.
 
-    A run has the columns of its first point, the ``weight`` of all, its ``end`` and its ``members``.
+    A run has the coordinates of its first point, its ``end``, total ``weight`` and ``members``.
     """
     line = [name for name in points.columns if name not in (axis, "weight")]
-    stretch = F.call_function("div", F.monotonically_increasing_id(), F.lit(length))
+    stretch = whole_quotient(F.monotonically_increasing_id(), length)
     return (
         points.orderBy(*line, axis)
         .withColumn("stretch", stretch)

@@ -12,6 +12,7 @@ from playworth.clustering.points import Centres, held_points
 from playworth.clustering.selection import cost_curve
 from playworth.clustering.value_space import FEATURES, with_features
 from playworth.config import Segmentation
+from playworth.functions.frames import all_rows
 from playworth.functions.nulls import present
 from playworth.operators.joins import lookup
 from playworth.operators.offers import assign_offers
@@ -24,7 +25,7 @@ _STAKE_UNITS = 10**5
 
 
 class Segments(NamedTuple):
-    """A user list with ``cluster`` and ``cb_amount``, and the number of clusters that was fitted."""
+    """A user list with ``cluster`` and ``cb_amount``, and the k that was chosen for it."""
 
     users: DataFrame
     chosen_k: int
@@ -121,7 +122,8 @@ def segment_migration(user_weeks: DataFrame, centres: Centres, min_weekly_theo:
     )
 
     def segment_at(is_start: int) -> Column:
-        return F.coalesce(F.max(F.when(F.col("is_start") == is_start, F.col("segment"))), F.lit("idle"))
+        known = F.max(F.when(F.col("is_start") == is_start, F.col("segment")))
+        return F.coalesce(known, F.lit("idle"))
 
     counts = (
         moves.groupBy("ggpass_id", "to_month")
@@ -131,7 +133,7 @@ def segment_migration(user_weeks: DataFrame, centres: Centres, min_weekly_theo:
     )
     # Nothing is known of the moves into the first month and out of the last.
     month = F.col("to_month")
-    calendar = Window.orderBy(month).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    calendar = all_rows(Window.orderBy(month))
     observed = (month > F.min(month).over(calendar)) & (month < F.max(month).over(calendar))
     return counts.withColumn("observed", observed).where("observed").drop("observed")
 

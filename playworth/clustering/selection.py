@@ -91,7 +91,10 @@ def restarts(
     tables = defaultdict(dict)
     for seed, cluster, best_cluster, count in overlaps.collect():
         tables[seed][cluster, best_cluster] = count
-    return [Restart(seed, fits[seed], costs[seed], seed == best, rand_index(tables[seed])) for seed in seeds]
+    return [
+        Restart(seed, fits[seed], costs[seed], seed == best, rand_index(tables[seed]))
+        for seed in seeds
+    ]
 
 
 def rand_index(overlap: Mapping[tuple[int, int], int]) -> float:

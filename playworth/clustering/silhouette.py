@@ -27,14 +27,19 @@ def mean_silhouettes(labelled: DataFrame, features: Sequence[str], clusters: int
     for axis in features:
         points = _add_distances_along(points, axis, features, clusters)
 
-    distances = F.array(*[f"distance_{cluster}" for cluster in range(clusters)])
-    own = F.col("cluster")
-    within = ratio_or_null(F.get(distances, own), F.get("sizes", own) - 1)
-    to_others = F.transform(
-        distances, lambda total, other: F.when(other != own, ratio_or_null(total, F.get("sizes", other)))
+    own, total_distances = F.col("cluster"), F.array(*[f"distance_{c}" for c in range(clusters)])
+    to_others = [
+        F.when(own != other, ratio_or_null(F.col(f"distance_{other}"), F.col("sizes")[other]))
+        for other in range(clusters)
+    ]
+    scored = points.select(
+        "cluster",
+        "weight",
+        ratio_or_null(total_distances[own], F.col("sizes")[own] - 1).alias("within"),
+        F.array_min(F.array(*to_others)).alias("between"),
     )
-    scored = points.select("cluster", "weight", within.alias("a"), F.array_min(to_others).alias("b"))
-    silhouette = F.when(F.isnotnull("b"), ratio_or_zero(F.col("b") - F.col("a"), F.greatest("a", "b")))
+    gap = ratio_or_zero(F.col("between") - F.col("within"), F.greatest("within", "between"))
+    silhouette = F.when(F.isnotnull("between"), gap)
     return scored.groupBy("cluster").agg(
         F.sum("weight").alias("point_count"),
         (stable_sum(silhouette * F.col("weight")) / F.sum("weight")).alias("silhouette"),

@@ -27,5 +27,5 @@ def value_points(users: DataFrame, min_weekly_theo: float) -> DataFrame:
 
 
 def label_users(users: DataFrame, centres: Centres, min_weekly_theo: float) -> DataFrame:
-    """The :func:`value_points` with the ``cluster`` of, and ``distance`` to, their nearest centre."""
+    """The :func:`value_points` with their nearest ``cluster`` and the ``distance`` to it."""
     return assign_clusters(value_points(users, min_weekly_theo), FEATURES, centres)

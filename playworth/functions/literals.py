@@ -1,27 +1,21 @@
-"""Handing small Python values to Spark without starting Python workers."""
+"""Handing a few rows to Spark without starting Python workers."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def constant(value: list | dict, sql_type: str) -> Column:
-    """A nested value as one literal.
-
-    Generated code refers to such a literal instead of spelling it out, so plans that differ only
-    in its content share their compiled code.
-    """
-    return F.from_json(F.lit(json.dumps(value)), sql_type, {"mode": "FAILFAST"})
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], **columns: str) -> DataFrame:
     """A DataFrame of a few rows, with the given column names and SQL types."""
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in columns.items())
-    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, f"array<struct<{fields}>>")))
+    table = F.from_json(
+        F.lit(json.dumps(records)), f"array<struct<{fields}>>", {"mode": "FAILFAST"}
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -34,4 +34,4 @@ def money_totals() -> list[Column]:
 
 def offer_amount(weekly_theo: Column, policy: OfferPolicy = OfferPolicy()) -> Column:
     """The bonus that a weekly theoretical win earns. An exact multiple is not raised."""
-    return F.ceil(weekly_theo * policy.rate / policy.step) * policy.step
+    return F.try_multiply(F.ceil(weekly_theo * policy.rate / policy.step), F.lit(policy.step))

@@ -34,6 +34,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return fill_missing(ratio_or_null(numerator, denominator))
 
 
+def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
+    """Divide whole numbers exactly, dropping the remainder."""
+    return F.call_function("div", numerator, F.lit(denominator))
+
+
 def log_scale(value: Column) -> Column:
     """``log10(value + 1)``, which tames the long tail of high rollers and keeps 0 at 0."""
     return F.log10(value + 1)
@@ -45,7 +50,7 @@ def round_metric(value: Column, places: int = 0) -> Column:
     Binary noise is shed first, so that a true 16.5 computed as 16.499999999999996 gives 17.
     """
     rounded = F.round(F.round(value, places + _GUARD_DIGITS), places)
-    return rounded if places else rounded.cast("bigint")
+    return rounded if places else rounded.try_cast("bigint")
 
 
 def stable_sum(value: Column) -> Column:

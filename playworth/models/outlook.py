@@ -21,7 +21,7 @@ _MAX_DIGITS = 27.0
 
 
 def lapse_risk(gameplay: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """Each active user's ``probability`` of not playing within the horizon, and if they ``lapsed``."""
+    """Each active user's ``probability`` of no play in the horizon, and if they ``lapsed``."""
     users = materialise(active_snapshots(gameplay, as_of, horizon_days, "bet").drop("later_amount"))
     lapsed = F.isnull("later_rows")
     model = Scorecard.fit(users.where("is_training"), HABITS, lapsed, logistic=True)

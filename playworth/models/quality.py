@@ -49,4 +49,5 @@ def ranking_quality(scored: DataFrame, outcome: str) -> RankingQuality:
 def forecast_quality(scored: DataFrame, actual: Column, predicted: Column) -> ForecastQuality:
     """Judge a numeric prediction."""
     error = F.avg(F.pow(predicted - actual, 2))
-    return ForecastQuality(*scored.agg(F.count("*"), error, ratio_or_null(error, F.var_pop(actual))).first())
+    figures = scored.agg(F.count("*"), error, ratio_or_null(error, F.var_pop(actual)))
+    return ForecastQuality(*figures.first())

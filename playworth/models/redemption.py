@@ -25,7 +25,7 @@ def with_bonus_features(offers: DataFrame) -> DataFrame:
 
 
 def describe_offers(bonus_offers: DataFrame, play: DataFrame, amount: str = "bet") -> DataFrame:
-    """Offers with the model's features as of their send date, and whether they were ``redeemed``."""
+    """Offers with the model's features as of their send date, and the outcome ``redeemed``."""
     offers = dated_offers(bonus_offers).withColumn("redeemed", F.isnotnull("redeemed_at"))
     habits = user_habits(play, send_dates(bonus_offers), amount)
     habits = habits.withColumnRenamed("as_of", "send_date")
@@ -35,7 +35,8 @@ def describe_offers(bonus_offers: DataFrame, play: DataFrame, amount: str = "bet
 
 def fit_redemption(described: DataFrame) -> Scorecard:
     """Learn from the described offers that were really sent."""
-    return Scorecard.fit(described.where(~F.col("is_control")), _FEATURES, F.col("redeemed"), logistic=True)
+    sent = described.where(~F.col("is_control"))
+    return Scorecard.fit(sent, _FEATURES, F.col("redeemed"), logistic=True)
 
 
 def score_offers(described: DataFrame, model: Scorecard) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playworth.sources import files
@@ -21,6 +21,9 @@ _WEIGHT_DIGITS = 6
 # Log-odds that stand in for certainty when all training rows have the same outcome.
 _CERTAINTY = 10.0
 
+# A standard deviation below this is rounding noise.
+_NO_SPREAD = 1e-9
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -32,27 +35,30 @@ class Scorecard:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: Column, logistic: bool) -> Self:
-        """Learn from materialised rows without nulls. Each pass shuffles one small matrix per task.
+        """Learn from materialised rows without nulls; each pass sums one small matrix per task.
 
         Features that never vary are left out. With nothing to learn from, the model is the mean.
         """
         rows = rows.select(*features, label.cast("double").alias("label"))
-        moments = rows.agg(*[F.struct(F.avg(n), F.stddev_pop(n)).alias(n) for n in rows.columns]).first()
-        spreads = {name: moments[name][1] for name in features if (moments[name][1] or 0) > 1e-9}
-        mean, label_spread = moments["label"]
-        if not label_spread:
-            level = 0.0 if mean is None else (2 * mean - 1) * _CERTAINTY if logistic else mean
-            return cls(level, {}, logistic)
-
+        means, spreads = _moments(rows)
+        if means["label"] is None:
+            return cls(0.0, {}, logistic)
+        if spreads["label"] < _NO_SPREAD:
+            level = means["label"]
+            return cls((2 * level - 1) * _CERTAINTY if logistic else level, {}, logistic)
+
+        varying = [name for name in features if spreads[name] >= _NO_SPREAD]
         standardised = rows.withColumns(
-            {name: (F.col(name) - moments[name][0]) / spread for name, spread in spreads.items()}
+            {name: (F.col(name) - means[name]) / spreads[name] for name in varying}
         )
-        model = GeneralizedLinearRegression(
-            family="binomial" if logistic else "gaussian", regParam=RIDGE, tol=1e-3
-        ).fit(VectorAssembler(inputCols=list(spreads), outputCol="features").transform(standardised))
-        weights = dict(zip(spreads, model.coefficients.toArray() / list(spreads.values()), strict=True))
-        intercept = model.intercept - sum(weights[name] * moments[name][0] for name in weights)
-        return cls(_trimmed(intercept), {name: _trimmed(w) for name, w in weights.items()}, logistic)
+        examples = VectorAssembler(inputCols=varying, outputCol="features").transform(standardised)
+        family = "binomial" if logistic else "gaussian"
+        model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(examples)
+
+        weights = {name: model.coefficients[i] / spreads[name] for i, name in enumerate(varying)}
+        intercept = model.intercept - sum(weights[name] * means[name] for name in varying)
+        trimmed = {name: _trimmed(weight) for name, weight in weights.items()}
+        return cls(_trimmed(intercept), trimmed, logistic)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -72,5 +78,12 @@ class Scorecard:
         return 1 / (1 + F.exp(-total)) if self.logistic else total
 
 
+def _moments(rows: DataFrame) -> tuple[Row, Row]:
+    """The mean and the standard deviation of every column."""
+    means = F.struct(*[F.avg(name).alias(name) for name in rows.columns])
+    spreads = F.struct(*[F.stddev_pop(name).alias(name) for name in rows.columns])
+    return tuple(rows.agg(means, spreads).first())
+
+
 def _trimmed(weight: float) -> float:
     return float(f"{weight:.{_WEIGHT_DIGITS}g}")

@@ -32,9 +32,8 @@ def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) ->
     described = describe_offers(bonus_offers, valued_play, "theo_win")
     described = described.where(F.date_add("send_date", RESPONSE_DAYS) <= as_of)
     response = play_around_mailings(valued_play, bonus_offers, RESPONSE_DAYS)
-    offers = materialise(
-        lookup(described, response.select("ggpass_id", "send_date", "days_after"), ["ggpass_id", "send_date"])
-    )
+    key = ["ggpass_id", "send_date"]
+    offers = materialise(lookup(described, response.select(*key, "days_after"), key))
     redemption = fit_redemption(offers)
     chance = F.when(F.col("is_control"), 0.0).otherwise(redemption.score())
     activity = Scorecard.fit(
@@ -68,12 +67,8 @@ def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) ->
 def _bonus_terms(offers: DataFrame) -> tuple[list[int], float]:
     """The sizes at the percentiles of all bonuses sent, and the cash paid per unit redeemed."""
     settled = F.col("redeemed") & F.isnotnull("cash_paid")
-    sizes, conversion = (
-        offers.where(~F.col("is_control") & (F.col("cb_amount") > 0))
-        .agg(
-            F.array_distinct(F.percentile_approx("cb_amount", [p / 100 for p in range(101)])),
-            ratio_or_zero(F.sum(F.when(settled, F.col("cash_paid"))), F.sum(F.when(settled, F.col("cb_amount")))),
-        )
-        .first()
-    )
-    return sizes or [], conversion
+    paid, offered = (F.sum(F.when(settled, F.col(name))) for name in ("cash_paid", "cb_amount"))
+    percentiles = F.percentile_approx("cb_amount", [p / 100 for p in range(101)])
+    sent = offers.where(~F.col("is_control") & (F.col("cb_amount") > 0))
+    sizes, conversion = sent.agg(percentiles, ratio_or_zero(paid, offered)).first()
+    return sorted(set(sizes or ())), conversion

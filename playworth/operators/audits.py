@@ -26,7 +26,9 @@ def source_key_audit(tables: Tables) -> DataFrame:
     )
 
 
-def key_coverage(source: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
+def key_coverage(
+    source: DataFrame, column: str, target: DataFrame, target_column: str
+) -> DataFrame:
     """One row on how well the values of a column are covered by the column it refers to."""
     uses = source.select(F.col(column).alias("key"), F.lit(True).alias("used"))
     definitions = target.select(F.col(target_column).alias("key"), F.lit(True).alias("defined"))

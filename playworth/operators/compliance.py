@@ -50,9 +50,11 @@ def play_while_self_excluded(gameplay: DataFrame, accounts: DataFrame) -> DataFr
 
 
 def limits_in_force(game_limits: DataFrame) -> DataFrame:
-    """The players and brands whose newest version limits any kind of game, and its ``limit_time``."""
+    """The players and brands whose newest version limits any game, with its ``limit_time``."""
     versions = game_limits.withColumnsRenamed({"brandid": "brand_id", "updatedat": "limit_time"})
-    current = latest_per_key(versions.where(present(*_ACCOUNT)), _ACCOUNT, "limit_time", GAME_LIMITS.values)
+    current = latest_per_key(
+        versions.where(present(*_ACCOUNT)), _ACCOUNT, "limit_time", GAME_LIMITS.values
+    )
     return current.where(~contact_tests()["game_limit"]).select(*_ACCOUNT, "limit_time")
 
 
@@ -75,7 +77,9 @@ def scrub_user_list(users: DataFrame, gameplay: DataFrame, eligible: DataFrame)
     It is ``clear`` for all, ``mixed`` for some, ``blocked`` for none and ``unknown`` if the user
     never played.
     """
-    players = lookup(user_players(gameplay), eligible.withColumn("eligible", F.lit(True)), ["gp_id"])
+    players = lookup(
+        user_players(gameplay), eligible.withColumn("eligible", F.lit(True)), ["gp_id"]
+    )
     counts = players.groupBy("ggpass_id").agg(
         F.count("*").alias("player_count"), F.count("eligible").alias("eligible_count")
     )

@@ -109,7 +109,8 @@ def apply_records(
         state = lookup(state, strictest, ["gpid"])
         values |= {name: F.col(name) for name in strictest.drop("gpid").columns}
     eligible = reduce(and_, contact_tests(rules).values(), F.isnotnull("gpid"))
-    return state.withColumns(values).select(*players.columns, *values, eligible.alias("is_eligible"))
+    applied = state.withColumns(values).select(*players.columns, *values)
+    return applied.withColumn("is_eligible", eligible)
 
 
 def registration_state(tables: Tables, rules: ContactRules = ContactRules()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playworth.functions.dates import count_days, day_bit
 from playworth.functions.nulls import present
-from playworth.functions.numbers import ratio_or_null, stable_mean, stable_sum
+from playworth.functions.numbers import ratio_or_null, stable_mean, stable_sum, whole_quotient
 from playworth.operators.joins import lookup, stack
 from playworth.operators.ordered import OrderedRows
 from playworth.operators.play import play_near
@@ -34,7 +34,7 @@ def holdout_split(users: DataFrame, control_share: Fraction, seed: int) -> DataF
     lined_up = OrderedRows.of(drawn, order=["lot", "ggpass_id"], group=["cluster"])
 
     def controls_among(count: Column) -> Column:
-        return F.call_function("div", count * control_share.numerator, F.lit(control_share.denominator))
+        return whole_quotient(count * control_share.numerator, control_share.denominator)
 
     is_control = controls_among(F.col("place")) > controls_among(F.col("place") - 1)
     return lined_up.with_running_sums(place=F.lit(1)).rows.select(
@@ -116,7 +116,7 @@ def measured_lift(
     """
     treated = ~F.col("is_control")
     redeemed = F.count_if(treated & F.isnotnull("redeemed_at"))
-    per_responder = ratio_or_null(_lift("days_change"), ratio_or_null(redeemed, F.count_if(treated)))
+    response_rate = ratio_or_null(redeemed, F.count_if(treated))
     return (
         _with_play_changes(bonus_offers, valued_play, window_days)
         .groupBy("send_date")
@@ -125,7 +125,7 @@ def measured_lift(
             F.count_if(~treated).alias("control_offers"),
             _lift("days_change").alias("lift_days"),
             _lift("theo_change").alias("lift_theo"),
-            per_responder.alias("lift_days_per_responder"),
+            ratio_or_null(_lift("days_change"), response_rate).alias("lift_days_per_responder"),
         )
     )
 
@@ -160,7 +160,9 @@ def realised_roi(
     )
 
 
-def _with_play_changes(bonus_offers: DataFrame, valued_play: DataFrame, window_days: int) -> DataFrame:
+def _with_play_changes(
+    bonus_offers: DataFrame, valued_play: DataFrame, window_days: int
+) -> DataFrame:
     played = play_around_mailings(valued_play, bonus_offers, window_days)
     offers = lookup(dated_offers(bonus_offers), played, ["ggpass_id", "send_date"])
     return offers.fillna(0, subset=["days_change", "theo_change"])

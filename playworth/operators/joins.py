@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playworth.functions.frames import rows_so_far
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 
@@ -63,7 +65,7 @@ def as_of_day(rows: DataFrame, changes: DataFrame, keys: Sequence[str], day: str
     values = [name for name in changes.columns if name not in (*keys, day)]
     timeline = stack([changes.select(*keys, day, F.struct(*values).alias("_change")), rows])
     is_row = F.isnull("_change")
-    so_far = Window.partitionBy(*keys).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = rows_so_far(Window.partitionBy(*keys).orderBy(day, is_row))
     return (
         timeline.withColumn("_in_force", F.last("_change", ignorenulls=True).over(so_far))
         .where(is_row)

@@ -48,7 +48,7 @@ def rank_clusters(users: DataFrame, policy: OfferPolicy = OfferPolicy()) -> Data
 
 
 def assign_offers(users: DataFrame, policy: OfferPolicy = OfferPolicy()) -> DataFrame:
-    """Add their cluster's rank, mean and ``offer_amount`` to the users with a cluster and a value."""
+    """Give the users who have a cluster and a value that cluster's rank, mean and offer."""
     prices = broadcast_if_small(rank_clusters(users, policy))
     return lookup(_valued(users), prices, ["cluster"], "inner")
 
@@ -123,11 +123,12 @@ def budgeted_audience(users: DataFrame, budget_share: float) -> DataFrame:
     usable = users.where(F.isnotnull("ggpass_id") & (F.col("cb_amount") > 0))
     for name in (THEO, DAYS):
         usable = usable.where(is_finite(F.col(name)) & (F.col(name) > 0))
-    adt = F.col(THEO) / F.col(DAYS)
-    scored = usable.select(
-        "ggpass_id", "row_no", "cb_amount", adt.alias("adt"), (adt / F.col("cb_amount")).alias("score")
+    adt = (F.col(THEO) / F.col(DAYS)).alias("adt")
+    firsts = first_per_key(
+        usable.select("ggpass_id", "row_no", "cb_amount", adt), "ggpass_id", "row_no"
     )
-    candidates = first_per_key(scored, "ggpass_id", "row_no").withColumn("best_first", -F.col("score"))
+    score = F.col("adt") / F.col("cb_amount")
+    candidates = firsts.withColumns({"score": score, "best_first": -score})
     return (
         OrderedRows.of(candidates, order=["best_first", "row_no"])
         .with_running_sums(priority=F.lit(1), running_bonus=F.col("cb_amount"))

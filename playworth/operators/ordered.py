@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playworth.functions.frames import all_rows, earlier_rows, rows_so_far
 from playworth.operators.joins import lookup
 from playworth.sources.scratch import materialise
 
@@ -53,24 +54,26 @@ class OrderedRows:
         Its sum over the whole group is added as ``<keyword>_total``. Summing 1 gives a rank.
         """
         across = Window.partitionBy(*self.group).orderBy(_SLICE)
-        earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
-        all_slices = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        def summed_over(slices: WindowSpec) -> Column:
+            return F.struct(*[F.sum(name).over(slices).alias(name) for name in amounts])
+
         carried = (
             self.sliced.groupBy(_SLICE, *self.group)
             .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             .select(
                 _SLICE,
                 *self.group,
-                F.struct(*[F.sum(n).over(earlier_slices).alias(n) for n in amounts]).alias("_before"),
-                F.struct(*[F.sum(n).over(all_slices).alias(n) for n in amounts]).alias("_total"),
-                F.count("*").over(all_slices).alias("_slices"),
+                summed_over(earlier_rows(across)).alias("_before"),
+                summed_over(all_rows(across)).alias("_total"),
+                F.count("*").over(all_rows(across)).alias("_slices"),
             )
             # Only the first and last group of a slice can reach into another one.
             .where(F.col("_slices") > 1)
         )
         inside = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
-        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = rows_so_far(inside)
+        whole_slice = all_rows(inside)
         sums = {}
         for name, amount in amounts.items():
             sums[name] = F.coalesce(f"_before.{name}", F.lit(0)) + F.sum(amount).over(so_far)
@@ -98,7 +101,8 @@ class OrderedRows:
         )
         inside = Window.partitionBy(_SLICE).orderBy(*self.group, *self.order)
         beside = (
-            self._placed().withColumn("_neighbour", F.lead(row, offset).over(inside))
+            self._placed()
+            .withColumn("_neighbour", F.lead(row, offset).over(inside))
             .join(F.broadcast(carried), _SLICE, "left")
             .withColumn("_neighbour", F.coalesce("_neighbour", "_edge"))
         )

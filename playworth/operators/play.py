@@ -20,7 +20,7 @@ from playworth.operators.versions import latest_per_key
 
 
 def played_since(first_day: date) -> Column:
-    """Whether a row is dated on or after a day. Prunes the partitions of a date-partitioned table."""
+    """Whether a row is dated on or after a day. This prunes a table partitioned by date."""
     return F.col("aggregated_at") >= first_day
 
 

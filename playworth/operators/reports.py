@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP
 from playworth.functions.dates import first_midnight, week_start
+from playworth.functions.frames import all_rows
 from playworth.functions.money import THEO_TOTAL, money_totals, rtp_or_default, theo_win
 from playworth.functions.nulls import present
-from playworth.functions.numbers import ratio_or_null
+from playworth.functions.numbers import ratio_or_null, whole_quotient
 from playworth.operators.joins import as_of_day, lookup
 from playworth.operators.ordered import OrderedRows
 from playworth.operators.play import has_stake, with_theo, with_week
@@ -61,7 +62,9 @@ def game_hold_report(
         )
     )
     source = (
-        F.when(F.isnotnull("rtp"), "listed").when(F.col("is_listed"), "null_rate").otherwise("unlisted")
+        F.when(F.isnotnull("rtp"), "listed")
+        .when(F.col("is_listed"), "null_rate")
+        .otherwise("unlisted")
     )
     return with_theo(games, game_rtp, default_rtp).select(
         "game_type",
@@ -78,8 +81,10 @@ def game_hold_report(
 def theo_at_historic_rtp(
     gameplay: DataFrame, game_rtp: DataFrame, default_rtp: Decimal = DEFAULT_RTP
 ) -> DataFrame:
-    """Theoretical win per week and provider at the rate in force when each day began, next to
-    that at the newest rate, and the number of rows for which the two rates differ."""
+    """Theoretical win per week and provider, at the rates of the day and at the newest ones.
+
+    A day's rate is the one in force when it began. For ``changed_rows`` the two rates differ.
+    """
     game_days = (
         gameplay.where(present("aggregated_at", "bet"))
         .groupBy("game_type", "aggregated_at", F.col("general_game_type").alias("provider"))
@@ -91,7 +96,9 @@ def theo_at_historic_rtp(
         F.col("game_rtp").alias("historic_rtp"),
         "updated_at",
     )
-    changes = latest_per_key(versions, ["game_type", "aggregated_at"], "updated_at", ["historic_rtp"])
+    changes = latest_per_key(
+        versions, ["game_type", "aggregated_at"], "updated_at", ["historic_rtp"]
+    )
     rated = as_of_day(game_days, changes, ["game_type"], "aggregated_at")
     historic = F.col("historic_rtp")
     differs = rtp_or_default(historic, default_rtp) != rtp_or_default(F.col("rtp"), default_rtp)
@@ -121,7 +128,8 @@ def top_users_per_site(valued_play: DataFrame, top: int) -> DataFrame:
         .where(F.col("theo_win") > 0)
     )
     by_value = Window.partitionBy(*board).orderBy(F.desc("theo_win"), "ggpass_id")
-    leaders = users.withColumn("site_rank", F.row_number().over(by_value)).where(F.col("site_rank") <= top)
+    ranked = users.withColumn("site_rank", F.row_number().over(by_value))
+    leaders = ranked.where(F.col("site_rank") <= top)
     totals = users.groupBy(*board).agg(F.sum("theo_win").alias("site_theo"))
     share = ratio_or_null(F.col("theo_win"), F.col("site_theo"))
     return leaders.join(totals, list(board)).select(
@@ -139,14 +147,14 @@ def theo_concentration(valued_play: DataFrame, buckets: int = 100) -> DataFrame:
         .withColumn("largest_first", -F.col("theo_win"))
     )
     ranked = OrderedRows.of(users, ["largest_first", "ggpass_id"]).with_running_sums(place=F.lit(1))
-    bucket = 1 + F.call_function("div", (F.col("place") - 1) * buckets, F.col("place_total"))
+    bucket = 1 + whole_quotient((F.col("place") - 1) * buckets, F.col("place_total"))
     totals = ranked.rows.groupBy(bucket.cast("int").alias("bucket")).agg(
         F.count("*").alias("user_count"),
         _theo_total().alias("theo_win"),
         F.min("theo_win").alias("min_theo"),
     )
     so_far = Window.orderBy("bucket")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overall = all_rows(so_far)
     share = ratio_or_null(F.sum("theo_win").over(so_far), F.sum("theo_win").over(overall))
     return totals.withColumn("cumulative_share", share)
 
@@ -167,8 +175,12 @@ def weekly_retention(gameplay: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
     )
     starters = F.first("active_users").over(Window.partitionBy("first_week").orderBy("weeks_since"))
-    return cells.select("first_week", "weeks_since", starters.alias("starters"), "active_users").withColumn(
-        "retention", F.col("active_users") / F.col("starters")
+    return cells.select(
+        "first_week",
+        "weeks_since",
+        starters.alias("starters"),
+        "active_users",
+        (F.col("active_users") / starters).alias("retention"),
     )
 
 

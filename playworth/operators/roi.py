@@ -54,7 +54,9 @@ def cohort_aggregates(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def campaign_roi(users: DataFrame, label: str, assumptions: Assumptions = Assumptions()) -> DataFrame:
+def campaign_roi(
+    users: DataFrame, label: str, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
     """The one-row campaign report. Every figure is rounded once, from unrounded inputs.
 
     ``roi_pct`` is a ratio despite its name: 5.76 means 576%.
@@ -85,7 +87,9 @@ def campaign_roi(users: DataFrame, label: str, assumptions: Assumptions = Assump
     return cohort_aggregates(users).select(*[value.alias(name) for name, value in report.items()])
 
 
-def roi_by(users: DataFrame, by: Sequence[str], assumptions: Assumptions = Assumptions()) -> DataFrame:
+def roi_by(
+    users: DataFrame, by: Sequence[str], assumptions: Assumptions = Assumptions()
+) -> DataFrame:
     """The unrounded projection for each group of the list, such as each cluster."""
     projected = _project(
         assumptions.redemption_rate, assumptions.cash_conversion, assumptions.lift_days
@@ -136,7 +140,9 @@ def roi_confidence_interval(
     the block totals with Poisson counts. Random blocks vary just as their rows do, so the list is
     read once and the cost of resampling does not grow with it.
     """
-    complete = users.where(is_finite(F.col(THEO)) & is_finite(F.col(DAYS)) & F.isnotnull("cb_amount"))
+    complete = users.where(
+        is_finite(F.col(THEO)) & is_finite(F.col(DAYS)) & F.isnotnull("cb_amount")
+    )
     block = F.pmod(F.xxhash64(F.lit(seed), "row_no"), F.lit(_BOOTSTRAP_BLOCKS))
     blocks = complete.groupBy(block.alias("block")).agg(
         F.count("*").alias("rows"),
@@ -156,7 +162,9 @@ def roi_confidence_interval(
         .groupBy("resample")
         .agg(
             rows.alias("rows"),
-            ratio_or_null(adt * assumptions.lift_days, bonus * assumptions.cash_conversion).alias("payback"),
+            ratio_or_null(
+                adt * assumptions.lift_days, bonus * assumptions.cash_conversion
+            ).alias("payback"),
         )
     )
     roi = F.col("payback") - 1

@@ -42,10 +42,8 @@ def plan_campaign(warehouse: Warehouse, campaign: Campaign, output_folder: str)
         settings = campaign.segmentation
         lines = weekly_lines(spark.read.parquet(weekly_table))
         audience = select_audience(lines, settings.min_weekly_theo, position="game_week")
-        result = segment_audience(
-            audience, f"{output_folder}/segmented_users", f"{output_folder}/cluster_summary", settings
-        )
-        write_table(result.users, cohort_table)
+        exports = f"{output_folder}/segmented_users", f"{output_folder}/cluster_summary"
+        write_table(segment_audience(audience, *exports, settings).users, cohort_table)
 
     progress = _Progress(spark, f"{output_folder}/_progress.json", f"{warehouse.root} {campaign}")
     progress.run_once("extract", extract)

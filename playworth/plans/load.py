@@ -48,7 +48,8 @@ class PlayStore:
         # Rebalancing gives a small day one file, and splits a large one between tasks.
         facts = rows.where(valid).hint("rebalance", "aggregated_at")
         _replace_partitions(facts, self._facts, "aggregated_at", "delivery")
-        _replace_partitions(rows.where(~valid).withColumn("reason", reason), self._quarantine, "delivery")
+        rejects = rows.where(~valid).withColumn("reason", reason)
+        _replace_partitions(rejects, self._quarantine, "delivery")
         files.write_text(self.spark, receipt, "loaded")
         return True
 

@@ -50,7 +50,9 @@ def load_weekly_csv(
     return clean_lines(cells)
 
 
-def select_audience(lines: DataFrame, min_weekly_theo: float, position: str = "line_no") -> DataFrame:
+def select_audience(
+    lines: DataFrame, min_weekly_theo: float, position: str = "line_no"
+) -> DataFrame:
     """Compute the features of the users worth targeting, and report how many there are."""
     users = materialise(user_features(lines, min_weekly_theo, position))
     log.info("%d users are worth %g or more a week", users.count(), min_weekly_theo)

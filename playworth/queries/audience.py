@@ -25,9 +25,13 @@ def _registrations_sql(per_brand: bool) -> str:
             ORDER BY {time} DESC NULLS LAST, {brand}, {values}) = 1)"""
 
     email = "consent WHERE channel_type = 'Email' AND product_type = 'Casino'"
-    answers = newest(email, "player_id", "brand_id", "marketing_consent_updated_at", "is_marketing_consent")
+    answers = newest(
+        email, "player_id", "brand_id", "marketing_consent_updated_at", "is_marketing_consent"
+    )
     limits = newest("game_limits", "gp_id", "brandid", "updatedat", "casino, slot, livedealer")
-    flags = newest("accounts", "gp_id", "brand_id", "updated_at", "is_self_excluded, is_promotion_enabled")
+    flags = newest(
+        "accounts", "gp_id", "brand_id", "updated_at", "is_self_excluded, is_promotion_enabled"
+    )
     statuses = newest("account_status", "gp_id", "brand_id", "updated_at", "status")
     wallets = newest("wallets", "account_id", "brand_id", "updated_at", "is_active")
     return f"""
@@ -144,7 +148,8 @@ WITH suppressed AS (
 )
 SELECT gp_id,
        array_to_string([{_TEST_NAMES}[test] FOR test IN range(1, 7)
-                        IF NOT list_bool_and([passed[test] FOR passed IN results])], ',') AS reasons,
+                        IF NOT list_bool_and([passed[test] FOR passed IN results])], ',')
+           AS reasons,
        len(results) AS registrations
 FROM suppressed
 """
@@ -204,11 +209,12 @@ def daily_consent_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_CONSENT_REACH_SQL = f"""
 WITH period_days AS (
-    SELECT *, unnest(range(DATE '2025-01-01', DATE '2026-02-01', INTERVAL 1 DAY)) AS morning,
+    SELECT *, unnest(range(DATE '2025-01-01', DATE '2026-02-01', INTERVAL 1 DAY)) AS morning
     FROM ({CONSENT_PERIODS_SQL})
 ), player_days AS (
     SELECT morning::DATE AS reach_date, product_type, channel_type, player_id,
-           bool_or(opted_in AND valid_from < morning AND (valid_to >= morning) IS NOT FALSE) AS was_in,
+           bool_or(opted_in AND valid_from < morning
+                   AND (valid_to >= morning) IS NOT FALSE) AS was_in,
            bool_or(opted_in AND valid_from < morning + INTERVAL 1 DAY
                    AND (valid_to >= morning + INTERVAL 1 DAY) IS NOT FALSE) AS is_in
     FROM period_days GROUP BY ALL

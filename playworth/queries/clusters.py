@@ -27,7 +27,9 @@ SELECT *, {NEAREST_SAVED_CENTRE} AS cluster, list_min({_DISTANCES}) AS distance
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed user's nearest saved centre, without fitting again."""
-    return labelled_cohort(spark, data_dir).select("row_no", "ggpass_id", "log_theo", "cluster", "distance")
+    return labelled_cohort(spark, data_dir).select(
+        "row_no", "ggpass_id", "log_theo", "cluster", "distance"
+    )
 
 
 ASSIGN_CLUSTERS_SQL = f"""
@@ -125,7 +127,9 @@ FROM ({_fit_sql("'all'", _EUCLIDEAN, "favg")}) a JOIN ({_KMEDIANS}) b USING (clu
 
 def approx_kmedians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four k-medians clusters at nearly the exact fit's cost, in fewer passes over the users."""
-    return model_tables.fit_kmedians_roughly(cohort_points(spark, data_dir), FEATURES, SAVED_CENTRES)
+    return model_tables.fit_kmedians_roughly(
+        cohort_points(spark, data_dir), FEATURES, SAVED_CENTRES
+    )
 
 
 def cost_curve_elbow(spark: SparkSession, data_dir: str) -> DataFrame:

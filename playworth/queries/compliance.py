@@ -12,7 +12,9 @@ from playworth.sources.warehouse import Warehouse
 def play_while_self_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stakes that were accepted from players who had barred themselves under that brand."""
     warehouse = Warehouse(spark, data_dir)
-    return compliance.play_while_self_excluded(warehouse.table("gameplay"), warehouse.table("accounts"))
+    return compliance.play_while_self_excluded(
+        warehouse.table("gameplay"), warehouse.table("accounts")
+    )
 
 
 PLAY_WHILE_SELF_EXCLUDED_SQL = """
@@ -38,7 +40,8 @@ def scrub_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCRUB_COHORT_SQL = f"""
-SELECT ggpass_id, count(DISTINCT g.gp_id) AS player_count, count(DISTINCT e.gp_id) AS eligible_count,
+SELECT ggpass_id, count(DISTINCT g.gp_id) AS player_count,
+       count(DISTINCT e.gp_id) AS eligible_count,
        CASE WHEN player_count = 0 THEN 'unknown' WHEN eligible_count = player_count THEN 'clear'
             WHEN eligible_count = 0 THEN 'blocked' ELSE 'mixed' END AS verdict
 FROM (SELECT DISTINCT ggpass_id FROM cohort WHERE ggpass_id IS NOT NULL)

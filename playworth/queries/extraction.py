@@ -47,7 +47,9 @@ GROUP BY ALL HAVING sum(bet) > 0
 
 def latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's user id, nickname, brand and site when they last played."""
-    return identity.latest_profile(Warehouse(spark, data_dir).table("gameplay"), SCOPE.history_start)
+    return identity.latest_profile(
+        Warehouse(spark, data_dir).table("gameplay"), SCOPE.history_start
+    )
 
 
 LATEST_PROFILE_SQL = f"""
@@ -92,11 +94,13 @@ def linked_player_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINKED_PLAYER_GROUPS_SQL = f"""
 WITH RECURSIVE aliases AS (
-    SELECT DISTINCT gp_id, ggpass_id, nickname FROM gameplay WHERE {IN_HISTORY} AND gp_id IS NOT NULL
+    SELECT DISTINCT gp_id, ggpass_id, nickname FROM gameplay
+    WHERE {IN_HISTORY} AND gp_id IS NOT NULL
 ), links AS (
     SELECT a.gp_id, b.gp_id AS other FROM aliases a JOIN aliases b USING (ggpass_id)
     WHERE ggpass_id <> ''
-    UNION SELECT a.gp_id, b.gp_id FROM aliases a JOIN aliases b USING (nickname) WHERE nickname <> ''
+    UNION SELECT a.gp_id, b.gp_id FROM aliases a JOIN aliases b USING (nickname)
+    WHERE nickname <> ''
 ), reach AS (
     SELECT gp_id, gp_id AS reached FROM aliases
     UNION SELECT links.gp_id, reached FROM links JOIN reach ON reach.gp_id = other

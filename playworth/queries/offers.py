@@ -46,7 +46,8 @@ def assign_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ASSIGN_OFFERS_SQL = f"""
-SELECT row_no, ggpass_id, dense_rank() OVER (ORDER BY cluster_mean, cluster)::INTEGER AS cluster_rank,
+SELECT row_no, ggpass_id,
+       dense_rank() OVER (ORDER BY cluster_mean, cluster)::INTEGER AS cluster_rank,
        cluster_mean, 10 * ceil(cluster_mean / 100)::BIGINT AS offer_amount
 FROM (SELECT *, favg(theo) OVER (PARTITION BY cluster) AS cluster_mean
       FROM ({FINITE_COHORT_SQL}) WHERE cluster IS NOT NULL AND theo IS NOT NULL)
@@ -77,7 +78,8 @@ OFFER_POLICY_COMPARISON_SQL = f"""
 WITH priced AS (
     SELECT avg_weekly_theo_win AS theo,
            [coalesce(cb_amount, 0), 10 * ceil(favg(theo) OVER () / 100),
-            10 * ceil(favg(theo) OVER (PARTITION BY cluster) / 100), 10 * ceil(theo / 100)] AS offers
+            10 * ceil(favg(theo) OVER (PARTITION BY cluster) / 100),
+            10 * ceil(theo / 100)] AS offers
     FROM ({LABELLED_COHORT_SQL})
 )
 SELECT policy, sum(offer)::BIGINT AS total_bonus, sum(offer) * 0.30 * 0.55 AS expected_cost,

@@ -37,7 +37,9 @@ def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's chance of not playing at all in the next four weeks."""
-    scored = outlook.lapse_risk(Warehouse(spark, data_dir).table("gameplay"), OUTLOOK_DAY, HORIZON_DAYS)
+    scored = outlook.lapse_risk(
+        Warehouse(spark, data_dir).table("gameplay"), OUTLOOK_DAY, HORIZON_DAYS
+    )
     log.info("lapse model: %s", ranking_quality(scored, "lapsed"))
     return scored
 

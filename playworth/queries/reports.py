@@ -79,7 +79,7 @@ WINDOW board AS (PARTITION BY game_week, site_id) QUALIFY site_rank <= 10
 
 
 def theo_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all theoretical win that the top percent of users brings, the next, and so on."""
+    """How much theoretical win the top percent of users brings, the next percent, and so on."""
     return reports.theo_concentration(valued_play(spark, data_dir))
 
 
@@ -118,11 +118,13 @@ FROM stakes JOIN starts USING (ggpass_id) GROUP BY first_week, game_week, starte
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users by provider and week, all derived from a stored table of sketches."""
+    """Estimated distinct users by provider and week, from a stored table of sketches."""
     weekly = sketches.user_sketches(Warehouse(spark, data_dir).table("gameplay"))
     return sketches.estimate_active_users(write_table(weekly, new_folder(spark, "user-sketches")))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly percentiles of users' theoretical win, to follow the long tail."""
-    return sketches.weekly_value_quantiles(weekly_user_theo(spark, data_dir), (10, 25, 50, 75, 90, 99))
+    return sketches.weekly_value_quantiles(
+        weekly_user_theo(spark, data_dir), (10, 25, 50, 75, 90, 99)
+    )

@@ -59,15 +59,16 @@ GROUP BY ggpass_id HAVING favg(theo_win) >= 10
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, value, frequency and bonus of each segment found in the weekly export."""
-    folder = new_folder(spark, "segments")
-    return segment_audience(
-        user_features(spark, data_dir), f"{folder}/users", f"{folder}/summary", CAMPAIGN.segmentation
-    ).summary
+    audience, folder = user_features(spark, data_dir), new_folder(spark, "segments")
+    exports = f"{folder}/users", f"{folder}/summary"
+    return segment_audience(audience, *exports, CAMPAIGN.segmentation).summary
 
 
 def plan_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole campaign: from raw tables through segments and bonuses to the return report."""
-    return campaign.plan_campaign(Warehouse(spark, data_dir), CAMPAIGN, new_folder(spark, "campaign"))
+    return campaign.plan_campaign(
+        Warehouse(spark, data_dir), CAMPAIGN, new_folder(spark, "campaign")
+    )
 
 
 def category_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,9 @@ def category_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between the saved segments from one month to the next."""
-    return segments.segment_migration(weekly_user_theo(spark, data_dir), SAVED_CENTRES, MIN_WEEKLY_THEO)
+    return segments.segment_migration(
+        weekly_user_theo(spark, data_dir), SAVED_CENTRES, MIN_WEEKLY_THEO
+    )
 
 
 SEGMENT_MIGRATION_SQL = f"""

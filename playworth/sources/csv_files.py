@@ -7,10 +7,11 @@ cannot be split between tasks, so large exports are written as many files of bou
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from playworth.functions.frames import earlier_rows
 from playworth.sources import files
 from playworth.sources.schemas import Schema, require_columns
 from playworth.sources.scratch import materialise
@@ -31,6 +32,7 @@ _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAIL
 
 def write_csv(rows: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
     """Replace an export. With ``order_by`` its files, taken by name, are in that order."""
+    files.require_replaceable(rows.sparkSession, folder)
     ordered = rows.orderBy(*order_by) if order_by else rows
     ordered.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder, "overwrite")
 
@@ -74,14 +76,14 @@ def stream_csv(
 
 
 def _typed(cells: DataFrame, schema: Schema, source: str) -> DataFrame:
-    columns = []
-    for name, sql_type in schema.items():
-        value = cell = F.col(name)
-        if sql_type != "string":
-            complaint = F.concat(F.lit(f"in {source}, {name} is not {sql_type}: "), cell)
-            value = F.when(cell != "", F.coalesce(cell.try_cast(sql_type), F.raise_error(complaint)))
-        columns.append(value.alias(name))
-    return cells.select(*columns)
+    def parsed(name: str, sql_type: str) -> Column:
+        cell = F.col(name)
+        if sql_type == "string":
+            return cell
+        failure = F.raise_error(F.concat(F.lit(f"in {source}, {name} is not {sql_type}: "), cell))
+        return F.when(cell != "", F.coalesce(cell.try_cast(sql_type), failure))
+
+    return cells.select(*[parsed(name, sql_type).alias(name) for name, sql_type in schema.items()])
 
 
 def _number_records(cells: DataFrame, position: str) -> DataFrame:
@@ -89,7 +91,7 @@ def _number_records(cells: DataFrame, position: str) -> DataFrame:
     # One task reads a file from start to end, so its records get consecutive serial numbers.
     serial = F.monotonically_increasing_id()
     records = materialise(cells.withColumns({"_file": F.input_file_name(), "_serial": serial}))
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = earlier_rows(Window.orderBy("_file"))
     first_line = 2 + F.coalesce(F.sum("size").over(earlier_files), F.lit(0))
     shifts = (
         records.groupBy("_file")

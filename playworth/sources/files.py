@@ -25,7 +25,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at a path that Spark's readers would not skip as hidden."""
-    return any(not name.startswith(("_", ".")) for name in child_names(spark, path))
+    return is_file(spark, path) or _count(spark, f"{path}/[^_.]*") > 0
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output path that holds anything but an earlier output of Spark.
+
+    Overwriting empties the folder, so a mistyped path could otherwise wipe somebody's data.
+    """
+    others = _count(spark, f"{folder}/*") - _count(spark, f"{folder}/{{part-,_,.}}*")
+    if others or is_file(spark, folder):
+        raise FileExistsError(f"{folder} holds files that are not an earlier output")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -50,6 +60,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _count(spark: SparkSession, pattern: str) -> int:
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -34,6 +34,7 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
         name = location.removeprefix(CATALOG_PREFIX)
         writer.saveAsTable(name)
         return spark.table(name)
+    files.require_replaceable(spark, location)
     writer.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

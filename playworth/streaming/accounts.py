@@ -19,7 +19,8 @@ def follow_consent(consent: DataFrame, folder: str) -> StreamJob:
     """
     state = consent_state(consent)
     table = KeyedTable(consent.sparkSession, f"{folder}/consent", state.schema, CONSENT_KEY)
-    return StreamJob(folder, [Flow("consent", state, lambda batch, _: table.upsert(batch))], table.read)
+    flow = Flow("consent", state, lambda batch, _: table.upsert(batch))
+    return StreamJob(folder, [flow], table.read)
 
 
 def follow_eligibility(
@@ -50,10 +51,9 @@ def follow_eligibility(
     def store(batch: DataFrame, _: int) -> None:
         changed = records.upsert(batch).select("link", "key")
         touched = lookup(record_owners, changed, ["link", "key"], "left_semi")
-        settled = contact_list.read().join(
-            touched.select(F.col("owner").alias("gp_id")).distinct(), "gp_id", "left_anti"
-        )
-        due = lookup(registrations, settled.select(F.col("gp_id").alias("gpid")), ["gpid"], "left_anti")
-        contact_list.upsert(verdicts(due))
+        touched_players = touched.select(F.col("owner").alias("gpid")).distinct()
+        listed = contact_list.read().select(F.col("gp_id").alias("gpid"))
+        settled = listed.join(touched_players, "gpid", "left_anti")
+        contact_list.upsert(verdicts(lookup(registrations, settled, ["gpid"], "left_anti")))
 
     return StreamJob(folder, [Flow("records", updates, store)], contact_list.read)

@@ -38,7 +38,7 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Start the flows, to run at an interval such as ``"5 minutes"`` or else just to catch up."""
+        """Start the flows, to run at an interval like ``"5 minutes"`` or else to catch up once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_defaults(self.flows[0].updates.sparkSession):
             return [

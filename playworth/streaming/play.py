@@ -28,7 +28,9 @@ def follow_weekly_theo(
     A week that reversals cancel leaves the table but stays in the state, so it can come back.
     """
     weeks = user_weeks(with_theo(gameplay, game_rtp, default_rtp))
-    table = KeyedTable(gameplay.sparkSession, f"{folder}/weeks", weeks.schema, ["game_week", "ggpass_id"])
+    table = KeyedTable(
+        gameplay.sparkSession, f"{folder}/weeks", weeks.schema, ["game_week", "ggpass_id"]
+    )
     flow = Flow("weeks", weeks, lambda batch, _: table.upsert(batch, deleted=~has_stake()))
     return StreamJob(folder, [flow], table.read)
 

@@ -27,7 +27,9 @@ _ARROW_TYPES = {
 
 def arrow_table(rows, schema):
     """Rows given as tuples in column order, or as dicts that may leave out null columns."""
-    records = [row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows
+    ]
     fields = [(name, _ARROW_TYPES[sql_type]) for name, sql_type in schema.items()]
     return pa.Table.from_pylist(records, pa.schema(fields))
 

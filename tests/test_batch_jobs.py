@@ -57,7 +57,9 @@ def test_a_missing_column_stops_the_jobs_before_any_output(spark, tmp_path):
     assert not output.exists()
 
 
-def test_a_stopped_campaign_resumes_at_its_unfinished_stage(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_campaign_resumes_at_its_unfinished_stage(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     warehouse, folder = Warehouse(spark, awkward_dir), tmp_path / "stopped"
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(campaign, "segment_audience", stop)
@@ -73,14 +75,17 @@ def test_a_stopped_campaign_resumes_at_its_unfinished_stage(spark, awkward_dir,
     means = f"""SELECT avg(theo_win) AS theo FROM ({WEEKLY_KPI_SQL}) WHERE ggpass_id <> ''
                 GROUP BY ggpass_id HAVING theo >= 10"""
     theo = duck(awkward_dir).sql(means).df().theo
-    assert report.num_targeted_players == len(theo) == len(read_csv_folder(folder / "segmented_users"))
+    assert report.num_targeted_players == len(theo)
+    assert len(read_csv_folder(folder / "segmented_users")) == len(theo)
     assert report.avg_total_theo_per_player_week == pytest.approx(theo.mean(), abs=0.005)
     assert 0 <= report.avg_offer_amount - theo.mean() / 10 < 10
     assert float(read_csv_folder(folder / "roi_report")[0]["roi_pct"]) == report.roi_pct
     assert read_csv_folder(folder / "weekly_kpi") and read_csv_folder(folder / "cluster_summary")
 
 
-def test_a_stopped_campaign_is_not_resumed_with_other_settings(spark, empty_dir, tmp_path, monkeypatch):
+def test_a_stopped_campaign_is_not_resumed_with_other_settings(
+    spark, empty_dir, tmp_path, monkeypatch
+):
     warehouse = Warehouse(spark, empty_dir)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(campaign, "segment_audience", stop)
@@ -117,7 +122,8 @@ def test_mailing_and_control_lists_are_written_apart(spark, tiny_dir, tmp_path):
     split = export_holdout(users, str(tmp_path), Fraction(1, 3), seed=1).collect()
     for name, is_control in (("mailing", False), ("control", True)):
         written = sorted(record["ggpass_id"] for record in read_csv_folder(tmp_path / name))
-        assert written == sorted(row.ggpass_id for row in split if row.is_control == is_control) != []
+        assert written
+        assert written == sorted(row.ggpass_id for row in split if row.is_control == is_control)
 
 
 def test_deliveries_are_loaded_once_even_after_a_stop(spark, tmp_path, monkeypatch):
@@ -181,4 +187,8 @@ def test_versions_merge_to_the_same_state_in_any_order(spark, tmp_path, order):
     for number in order:
         batch = frames(spark, {"account_status": batches[number]})["account_status"]
         table = merge_versions(batch, ACCOUNT_STATUS, str(tmp_path))
-    assert rows_of(table.read()) == [(1, "A", None, new), (2, "A", "CLOSED", new), (3, "A", "PENDING", None)]
+    assert rows_of(table.read()) == [
+        (1, "A", None, new),
+        (2, "A", "CLOSED", new),
+        (3, "A", "PENDING", None),
+    ]

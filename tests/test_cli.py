@@ -8,7 +8,8 @@ from playworth.models.scorecard import Scorecard
 from playworth.queries.catalog import named_queries
 from tests.helpers import read_csv_folder
 
-SCOPE = "--history-start 2025-01-01 --kpi-start 2025-12-01 --sites SITE01 SITE02 --provider STUDIO_A"
+DATES = "--history-start 2025-01-01 --kpi-start 2025-12-01"
+SCOPE = f"{DATES} --sites SITE01 SITE02 --provider STUDIO_A --default-rtp 0.9"
 PRICING = "--max-clusters 3 --offer-rate 0.2 --offer-step 5"
 RESPONSE = "--label Regulars --redemption-rate 0.5"
 
@@ -21,11 +22,11 @@ def run(spark, monkeypatch):
 
 def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, awkward_dir, tmp_path):
     out = tmp_path
-    run(f"extract --warehouse {awkward_dir} {SCOPE} --default-rtp 0.9 --output {out}/weekly")
+    run(f"extract --warehouse {awkward_dir} {SCOPE} --output {out}/weekly")
     run(f"segment --input {out}/weekly --users {out}/users --summary {out}/summary {PRICING}")
     run(f"publish --input {out}/users --cohort table:regulars --quarantine {out}/set_aside")
     run(f"project --cohort table:regulars {RESPONSE} --output {out}/report")
-    run(f"plan --warehouse {awkward_dir} {SCOPE} --default-rtp 0.9 {PRICING} {RESPONSE} --output {out}/all")
+    run(f"plan --warehouse {awkward_dir} {SCOPE} {PRICING} {RESPONSE} --output {out}/all")
 
     (report,) = read_csv_folder(out / "report")
     assert (report["cohort_type"], report["redemption_rate"]) == ("Regulars", "0.5")
@@ -33,7 +34,8 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, awkward_di
 
     run(f"follow-scores --input {out}/weekly --centres [[1,1],[2,3]] --output {out}/scores")
     run(f"holdout --cohort table:regulars --control-share 1 --output {out}/split")
-    assert len(read_csv_folder(out / "split" / "control")) == int(report["num_targeted_players"]) > 0
+    controls = read_csv_folder(out / "split" / "control")
+    assert len(controls) == int(report["num_targeted_players"]) > 0
 
 
 @pytest.mark.parametrize(
@@ -43,7 +45,8 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, awkward_di
         "load --delivery {data}/gameplay.parquet --name first --warehouse {out}",
         "refresh --warehouse {data} --output {out} " + SCOPE,
         "merge --history wallets --batch {data}/wallets.parquet --output {out}",
-        "score-offers --model {model} --offers {data}/bonus_offers.parquet --warehouse {data} --output {out}",
+        "score-offers --model {model} --offers {data}/bonus_offers.parquet"
+        " --warehouse {data} --output {out}",
         "query latest_game_rtp --warehouse {data} --output {out}",
         "follow-weekly-theo --warehouse {data} --output {out}",
         "follow-consent --warehouse {data} --output {out}",

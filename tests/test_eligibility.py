@@ -23,7 +23,12 @@ CASES = {
     "newer null consent": ("consent", [("A", *EMAIL, None, NEW)], False, False),
     "opted out of SMS": ("consent", [("A", "Casino", "SMS", False, NEW)], True, True),
     "untimed withdrawal": ("consent", [("A", *EMAIL, False, None)], True, True),
-    "tied answers": ("consent", [("A", *EMAIL, True, NEW), ("A", *EMAIL, False, NEW)], False, False),
+    "tied answers": (
+        "consent",
+        [("A", *EMAIL, True, NEW), ("A", *EMAIL, False, NEW)],
+        False,
+        False,
+    ),
     "no consent": ("consent", None, False, False),
     "no status": ("account_status", None, False, False),
     "no wallet": ("wallets", None, False, False),
@@ -33,7 +38,12 @@ CASES = {
     "null flags": ("accounts", [("A", None, None, NEW)], True, True),
     "self-excluded": ("accounts", [("A", True, True, NEW)], False, False),
     "exclusion lifted": ("accounts", [("A", True, True, OLD), ("A", False, True, NEW)], True, True),
-    "exclusion hidden": ("accounts", [("A", True, True, OLD), ("B", False, True, NEW)], True, False),
+    "exclusion hidden": (
+        "accounts",
+        [("A", True, True, OLD), ("B", False, True, NEW)],
+        True,
+        False,
+    ),
     "promotions off": ("accounts", [("A", False, False, NEW)], False, False),
     "status hidden": ("account_status", [("B", "ACTIVE", NEW)], False, True),
     "status misspelt": ("account_status", [("A", "active", NEW)], False, False),
@@ -75,6 +85,8 @@ def test_funnel_suppression_and_leaks_agree_with_the_strict_audience(spark, awkw
     suppressed = rows_of(eligibility.suppression_list(tables, STRICT), "gp_id")
     funnel = rows_of(eligibility.eligibility_funnel(tables, STRICT), "step", "players_left")
 
-    assert sorted(eligible + suppressed) == rows_of(tables["players"].select("gpid").dropna().distinct())
+    assert sorted(eligible + suppressed) == rows_of(
+        tables["players"].select("gpid").dropna().distinct()
+    )
     assert funnel[-1] == (6, len(eligible))
     assert eligibility.restriction_leaks(tables, STRICT).isEmpty()

@@ -49,7 +49,10 @@ def test_weeks_start_on_monday(spark):
 @pytest.mark.usefixtures("spread_out")
 def test_a_version_at_midnight_counts_for_that_day_in_any_time_zone(spark):
     # The session's zone skips this midnight for daylight saving.
-    days = {datetime(2025, 9, 7): date(2025, 9, 7), datetime(2025, 9, 7, 0, 0, 0, 1): date(2025, 9, 8)}
+    days = {
+        datetime(2025, 9, 7): date(2025, 9, 7),
+        datetime(2025, 9, 7, 0, 0, 0, 1): date(2025, 9, 8),
+    }
     check(spark, dates.first_midnight, "timestamp_ntz", days)
 
 
@@ -67,7 +70,9 @@ def test_undefined_ratios(spark):
 
 
 def test_halves_go_away_from_zero_despite_binary_noise(spark):
-    check(spark, numbers.round_metric, "double", {2.5: 3, -2.5: -3, 16.499999999999996: 17, 2.4999: 2})
+    check(
+        spark, numbers.round_metric, "double", {2.5: 3, -2.5: -3, 16.499999999999996: 17, 2.4999: 2}
+    )
     check(spark, lambda value: numbers.round_metric(value, 2), "double", {1.005: 1.01, None: None})
 
 

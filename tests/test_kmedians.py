@@ -41,15 +41,21 @@ def distances(points, centres):
 def assert_at_medians(points, centres):
     nearest = distances(points, centres).argmin(axis=1)
     for cluster in set(nearest):
-        assert centres[cluster] == pytest.approx(np.median(points[nearest == cluster], 0), rel=1.1e-5)
+        assert centres[cluster] == pytest.approx(
+            np.median(points[nearest == cluster], 0), rel=1.1e-5
+        )
 
 
 def fit(spark, points, start, features=XY, **settings):
-    return rows_of(model_tables.fit_kmedians(points_frame(spark, points, features), features, start, **settings))
+    rows = points_frame(spark, points, features)
+    return rows_of(model_tables.fit_kmedians(rows, features, start, **settings))
 
 
 def test_fit_settles_on_two_blobs(spark):
-    assert fit(spark, TWO_BLOBS, ((0, 0), (1, 0))) == [(0, 0, 0, 3, 2, 3, True), (1, 10, 10, 3, 3, 3, True)]
+    assert fit(spark, TWO_BLOBS, ((0, 0), (1, 0))) == [
+        (0, 0, 0, 3, 2, 3, True),
+        (1, 10, 10, 3, 3, 3, True),
+    ]
 
 
 def test_a_fit_cut_short_has_new_centres_but_the_last_assignment(spark):
@@ -60,7 +66,10 @@ def test_a_fit_cut_short_has_new_centres_but_the_last_assignment(spark):
 
 
 def test_an_empty_cluster_keeps_its_centre(spark):
-    assert fit(spark, [(1, 1)] * 3, ((1, 1), (1, 1))) == [(0, 1, 1, 3, 0, 1, True), (1, 1, 1, 0, 0, 1, True)]
+    assert fit(spark, [(1, 1)] * 3, ((1, 1), (1, 1))) == [
+        (0, 1, 1, 3, 0, 1, True),
+        (1, 1, 1, 0, 0, 1, True),
+    ]
 
 
 def test_an_even_median_lies_between_the_middle_values(spark):
@@ -106,7 +115,29 @@ def test_packing_points_into_runs_does_not_change_a_fit(spark, length, bins):
         starts = {0: ((1.0, 2.0), (1.0, 2.0), (2.0, 3.0)), **draw_centres(held, 5, seeds=[1])}
         packed = replace(held, runs=materialise(pack_runs(held.rows, "x", length)))
         assert packed.runs.count() < 2200 / length + 12
-        assert fit_models(packed, starts, partial(MedianStep, bins=bins)) == fit_models(held, starts)
+        method = partial(MedianStep, bins=bins)
+        assert fit_models(packed, starts, method) == fit_models(held, starts)
+
+
+def test_a_large_audience_is_packed_and_outlives_the_loss_of_its_cache(spark):
+    points = np.c_[np.random.default_rng(1).lognormal(0, 0.7, 12_000), np.tile([1, 1.5], 6000)]
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+
+    def forgetful(held, clusters):
+        step = MedianStep(held, clusters)
+
+        def drop_cache_and_step(models):
+            for blocks in cached().values():
+                blocks.unpersist(True)
+            return step(models)
+
+        return drop_cache_and_step
+
+    with held_points(points_frame(spark, points), XY) as held:
+        assert held.runs is not None
+        fits = fit_models(held, {0: ((0.5, 1.0), (1.0, 1.5), (3.0, 1.0))}, forgetful)
+    assert_at_medians(points, fits[0].centres)
+    assert not cached()
 
 
 def test_centres_repeat_a_point_only_when_there_are_no_others(spark):
@@ -117,7 +148,13 @@ def test_centres_repeat_a_point_only_when_there_are_no_others(spark):
 
 @pytest.mark.parametrize(
     ("costs", "k"),
-    [([100, 40, 20, 15, 12], 2), ([10, 6, 3, 1, 0], 3), ([9, 4, 1, 0], 2), ([30, 20, 10], 1), ([5], 1)],
+    [
+        ([100, 40, 20, 15, 12], 2),
+        ([10, 6, 3, 1, 0], 3),
+        ([9, 4, 1, 0], 2),
+        ([30, 20, 10], 1),
+        ([5], 1),
+    ],
 )
 def test_elbow(costs, k):
     assert selection.elbow(costs) == k
@@ -172,10 +209,11 @@ def test_groups_beyond_one_batch_are_fitted_as_if_alone(spark):
     groups = {"a": TWO_BLOBS, "b": [(5, 5)], "c": TWO_BLOBS[1:], None: TWO_BLOBS}
     rows = [(name, *point) for name, points in groups.items() for point in points]
     start = ((0, 0), (1, 0))
-    fitted = model_tables.fit_kmedians_by_group(
-        frame(spark, rows, name="string", x="double", y="double"), XY, "name", start, groups_per_batch=2
-    )
-    assert rows_of(fitted) == [(name, *row) for name in "ac" for row in fit(spark, groups[name], start)]
+    grouped = frame(spark, rows, name="string", x="double", y="double")
+    fitted = model_tables.fit_kmedians_by_group(grouped, XY, "name", start, groups_per_batch=2)
+    assert rows_of(fitted) == [
+        (name, *row) for name in "ac" for row in fit(spark, groups[name], start)
+    ]
 
 
 def test_the_rough_fit_costs_about_as_much_as_the_exact_one(spark, sample_dir):
@@ -186,7 +224,9 @@ def test_the_rough_fit_costs_about_as_much_as_the_exact_one(spark, sample_dir):
     assert [row.point_count for row in rough] == list(np.bincount(span.argmin(axis=1)))
     cost = sum(row.cost for row in rough)
     assert cost == pytest.approx(span.min(axis=1).sum())
-    assert cost <= 1.02 * sum(row.cost for row in clusters.fit_kmedians(spark, sample_dir).collect())
+    assert cost <= 1.02 * sum(
+        row.cost for row in clusters.fit_kmedians(spark, sample_dir).collect()
+    )
 
 
 def labelled_frame(spark, points, labels):

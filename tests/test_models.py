@@ -27,7 +27,8 @@ from tests.warehouses import frames, stake
 ACTIVE_USERS_SQL = f"""
 SELECT ggpass_id, NOT bool_or(later) AS lapsed,
        greatest(sum(theo) FILTER (later), 0)::DECIMAL(36,9) AS actual_theo
-FROM (SELECT *, aggregated_at BETWEEN '2026-01-05' AND '2026-02-01' AS later FROM ({VALUED_PLAY_SQL}))
+FROM (SELECT *, aggregated_at BETWEEN '2026-01-05' AND '2026-02-01' AS later
+      FROM ({VALUED_PLAY_SQL}))
 WHERE ggpass_id IS NOT NULL
 GROUP BY ggpass_id HAVING bool_or(aggregated_at BETWEEN '2025-12-08' AND '2026-01-04')
 """
@@ -44,13 +45,17 @@ def assert_well_ranked(scored, outcome, least_auc):
 
 def test_redemption_of_later_offers(spark, sample_dir):
     scored = predictions.redemption_propensity(spark, sample_dir)
-    later_offers = """SELECT offer_id, ggpass_id, redeemed_at IS NOT NULL AS redeemed FROM bonus_offers
-                      WHERE NOT is_control AND ggpass_id IS NOT NULL AND sent_at >= '2026-01-01'"""
+    later_offers = """
+        SELECT offer_id, ggpass_id, redeemed_at IS NOT NULL AS redeemed FROM bonus_offers
+        WHERE NOT is_control AND ggpass_id IS NOT NULL AND sent_at >= '2026-01-01'
+    """
     assert_matches_sql(scored.drop("probability"), later_offers, sample_dir)
     assert_well_ranked(scored, "redeemed", 0.72)
 
 
-def test_a_saved_model_scores_a_mailing_without_its_outcome_or_later_play(spark, sample_dir, tmp_path):
+def test_a_saved_model_scores_a_mailing_without_its_outcome_or_later_play(
+    spark, sample_dir, tmp_path
+):
     offers, gameplay = Warehouse(spark, sample_dir).tables(["bonus_offers", "gameplay"]).values()
     _, scored = redemption.redemption_propensity(offers, gameplay, OFFER_CUTOFF)
 
@@ -60,7 +65,9 @@ def test_a_saved_model_scores_a_mailing_without_its_outcome_or_later_play(spark,
     model, _ = redemption.redemption_propensity(earlier_offers, earlier_play, OFFER_CUTOFF)
     model.save(spark, f"{tmp_path}/model.json")
     mailing = offers.where((F.col("sent_at").cast("date") == sent_on) & ~F.col("is_control"))
-    described = redemption.describe_offers(mailing.withColumn("redeemed_at", F.lit(None)), earlier_play)
+    described = redemption.describe_offers(
+        mailing.withColumn("redeemed_at", F.lit(None)), earlier_play
+    )
     rescored = redemption.score_offers(described, Scorecard.load(spark, f"{tmp_path}/model.json"))
 
     chances = rows_of(rescored, "offer_id", "probability")
@@ -69,10 +76,16 @@ def test_a_saved_model_scores_a_mailing_without_its_outcome_or_later_play(spark,
 
 def test_lapse_risk(spark, sample_dir):
     scored = predictions.lapse_risk(spark, sample_dir)
-    assert_matches_sql(scored.drop("probability"), f"SELECT ggpass_id, lapsed FROM ({ACTIVE_USERS_SQL})", sample_dir)
+    assert_matches_sql(
+        scored.drop("probability"),
+        f"SELECT ggpass_id, lapsed FROM ({ACTIVE_USERS_SQL})",
+        sample_dir,
+    )
     assert_well_ranked(scored, "lapsed", 0.68)
 
-    past = Warehouse(spark, sample_dir).table("gameplay").where(F.col("aggregated_at") < OUTLOOK_DAY)
+    past = Warehouse(spark, sample_dir).table("gameplay").where(
+        F.col("aggregated_at") < OUTLOOK_DAY
+    )
     blind = outlook.lapse_risk(past.repartition(5), OUTLOOK_DAY, HORIZON_DAYS)
     assert rows_of(blind.drop("lapsed")) == rows_of(scored.drop("lapsed"))
 
@@ -93,7 +106,9 @@ def test_theo_forecast(spark, sample_dir):
 
 
 @pytest.mark.parametrize("days_per_redemption", [0, 2])
-def test_uplift_recovers_a_planted_effect_although_keen_players_got_more(spark, days_per_redemption):
+def test_uplift_recovers_a_planted_effect_although_keen_players_got_more(
+    spark, days_per_redemption
+):
     rng, sent_at = random.Random(1), datetime(2026, 1, 5, 8)
     play, offers = [], []
     for user in range(2000):
@@ -130,7 +145,13 @@ def test_habits_end_the_day_before(spark):
 
 @pytest.mark.parametrize(
     ("labels", "logistic", "expected"),
-    [([], True, 0.5), ([1, 1], True, 1), ([0, 0], True, 0), ([1, 0, 0, 0], True, 0.25), ([2, 4], False, 3)],
+    [
+        ([], True, 0.5),
+        ([1, 1], True, 1),
+        ([0, 0], True, 0),
+        ([1, 0, 0, 0], True, 0.25),
+        ([2, 4], False, 3),
+    ],
 )
 def test_a_model_with_nothing_to_learn_from_predicts_the_mean(spark, labels, logistic, expected):
     rows = frame(spark, [(1, label) for label in labels], x="double", y="int")
@@ -147,7 +168,9 @@ def test_a_model_with_nothing_to_learn_from_predicts_the_mean(spark, labels, log
         (predictions.offer_uplift, "net_uplift", 1e6),
     ],
 )
-def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query, column, greatest):
+def test_models_cope_with_awkward_and_empty_tables(
+    spark, awkward_dir, empty_dir, query, column, greatest
+):
     values = [value for (value,) in rows_of(query(spark, awkward_dir), column)]
     assert values and all(0 <= value <= greatest for value in values)
     assert query(spark, empty_dir).isEmpty()

@@ -84,7 +84,11 @@ def test_extra_days_scale_the_lift_but_not_the_head_count(spark):
 @pytest.mark.parametrize("size", [60, 6000])
 def test_confidence_interval_matches_a_plain_bootstrap(spark, size):
     rng = np.random.default_rng(size)
-    values = np.c_[rng.choice([5, 15, 125], size), rng.lognormal(4, 1.6, size), rng.uniform(1, 5, size)]
+    values = np.c_[
+        rng.choice([5, 15, 125], size),
+        rng.lognormal(4, 1.6, size),
+        rng.uniform(1, 5, size),
+    ]
     rows = [
         (None, i, None, int(bonus), theo, days, None, None, None)
         for i, (bonus, theo, days) in enumerate(values)
@@ -104,20 +108,25 @@ def test_confidence_interval_matches_a_plain_bootstrap(spark, size):
 
 
 def test_confidence_interval_of_no_rows(spark):
-    assert rows_of(roi_confidence_interval(frame(spark, [], **COHORT), 1)) == [(0, None, None, None)]
+    interval = roi_confidence_interval(frame(spark, [], **COHORT), seed=1)
+    assert rows_of(interval) == [(0, None, None, None)]
 
 
 @pytest.mark.usefixtures("spread_out")
 def test_holdout_is_an_exact_repeatable_and_unbiased_share_of_each_tier(spark, sample_dir):
     users = Warehouse(spark, sample_dir).table("cohort")
-    tier_of = {user: tier for _, user, tier in rows_of(users, "row_no", "ggpass_id", "cluster")[::-1]}
+    tier_of = {
+        user: tier for _, user, tier in rows_of(users, "row_no", "ggpass_id", "cluster")[::-1]
+    }
     tier_of.pop(None, None)
     share = Fraction(1, 10)
     split = rows_of(holdout_split(users, share, seed=1))
 
     assert {user: tier for user, tier, _ in split} == tier_of
     controls = Counter(tier for _, tier, is_control in split if is_control)
-    assert controls == Counter({tier: size // 10 for tier, size in Counter(tier_of.values()).items()})
+    assert controls == Counter(
+        {tier: size // 10 for tier, size in Counter(tier_of.values()).items()}
+    )
     positions = [place / len(split) for place, (_, _, is_control) in enumerate(split) if is_control]
     assert np.mean(positions) == pytest.approx(0.5, abs=0.1)
     assert rows_of(holdout_split(users.repartition(5), share, seed=1)) == split

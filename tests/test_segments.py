@@ -22,13 +22,22 @@ def weekly_line(user, theo, days, nickname="nick"):
     return ["2025-12-01", user, user, nickname, "A", "SITE01", "SLOT", "1", "-1", theo, days]
 
 
+def median_distances(points, labels):
+    """Every point's distance to the median of each cluster."""
+    return {
+        label: np.abs(points - np.median(points[labels == label], axis=0)).sum(axis=1)
+        for label in set(labels)
+    }
+
+
+def own_distances(points, labels):
+    distances = median_distances(points, labels)
+    return np.array([distances[label][index] for index, label in enumerate(labels)])
+
+
 def assert_nearest_own_median(points, labels):
-    """Returns the cost of the labelling."""
-    medians = {label: np.median(points[labels == label], axis=0) for label in set(labels)}
-    own = np.abs(points - np.array([medians[label] for label in labels])).sum(axis=1)
-    for median in medians.values():
-        assert (own <= np.abs(points - median).sum(axis=1) + 0.001).all()
-    return own.sum()
+    nearest = np.min(list(median_distances(points, labels).values()), axis=0)
+    assert (own_distances(points, labels) <= nearest + 0.001).all()
 
 
 @pytest.fixture
@@ -58,16 +67,21 @@ def test_segmentation_job(spark, weekly_csv, tmp_path, caplog):
     assert users.groupby("cluster").avg_weekly_days_played.nunique().max() == 1
     means = users.groupby("cluster").avg_weekly_theo_win.mean()
     assert means.is_monotonic_increasing
-    assert result.bonuses == {rank: 10 * math.ceil(mean / 100) for rank, mean in enumerate(means, 1)}
+    assert result.bonuses == {
+        rank: 10 * math.ceil(mean / 100) for rank, mean in enumerate(means, 1)
+    }
 
     exported = read_csv_folder(users_folder)
     assert [record["ggpass_id"] for record in exported] == sorted(users.ggpass_id)
     assert {record["nickname"] for record in exported} == set(ODD_TEXTS)
     summary = read_csv_folder(summary_folder)
-    assert [(int(row["cluster"]), int(row["cb_amount"])) for row in summary] == [*result.bonuses.items()]
+    bonuses = [(int(row["cluster"]), int(row["cb_amount"])) for row in summary]
+    assert bonuses == list(result.bonuses.items())
     assert len(list((tmp_path / "summary").glob("*.csv"))) == 1
 
-    published = publish_user_list(spark, users_folder, f"{tmp_path}/cohort", f"{tmp_path}/set_aside")
+    published = publish_user_list(
+        spark, users_folder, f"{tmp_path}/cohort", f"{tmp_path}/set_aside"
+    )
     priced = ("ggpass_id", "cluster", "cb_amount", "avg_weekly_theo_win")
     assert rows_of(published, *priced) == rows_of(result.users, *priced)
 
@@ -98,7 +112,7 @@ def test_segment_summary_adds_up_to_the_audience(spark, awkward_dir):
     assert summary.avg_weekly_theo_win_mean.is_monotonic_increasing
     assert list(summary.cb_amount) == list(10 * np.ceil(summary.avg_weekly_theo_win_mean / 100))
     assert summary.user_count.sum() == len(theo)
-    assert (summary.user_count * summary.avg_weekly_theo_win_mean).sum() == pytest.approx(theo.sum())
+    assert summary.user_count @ summary.avg_weekly_theo_win_mean == pytest.approx(theo.sum())
     assert summary.avg_weekly_theo_win_max.max() == pytest.approx(theo.max())
 
 
@@ -117,7 +131,9 @@ def test_category_mixes_cluster_much_tighter_than_one_group(spark, sample_dir):
 
     assert [user.ggpass_id for user in users] == list(totals.index)
     assert shares == pytest.approx(totals.div(totals.sum(axis=1), axis=0).to_numpy())
-    assert assert_nearest_own_median(shares, labels) < 0.8 * assert_nearest_own_median(shares, 0 * labels)
+    assert_nearest_own_median(shares, labels)
+    one_cluster = np.abs(shares - np.median(shares, axis=0)).sum()
+    assert own_distances(shares, labels).sum() < 0.8 * one_cluster
 
 
 def test_equal_proportions_are_one_mix(spark):

@@ -22,13 +22,16 @@ def test_active_users(spark, request, warehouse):
            GROUP BY CUBE (provider, monday) HAVING count(*) > 0"""
     )
     exact = {row[:2]: (row[2], pytest.approx(row[3], rel=0.03)) for row in counts.fetchall()}
-    assert {row[:2]: row[2:] for row in reports.approx_active_users(spark, data_dir).collect()} == exact
+    estimates = reports.approx_active_users(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in estimates} == exact
 
 
 @each_warehouse
 def test_value_quantiles(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)
-    weeks = duck(data_dir).sql(f"SELECT game_week, list(theo_win) FROM ({WEEKLY_USER_THEO_SQL}) GROUP BY 1")
+    weeks = duck(data_dir).sql(
+        f"SELECT game_week, list(theo_win) FROM ({WEEKLY_USER_THEO_SQL}) GROUP BY 1"
+    )
     values_of = {week: sorted(map(float, values)) for week, values in weeks.fetchall()}
     quantiles = reports.approx_value_quantiles(spark, data_dir).collect()
 

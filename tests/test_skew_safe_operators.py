@@ -71,7 +71,9 @@ def test_medians_are_exact(numbered, series):
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
     key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 60_000, 1, 12).select(key.alias("key"), F.sha2(F.hex("id"), 256).alias("pad"))
+    rows = spark.range(0, 60_000, 1, 12).select(
+        key.alias("key"), F.sha2(F.hex("id"), 256).alias("pad")
+    )
     counts = rows.groupBy("key").count()
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
@@ -100,14 +102,20 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 
 def test_as_of_day_takes_a_null_value_rather_than_an_older_one(spark):
     first, second, third, fourth = (date(2026, 1, day) for day in range(1, 5))
-    rows = frame(spark, [("g", day) for day in (first, second, third, fourth)], key="string", day="date")
-    changes = frame(spark, [("g", second, 7), ("g", fourth, None)], key="string", day="date", rate="int")
+    rows = frame(
+        spark, [("g", day) for day in (first, second, third, fourth)], key="string", day="date"
+    )
+    changes = frame(
+        spark, [("g", second, 7), ("g", fourth, None)], key="string", day="date", rate="int"
+    )
     rated = as_of_day(rows, changes, ["key"], "day")
     assert rows_of(rated, "day", "rate") == [(first, None), (second, 7), (third, 7), (fourth, None)]
 
 
 def test_row_changes_treat_null_as_a_value(spark):
-    old = frame(spark, [(None, None), ("a", 1), ("b", None), ("gone", 3)], key="string", value="int")
+    old = frame(
+        spark, [(None, None), ("a", 1), ("b", None), ("gone", 3)], key="string", value="int"
+    )
     new = frame(spark, [(None, None), ("a", 1), ("b", 2), ("new", 4)], key="string", value="int")
     assert rows_of(row_changes(old, new, ["key"])) == [
         ("a", 1, "unchanged"),

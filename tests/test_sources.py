@@ -80,6 +80,16 @@ def test_csv_that_would_be_misread_stops_the_job(spark, tmp_path, header, line,
         read_csv(spark, str(tmp_path), {"id": "string", "amount": "int"}).collect()
 
 
+def test_an_output_never_replaces_other_peoples_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        for write in (write_csv, write_table):
+            with pytest.raises(FileExistsError):
+                write(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def batch(spark, values):
     return frame(spark, list(values.items()), key="string", value="int")
 
@@ -92,12 +102,20 @@ def table(spark, tmp_path):
 def test_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, table):
     assert rows_of(table.read()) == []
     state = {}
-    batches = [{"a": 1, None: 2, "b": 0}, {"a": 0, "b": 3}, {}, {None: 0, "a": 4}, {None: 5}, {"b": 0}]
+    batches = [
+        {"a": 1, None: 2, "b": 0},
+        {"a": 0, "b": 3},
+        {},
+        {None: 0, "a": 4},
+        {None: 5},
+        {"b": 0},
+    ]
     for values in batches:
         table.upsert(batch(spark, values), deleted=F.col("value") == 0)
         state |= values
         assert_same_rows(table.read().collect(), [item for item in state.items() if item[1]])
-    assert [Path(path).name[-10:] for path in table.superseded()[:2]] == ["1-snapshot", "02-changes"]
+    superseded = [Path(path).name.lstrip("0") for path in table.superseded()]
+    assert superseded[:4] == ["1-snapshot", "2-changes", "3-changes", "4-snapshot"]
 
 
 def test_a_stopped_upsert_leaves_the_previous_state(spark, table, tmp_path):

@@ -1,4 +1,4 @@
-"""Each streaming job gives the batch result, through restarts and a batch that is handed over twice."""
+"""Each streaming job gives the batch result, through restarts and a replayed micro-batch."""
 
 from datetime import date, datetime
 
@@ -88,24 +88,33 @@ def replay(inbox):
 
 def test_weekly_theo(replay, inbox, static, folder):
     rates = static.table("game_rtp")
-    result = replay(["gameplay"], lambda: play.follow_weekly_theo(inbox.stream("gameplay"), rates, folder))
+    result = replay(
+        ["gameplay"], lambda: play.follow_weekly_theo(inbox.stream("gameplay"), rates, folder)
+    )
     assert_matches_sql(result, extraction.WEEKLY_USER_THEO_SQL, static.root)
 
 
 def test_shared_nicknames(replay, inbox, static, folder):
     since = SCOPE.history_start
-    result = replay(["gameplay"], lambda: play.follow_shared_nicknames(inbox.stream("gameplay"), since, folder))
+    result = replay(
+        ["gameplay"], lambda: play.follow_shared_nicknames(inbox.stream("gameplay"), since, folder)
+    )
     assert_matches_sql(result, streams.SHARED_NICKNAMES_SQL, static.root)
 
 
 def test_restricted_play(replay, inbox, static, folder):
     limits = static.table("game_limits")
-    result = replay(["gameplay"], lambda: play.follow_restricted_play(inbox.stream("gameplay"), limits, folder))
+    result = replay(
+        ["gameplay"], lambda: play.follow_restricted_play(inbox.stream("gameplay"), limits, folder)
+    )
     assert_matches_sql(result, streams.RESTRICTED_PLAY_SQL, static.root)
 
 
 def test_site_totals(replay, inbox, static, folder):
-    result = replay(["gameplay"], lambda: follow_site_totals(inbox.stream("gameplay", DELIVERED_GAMEPLAY), folder))
+    result = replay(
+        ["gameplay"],
+        lambda: follow_site_totals(inbox.stream("gameplay", DELIVERED_GAMEPLAY), folder),
+    )
     assert_matches_sql(result, streams.DAILY_SITE_TOTALS_SQL, static.root)
 
 
@@ -116,13 +125,18 @@ def test_consent(replay, inbox, static, folder):
 
 def test_eligibility(replay, inbox, static, folder):
     players = static.table("players")
-    result = replay(HISTORY_NAMES, lambda: accounts.follow_eligibility(players, inbox.histories(), folder))
+    result = replay(
+        HISTORY_NAMES, lambda: accounts.follow_eligibility(players, inbox.histories(), folder)
+    )
     assert_matches_sql(result, streams.CONTACT_LIST_SQL, static.root)
 
 
 def test_strict_eligibility(replay, inbox, static, folder):
     players, rules = static.table("players"), ContactRules(strict=True)
-    result = replay(HISTORY_NAMES, lambda: accounts.follow_eligibility(players, inbox.histories(), folder, rules))
+    result = replay(
+        HISTORY_NAMES,
+        lambda: accounts.follow_eligibility(players, inbox.histories(), folder, rules),
+    )
     eligible = result.where("is_eligible").select("gp_id")
     assert_matches_sql(eligible, audience.ELIGIBLE_PLAYERS_STRICT_SQL, static.root)
 

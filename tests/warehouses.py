@@ -38,8 +38,33 @@ _DAYS = [
     date(2025, 9, 7),
     *(date(2025, 11, 30) + timedelta(days=step) for step in (0, 1, 2, 7, 8, 9, 31, 32, 35, 36, 44)),
 ]
-_AMOUNT_CELLS = ["10", "9.9", "10.1", "250.5", "1,234.5", " 33 ", "1.5E+2", "+.5", "7.", "-20", "64"]
-_BROKEN_CELLS = ["", "NA", " nan ", "#VALUE!", "inf", "41f", "1e999", "5\n", "\t5", ",", "٣", "0x10"]
+_AMOUNT_CELLS = [
+    "10",
+    "9.9",
+    "10.1",
+    "250.5",
+    "1,234.5",
+    " 33 ",
+    "1.5E+2",
+    "+.5",
+    "7.",
+    "-20",
+    "64",
+]
+_BROKEN_CELLS = [
+    "",
+    "NA",
+    " nan ",
+    "#VALUE!",
+    "inf",
+    "41f",
+    "1e999",
+    "5\n",
+    "\t5",
+    ",",
+    "٣",
+    "0x10",
+]
 
 
 def write_table_file(path, name, rows):
@@ -96,7 +121,9 @@ def awkward_tables(seed):
 
     def table(count, make_row, null_share=0.04):
         rows = [
-            tuple(None if rng.random() < null_share else value for value in make_row(pick(_PLAYERS)))
+            tuple(
+                None if rng.random() < null_share else value for value in make_row(pick(_PLAYERS))
+            )
             for _ in range(count)
         ]
         rows += rng.sample(rows, count // 10)
