@@ -1,6 +1,5 @@
 """The subcommands. Each only turns its options into a call of the library."""
 
-import json
 from argparse import Namespace
 from collections.abc import Callable
 from fractions import Fraction
@@ -11,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from playworth.cli import options
 from playworth.cli.options import OUTPUT, RULES, WAREHOUSE, Options, optional, required, switch
+from playworth.clustering.value_space import label_users, load_centres, save_centres
 from playworth.config import Campaign
 from playworth.models import redemption
 from playworth.models.scorecard import Scorecard
@@ -19,6 +19,7 @@ from playworth.operators.weekly_kpi import EXTRACT_TABLES
 from playworth.plans import campaign, extract, load, project, publish, segment, upkeep
 from playworth.queries.catalog import named_queries
 from playworth.sources import schemas
+from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.warehouse import Warehouse, read_table, write_table
 from playworth.streaming import accounts, play, scores, site_totals
 from playworth.streaming.job import StreamJob
@@ -29,6 +30,7 @@ COMMANDS: dict[str, tuple[Command, Options]] = {}
 
 _HISTORIES = {history.name: history for history in HISTORIES}
 _TABLE_OUTPUT: Options = {"--output": required("Parquet path, or table:<name>")}
+_CENTRES: Options = {"--centres": required("JSON file of centres saved by a segmentation")}
 _STREAM: Options = {
     "--output": required("folder of the job's tables and checkpoints, from which it resumes"),
     "--every": {"help": "keep running at this interval, such as '5 minutes', rather than once"},
@@ -73,6 +75,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
         "--users": required("output folder of the user list"),
         "--summary": required("output folder of the cluster summary"),
         "--quarantine": {"help": "folder for unreadable lines (default beside the user list)"},
+        "--centres": {"help": "JSON file in which to save the clusters' centres"},
         "--strict": switch("stop if any theoretical win is unreadable"),
     },
     options.SEGMENTATION,
@@ -80,9 +83,19 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Cluster the users of a weekly export and give each cluster a bonus."""
     settings = options.segmentation(args)
-    segment.run_segmentation(
+    result = segment.run_segmentation(
         spark, args.input, args.users, args.summary, settings, args.quarantine, args.strict
     )
+    if args.centres:
+        save_centres(spark, args.centres, result.centres)
+
+
+@_command("label", options.COHORT, _CENTRES, _TABLE_OUTPUT, options.THRESHOLD)
+def _label(spark: SparkSession, args: Namespace) -> None:
+    """Put the users of a list into the clusters of saved centres, without fitting again."""
+    users = read_table(spark, args.cohort, schemas.COHORT)
+    centres = load_centres(spark, args.centres)
+    write_table(label_users(users, centres, args.min_weekly_theo), args.output)
 
 
 @_command(
@@ -161,6 +174,14 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_versions(batch, _HISTORIES[args.history], args.output)
 
 
+@_command(
+    "snapshot", {"--table": required("folder of a table that a job keeps current")}, _TABLE_OUTPUT
+)
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current rows of a refreshed, merged or streamed table to a plain one."""
+    write_table(KeyedTable.open(spark, args.table).read(), args.output)
+
+
 @_command(
     "score-offers",
     {
@@ -237,18 +258,15 @@ def _follow_site_totals(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "follow-scores",
-    {
-        "--input": required("folder in which weekly CSV files arrive"),
-        "--centres": required("saved centres as JSON: [[log value, days], ...]", type=json.loads),
-    },
+    {"--input": required("folder in which weekly CSV files arrive")},
+    _CENTRES,
     _STREAM,
     options.THRESHOLD,
 )
 def _follow_scores(spark: SparkSession, args: Namespace) -> None:
     """Relabel users with saved centres as weekly files arrive."""
-    job = scores.follow_segment_scores(
-        spark, args.input, args.centres, args.min_weekly_theo, args.output
-    )
+    centres, least = load_centres(spark, args.centres), args.min_weekly_theo
+    job = scores.follow_segment_scores(spark, args.input, centres, least, args.output)
     _follow(spark, job, args)
 
 

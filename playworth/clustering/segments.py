@@ -15,7 +15,7 @@ from playworth.config import Segmentation
 from playworth.functions.frames import all_rows
 from playworth.functions.nulls import present
 from playworth.operators.joins import lookup
-from playworth.operators.offers import assign_offers
+from playworth.operators.offers import rank_clusters
 from playworth.operators.play import has_stake
 from playworth.operators.users import user_averages, worth_targeting
 from playworth.sources.scratch import materialise
@@ -25,10 +25,11 @@ _STAKE_UNITS = 10**5
 
 
 class Segments(NamedTuple):
-    """A user list with ``cluster`` and ``cb_amount``, and the k that was chosen for it."""
+    """A user list with ``cluster`` and ``cb_amount``, and the ``centres`` in order of cluster."""
 
     users: DataFrame
     chosen_k: int
+    centres: Centres
 
 
 def segment_users(users: DataFrame, settings: Segmentation = Segmentation()) -> Segments:
@@ -37,18 +38,25 @@ def segment_users(users: DataFrame, settings: Segmentation = Segmentation()) ->
     Non-empty clusters are numbered from 1 by ascending mean value, so there can be fewer than k.
     ``users`` is read several times and should be materialised.
     """
-    users = with_features(users)
-    with held_points(users, FEATURES) as points:
+    located = with_features(users)
+    with held_points(located, FEATURES) as points:
         curve = cost_curve(points, settings.max_clusters, settings.seed, settings.max_iterations)
     chosen = next(point for point in curve if point.is_chosen)
-    labelled = users.withColumn("cluster", _label(FEATURES, chosen.fit.assigned_by))
-    priced = assign_offers(labelled, settings.offer).select(
+    fitted = chosen.fit.assigned_by
+    labelled = located.withColumn("cluster", _label(FEATURES, fitted))
+
+    # There are at most k prices, so they can be put into the plan as constants.
+    prices = rank_clusters(labelled, settings.offer).orderBy("cluster_rank").collect()
+    by_rank = F.lit([row.cluster for row in prices]).cast("array<int>")
+    rank = F.array_position(by_rank, F.col("cluster")).cast("int")
+    bonuses = F.lit([row.offer_amount for row in prices]).cast("array<bigint>")
+    priced = labelled.select(
         "ggpass_id",
-        F.col("cluster_rank").alias("cluster"),
-        F.col("offer_amount").alias("cb_amount"),
-        *users.drop("ggpass_id", *FEATURES).columns,
+        rank.alias("cluster"),
+        F.get(bonuses, rank - 1).alias("cb_amount"),
+        *users.drop("ggpass_id").columns,
     )
-    return Segments(priced, chosen.k)
+    return Segments(priced, chosen.k, tuple(fitted[row.cluster] for row in prices))
 
 
 def category_mix_segments(gameplay: DataFrame, clusters: int, seed: int) -> DataFrame:

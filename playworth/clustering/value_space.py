@@ -3,7 +3,7 @@
 The two are deliberately not standardised, so a tenfold value weighs as much as one more day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playworth.clustering.assignment import assign_clusters
@@ -11,6 +11,7 @@ from playworth.clustering.points import Centres
 from playworth.functions.numbers import is_finite, log_scale
 from playworth.operators.offers import DAYS, THEO
 from playworth.operators.users import worth_targeting
+from playworth.sources import files
 
 FEATURES = ("log_theo", "days")
 
@@ -29,3 +30,14 @@ def value_points(users: DataFrame, min_weekly_theo: float) -> DataFrame:
 def label_users(users: DataFrame, centres: Centres, min_weekly_theo: float) -> DataFrame:
     """The :func:`value_points` with their nearest ``cluster`` and the ``distance`` to it."""
     return assign_clusters(value_points(users, min_weekly_theo), FEATURES, centres)
+
+
+def save_centres(spark: SparkSession, path: str, centres: Centres) -> None:
+    """Write centres as a JSON list, so that later users can be labelled without a new fit."""
+    files.write_json(spark, path, [dict(zip(FEATURES, centre, strict=True)) for centre in centres])
+
+
+def load_centres(spark: SparkSession, path: str) -> Centres:
+    """Read the centres that :func:`save_centres` wrote. Labels count them from 0."""
+    saved = files.read_json(spark, path)
+    return tuple(tuple(centre[name] for name in FEATURES) for centre in saved)

@@ -1,6 +1,5 @@
 """Linear and logistic models: fitted by MLlib, scored by a plain column expression."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -63,14 +62,11 @@ class Scorecard:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that :meth:`save` wrote."""
-        text = files.read_text(spark, path)
-        if text is None:
-            raise FileNotFoundError(f"no model at {path}")
-        return cls(**json.loads(text))
+        return cls(**files.read_json(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a small JSON file that an analyst can read."""
-        files.write_text(spark, path, json.dumps(asdict(self), indent=2))
+        files.write_json(spark, path, asdict(self))
 
     def score(self) -> Column:
         """The prediction for a row that has the feature columns: a probability if logistic."""

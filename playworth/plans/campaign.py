@@ -1,7 +1,8 @@
 """All three stages as one run that can be resumed.
 
 The output folder gets the CSV exports ``weekly_kpi``, ``segmented_users``, ``cluster_summary`` and
-``roi_report``, and under ``tables`` the Parquet tables through which the stages hand over.
+``roi_report``, the segments' ``centres.json``, and under ``tables`` the Parquet tables through
+which the stages hand over.
 """
 
 import json
@@ -11,6 +12,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playworth.clustering.value_space import save_centres
 from playworth.config import Campaign
 from playworth.operators.weekly_export import weekly_lines
 from playworth.operators.weekly_kpi import EXTRACT_TABLES, weekly_kpi
@@ -43,7 +45,9 @@ def plan_campaign(warehouse: Warehouse, campaign: Campaign, output_folder: str)
         lines = weekly_lines(spark.read.parquet(weekly_table))
         audience = select_audience(lines, settings.min_weekly_theo, position="game_week")
         exports = f"{output_folder}/segmented_users", f"{output_folder}/cluster_summary"
-        write_table(segment_audience(audience, *exports, settings).users, cohort_table)
+        result = segment_audience(audience, *exports, settings)
+        save_centres(spark, f"{output_folder}/centres.json", result.centres)
+        write_table(result.users, cohort_table)
 
     progress = _Progress(spark, f"{output_folder}/_progress.json", f"{warehouse.root} {campaign}")
     progress.run_once("extract", extract)
@@ -62,8 +66,8 @@ class _Progress:
         self._spark, self._path, self._settings = spark, path, settings
         self._finished: list[str] = []
         # An absent file, or one cut short by the stop, means starting over.
-        with suppress(json.JSONDecodeError):
-            saved = json.loads(files.read_text(spark, path) or "")
+        with suppress(FileNotFoundError, json.JSONDecodeError):
+            saved = files.read_json(spark, path)
             if saved["settings"] == settings:
                 self._finished = saved["finished"]
         self._save()
@@ -82,4 +86,4 @@ class _Progress:
 
     def _save(self) -> None:
         state = {"settings": self._settings, "finished": self._finished}
-        files.write_text(self._spark, self._path, json.dumps(state))
+        files.write_json(self._spark, self._path, state)

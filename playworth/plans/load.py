@@ -3,6 +3,7 @@
 import logging
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class PlayStore:
         """Load a delivery under its unique name; false if that was done before."""
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery name has letters, digits, '_', '.' and '-': {name!r}")
-        receipt = f"{self.folder}/gameplay_receipts/{name}"
+        receipt = f"{self.folder}/gameplay_receipts/{name}.json"
         if files.exists(self.spark, receipt):
             log.info("delivery %s is loaded already", name)
             return False
@@ -50,7 +51,7 @@ class PlayStore:
         _replace_partitions(facts, self._facts, "aggregated_at", "delivery")
         rejects = rows.where(~valid).withColumn("reason", reason)
         _replace_partitions(rejects, self._quarantine, "delivery")
-        files.write_text(self.spark, receipt, "loaded")
+        files.write_json(self.spark, receipt, {"loaded_at": datetime.now(UTC).isoformat()})
         return True
 
     def facts(self) -> DataFrame:

@@ -5,11 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playworth.clustering.points import Centres
 from playworth.clustering.segments import segment_users
 from playworth.config import Segmentation
 from playworth.operators.offers import cluster_summary
 from playworth.operators.users import user_features
 from playworth.operators.weekly_export import clean_lines, rejected_lines
+from playworth.session import concurrently
 from playworth.sources.csv_files import read_csv, write_csv, write_report_csv
 from playworth.sources.schemas import WEEKLY_EXPORT
 from playworth.sources.scratch import materialise
@@ -22,13 +24,14 @@ class UnreadableExport(ValueError):
 
 
 class SegmentationResult(NamedTuple):
-    """The two outputs of the stage, and the figures that it reports."""
+    """The two outputs of the stage, the figures that it reports, and the clusters' centres."""
 
     users: DataFrame
     summary: DataFrame
     audience_size: int
     chosen_k: int
     bonuses: dict[int, int]
+    centres: Centres
 
 
 def load_weekly_csv(
@@ -63,17 +66,19 @@ def segment_audience(
     audience: DataFrame, users_folder: str, summary_folder: str, settings: Segmentation
 ) -> SegmentationResult:
     """Cluster and price a selected audience, and replace the two CSV outputs."""
-    segments = segment_users(audience, settings)
-    users = materialise(segments.users)
-    summary = materialise(cluster_summary(users))
-    write_csv(users, users_folder, order_by=["ggpass_id"])
+    users, chosen_k, centres = segment_users(audience, settings)
+    summary, _ = concurrently(
+        audience.sparkSession,
+        lambda: materialise(cluster_summary(users)),
+        lambda: write_csv(users, users_folder, order_by=["ggpass_id"]),
+    )
     write_report_csv(summary, summary_folder, order_by=["cluster"])
 
     clusters = sorted(summary.select("cluster", "cb_amount", "user_count").collect())
     bonuses = {row.cluster: row.cb_amount for row in clusters}
     audience_size = sum(row.user_count for row in clusters)
-    log.info("%d users, elbow at k=%d, bonuses %s", audience_size, segments.chosen_k, bonuses)
-    return SegmentationResult(users, summary, audience_size, segments.chosen_k, bonuses)
+    log.info("%d users, elbow at k=%d, bonuses %s", audience_size, chosen_k, bonuses)
+    return SegmentationResult(users, summary, audience_size, chosen_k, bonuses, centres)
 
 
 def run_segmentation(

@@ -1,5 +1,9 @@
 """Small file operations on whatever file system Spark is configured for (HDFS, S3, local)."""
 
+import json
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -38,26 +42,20 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that are not an earlier output")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file; ``None`` if it is absent."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, such as a receipt."""
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file, such as a receipt or a model."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps(value, indent=2).encode())
 
 
 def _count(spark: SparkSession, pattern: str) -> int:

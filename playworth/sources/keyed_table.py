@@ -9,6 +9,7 @@ leaves the previous state readable and the next write simply takes its place.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from playworth.functions.literals import empty_table
 from playworth.sources import files
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
+_LAYOUT_FILE = "_layout.json"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -36,6 +38,12 @@ class KeyedTable:
     keys: Sequence[str]
     max_change_sets: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """A table that some job has written, for readers who know only its folder."""
+        layout = files.read_json(spark, f"{folder}/{_LAYOUT_FILE}")
+        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["keys"])
+
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
         return self._current_rows(self._live_versions())
@@ -47,7 +55,10 @@ class KeyedTable:
         that callers can go on from it without computing it twice.
         """
         live = self._live_versions()
-        if len(live) > self.max_change_sets:
+        if not live:
+            layout = {"keys": list(self.keys), "schema": self.schema.jsonValue()}
+            files.write_json(self.spark, f"{self.folder}/{_LAYOUT_FILE}", layout)
+        elif len(live) > self.max_change_sets:
             self._write(self._current_rows(live), F.lit(False), live, "snapshot")
             live = self._live_versions()
         removes = F.lit(False) if deleted is None else deleted.eqNullSafe(True)

@@ -135,7 +135,7 @@ def test_deliveries_are_loaded_once_even_after_a_stop(spark, tmp_path, monkeypat
     store.load(delivery(stake(), stake(), stake(None), stake(player=None)), "01")
     late = delivery(stake(bet=7), stake("2025-12-02"), stake(None, player=None))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(load.files, "write_text", stop)
+        patch.setattr(load.files, "write_json", stop)
         store.load(late, "1")
     assert [store.load(late, "1"), store.load(late, "1")] == [True, False]
 

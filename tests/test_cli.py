@@ -6,7 +6,7 @@ from playworth.cli import main
 from playworth.cli.commands import COMMANDS
 from playworth.models.scorecard import Scorecard
 from playworth.queries.catalog import named_queries
-from tests.helpers import read_csv_folder
+from tests.helpers import read_csv_folder, rows_of
 
 DATES = "--history-start 2025-01-01 --kpi-start 2025-12-01"
 SCOPE = f"{DATES} --sites SITE01 SITE02 --provider STUDIO_A --default-rtp 0.9"
@@ -20,10 +20,11 @@ def run(spark, monkeypatch):
     return lambda command: main(command.split())
 
 
-def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, awkward_dir, tmp_path):
+def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, spark, awkward_dir, tmp_path):
     out = tmp_path
     run(f"extract --warehouse {awkward_dir} {SCOPE} --output {out}/weekly")
-    run(f"segment --input {out}/weekly --users {out}/users --summary {out}/summary {PRICING}")
+    outputs = f"--users {out}/users --summary {out}/summary --centres {out}/centres.json"
+    run(f"segment --input {out}/weekly {outputs} {PRICING}")
     run(f"publish --input {out}/users --cohort table:regulars --quarantine {out}/set_aside")
     run(f"project --cohort table:regulars {RESPONSE} --output {out}/report")
     run(f"plan --warehouse {awkward_dir} {SCOPE} {PRICING} {RESPONSE} --output {out}/all")
@@ -32,7 +33,13 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, awkward_di
     assert (report["cohort_type"], report["redemption_rate"]) == ("Regulars", "0.5")
     assert read_csv_folder(out / "all" / "roi_report") == [report]
 
-    run(f"follow-scores --input {out}/weekly --centres [[1,1],[2,3]] --output {out}/scores")
+    run(f"label --cohort table:regulars --centres {out}/all/centres.json --output {out}/labelled")
+    run(f"follow-scores --input {out}/weekly --centres {out}/centres.json --output {out}/stream")
+    run(f"snapshot --table {out}/stream/scores --output {out}/streamed")
+    fitted = rows_of(spark.table("regulars").selectExpr("ggpass_id", "cluster - 1"))
+    for name in ("labelled", "streamed"):
+        assert rows_of(spark.read.parquet(f"{out}/{name}"), "ggpass_id", "cluster") == fitted
+
     run(f"holdout --cohort table:regulars --control-share 1 --output {out}/split")
     controls = read_csv_folder(out / "split" / "control")
     assert len(controls) == int(report["num_targeted_players"]) > 0

@@ -125,7 +125,7 @@ def test_a_stopped_upsert_leaves_the_previous_state(spark, table, tmp_path):
     next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(batch(spark, {"c": 3}))
-    assert rows_of(table.read()) == [("a", 1), ("c", 3)]
+    assert rows_of(KeyedTable.open(spark, str(tmp_path)).read()) == [("a", 1), ("c", 3)]
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_one(spark):
