@@ -5,7 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from playworth.cli.commands import COMMANDS
+from playworth.plans.segment import UnreadableExport
 from playworth.session import job_session
+from playworth.sources.schemas import SchemaError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -21,4 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playworth").setLevel(logging.INFO)
     run, _ = COMMANDS[args.job]
-    run(job_session(args.job), args)
+    try:
+        run(job_session(args.job), args)
+    except (SchemaError, UnreadableExport, FileExistsError) as refusal:
+        parser.exit(1, f"playworth {args.job}: {refusal}\n")

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from typing import Any
 
 from playworth.config import (
@@ -32,6 +33,14 @@ def switch(description: str) -> dict[str, Any]:
     return {"action": "store_true", "help": description}
 
 
+def rate(text: str) -> Decimal:
+    """An exact rate. Raises the kind of error that argparse reports as a bad value."""
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise ValueError(text) from None
+
+
 WAREHOUSE: Options = {
     "--warehouse": required("folder of <table>.parquet inputs, or table:<database>")
 }
@@ -40,7 +49,9 @@ COHORT: Options = {"--cohort": required("the user list's Parquet path, or table:
 HISTORY_START: Options = {
     "--history-start": required("first day for profiles and nicknames", type=date.fromisoformat)
 }
-RTP: Options = {"--default-rtp": optional("rate of games without one", DEFAULT_RTP)}
+RTP: Options = {
+    "--default-rtp": optional("rate of games without one", DEFAULT_RTP) | {"type": rate}
+}
 THRESHOLD: Options = {
     "--min-weekly-theo": optional("least mean weekly value", Segmentation.min_weekly_theo)
 }

@@ -40,6 +40,8 @@ class PlayScope:
     def __post_init__(self) -> None:
         if self.history_start > self.kpi_start:
             raise ValueError("history_start must not be later than kpi_start")
+        if not 0 <= self.default_rtp <= 1:
+            raise ValueError("default_rtp is a share between 0 and 1")
         if not self.sites:
             raise ValueError("a campaign needs at least one site")
 

@@ -1,6 +1,7 @@
 """Calendar expressions. None depends on the session's time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_array(days: Iterable[date | str]) -> Column:
+    """A literal array of dates, which may be given as text."""
+    return F.lit([str(day) for day in days]).cast("array<date>")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

@@ -30,7 +30,7 @@ HABITS = (
 )
 
 
-def user_habits(play: DataFrame, as_of_dates: Sequence[date], amount: str) -> DataFrame:
+def user_habits(play: DataFrame, as_of_dates: Sequence[date | str], amount: str) -> DataFrame:
     """The :data:`HABITS` of every user with play in the lookback before each ``as_of`` date.
 
     ``amount`` is the money column that they measure. ``idle_days``, the ``active_days`` and the

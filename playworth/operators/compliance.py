@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.dates import first_midnight
+from playworth.functions.dates import day_array, first_midnight
 from playworth.functions.money import BET_TOTAL
 from playworth.functions.nulls import present
 from playworth.operators.eligibility import contact_tests
@@ -101,7 +101,7 @@ def offers_to_self_excluded(
     An exclusion counts whatever brand it was made under, and also if it names none.
     """
     sent = dated_offers(bonus_offers).where(~F.col("is_control"))
-    mailing_days = F.explode(F.lit(send_dates(sent)).cast("array<date>"))
+    mailing_days = F.explode(day_array(send_dates(sent)))
     suspect_days = _ever_excluded(accounts).withColumn("aggregated_at", mailing_days)
     players = (
         on_excluded_days(suspect_days, accounts)

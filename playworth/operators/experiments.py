@@ -1,6 +1,5 @@
 """Holding out control groups, and measuring from past mailings what the projection assumes."""
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from playworth.functions.nulls import present
 from playworth.functions.numbers import ratio_or_null, stable_mean, stable_sum, whole_quotient
 from playworth.operators.joins import lookup, stack
 from playworth.operators.ordered import OrderedRows
-from playworth.operators.play import play_near
+from playworth.operators.play import distinct_days, play_near
 from playworth.operators.versions import first_per_key
 
 # How long after a mailing its effect on play is measured.
@@ -76,9 +75,9 @@ def dated_offers(bonus_offers: DataFrame) -> DataFrame:
     )
 
 
-def send_dates(bonus_offers: DataFrame) -> list[date]:
+def send_dates(bonus_offers: DataFrame) -> list[str]:
     """The days on which the :func:`dated_offers` were sent."""
-    return [day for (day,) in dated_offers(bonus_offers).select("send_date").distinct().collect()]
+    return distinct_days(dated_offers(bonus_offers), "send_date")
 
 
 def play_around_mailings(

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP
-from playworth.functions.dates import MASK_DAYS, count_days, day_bit, week_start
-from playworth.functions.literals import small_table
+from playworth.functions.dates import MASK_DAYS, count_days, day_array, day_bit, week_start
 from playworth.functions.money import money_totals, theo_win
 from playworth.functions.nulls import present
 from playworth.operators.joins import broadcast_if_small, lookup
@@ -89,19 +88,27 @@ def active_user_weeks(valued_play: DataFrame) -> DataFrame:
     return user_weeks(valued_play).where(has_stake())
 
 
-def play_near(play: DataFrame, name: str, dates: Sequence[date], offsets: range) -> DataFrame:
+def distinct_days(rows: DataFrame, column: str) -> list[str]:
+    """The dates in a column, which the calendar bounds. As text, even an absurd one survives."""
+    days = rows.where(present(column)).select(column).distinct()
+    return [day for (day,) in days.select(F.col(column).cast("string")).collect()]
+
+
+def play_near(play: DataFrame, name: str, dates: Sequence[date | str], offsets: range) -> DataFrame:
     """Pair users' play with each of the ``dates`` that it follows by one of the ``offsets``.
 
     The date is added under ``name``, and the days from it to the play as ``offset``.
     """
     if len(offsets) > MASK_DAYS:
         raise ValueError(f"a window covers at most {MASK_DAYS} days")
+    days = F.array_distinct(day_array(dates))
     calendar = (
-        small_table(play.sparkSession, [[str(day)] for day in set(dates)], **{name: "date"})
+        play.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(days).alias(name))
         .withColumn("offset", F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]))))
         .withColumn("aggregated_at", F.date_add(name, "offset"))
     )
-    first, last = (F.lit(end(dates, default=None)).cast("date") for end in (min, max))
-    in_span = F.col("aggregated_at").between(first + offsets[0], last + offsets[-1])
+    first, last = F.array_min(days) + offsets[0], F.array_max(days) + offsets[-1]
+    in_span = F.col("aggregated_at").between(first, last)
     # The calendar has one window of rows per date, however much play there is.
     return play.where(present("ggpass_id") & in_span).join(F.broadcast(calendar), "aggregated_at")

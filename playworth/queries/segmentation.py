@@ -50,7 +50,8 @@ SELECT ggpass_id, favg(theo_win) AS avg_weekly_theo_win,
        arg_min(brand_id, line_no) AS brand_id, arg_min(site_id, line_no) AS site_id,
        arg_min(nickname, line_no) AS nickname, arg_min(cid, line_no) AS cid,
        arg_min(top_category, line_no) AS top_category, fsum(theo_win) AS overall_theo_win,
-       coalesce(fsum(theo_win) / nullif(fsum(days_played), 0), 0) AS overall_adt,
+       if(isfinite(overall_theo_win / nullif(fsum(days_played), 0)),
+          overall_theo_win / fsum(days_played), 0) AS overall_adt,
        fsum(days_played) AS overall_days_played
 FROM ({CLEAN_LINES_SQL}) WHERE ggpass_id IS NOT NULL
 GROUP BY ggpass_id HAVING favg(theo_win) >= 10

@@ -34,7 +34,10 @@ def write_csv(rows: DataFrame, folder: str, order_by: Sequence[str] = ()) -> Non
     """Replace an export. With ``order_by`` its files, taken by name, are in that order."""
     files.require_replaceable(rows.sparkSession, folder)
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder, "overwrite")
+    # The writer itself would spell a decimal zero as 0E-7.
+    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    plain = ordered.withColumns({name: F.col(name).try_cast("string") for name in decimals})
+    plain.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder, "overwrite")
 
 
 def write_report_csv(report: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playworth.functions.money import BET_TOTAL, GGR_TOTAL
+from playworth.operators.play import distinct_days
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.schemas import GAMEPLAY
 from playworth.sources.scratch import materialise
@@ -31,8 +32,8 @@ def follow_site_totals(deliveries: DataFrame, folder: str, grace_days: int = 1)
 
     def store(batch: DataFrame, number: int) -> None:
         arrivals = _add_batch(_arrivals(batch, grace_days), f"{folder}/arrivals", number)
-        days = arrivals.where(F.col("batch") == number).select(_DAY).distinct().collect()
-        on_those_days = F.col(_DAY).isin([day for (day,) in days])
+        days = distinct_days(arrivals.where(F.col("batch") == number), _DAY)
+        on_those_days = F.col(_DAY).isin([F.to_date(F.lit(day)) for day in days])
         added = _increments(arrivals.where(on_those_days), number)
         increments = _add_batch(added, f"{folder}/increments", number)
         totals.upsert(_sum(increments.where(on_those_days)))

@@ -35,14 +35,15 @@ def stop(*_):
 
 
 def test_a_rerun_of_the_extraction_replaces_the_export(spark, tmp_path):
-    play = [stake(), stake("2025-12-08", bet=50, general_game_type="STUDIO_B")]
+    play = [stake(), stake("2025-12-08", bet=50, ggr=0, general_game_type="STUDIO_B")]
     warehouse = Warehouse(spark, write_warehouse(tmp_path, {**contactable(1), "gameplay": play}))
     run_extraction(warehouse, SCOPE, f"{tmp_path}/export")
     run_extraction(warehouse, replace(SCOPE, provider="STUDIO_B"), f"{tmp_path}/export")
 
     (record,) = read_csv_folder(tmp_path / "export")
     assert tuple(record) == WEEKLY_COLUMNS
-    assert (record["game_week"], record["theo_win"]) == ("2025-12-08", "2.000000000")
+    assert record["game_week"] == "2025-12-08"
+    assert (record["ggr"], record["theo_win"]) == ("0.0000000", "2.000000000")
 
 
 def test_a_missing_column_stops_the_jobs_before_any_output(spark, tmp_path):

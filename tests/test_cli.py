@@ -71,6 +71,12 @@ def test_the_other_commands_write_their_output(run, spark, awkward_dir, tmp_path
     assert list(out.rglob("part-*"))
 
 
+def test_a_refused_input_ends_with_a_message(run, empty_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run(f"project --cohort {empty_dir}/players.parquet {RESPONSE} --output {tmp_path}")
+    assert "lacks the columns: ggpass_id" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit):

@@ -89,6 +89,7 @@ def test_stable_sum_is_exact_under_any_partitioning(spark):
     [
         lambda: PlayScope(date(2026, 1, 1), date(2025, 1, 1), ("S",), "P"),
         lambda: PlayScope(date(2025, 1, 1), date(2025, 1, 1), (), "P"),
+        lambda: PlayScope(date(2025, 1, 1), date(2025, 1, 1), ("S",), "P", default_rtp=96),
         lambda: OfferPolicy(step=0),
         lambda: Segmentation(max_clusters=0),
         lambda: Segmentation(min_weekly_theo=-1),

@@ -33,6 +33,7 @@ _INSTANTS = [
     datetime(2026, 2, 1),
 ]
 _DAYS = [
+    date(1, 1, 1),
     date(2024, 12, 31),
     date(2025, 1, 1),
     date(2025, 9, 7),
@@ -137,7 +138,7 @@ def awkward_tables(seed):
 
     def play_row(player):
         player = 1 if chance(0.3) else player
-        day = pick(_DAYS[:10] if player % 3 == 0 else _DAYS)
+        day = pick(_DAYS[:11] if player % 3 == 0 else _DAYS)
         return (
             day,
             player,
@@ -182,7 +183,7 @@ def awkward_tables(seed):
         )
 
     def offer(player):
-        sent_at, is_control = pick(_INSTANTS[3:8]), chance(0.25)
+        sent_at, is_control = pick([datetime(1, 3, 1), *_INSTANTS[3:8]]), chance(0.25)
         redeemed_at = sent_at + timedelta(hours=5) if not is_control and chance(0.4) else None
         amount, cash = 0 if is_control else pick([0, 5, 25]), Decimal(pick(["0", "7.25"]))
         return (user(player), sent_at, is_control, amount, redeemed_at, cash)
