@@ -77,14 +77,21 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
         "--quarantine": {"help": "folder for unreadable lines (default beside the user list)"},
         "--centres": {"help": "JSON file in which to save the clusters' centres"},
         "--strict": switch("stop if any theoretical win is unreadable"),
+        "--single-line": switch("no cell holds a line break, so large files can be split"),
     },
     options.SEGMENTATION,
 )
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Cluster the users of a weekly export and give each cluster a bonus."""
-    settings = options.segmentation(args)
     result = segment.run_segmentation(
-        spark, args.input, args.users, args.summary, settings, args.quarantine, args.strict
+        spark,
+        args.input,
+        args.users,
+        args.summary,
+        options.segmentation(args),
+        quarantine_folder=args.quarantine,
+        strict=args.strict,
+        single_line=args.single_line,
     )
     if args.centres:
         save_centres(spark, args.centres, result.centres)

@@ -11,7 +11,7 @@ from playworth.functions.nulls import present
 from playworth.operators.eligibility import contact_tests
 from playworth.operators.experiments import dated_offers, send_dates
 from playworth.operators.identity import linked_player_groups, user_players
-from playworth.operators.joins import as_of_day, broadcast_if_small, lookup
+from playworth.operators.joins import as_of_day, fits_broadcast, lookup
 from playworth.operators.play import has_stake, played_since
 from playworth.operators.versions import GAME_LIMITS, latest_per_key
 
@@ -151,13 +151,12 @@ def _ever_excluded(accounts: DataFrame) -> DataFrame:
 
 
 def _staked_days(gameplay: DataFrame, of: DataFrame) -> DataFrame:
-    """Rows and stakes per day of some accounts, whose other columns come along.
-
-    The accounts are few, so nearly all play is dropped before it is summed.
-    """
-    stakes = gameplay.where(present("aggregated_at") & has_stake())
-    return (
-        lookup(stakes, broadcast_if_small(of), _ACCOUNT, "inner")
-        .groupBy(*of.columns, "aggregated_at")
-        .agg(F.count("*").alias("row_count"), F.sum("bet").alias("bet"))
+    """Rows and stakes per day of some accounts, whose other columns come along."""
+    stakes = gameplay.where(present(*_ACCOUNT, "aggregated_at") & has_stake())
+    if fits_broadcast(of):
+        # Other accounts' play can then be dropped at the scan, before it is summed and shuffled.
+        stakes = stakes.join(F.broadcast(of), list(_ACCOUNT), "left_semi")
+    days = stakes.groupBy(*_ACCOUNT, "aggregated_at").agg(
+        F.count("*").alias("row_count"), F.sum("bet").alias("bet")
     )
+    return lookup(days, of, _ACCOUNT, "inner")

@@ -17,16 +17,21 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
+def fits_broadcast(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a flat table is small enough to send to every executor."""
+    texts = [F.octet_length(name) for name, kind in dimension.dtypes if kind == "string"]
+    rows, *text_bytes = dimension.agg(F.count("*"), *map(F.sum, texts)).first()
+    fixed_bytes = rows * len(dimension.columns) * _BYTES_PER_FIELD
+    return fixed_bytes + sum(filter(None, text_bytes)) <= max_bytes
+
+
 def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat table, and mark it for broadcast only if it really is small.
+    """Mark a flat table for broadcast, but only if it measures small.
 
     Spark guesses the size of an aggregate from that of its input. By the time it knows better it
     has shuffled the other side of the join, which for raw play is the costliest step of a job.
     """
-    texts = [F.octet_length(name) for name, kind in dimension.dtypes if kind == "string"]
-    rows, *text_bytes = dimension.agg(F.count("*"), *map(F.sum, texts)).first()
-    size = rows * len(dimension.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes))
-    return F.broadcast(dimension) if size <= max_bytes else dimension
+    return F.broadcast(dimension) if fits_broadcast(dimension, max_bytes) else dimension
 
 
 def lookup(

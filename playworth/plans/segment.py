@@ -35,14 +35,18 @@ class SegmentationResult(NamedTuple):
 
 
 def load_weekly_csv(
-    spark: SparkSession, path: str, quarantine_folder: str, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    quarantine_folder: str,
+    strict: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """The cleaned lines of a weekly CSV file or folder, with or without a ``line_no`` column.
 
     Lines with unreadable theoretical win go to the quarantine as they are, where they can be
     corrected and handed in again. If ``strict``, any such line then stops the job.
     """
-    cells = read_csv(spark, path, WEEKLY_EXPORT, position="line_no")
+    cells = read_csv(spark, path, WEEKLY_EXPORT, position="line_no", single_line=single_line)
     rejected = rejected_lines(cells)
     write_csv(rejected, quarantine_folder)
     if strict and (line := rejected.orderBy("line_no").first()):
@@ -89,9 +93,10 @@ def run_segmentation(
     settings: Segmentation = Segmentation(),
     quarantine_folder: str | None = None,
     strict: bool = False,
+    single_line: bool = False,
 ) -> SegmentationResult:
     """Run the whole stage. The quarantine lies beside the user list unless it is named."""
     quarantine_folder = quarantine_folder or f"{users_folder.rstrip('/')}_rejected"
-    lines = load_weekly_csv(spark, input_path, quarantine_folder, strict)
+    lines = load_weekly_csv(spark, input_path, quarantine_folder, strict, single_line)
     audience = select_audience(lines, settings.min_weekly_theo)
     return segment_audience(audience, users_folder, summary_folder, settings)

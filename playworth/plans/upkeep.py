@@ -42,7 +42,9 @@ def merge_versions(
     key = history.key
     arrivals = current_versions(relevant_versions(batch, history, rules), history)
     table = KeyedTable(batch.sparkSession, folder, arrivals.schema, [key])
-    stored = table.read().select(key, history.version().alias("stored"))
+    # A small batch picks its keys out of the table by broadcast, so the table is not shuffled.
+    rivals = table.read().join(arrivals, key, "left_semi")
+    stored = rivals.select(key, history.version().alias("stored"))
     is_newer = F.isnull("stored") | (history.version() < F.col("stored"))
     table.upsert(arrivals.join(stored, key, "left").where(is_newer).drop("stored"))
     return table

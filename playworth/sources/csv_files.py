@@ -2,7 +2,8 @@
 
 The dialect is RFC 4180 in UTF-8 with a header. Text survives a round trip unchanged, with its
 outer spaces, quotes, backslashes and line breaks. Because a cell may hold a line break a file
-cannot be split between tasks, so large exports are written as many files of bounded size.
+cannot be split between tasks, so large exports are written as many files of bounded size. A huge
+file from elsewhere can be read in parallel if it is declared ``single_line``.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from playworth.sources.schemas import Schema, require_columns
 from playworth.sources.scratch import materialise
 from playworth.sources.warehouse import MAX_BYTES_PER_BATCH
 
-MAX_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -46,13 +47,17 @@ def write_report_csv(report: DataFrame, folder: str, order_by: Sequence[str] = (
     write_csv(single.sortWithinPartitions(*order_by) if order_by else single, folder)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Every column of a CSV file or folder as text, under the names in its header."""
-    return spark.read.options(**_READING).csv(path)
+    return spark.read.options(**_READING).csv(path, multiLine=not single_line)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, position: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    position: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read the declared columns by their names in the header, in any order and case.
 
@@ -60,7 +65,7 @@ def read_csv(
     stops it when it is read. ``position`` names the one column that files may leave out: it then
     numbers the records in file order.
     """
-    cells = read_cells(spark, path)
+    cells = read_cells(spark, path, single_line)
     require_columns(cells.columns, [name for name in schema if name != position], path)
     if position and position not in map(str.lower, cells.columns):
         cells = _number_records(cells, position)
@@ -91,15 +96,17 @@ def _typed(cells: DataFrame, schema: Schema, source: str) -> DataFrame:
 
 def _number_records(cells: DataFrame, position: str) -> DataFrame:
     """Add a cell that counts the records of all files, taken by name, after a header as line 1."""
-    # One task reads a file from start to end, so its records get consecutive serial numbers.
+    # One task reads a block of a file in order, so its records get consecutive serial numbers.
+    block = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
     serial = F.monotonically_increasing_id()
-    records = materialise(cells.withColumns({"_file": F.input_file_name(), "_serial": serial}))
-    earlier_files = earlier_rows(Window.orderBy("_file"))
-    first_line = 2 + F.coalesce(F.sum("size").over(earlier_files), F.lit(0))
+    records = materialise(cells.withColumns({"_block": block, "_serial": serial}))
+    earlier_records = F.sum("size").over(earlier_rows(Window.orderBy("_block")))
+    first_line = 2 + F.coalesce(earlier_records, F.lit(0))
     shifts = (
-        records.groupBy("_file")
+        records.groupBy("_block")
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-        .select("_file", (first_line - F.col("first_serial")).alias("_shift"))
+        .select("_block", (first_line - F.col("first_serial")).alias("_shift"))
     )
     line = (F.col("_serial") + F.col("_shift")).cast("string")
-    return records.join(shifts, "_file").withColumn(position, line)
+    # There is one shift per block, which is no more than the file list that Spark already holds.
+    return records.join(F.broadcast(shifts), "_block").withColumn(position, line)

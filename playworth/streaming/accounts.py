@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playworth.config import ContactRules
 from playworth.operators.consent import CONSENT_KEY, consent_state
 from playworth.operators.eligibility import Tables, apply_records, newest_records, record_key
-from playworth.operators.joins import lookup
+from playworth.operators.joins import broadcast_if_small, lookup
 from playworth.operators.versions import LINKS
 from playworth.sources.keyed_table import KeyedTable
+from playworth.sources.scratch import materialise
 from playworth.streaming.job import Flow, StreamJob
 
+_VERDICT_COLUMNS = "gp_id bigint, is_eligible boolean"
+
 
 def follow_consent(consent: DataFrame, folder: str) -> StreamJob:
     """Keep the newest answer of every player, product and channel.
@@ -29,31 +33,54 @@ def follow_eligibility(
     """Keep ``is_eligible`` current for every player of a static table, from the five histories.
 
     The stream's state is the newest record per key. After each batch only the players whom a
-    changed record belongs to, and any who are not listed yet, are judged again.
+    changed record belongs to are judged again, and after a start also those not listed yet.
     """
-    spark = players.sparkSession
-    registrations = players.where(F.isnotnull("gpid"))
     updates = newest_records(histories, rules)
-    records = KeyedTable(spark, f"{folder}/records", updates.schema, record_key(rules))
-
-    def verdicts(judged: DataFrame) -> DataFrame:
-        return (
-            apply_records(judged, records.read(), rules)
-            .groupBy(F.col("gpid").alias("gp_id"))
-            .agg(F.bool_or("is_eligible").alias("is_eligible"))
-        )
-
-    contact_list = KeyedTable(spark, f"{folder}/players", verdicts(registrations).schema, ["gp_id"])
-    record_owners = registrations.withColumn("owner", F.col("gpid")).unpivot(
-        "owner", list(LINKS), "link", "key"
-    )
-
-    def store(batch: DataFrame, _: int) -> None:
-        changed = records.upsert(batch).select("link", "key")
-        touched = lookup(record_owners, changed, ["link", "key"], "left_semi")
-        touched_players = touched.select(F.col("owner").alias("gpid")).distinct()
-        listed = contact_list.read().select(F.col("gp_id").alias("gpid"))
-        settled = listed.join(touched_players, "gpid", "left_anti")
-        contact_list.upsert(verdicts(lookup(registrations, settled, ["gpid"], "left_anti")))
-
-    return StreamJob(folder, [Flow("records", updates, store)], contact_list.read)
+    contact_list = _ContactList(players, updates.schema, folder, rules)
+    return StreamJob(folder, [Flow("records", updates, contact_list.update)], contact_list.read)
+
+
+class _ContactList:
+    """The stored verdicts, and the stored records from which they are worked out."""
+
+    def __init__(
+        self, players: DataFrame, record_schema: StructType, folder: str, rules: ContactRules
+    ) -> None:
+        spark, verdict_schema = players.sparkSession, StructType.fromDDL(_VERDICT_COLUMNS)
+        self._registrations = players.where(F.isnotnull("gpid"))
+        self._rules = rules
+        self._records = KeyedTable(spark, f"{folder}/records", record_schema, record_key(rules))
+        self._verdicts = KeyedTable(spark, f"{folder}/players", verdict_schema, ["gp_id"])
+        self._all_listed = False
+
+    def read(self) -> DataFrame:
+        return self._verdicts.read()
+
+    def update(self, changed_records: DataFrame, batch_number: int) -> None:
+        changed = self._records.upsert(changed_records)
+        due, records = self._registrations, self._records.read()
+        if batch_number > 0:
+            due = materialise(_matching(due, self._players_to_judge(changed)))
+            records = _matching(records, _record_keys(due).drop("gp_id"))
+        judged = apply_records(due, records, self._rules).groupBy(F.col("gpid").alias("gp_id"))
+        self._verdicts.upsert(judged.agg(F.bool_or("is_eligible").alias("is_eligible")))
+        self._all_listed = True
+
+    def _players_to_judge(self, changed: DataFrame) -> DataFrame:
+        touched = _matching(_record_keys(self._registrations), changed.select("link", "key"))
+        players = touched.select("gp_id")
+        if not self._all_listed:
+            registered = self._registrations.select("gpid").distinct()
+            players = players.union(registered.subtract(self.read().select("gp_id")))
+        return materialise(players.toDF("gpid"))
+
+
+def _record_keys(registrations: DataFrame) -> DataFrame:
+    """The ``link`` and ``key`` of each record that a registration's ``gp_id`` depends on."""
+    owned = registrations.withColumn("gp_id", F.col("gpid"))
+    return owned.unpivot("gp_id", list(LINKS), "link", "key")
+
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys. A few keys are found without shuffling the rows."""
+    return lookup(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")

@@ -12,7 +12,14 @@ from playworth.sources.csv_files import read_csv, write_csv
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.schemas import SchemaError, conform
 from playworth.sources.warehouse import Warehouse, write_table
-from tests.helpers import assert_same_rows, frame, read_csv_folder, rows_of, write_csv_file
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    read_csv_folder,
+    rows_of,
+    session_settings,
+    write_csv_file,
+)
 from tests.warehouses import ODD_TEXTS
 
 
@@ -58,6 +65,16 @@ def test_an_ordered_export_is_numbered_in_that_order_when_read(spark, tmp_path):
     assert rows_of(numbered) == list(enumerate(ids, 2))
 
 
+def test_a_single_line_file_is_split_between_tasks_and_still_numbered_in_order(spark, tmp_path):
+    ids = [f"user {number}" for number in range(3000)]
+    path = write_csv_file(tmp_path / "large.csv", ["id"], [[each] for each in ids])
+    schema = {"line": "bigint", "id": "string"}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        numbered = read_csv(spark, path, schema, position="line", single_line=True)
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 4
+    assert rows_of(numbered) == list(enumerate(ids, 2))
+
+
 def test_csv_columns_are_read_by_name(spark, tmp_path):
     path = write_csv_file(tmp_path / "a.csv", ["AMOUNT", "OTHER", "ID"], [["5", "x", "007"]])
     assert rows_of(read_csv(spark, path, {"id": "string", "amount": "int"})) == [("007", 5)]

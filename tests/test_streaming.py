@@ -142,18 +142,23 @@ def test_strict_eligibility(replay, inbox, static, folder):
 
 
 def test_a_player_loses_and_regains_eligibility(spark, inbox, folder):
-    histories = contactable(1, 2)
-    players = frames(spark, {"players": [*histories.pop("players"), (103, 3, 203, "A")]})["players"]
+    histories = contactable(1, 2, 4)
+    first, second, latecomer = histories.pop("players")
+    registrations = [first, second, (103, 3, 203, "A")]
 
     def listed():
+        players = frames(spark, {"players": registrations})["players"]
         return rows_of(accounts.follow_eligibility(players, inbox.histories(), folder).catch_up())
 
     inbox.deliver(**histories)
     assert listed() == [(1, True), (2, True), (3, False)]
     inbox.deliver(wallets=[(201, "A", False, datetime(2025, 3, 1))])
     assert listed() == [(1, False), (2, True), (3, False)]
+    assert spark.read.parquet(f"{folder}/players/*-changes").count() == 1
+
+    registrations.append(latecomer)
     inbox.deliver(wallets=[(201, "A", True, datetime(2025, 4, 1)), (202, "A", False, None)])
-    assert listed() == [(1, True), (2, True), (3, False)]
+    assert listed() == [(1, True), (2, True), (3, False), (4, True)]
 
 
 def test_a_running_job_drops_a_cancelled_week_and_brings_it_back(spark, inbox, folder):
