@@ -4,11 +4,13 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from playworth.cli.commands import COMMANDS
+from playworth.cli import batch_jobs, model_jobs, stream_jobs
 from playworth.plans.segment import UnreadableExport
 from playworth.session import job_session
 from playworth.sources.schemas import SchemaError
 
+COMMANDS = batch_jobs.COMMANDS | stream_jobs.COMMANDS | model_jobs.COMMANDS
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, then start Spark and run the job."""

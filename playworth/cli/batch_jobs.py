@@ -1,19 +1,24 @@
-"""The subcommands. Each only turns its options into a call of the library."""
+"""The subcommands of the batch jobs."""
 
 from argparse import Namespace
-from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import SparkSession
 
 from playworth.cli import options
-from playworth.cli.options import OUTPUT, RULES, WAREHOUSE, Options, optional, required, switch
+from playworth.cli.options import (
+    CENTRES,
+    OUTPUT,
+    RULES,
+    TABLE_OUTPUT,
+    WAREHOUSE,
+    optional,
+    required,
+    switch,
+)
+from playworth.cli.registry import Commands
 from playworth.clustering.value_space import label_users, load_centres, save_centres
 from playworth.config import Campaign
-from playworth.models import redemption
-from playworth.models.scorecard import Scorecard
 from playworth.operators.versions import HISTORIES
 from playworth.operators.weekly_kpi import EXTRACT_TABLES
 from playworth.plans import campaign, extract, load, project, publish, segment, upkeep
@@ -21,31 +26,13 @@ from playworth.queries.catalog import named_queries
 from playworth.sources import schemas
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.warehouse import Warehouse, read_table, write_table
-from playworth.streaming import accounts, play, scores, site_totals
-from playworth.streaming.job import StreamJob
-
-Command = Callable[[SparkSession, Namespace], None]
-
-COMMANDS: dict[str, tuple[Command, Options]] = {}
 
 _HISTORIES = {history.name: history for history in HISTORIES}
-_TABLE_OUTPUT: Options = {"--output": required("Parquet path, or table:<name>")}
-_CENTRES: Options = {"--centres": required("JSON file of centres saved by a segmentation")}
-_STREAM: Options = {
-    "--output": required("folder of the job's tables and checkpoints, from which it resumes"),
-    "--every": {"help": "keep running at this interval, such as '5 minutes', rather than once"},
-}
 
+COMMANDS = Commands()
 
-def _command(name: str, *groups: Options) -> Callable[[Command], Command]:
-    def register(run: Command) -> Command:
-        COMMANDS[name] = (run, reduce(or_, groups))
-        return run
 
-    return register
-
-
-@_command(
+@COMMANDS.add(
     "plan", WAREHOUSE, OUTPUT, options.SCOPE, RULES, options.SEGMENTATION, options.ASSUMPTIONS
 )
 def _plan(spark: SparkSession, args: Namespace) -> None:
@@ -61,14 +48,14 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
     report.show(vertical=True, truncate=False)
 
 
-@_command("extract", WAREHOUSE, OUTPUT, options.SCOPE, RULES)
+@COMMANDS.add("extract", WAREHOUSE, OUTPUT, options.SCOPE, RULES)
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Export the weekly figures of the players who may be contacted."""
     warehouse = Warehouse(spark, args.warehouse)
     extract.run_extraction(warehouse, options.scope(args), args.output, options.rules(args))
 
 
-@_command(
+@COMMANDS.add(
     "segment",
     {
         "--input": required("the weekly CSV file or folder"),
@@ -97,7 +84,7 @@ def _segment(spark: SparkSession, args: Namespace) -> None:
         save_centres(spark, args.centres, result.centres)
 
 
-@_command("label", options.COHORT, _CENTRES, _TABLE_OUTPUT, options.THRESHOLD)
+@COMMANDS.add("label", options.COHORT, CENTRES, TABLE_OUTPUT, options.THRESHOLD)
 def _label(spark: SparkSession, args: Namespace) -> None:
     """Put the users of a list into the clusters of saved centres, without fitting again."""
     users = read_table(spark, args.cohort, schemas.COHORT)
@@ -105,7 +92,7 @@ def _label(spark: SparkSession, args: Namespace) -> None:
     write_table(label_users(users, centres, args.min_weekly_theo), args.output)
 
 
-@_command(
+@COMMANDS.add(
     "publish",
     {"--input": required("the user list as a CSV file or folder")},
     options.COHORT,
@@ -116,7 +103,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.publish_user_list(spark, args.input, args.cohort, args.quarantine)
 
 
-@_command("project", options.COHORT, OUTPUT, options.ASSUMPTIONS)
+@COMMANDS.add("project", options.COHORT, OUTPUT, options.ASSUMPTIONS)
 def _project(spark: SparkSession, args: Namespace) -> None:
     """Report the cost, lift and return of a campaign for a user list."""
     assumptions = options.assumptions(args)
@@ -124,14 +111,14 @@ def _project(spark: SparkSession, args: Namespace) -> None:
     report.show(vertical=True, truncate=False)
 
 
-@_command("suppress", WAREHOUSE, OUTPUT, RULES)
+@COMMANDS.add("suppress", WAREHOUSE, OUTPUT, RULES)
 def _suppress(spark: SparkSession, args: Namespace) -> None:
     """Export the do-not-contact list."""
     warehouse = Warehouse(spark, args.warehouse)
     publish.export_suppression_list(warehouse, args.output, options.rules(args))
 
 
-@_command(
+@COMMANDS.add(
     "holdout",
     options.COHORT,
     OUTPUT,
@@ -144,7 +131,7 @@ def _holdout(spark: SparkSession, args: Namespace) -> None:
     publish.export_holdout(users, args.output, args.control_share, args.seed)
 
 
-@_command(
+@COMMANDS.add(
     "load",
     {
         "--delivery": required("Parquet path of the delivered play"),
@@ -158,7 +145,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.PlayStore(spark, args.warehouse).load(delivery, args.name)
 
 
-@_command("refresh", WAREHOUSE, OUTPUT, options.SCOPE, RULES)
+@COMMANDS.add("refresh", WAREHOUSE, OUTPUT, options.SCOPE, RULES)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored weekly table up to date."""
     tables = Warehouse(spark, args.warehouse).tables(EXTRACT_TABLES)
@@ -167,7 +154,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     changes.groupBy("change_type").count().show()
 
 
-@_command(
+@COMMANDS.add(
     "merge",
     {
         "--history": required("the kind of versions", choices=list(_HISTORIES)),
@@ -181,105 +168,20 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_versions(batch, _HISTORIES[args.history], args.output)
 
 
-@_command(
-    "snapshot", {"--table": required("folder of a table that a job keeps current")}, _TABLE_OUTPUT
+@COMMANDS.add(
+    "snapshot", {"--table": required("folder of a table that a job keeps current")}, TABLE_OUTPUT
 )
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the current rows of a refreshed, merged or streamed table to a plain one."""
     write_table(KeyedTable.open(spark, args.table).read(), args.output)
 
 
-@_command(
-    "score-offers",
-    {
-        "--model": required("file of a saved redemption model"),
-        "--offers": required("the offers' Parquet path, or table:<name>"),
-    },
-    WAREHOUSE,
-    _TABLE_OUTPUT,
-)
-def _score_offers(spark: SparkSession, args: Namespace) -> None:
-    """Estimate how likely the offers of a mailing are to be redeemed."""
-    offers = read_table(spark, args.offers, schemas.BONUS_OFFERS)
-    gameplay = Warehouse(spark, args.warehouse).table("gameplay")
-    described = redemption.describe_offers(offers, gameplay)
-    write_table(redemption.score_offers(described, Scorecard.load(spark, args.model)), args.output)
-
-
-@_command(
+@COMMANDS.add(
     "query",
     {"name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"}},
     WAREHOUSE,
-    _TABLE_OUTPUT,
+    TABLE_OUTPUT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query with the standard campaign's settings."""
     write_table(named_queries()[args.name](spark, args.warehouse), args.output).show()
-
-
-@_command("follow-weekly-theo", WAREHOUSE, _STREAM, options.RTP)
-def _follow_weekly_theo(spark: SparkSession, args: Namespace) -> None:
-    """Keep each user's weekly figures current."""
-    warehouse = Warehouse(spark, args.warehouse)
-    gameplay, rates = warehouse.stream("gameplay"), warehouse.table("game_rtp")
-    _follow(spark, play.follow_weekly_theo(gameplay, rates, args.output, args.default_rtp), args)
-
-
-@_command("follow-consent", WAREHOUSE, _STREAM)
-def _follow_consent(spark: SparkSession, args: Namespace) -> None:
-    """Keep every player's consent current."""
-    changes = Warehouse(spark, args.warehouse).stream("consent")
-    _follow(spark, accounts.follow_consent(changes, args.output), args)
-
-
-@_command("follow-eligibility", WAREHOUSE, _STREAM, RULES)
-def _follow_eligibility(spark: SparkSession, args: Namespace) -> None:
-    """Keep the contact list current."""
-    warehouse = Warehouse(spark, args.warehouse)
-    histories = {name: warehouse.stream(name) for name in _HISTORIES}
-    players, rules = warehouse.table("players"), options.rules(args)
-    _follow(spark, accounts.follow_eligibility(players, histories, args.output, rules), args)
-
-
-@_command("follow-nicknames", WAREHOUSE, _STREAM, options.HISTORY_START)
-def _follow_nicknames(spark: SparkSession, args: Namespace) -> None:
-    """Flag nicknames as they become shared."""
-    gameplay = Warehouse(spark, args.warehouse).stream("gameplay")
-    _follow(spark, play.follow_shared_nicknames(gameplay, args.history_start, args.output), args)
-
-
-@_command("follow-restricted-play", WAREHOUSE, _STREAM)
-def _follow_restricted_play(spark: SparkSession, args: Namespace) -> None:
-    """Raise alerts on stakes despite a game limit."""
-    warehouse = Warehouse(spark, args.warehouse)
-    gameplay, limits = warehouse.stream("gameplay"), warehouse.table("game_limits")
-    _follow(spark, play.follow_restricted_play(gameplay, limits, args.output), args)
-
-
-@_command("follow-site-totals", WAREHOUSE, _STREAM)
-def _follow_site_totals(spark: SparkSession, args: Namespace) -> None:
-    """Keep daily totals per site, counting re-delivered rows once."""
-    deliveries = Warehouse(spark, args.warehouse).stream("gameplay", schemas.DELIVERED_GAMEPLAY)
-    _follow(spark, site_totals.follow_site_totals(deliveries, args.output), args)
-
-
-@_command(
-    "follow-scores",
-    {"--input": required("folder in which weekly CSV files arrive")},
-    _CENTRES,
-    _STREAM,
-    options.THRESHOLD,
-)
-def _follow_scores(spark: SparkSession, args: Namespace) -> None:
-    """Relabel users with saved centres as weekly files arrive."""
-    centres, least = load_centres(spark, args.centres), args.min_weekly_theo
-    job = scores.follow_segment_scores(spark, args.input, centres, least, args.output)
-    _follow(spark, job, args)
-
-
-def _follow(spark: SparkSession, job: StreamJob, args: Namespace) -> None:
-    if args.every:
-        job.start(args.every)
-        spark.streams.awaitAnyTermination()
-    else:
-        job.catch_up().show()

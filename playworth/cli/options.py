@@ -45,6 +45,8 @@ WAREHOUSE: Options = {
     "--warehouse": required("folder of <table>.parquet inputs, or table:<database>")
 }
 OUTPUT: Options = {"--output": required("output folder")}
+TABLE_OUTPUT: Options = {"--output": required("Parquet path, or table:<name>")}
+CENTRES: Options = {"--centres": required("JSON file of centres saved by a segmentation")}
 COHORT: Options = {"--cohort": required("the user list's Parquet path, or table:<name>")}
 HISTORY_START: Options = {
     "--history-start": required("first day for profiles and nicknames", type=date.fromisoformat)

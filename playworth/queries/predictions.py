@@ -1,20 +1,15 @@
 """The learned models, each judged on a period that it has not seen."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playworth.functions.numbers import log_scale
-from playworth.models import outlook, redemption, uplift
-from playworth.models.quality import forecast_quality, ranking_quality
+from playworth.models.uplift import best_offers
+from playworth.plans import learn
 from playworth.queries.standard import REPORT_DAY, valued_play
 from playworth.sources.scratch import new_folder
 from playworth.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # Offers sent from this day on are scored rather than learned from.
 OFFER_CUTOFF = date(2026, 1, 1)
 
@@ -25,34 +20,23 @@ OUTLOOK_DAY = REPORT_DAY - timedelta(days=HORIZON_DAYS - 1)
 
 def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent offer's chance of being redeemed, in place of one flat rate. Saves the model."""
-    warehouse = Warehouse(spark, data_dir)
-    model, scored = redemption.redemption_propensity(
-        warehouse.table("bonus_offers"), warehouse.table("gameplay"), OFFER_CUTOFF
-    )
-    path = f"{new_folder(spark, 'redemption')}/model.json"
-    model.save(spark, path)
-    log.info("redemption model %s: %s", path, ranking_quality(scored, "redeemed"))
-    return scored
+    folder = new_folder(spark, "redemption")
+    return learn.run_redemption_model(Warehouse(spark, data_dir), OFFER_CUTOFF, folder)
 
 
 def lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's chance of not playing at all in the next four weeks."""
-    scored = outlook.lapse_risk(
-        Warehouse(spark, data_dir).table("gameplay"), OUTLOOK_DAY, HORIZON_DAYS
-    )
-    log.info("lapse model: %s", ranking_quality(scored, "lapsed"))
-    return scored
+    folder = new_folder(spark, "lapse-risk")
+    return learn.run_lapse_model(Warehouse(spark, data_dir), OUTLOOK_DAY, HORIZON_DAYS, folder)
 
 
 def theo_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's theoretical win over the next four weeks."""
-    scored = outlook.theo_forecast(valued_play(spark, data_dir), OUTLOOK_DAY, HORIZON_DAYS)
-    actual, predicted = log_scale(F.col("actual_theo")), log_scale(F.col("predicted_theo"))
-    log.info("value forecast on the log scale: %s", forecast_quality(scored, actual, predicted))
-    return scored
+    folder = new_folder(spark, "forecast")
+    return learn.run_value_forecast(Warehouse(spark, data_dir), OUTLOOK_DAY, HORIZON_DAYS, folder)
 
 
 def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bonus for the next mailing that brings each user the most theoretical win after cost."""
     offers = Warehouse(spark, data_dir).table("bonus_offers")
-    return uplift.best_offers(offers, valued_play(spark, data_dir), REPORT_DAY + timedelta(days=1))
+    return best_offers(offers, valued_play(spark, data_dir), REPORT_DAY + timedelta(days=1))

@@ -1,10 +1,10 @@
 """The command line, run as an operator would chain it."""
 
+import json
+
 import pytest
 
-from playworth.cli import main
-from playworth.cli.commands import COMMANDS
-from playworth.models.scorecard import Scorecard
+from playworth.cli import COMMANDS, main
 from playworth.queries.catalog import named_queries
 from tests.helpers import read_csv_folder, rows_of
 
@@ -52,8 +52,9 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, spark, awk
         "load --delivery {data}/gameplay.parquet --name first --warehouse {out}",
         "refresh --warehouse {data} --output {out} " + SCOPE,
         "merge --history wallets --batch {data}/wallets.parquet --output {out}",
-        "score-offers --model {model} --offers {data}/bonus_offers.parquet"
-        " --warehouse {data} --output {out}",
+        "predict-lapse --warehouse {data} --as-of 2026-01-05 --output {out}",
+        "predict-value --warehouse {data} --as-of 2026-01-05 --horizon-days 7 --output {out}",
+        "recommend-offers --warehouse {data} --as-of 2026-01-20 --output {out}",
         "query latest_game_rtp --warehouse {data} --output {out}",
         "follow-weekly-theo --warehouse {data} --output {out}",
         "follow-consent --warehouse {data} --output {out}",
@@ -64,11 +65,20 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, spark, awk
     ],
     ids=lambda command: command.split()[0],
 )
-def test_the_other_commands_write_their_output(run, spark, awkward_dir, tmp_path, command):
-    model, out = f"{tmp_path}/model.json", tmp_path / "out"
-    Scorecard(-2.0, {"log_bonus": 0.5}, logistic=True).save(spark, model)
-    run(command.format(data=awkward_dir, out=out, model=model))
-    assert list(out.rglob("part-*"))
+def test_the_other_commands_write_their_output(run, awkward_dir, tmp_path, command):
+    run(command.format(data=awkward_dir, out=tmp_path))
+    assert list(tmp_path.rglob("part-*"))
+
+
+def test_a_learned_model_is_reported_on_and_scores_again(run, spark, awkward_dir, tmp_path):
+    out, warehouse = tmp_path, f"--warehouse {awkward_dir}"
+    run(f"learn-redemption {warehouse} --as-of 2026-01-01 --output {out}")
+    offers = f"--offers {awkward_dir}/bonus_offers.parquet"
+    run(f"score-offers {warehouse} {offers} --model {out}/model.json --output {out}/again")
+
+    predictions = rows_of(spark.read.parquet(f"{out}/predictions"))
+    assert json.loads((out / "quality.json").read_text())["rows"] == len(predictions) > 0
+    assert set(predictions) < set(rows_of(spark.read.parquet(f"{out}/again")))
 
 
 def test_a_refused_input_ends_with_a_message(run, empty_dir, tmp_path, capsys):

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from playworth.config import ContactRules
 from playworth.operators.versions import HISTORIES
+from playworth.plans.load import PlayStore
 from playworth.queries import audience, extraction, streams
 from playworth.queries.standard import SAVED_CENTRES, SCOPE
 from playworth.sources.schemas import DELIVERED_GAMEPLAY, WEEKLY_COLUMNS
-from playworth.sources.warehouse import Warehouse
+from playworth.sources.warehouse import Warehouse, write_table
 from playworth.streaming import accounts, play
 from playworth.streaming.job import StreamJob
 from playworth.streaming.scores import follow_segment_scores
@@ -94,6 +95,23 @@ def test_weekly_theo(replay, inbox, static, folder):
     assert_matches_sql(result, extraction.WEEKLY_USER_THEO_SQL, static.root)
 
 
+def test_weekly_theo_follows_the_fact_table_as_it_is_loaded(spark, static, tmp_path, folder):
+    store, gameplay = PlayStore(spark, f"{tmp_path}/store"), awkward_tables(seed=1)["gameplay"]
+    for part, name in enumerate(["7", "late"]):
+        store.load(frames(spark, {"gameplay": gameplay[part::2]})["gameplay"], name)
+        loaded = Warehouse(spark, store.folder).stream("gameplay")
+        result = play.follow_weekly_theo(loaded, static.table("game_rtp"), folder).catch_up()
+    stored = "WITH gameplay AS (FROM gameplay WHERE gp_id IS NOT NULL)"
+    assert_matches_sql(result, f"{stored} {extraction.WEEKLY_USER_THEO_SQL}", static.root)
+
+
+def test_a_catalog_table_can_be_followed(spark, static, folder):
+    write_table(static.table("consent"), "table:default.consent")
+    changes = Warehouse(spark, "table:default").stream("consent")
+    result = accounts.follow_consent(changes, folder).catch_up()
+    assert_matches_sql(result, streams.CONSENT_STATE_SQL, static.root)
+
+
 def test_shared_nicknames(replay, inbox, static, folder):
     since = SCOPE.history_start
     result = replay(
