@@ -29,7 +29,7 @@ class ForecastQuality(NamedTuple):
 
 
 def ranking_quality(scored: DataFrame, outcome: str) -> RankingQuality:
-    """Judge the column ``probability`` against a boolean ``outcome``."""
+    """Assess the column ``probability`` against a boolean ``outcome``."""
     levels = scored.groupBy(F.floor(F.col("probability") * _LEVELS).alias("level")).agg(
         F.count_if(outcome).alias("hits"),
         F.count_if(~F.col(outcome)).alias("misses"),
@@ -47,7 +47,7 @@ def ranking_quality(scored: DataFrame, outcome: str) -> RankingQuality:
 
 
 def forecast_quality(scored: DataFrame, actual: Column, predicted: Column) -> ForecastQuality:
-    """Judge a numeric prediction."""
+    """Assess a numeric prediction."""
     error = F.avg(F.pow(predicted - actual, 2))
     figures = scored.agg(F.count("*"), error, ratio_or_null(error, F.var_pop(actual)))
     return ForecastQuality(*figures.first())

@@ -29,8 +29,8 @@ def on_excluded_days(account_days: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy(*_ACCOUNT, first_midnight(F.col("updated_at")).alias("aggregated_at"))
         .agg(F.max_by(excluded, F.struct("updated_at", excluded)).alias("excluded"))
     )
-    judged = as_of_day(account_days, changes, _ACCOUNT, "aggregated_at")
-    return judged.where("excluded").drop("excluded")
+    assessed = as_of_day(account_days, changes, _ACCOUNT, "aggregated_at")
+    return assessed.where("excluded").drop("excluded")
 
 
 def play_while_self_excluded(gameplay: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -63,29 +63,30 @@ def unambiguous_nicknames(gameplay: DataFrame, since: date) -> DataFrame:
 def linked_player_groups(gameplay: DataFrame, since: date) -> DataFrame:
     """Group the players that chains of shared user ids or nicknames tie together.
 
-    ``group_id`` is the smallest ``gp_id`` of the group. Null and empty values link nobody. Each
-    holder of a value is linked to its first holder only, so a value shared by millions costs one
-    link per player rather than one per pair.
+    ``group_id`` is the smallest ``gp_id`` of the group. Null and empty values link nobody. A shared
+    value is represented by its first holder, its *anchor*, and only anchors enter the search for
+    chains. So a value that millions share is one node there, and no pairs are formed.
     """
     aliases = materialise(
         _known_players(gameplay, since).select("gp_id", "ggpass_id", "nickname").distinct()
     )
-    held = aliases.unpivot("gp_id", None, "kind", "value").where(F.col("value") != "")
-    shared = (
-        held.groupBy("kind", "value")
-        .agg(F.min("gp_id").alias("first_holder"), F.max("gp_id").alias("last_holder"))
-        .where(F.col("first_holder") != F.col("last_holder"))
+    anchors = materialise(_anchors(aliases))
+    homes = anchors.groupBy("gp_id").agg(F.min("anchor").alias("home"))
+    roots = component_roots(lookup(anchors, homes, ["gp_id"], "inner").select("anchor", "home"))
+    linked = lookup(homes, roots.withColumnRenamed("node", "home"), ["home"]).select(
+        "gp_id", F.coalesce("root", "home").alias("group_id")
     )
-    links = lookup(held, shared, ["kind", "value"], "inner").select("gp_id", "first_holder")
-    roots = component_roots(links).toDF("gp_id", "group_id")
-    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = (
+    sized = lookup(linked, linked.groupBy("group_id").count(), ["group_id"], "inner")
+    return (
         aliases.select("gp_id")
         .distinct()
-        .join(roots, "gp_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "gp_id"))
+        .join(sized, "gp_id", "left")
+        .select(
+            "gp_id",
+            F.coalesce("group_id", "gp_id").alias("group_id"),
+            F.coalesce("count", F.lit(1)).alias("group_size"),
+        )
     )
-    return lookup(members, sizes, ["group_id"]).fillna(1, subset="group_size")
 
 
 def user_players(gameplay: DataFrame) -> DataFrame:
@@ -93,5 +94,16 @@ def user_players(gameplay: DataFrame) -> DataFrame:
     return gameplay.where(present("ggpass_id", "gp_id")).select("ggpass_id", "gp_id").distinct()
 
 
+def _anchors(aliases: DataFrame) -> DataFrame:
+    """Each player with the ``anchor`` of every value that they share with another player."""
+    held = aliases.unpivot("gp_id", None, "kind", "value").where(F.col("value") != "")
+    shared = (
+        held.groupBy("kind", "value")
+        .agg(F.min("gp_id").alias("anchor"), F.max("gp_id").alias("last_holder"))
+        .where(F.col("anchor") != F.col("last_holder"))
+    )
+    return lookup(held, shared, ["kind", "value"], "inner").select("gp_id", "anchor").distinct()
+
+
 def _known_players(gameplay: DataFrame, since: date) -> DataFrame:
     return gameplay.where(played_since(since) & F.isnotnull("gp_id"))

@@ -23,7 +23,10 @@ _WHOLE = "_whole"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into slices along ascending ``order`` columns, which must be unique in a group."""
+    """Rows cut into slices along ascending ``order`` columns, which must be unique in a group.
+
+    Once ``placed``, each slice lies in a task of its own and further windows need no shuffle.
+    """
 
     sliced: DataFrame
     group: tuple[str, ...]

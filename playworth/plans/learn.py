@@ -50,7 +50,7 @@ def run_value_forecast(
     folder: str,
     default_rtp: Decimal = DEFAULT_RTP,
 ) -> DataFrame:
-    """Forecast the theoretical win of the users active on ``as_of``, judged on the log scale."""
+    """Forecast the theoretical win of the users active on ``as_of``, assessed on the log scale."""
     valued = with_theo(**warehouse.tables(["gameplay", "game_rtp"]), default_rtp=default_rtp)
     scored = outlook.theo_forecast(valued, as_of, horizon_days)
     actual, predicted = log_scale(F.col("actual_theo")), log_scale(F.col("predicted_theo"))

@@ -6,7 +6,7 @@ from playworth.operators import audits, weekly_kpi
 from playworth.operators.eligibility import ACCOUNT_TABLES
 from playworth.operators.versions import HISTORIES
 from playworth.operators.weekly_export import audit_lines
-from playworth.queries.extraction import JUDGED_PLAY_SQL
+from playworth.queries.extraction import ASSESSED_PLAY_SQL
 from playworth.queries.segmentation import PARSED_LINES_SQL
 from playworth.queries.standard import SCOPE
 from playworth.sources.schemas import WEEKLY_COLUMNS
@@ -93,16 +93,16 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_RECONCILIATION_SQL = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT *, CASE WHEN NOT recent THEN 'date' WHEN NOT on_site THEN 'site'
                    WHEN provider IS DISTINCT FROM '{SCOPE.provider}' THEN 'provider'
                    WHEN NOT eligible THEN 'ineligible' WHEN NOT unambiguous THEN 'nickname'
               END AS dropped_by
-    FROM ({JUDGED_PLAY_SQL})
+    FROM ({ASSESSED_PLAY_SQL})
 ), weighed AS (
     SELECT *, sum(bet) OVER (PARTITION BY dropped_by, game_week, ggpass_id, nickname, brand_id,
                                           site_id, top_category) AS week_bet
-    FROM judged
+    FROM assessed
 )
 SELECT coalesce(dropped_by, if(week_bet > 0, 'kept', 'no_stake')) AS outcome, count(*) AS row_count,
        count(DISTINCT gp_id) AS player_count, sum(bet)::DECIMAL(28,5) AS bet

@@ -88,8 +88,7 @@ WHERE {IN_HISTORY} AND nickname IS NOT NULL GROUP BY nickname HAVING count(DISTI
 def linked_player_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players tied together by shared user ids or nicknames, who might collect a bonus twice."""
     gameplay = Warehouse(spark, data_dir).table("gameplay")
-    groups = identity.linked_player_groups(gameplay, SCOPE.history_start)
-    return groups.select("gp_id", "group_id", "group_size")
+    return identity.linked_player_groups(gameplay, SCOPE.history_start)
 
 
 LINKED_PLAYER_GROUPS_SQL = f"""
@@ -116,7 +115,7 @@ def weekly_kpi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Every row of play with its player's attributes and whether it passes each rule of the extract.
-JUDGED_PLAY_SQL = f"""
+ASSESSED_PLAY_SQL = f"""
 SELECT game_week, v.ggpass_id, p.nickname, p.brand_id, p.site_id, top_category,
        general_game_type AS provider, gp_id, aggregated_at, bet, ggr, theo,
        (aggregated_at >= '{SCOPE.kpi_start}') IS TRUE AS recent, (v.{ON_SITES}) IS TRUE AS on_site,
@@ -129,7 +128,7 @@ LEFT JOIN ({LATEST_PROFILE_SQL}) p USING (gp_id) LEFT JOIN ({TOP_CATEGORY_SQL})
 _PROVIDER_WEEKS = f"""
 SELECT provider, game_week, ggpass_id, replace(ggpass_id, '-', '') AS cid, nickname, brand_id,
        site_id, top_category, {MONEY_TOTALS}, count(DISTINCT aggregated_at) AS days_played
-FROM ({JUDGED_PLAY_SQL}) WHERE recent AND on_site AND eligible AND unambiguous
+FROM ({ASSESSED_PLAY_SQL}) WHERE recent AND on_site AND eligible AND unambiguous
 GROUP BY ALL HAVING sum(bet) > 0
 """
 

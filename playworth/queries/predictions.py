@@ -1,4 +1,4 @@
-"""The learned models, each judged on a period that it has not seen."""
+"""The learned models, each assessed on a period that it has not seen."""
 
 from datetime import date, timedelta
 

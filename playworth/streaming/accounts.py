@@ -33,7 +33,7 @@ def follow_eligibility(
     """Keep ``is_eligible`` current for every player of a static table, from the five histories.
 
     The stream's state is the newest record per key. After each batch only the players whom a
-    changed record belongs to are judged again, and after a start also those not listed yet.
+    changed record belongs to are assessed again, and after a start also those not listed yet.
     """
     updates = newest_records(histories, rules)
     contact_list = _ContactList(players, updates.schema, folder, rules)
@@ -60,13 +60,13 @@ class _ContactList:
         changed = self._records.upsert(changed_records)
         due, records = self._registrations, self._records.read()
         if batch_number > 0:
-            due = materialise(_matching(due, self._players_to_judge(changed)))
+            due = materialise(_matching(due, self._players_to_assess(changed)))
             records = _matching(records, _record_keys(due).drop("gp_id"))
-        judged = apply_records(due, records, self._rules).groupBy(F.col("gpid").alias("gp_id"))
-        self._verdicts.upsert(judged.agg(F.bool_or("is_eligible").alias("is_eligible")))
+        assessed = apply_records(due, records, self._rules).groupBy(F.col("gpid").alias("gp_id"))
+        self._verdicts.upsert(assessed.agg(F.bool_or("is_eligible").alias("is_eligible")))
         self._all_listed = True
 
-    def _players_to_judge(self, changed: DataFrame) -> DataFrame:
+    def _players_to_assess(self, changed: DataFrame) -> DataFrame:
         touched = _matching(_record_keys(self._registrations), changed.select("link", "key"))
         players = touched.select("gp_id")
         if not self._all_listed:
