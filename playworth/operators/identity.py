@@ -65,7 +65,8 @@ def linked_player_groups(gameplay: DataFrame, since: date) -> DataFrame:
 
     ``group_id`` is the smallest ``gp_id`` of the group. Null and empty values link nobody. A shared
     value is represented by its first holder, its *anchor*, and only anchors enter the search for
-    chains. So a value that millions share is one node there, and no pairs are formed.
+    chains. So a value that millions share is one node there, and no pairs are formed. Each player
+    then takes the group of their lowest anchor, their *home*.
     """
     aliases = materialise(
         _known_players(gameplay, since).select("gp_id", "ggpass_id", "nickname").distinct()
@@ -73,19 +74,19 @@ def linked_player_groups(gameplay: DataFrame, since: date) -> DataFrame:
     anchors = materialise(_anchors(aliases))
     homes = anchors.groupBy("gp_id").agg(F.min("anchor").alias("home"))
     roots = component_roots(lookup(anchors, homes, ["gp_id"], "inner").select("anchor", "home"))
-    linked = lookup(homes, roots.withColumnRenamed("node", "home"), ["home"]).select(
-        "gp_id", F.coalesce("root", "home").alias("group_id")
+    households = (
+        homes.groupBy("home")
+        .count()
+        .join(roots.withColumnRenamed("node", "home"), "home", "left")
+        .withColumn("group_id", F.coalesce("root", "home"))
     )
-    sized = lookup(linked, linked.groupBy("group_id").count(), ["group_id"], "inner")
-    return (
-        aliases.select("gp_id")
-        .distinct()
-        .join(sized, "gp_id", "left")
-        .select(
-            "gp_id",
-            F.coalesce("group_id", "gp_id").alias("group_id"),
-            F.coalesce("count", F.lit(1)).alias("group_size"),
-        )
+    sizes = households.groupBy("group_id").agg(F.sum("count").alias("group_size"))
+    groups = lookup(households.select("home", "group_id"), sizes, ["group_id"], "inner")
+    players = aliases.select("gp_id").distinct()
+    return players.join(lookup(homes, groups, ["home"], "inner"), "gp_id", "left").select(
+        "gp_id",
+        F.coalesce("group_id", "gp_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
