@@ -6,12 +6,11 @@ drop out as they settle, so fifteen fits take as many passes as the slowest of t
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple, Self
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playworth.clustering.assignment import Assignment, Metric
@@ -128,27 +127,3 @@ def total_costs(points: Points, models: Mapping[int, Centres]) -> dict[int, floa
         model: math.fsum(total.cost for total in clusters)
         for model, clusters in cluster_totals(points, models).items()
     }
-
-
-def draw_centres(points: Points, count: int, seeds: Sequence[int]) -> dict[int, Centres]:
-    """For each seed, ``count`` points drawn at random, or all if there are fewer.
-
-    The draw is by a seeded hash of the coordinates, so neither row order nor partitioning
-    matters. A point's chance grows with its weight. Two equal centres would leave a cluster
-    empty, so a point is repeated only when all others have been drawn.
-    """
-    uniform = (F.shiftrightunsigned(F.xxhash64("seed", *points.features), 12) + 0.5) / 2.0**52
-    waiting_time = -F.log(uniform) / F.col("weight")
-    turn = F.row_number().over(Window.partitionBy("seed").orderBy(waiting_time, *points.features))
-    # Spark trims each partition to its first few before this ranking is shuffled.
-    drawn = (
-        points.rows.withColumn("seed", F.explode(F.lit(list(seeds))))
-        .select("seed", turn.alias("turn"), "weight", *points.features)
-        .where(F.col("turn") <= count)
-    )
-    distinct: dict[int, list] = {seed: [] for seed in seeds}
-    repeats: dict[int, list] = {seed: [] for seed in seeds}
-    for seed, _, weight, *point in sorted(drawn.collect()):
-        distinct[seed].append(tuple(point))
-        repeats[seed] += [tuple(point)] * min(weight - 1, count)
-    return {seed: tuple(distinct[seed] + repeats[seed])[:count] for seed in seeds}

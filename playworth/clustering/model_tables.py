@@ -19,7 +19,7 @@ from playworth.clustering.fitting import (
     labelling_centres,
 )
 from playworth.clustering.medians import MedianStep
-from playworth.clustering.points import Centres, held_points
+from playworth.clustering.points import Centres, held_points, manhattan_distance
 from playworth.functions.literals import small_table
 from playworth.functions.numbers import stable_mean
 from playworth.operators.joins import stack
@@ -89,7 +89,7 @@ def centre_drift(rows: DataFrame, features: Sequence[str], saved: Centres) -> Da
             found = step({0: saved})
         totals = cluster_totals(points, {0: saved})[0]
     table = [
-        (cluster, *total, *new, sum(abs(a - b) for a, b in zip(old, new, strict=True)))
+        (cluster, *total, *new, manhattan_distance(old, new))
         for cluster, (old, new, total) in enumerate(zip(saved, found[0], totals, strict=True))
     ]
     return small_table(

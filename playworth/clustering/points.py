@@ -17,6 +17,11 @@ MIN_POINTS_PER_TASK = 5_000
 MAX_POINTS_PER_TASK = 4_000_000
 
 
+def manhattan_distance(one: Point, other: Point) -> float:
+    """The distance between two centres."""
+    return sum(abs(a - b) for a, b in zip(one, other, strict=True))
+
+
 @dataclass(frozen=True)
 class Points:
     """Distinct points with the ``weight`` of their repeats, which add up to ``count``.

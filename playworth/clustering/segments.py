@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playworth.clustering.assignment import nearest_cluster
-from playworth.clustering.fitting import draw_centres, fit_models
+from playworth.clustering.fitting import fit_models
 from playworth.clustering.points import Centres, held_points
+from playworth.clustering.seeding import draw_centres
 from playworth.clustering.selection import cost_curve
 from playworth.clustering.value_space import FEATURES, with_features
 from playworth.config import Segmentation

@@ -11,13 +11,13 @@ from playworth.clustering.assignment import Assignment, nearest_cluster
 from playworth.clustering.fitting import (
     MAX_ITERATIONS,
     Fit,
-    draw_centres,
     final_centres,
     fit_models,
     labelling_centres,
     total_costs,
 )
 from playworth.clustering.points import Points
+from playworth.clustering.seeding import draw_centres
 
 
 class CurvePoint(NamedTuple):

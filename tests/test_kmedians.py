@@ -9,10 +9,11 @@ import pytest
 
 from playworth.clustering import model_tables, selection
 from playworth.clustering.assignment import assign_clusters
-from playworth.clustering.fitting import draw_centres, fit_models
+from playworth.clustering.fitting import fit_models
 from playworth.clustering.medians import MedianStep
 from playworth.clustering.points import held_points
 from playworth.clustering.runs import pack_runs
+from playworth.clustering.seeding import draw_centres
 from playworth.clustering.silhouette import mean_silhouettes
 from playworth.queries import clusters
 from playworth.sources.scratch import materialise

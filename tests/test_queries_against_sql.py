@@ -14,7 +14,7 @@ from playworth.queries import (
     segmentation,
     streams,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, duck
 
 STATED_IN_SQL = {
     audience.latest_consent: audience.LATEST_CONSENT_SQL,
@@ -91,6 +91,11 @@ def test_awkward_tables_over_many_partitions(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), STATED_IN_SQL[query], awkward_dir)
 
 
+@each_query
+def test_awkward_tables_leave_something_to_compare(awkward_dir, query):
+    assert duck(awkward_dir).sql(STATED_IN_SQL[query]).fetchall()
+
+
 @each_query
 def test_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), STATED_IN_SQL[query], empty_dir)
