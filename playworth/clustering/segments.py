@@ -70,6 +70,7 @@ def category_mix_segments(gameplay: DataFrame, clusters: int, seed: int) -> Data
         .groupBy("ggpass_id", "category_id")
         .agg((F.sum("bet") * _STAKE_UNITS).alias("units"))
     )
+    # The categories are the features, so this list is as long as one row of the result.
     categories = sorted(name for (name,) in stakes.select("category_id").distinct().collect())
     features = [f"share_{index}" for index in range(len(categories))]
 

@@ -9,10 +9,11 @@ from playworth.config import ContactRules
 from playworth.operators.eligibility import ACCOUNT_TABLES, suppression_list
 from playworth.operators.experiments import holdout_split
 from playworth.operators.versions import first_per_key
+from playworth.sources import files
 from playworth.sources.csv_files import read_csv, write_csv
 from playworth.sources.schemas import COHORT
 from playworth.sources.scratch import materialise
-from playworth.sources.warehouse import Warehouse, write_table
+from playworth.sources.warehouse import Warehouse, paths_of, write_table
 
 
 def export_user_list(users: DataFrame, folder: str) -> None:
@@ -29,6 +30,7 @@ def publish_user_list(
     list without ``row_no``, such as the segmentation's, is numbered in file order. The whole list
     is parsed before anything is replaced, so a broken upload leaves the table as it was.
     """
+    files.require_apart(spark, csv_path, quarantine_folder, *paths_of(cohort_table))
     rows = materialise(read_csv(spark, csv_path, COHORT, position="row_no"))
     firsts = first_per_key(rows.where(F.isnotnull("ggpass_id")), "ggpass_id", "row_no")
     published = write_table(firsts, cohort_table)

@@ -12,6 +12,7 @@ from playworth.operators.offers import cluster_summary
 from playworth.operators.users import user_features
 from playworth.operators.weekly_export import clean_lines, rejected_lines
 from playworth.session import concurrently
+from playworth.sources import files
 from playworth.sources.csv_files import read_csv, write_csv, write_report_csv
 from playworth.sources.schemas import WEEKLY_EXPORT
 from playworth.sources.scratch import materialise
@@ -46,6 +47,7 @@ def load_weekly_csv(
     Lines with unreadable theoretical win go to the quarantine as they are, where they can be
     corrected and handed in again. If ``strict``, any such line then stops the job.
     """
+    files.require_apart(spark, path, quarantine_folder)
     cells = read_csv(spark, path, WEEKLY_EXPORT, position="line_no", single_line=single_line)
     rejected = rejected_lines(cells)
     write_csv(rejected, quarantine_folder)
@@ -97,6 +99,7 @@ def run_segmentation(
 ) -> SegmentationResult:
     """Run the whole stage. The quarantine lies beside the user list unless it is named."""
     quarantine_folder = quarantine_folder or f"{users_folder.rstrip('/')}_rejected"
+    files.require_apart(spark, input_path, users_folder, summary_folder, quarantine_folder)
     lines = load_weekly_csv(spark, input_path, quarantine_folder, strict, single_line)
     audience = select_audience(lines, settings.min_weekly_theo)
     return segment_audience(audience, users_folder, summary_folder, settings)

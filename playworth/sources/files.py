@@ -2,6 +2,7 @@
 
 import json
 from contextlib import closing
+from itertools import permutations
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,17 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that are not an earlier output")
 
 
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse a job's paths if one is, or lies inside, another, which its output would replace."""
+    qualified = []
+    for path in paths:
+        file_system, location = _resolve(spark, path)
+        qualified.append(f"{file_system.makeQualified(location).toString()}/")
+    for outer, inner in permutations(qualified, 2):
+        if inner.startswith(outer):
+            raise FileExistsError(f"{inner} and {outer} overlap; each needs a place of its own")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     file_system, location = _resolve(spark, path)

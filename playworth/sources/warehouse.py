@@ -18,6 +18,11 @@ CATALOG_PREFIX = "table:"
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
+def paths_of(location: str) -> list[str]:
+    """The path that a table's location names; none for a table of the catalog."""
+    return [] if location.startswith(CATALOG_PREFIX) else [location]
+
+
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """Read a Parquet path, or the catalog table ``table:<name>``, held to a declared schema."""
     if location.startswith(CATALOG_PREFIX):

@@ -92,6 +92,14 @@ def test_unreadable_lines_are_quarantined_unchanged(spark, weekly_csv, tmp_path)
     assert list(record.values()) == ["36", *weekly_line("0100", "#VALUE!", "1", " a,\n")]
 
 
+def test_a_quarantine_that_is_handed_in_again_is_not_overwritten(spark, weekly_csv, tmp_path):
+    load_weekly_csv(spark, weekly_csv, f"{tmp_path}/users_rejected")
+    (corrected,) = (tmp_path / "users_rejected").glob("*.csv")
+    with pytest.raises(FileExistsError, match="overlap"):
+        run_segmentation(spark, corrected.as_uri(), f"{tmp_path}/users", f"{tmp_path}/summary")
+    assert corrected.exists()
+
+
 def test_a_strict_load_stops_on_an_unreadable_line(spark, weekly_csv, tmp_path):
     with pytest.raises(UnreadableExport, match="line 36 .* '#VALUE!'"):
         load_weekly_csv(spark, weekly_csv, str(tmp_path / "rejected"), strict=True)
