@@ -9,7 +9,7 @@ import pytest
 
 from playworth.clustering import model_tables, selection
 from playworth.clustering.assignment import assign_clusters
-from playworth.clustering.fitting import fit_models
+from playworth.clustering.fitting import fit_models, total_costs
 from playworth.clustering.medians import MedianStep
 from playworth.clustering.points import held_points
 from playworth.clustering.runs import pack_runs
@@ -141,6 +141,16 @@ def test_a_large_audience_is_packed_and_outlives_the_loss_of_its_cache(spark):
     assert not cached()
 
 
+def test_cost_never_rises_within_a_fit(spark):
+    with held_points(points_frame(spark, lumpy_points(200)), XY) as held:
+        path = [((0.1, 1.0), (0.2, 1.0), (0.3, 1.5))]
+        for _ in range(5):
+            path.append(fit_models(held, {0: path[-1]}, max_iterations=1)[0].centres)
+        costs = list(total_costs(held, dict(enumerate(path))).values())
+    assert costs == sorted(costs, reverse=True)
+    assert costs[-1] < costs[0] / 2
+
+
 def test_centres_repeat_a_point_only_when_there_are_no_others(spark):
     with held_points(points_frame(spark, [(1, 1)] * 3 + [(2, 2)]), XY) as held:
         assert sorted(draw_centres(held, 2, [1])[1]) == [(1, 1), (2, 2)]
