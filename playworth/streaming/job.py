@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class Flow(NamedTuple):
@@ -40,7 +42,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Start the flows, to run at an interval like ``"5 minutes"`` or else to catch up once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.flows[0].updates.sparkSession):
+        with _STARTING, _state_defaults(self.flows[0].updates.sparkSession):
             return [
                 flow.updates.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoints/{flow.name}")

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import session_settings
+from tests.helpers import SPREAD_OUT, session_settings
 from tests.warehouses import awkward_tables, write_warehouse
 
 
@@ -28,13 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Treat small data as if it were large: many partitions, no broadcasts, and not in UTC."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Santiago",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, SPREAD_OUT):
         yield
 
 

@@ -10,6 +10,13 @@ import pyarrow as pa
 
 from playworth.sources.schemas import TABLES, ddl
 
+# Settings that treat small data as if it were large: many partitions, no broadcasts, and not UTC.
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Santiago",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),

@@ -1,5 +1,7 @@
 """Each named query whose result SQL can state gives exactly what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playworth.queries import (
@@ -14,7 +16,7 @@ from playworth.queries import (
     segmentation,
     streams,
 )
-from tests.helpers import assert_matches_sql, duck
+from tests.helpers import SPREAD_OUT, assert_matches_sql, duck, session_settings
 
 STATED_IN_SQL = {
     audience.latest_consent: audience.LATEST_CONSENT_SQL,
@@ -80,22 +82,29 @@ STATED_IN_SQL = {
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL)
 
 
-@each_query
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATED_IN_SQL[query], sample_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(spark, request):
+    """The finished comparison of each selected query on one warehouse.
 
+    On small tables a query mostly waits for Spark's scheduler, so several run at once.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["query"] for case in cases if case.get("comparisons") == request.param]
 
-@each_query
-@pytest.mark.usefixtures("spread_out")
-def test_awkward_tables_over_many_partitions(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED_IN_SQL[query], awkward_dir)
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+
+    settings = SPREAD_OUT if request.param == "awkward" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
 
 
 @each_query
-def test_awkward_tables_leave_something_to_compare(awkward_dir, query):
-    assert duck(awkward_dir).sql(STATED_IN_SQL[query]).fetchall()
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @each_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATED_IN_SQL[query], empty_dir)
+def test_awkward_tables_leave_something_to_compare(awkward_dir, query):
+    assert duck(awkward_dir).sql(STATED_IN_SQL[query]).fetchall()

@@ -52,6 +52,7 @@ _AMOUNT_CELLS = [
     "-20",
     "64",
 ]
+# Cells corrupted on purpose, made up for the tests.
 _BROKEN_CELLS = [
     "",
     "NA",
