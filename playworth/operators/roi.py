@@ -137,19 +137,9 @@ def roi_confidence_interval(
     """The return of the complete rows of a list, with a bootstrap interval around it.
 
     Rows are dealt by a hash of ``row_no`` into a fixed number of blocks, and each resample weighs
-    the block totals with Poisson counts. Random blocks vary just as their rows do, so the list is
-    read once and the cost of resampling does not grow with it.
+    the block totals with Poisson counts. Random blocks vary just as their rows do, so the cost of
+    resampling need not grow with the list.
     """
-    complete = users.where(
-        is_finite(F.col(THEO)) & is_finite(F.col(DAYS)) & F.isnotnull("cb_amount")
-    )
-    block = F.pmod(F.xxhash64(F.lit(seed), "row_no"), F.lit(_BOOTSTRAP_BLOCKS))
-    blocks = complete.groupBy(block.alias("block")).agg(
-        F.count("*").alias("rows"),
-        F.sum("cb_amount").alias("bonus"),
-        stable_sum(F.col(THEO)).alias("theo"),
-        stable_sum(F.col(DAYS)).alias("days"),
-    )
     # Resample 0 is the list itself.
     is_actual = F.col("resample") == 0
     weight = F.when(is_actual, 1).otherwise(_poisson(F.xxhash64(F.lit(seed), "resample", "block")))
@@ -157,7 +147,8 @@ def roi_confidence_interval(
     adt = ratio_or_null(stable_sum(weight * F.col("theo")), stable_sum(weight * F.col("days")))
     bonus = ratio_or_null(F.sum(weight * F.col("bonus")), rows)
     returns = (
-        blocks.repartition(users.sparkSession.sparkContext.defaultParallelism)
+        _block_totals(users, seed)
+        .repartition(users.sparkSession.sparkContext.defaultParallelism)
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .groupBy("resample")
         .agg(
@@ -189,6 +180,22 @@ def _project(
     return _Projection(responders, gross, cost, gross - cost, ratio_or_null(gross - cost, cost))
 
 
+def _block_totals(users: DataFrame, seed: int) -> DataFrame:
+    """The complete rows summed by random ``block``. In a short list each row is its own block."""
+    complete = users.where(
+        is_finite(F.col(THEO)) & is_finite(F.col(DAYS)) & F.isnotnull("cb_amount")
+    )
+    block = F.col("row_no")
+    if complete.count() > _BOOTSTRAP_BLOCKS:
+        block = F.pmod(F.xxhash64(F.lit(seed), block), F.lit(_BOOTSTRAP_BLOCKS))
+    return complete.groupBy(block.alias("block")).agg(
+        F.count("*").alias("rows"),
+        F.sum("cb_amount").alias("bonus"),
+        stable_sum(F.col(THEO)).alias("theo"),
+        stable_sum(F.col(DAYS)).alias("days"),
+    )
+
+
 def _poisson(random_bits: Column) -> Column:
     """A Poisson count with mean 1 from 64 random bits."""
     uniform = random_bits / 2.0**64 + 0.5
