@@ -5,4 +5,32 @@ worth per week, which behaviour segments exist, what bonus each segment earns an
 campaign would cost and return.
 """
 
+from playworth.config import (
+    Assumptions,
+    Campaign,
+    ContactRules,
+    OfferPolicy,
+    PlayScope,
+    Segmentation,
+)
+from playworth.plans.campaign import plan_campaign
+from playworth.plans.extract import run_extraction
+from playworth.plans.project import run_projection
+from playworth.plans.segment import run_segmentation
+from playworth.sources.warehouse import Warehouse
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Assumptions",
+    "Campaign",
+    "ContactRules",
+    "OfferPolicy",
+    "PlayScope",
+    "Segmentation",
+    "Warehouse",
+    "plan_campaign",
+    "run_extraction",
+    "run_projection",
+    "run_segmentation",
+]

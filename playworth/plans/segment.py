@@ -15,7 +15,8 @@ from playworth.session import concurrently
 from playworth.sources import files
 from playworth.sources.csv_files import read_csv, write_csv, write_report_csv
 from playworth.sources.schemas import WEEKLY_EXPORT
-from playworth.sources.scratch import materialise
+from playworth.sources.scratch import materialise, new_folder
+from playworth.sources.warehouse import write_table
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,9 @@ def select_audience(
     lines: DataFrame, min_weekly_theo: float, position: str = "line_no"
 ) -> DataFrame:
     """Compute the features of the users worth targeting, and report how many there are."""
-    users = materialise(user_features(lines, min_weekly_theo, position))
+    # Most later steps need two of the twelve columns, which a table serves and a checkpoint cannot.
+    folder = new_folder(lines.sparkSession, "audience")
+    users = write_table(user_features(lines, min_weekly_theo, position), folder)
     log.info("%d users are worth %g or more a week", users.count(), min_weekly_theo)
     return users
 
