@@ -1,7 +1,9 @@
 """Small file operations on whatever file system Spark is configured for (HDFS, S3, local)."""
 
 import json
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from itertools import permutations
 from typing import Any
 
@@ -20,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)
@@ -45,10 +53,7 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse a job's paths if one is, or lies inside, another, which its output would replace."""
-    qualified = []
-    for path in paths:
-        file_system, location = _resolve(spark, path)
-        qualified.append(f"{file_system.makeQualified(location).toString()}/")
+    qualified = [f"{uri_of(spark, path).rstrip('/')}/" for path in paths]
     for outer, inner in permutations(qualified, 2):
         if inner.startswith(outer):
             raise FileExistsError(f"{inner} and {outer} overlap; each needs a place of its own")
@@ -65,9 +70,26 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file, such as a receipt or a model."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(content)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove it when the block ends."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
 
 
 def _count(spark: SparkSession, pattern: str) -> int:
