@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRACTION_GRID = float(2**26)
-_GUARD_DIGITS = 6
+# The relative error of a few operations on doubles.
+_NOISE = 2.0**-50
 
 
 def is_finite(value: Column) -> Column:
@@ -44,12 +45,14 @@ def log_scale(value: Column) -> Column:
     return F.log10(value + 1)
 
 
-def round_metric(value: Column, places: int = 0) -> Column:
-    """Round a reported figure, halves away from zero; whole numbers become ``bigint``.
+def round_metric(value: Column, places: int = 0, subtracted: Column | float = 0.0) -> Column:
+    """Round a reported figure once, halves away from zero; whole numbers become ``bigint``.
 
-    Binary noise is shed first, so that a true 16.5 computed as 16.499999999999996 gives 17.
+    A value that misses a half only in its last bits, like 16.499999999999996, counts as that half.
+    A difference has the noise of its terms, so it comes with the one that was ``subtracted``.
     """
-    rounded = F.round(F.round(value, places + _GUARD_DIGITS), places)
+    noise = (F.abs(value) + F.abs(F.lit(subtracted))) * _NOISE
+    rounded = F.round(value + F.signum(value) * noise, places)
     return rounded if places else rounded.try_cast("bigint")
 
 

@@ -23,7 +23,6 @@ from playworth.functions.numbers import (
 )
 from playworth.operators.offers import DAYS, THEO
 
-_BOOTSTRAP_BLOCKS = 2048
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
 
 
@@ -81,8 +80,8 @@ def campaign_roi(
         "lift_in_days_played": round_metric(responders * assumptions.lift_days),
         "incremental_lift_total_theo": round_metric(projected.gross_lift),
         "redeemed_offer_amount_cost": round_metric(projected.offer_cost),
-        "lift_net_theo": round_metric(projected.net_lift),
-        "roi_pct": round_metric(projected.roi, 2),
+        "lift_net_theo": round_metric(projected.net_lift, subtracted=projected.offer_cost),
+        "roi_pct": round_metric(projected.roi, 2, subtracted=1.0),
     }
     return cohort_aggregates(users).select(*[value.alias(name) for name, value in report.items()])
 
@@ -132,31 +131,29 @@ def roi_confidence_interval(
     seed: int,
     assumptions: Assumptions = Assumptions(),
     confidence: float = 0.95,
-    resamples: int = 2000,
+    resamples: int = 800,
 ) -> DataFrame:
     """The return of the complete rows of a list, with a bootstrap interval around it.
 
-    Rows are dealt by a hash of ``row_no`` into a fixed number of blocks, and each resample weighs
-    the block totals with Poisson counts. Random blocks vary just as their rows do, so the cost of
-    resampling need not grow with the list.
+    Each resample weighs every row by a Poisson count, drawn by a seeded hash of its ``row_no``. The
+    weighted values are summed where they are made, so a task sends on one row per resample.
     """
+    complete = is_finite(F.col(THEO)) & is_finite(F.col(DAYS)) & F.isnotnull("cb_amount")
     # Resample 0 is the list itself.
-    is_actual = F.col("resample") == 0
-    weight = F.when(is_actual, 1).otherwise(_poisson(F.xxhash64(F.lit(seed), "resample", "block")))
-    rows = F.sum(weight * F.col("rows"))
-    adt = ratio_or_null(stable_sum(weight * F.col("theo")), stable_sum(weight * F.col("days")))
-    bonus = ratio_or_null(F.sum(weight * F.col("bonus")), rows)
+    is_actual, weight = F.col("resample") == 0, F.col("weight")
+    adt = ratio_or_null(stable_sum(weight * F.col(THEO)), stable_sum(weight * F.col(DAYS)))
+    bonus = ratio_or_null(F.sum(weight * F.col("cb_amount")), F.sum(weight))
+    payback = ratio_or_null(adt * assumptions.lift_days, bonus * assumptions.cash_conversion)
     returns = (
-        _block_totals(users, seed)
-        .repartition(users.sparkSession.sparkContext.defaultParallelism)
+        users.where(complete)
+        .select("row_no", "cb_amount", THEO, DAYS)
+        # A row is few bytes but much work, so all cores get some however small the files are.
+        .repartition(users.sparkSession.sparkContext.defaultParallelism, "row_no")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("uniform", F.xxhash64(F.lit(seed), "resample", "row_no") / 2.0**64 + 0.5)
+        .withColumn("weight", F.when(is_actual, 1).otherwise(_poisson(F.col("uniform"))))
         .groupBy("resample")
-        .agg(
-            rows.alias("rows"),
-            ratio_or_null(
-                adt * assumptions.lift_days, bonus * assumptions.cash_conversion
-            ).alias("payback"),
-        )
+        .agg(F.sum(weight).alias("rows"), payback.alias("payback"))
     )
     roi = F.col("payback") - 1
     tail = (1 - confidence) / 2
@@ -180,23 +177,6 @@ def _project(
     return _Projection(responders, gross, cost, gross - cost, ratio_or_null(gross - cost, cost))
 
 
-def _block_totals(users: DataFrame, seed: int) -> DataFrame:
-    """The complete rows summed by random ``block``. In a short list each row is its own block."""
-    complete = users.where(
-        is_finite(F.col(THEO)) & is_finite(F.col(DAYS)) & F.isnotnull("cb_amount")
-    )
-    block = F.col("row_no")
-    if complete.count() > _BOOTSTRAP_BLOCKS:
-        block = F.pmod(F.xxhash64(F.lit(seed), block), F.lit(_BOOTSTRAP_BLOCKS))
-    return complete.groupBy(block.alias("block")).agg(
-        F.count("*").alias("rows"),
-        F.sum("cb_amount").alias("bonus"),
-        stable_sum(F.col(THEO)).alias("theo"),
-        stable_sum(F.col(DAYS)).alias("days"),
-    )
-
-
-def _poisson(random_bits: Column) -> Column:
-    """A Poisson count with mean 1 from 64 random bits."""
-    uniform = random_bits / 2.0**64 + 0.5
+def _poisson(uniform: Column) -> Column:
+    """A Poisson count with mean 1 from a uniform number between 0 and 1."""
     return sum((uniform >= level).cast("int") for level in _POISSON_CDF)

@@ -76,6 +76,11 @@ def test_halves_go_away_from_zero_despite_binary_noise(spark):
     check(spark, lambda value: numbers.round_metric(value, 2), "double", {1.005: 1.01, None: None})
 
 
+def test_a_figure_is_rounded_only_once(spark):
+    check(spark, numbers.round_metric, "double", {16.4999997: 16, -16.499999999997: -16})
+    check(spark, lambda value: numbers.round_metric(value - 1, 2, 1.0), "double", {1.005: 0.01})
+
+
 def test_stable_sum_is_exact_under_any_partitioning(spark):
     rng = random.Random(1)
     values = [rng.lognormvariate(3, 3) for _ in range(5000)]

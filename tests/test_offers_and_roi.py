@@ -81,7 +81,7 @@ def test_extra_days_scale_the_lift_but_not_the_head_count(spark):
     assert (row.incremental_lift_total_theo, row.roi_pct) == (300, 5)
 
 
-@pytest.mark.parametrize("size", [60, 6000])
+@pytest.mark.parametrize("size", [50, 60, 6000])
 def test_confidence_interval_matches_a_plain_bootstrap(spark, size):
     rng = np.random.default_rng(size)
     values = np.c_[
