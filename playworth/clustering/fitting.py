@@ -34,13 +34,15 @@ class Fit:
     """A model after some ``iterations``.
 
     ``assigned_by`` are the centres to which points were last assigned. They equal ``centres`` on
-    convergence, and are one move behind them if the fit ran out of iterations.
+    convergence, and are one move behind them if the fit ran out of iterations. ``proposed`` is
+    where that assignment would move them, however slightly.
     """
 
     centres: Centres
     assigned_by: Centres
     iterations: int = 0
     converged: bool = False
+    proposed: Centres = ()
 
     def advanced(self, proposed: Centres, tolerance: float) -> Self:
         """The model one iteration later. A move within the tolerance is not made."""
@@ -49,7 +51,7 @@ class Fit:
             for old, new in zip(chain(*self.centres), chain(*proposed), strict=True)
         )
         centres = self.centres if settled else proposed
-        return type(self)(centres, self.centres, self.iterations + 1, settled)
+        return type(self)(centres, self.centres, self.iterations + 1, settled, proposed)
 
 
 class ClusterTotal(NamedTuple):

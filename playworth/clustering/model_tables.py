@@ -1,5 +1,6 @@
 """Fitted models as result tables. The ``features`` of the ``rows`` given must be finite."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -44,17 +45,28 @@ def fit_kmedians(
 
 
 def fit_kmedians_roughly(
-    rows: DataFrame, features: Sequence[str], start: Centres, precision: float = 0.002
+    rows: DataFrame, features: Sequence[str], start: Centres, min_gain: float = 0.005
 ) -> DataFrame:
-    """Like :func:`fit_kmedians` with centres found only to ``precision``, in fewer passes.
+    """Like :func:`fit_kmedians`, in fewer passes: it stops when moves no longer matter to the cost.
 
-    Sizes and costs are still exact for the centres returned.
+    A move saves at most its own length per point. Medians are therefore sought, and moves
+    followed, only down to the share ``min_gain`` of the mean distance to the centres; the last move
+    is still made. That repeats until the cost has fallen by less than this share. Sizes and costs
+    are exact for the centres returned.
     """
     with held_points(rows, features) as points:
-        rough_medians = partial(MedianStep, precision=precision)
-        fits = fit_models(points, {0: start}, rough_medians, tolerance=precision)
-        totals = cluster_totals(points, final_centres(fits))
-    table = small_table(rows.sparkSession, _fit_rows(fits[0], totals[0]), **_fit_columns(features))
+        centres, earlier_cost = start, math.inf
+        while True:
+            totals = cluster_totals(points, {0: centres})[0]
+            cost = math.fsum(total.cost for total in totals)
+            if not 0 < cost < (1 - min_gain) * earlier_cost:
+                break
+            precision = min_gain * cost / (points.count * len(features))
+            rough_medians = partial(MedianStep, precision=precision)
+            fit = fit_models(points, {0: centres}, rough_medians, tolerance=precision)[0]
+            centres, earlier_cost = fit.proposed, cost
+    fitted = _fit_rows(Fit(centres, centres), totals)
+    table = small_table(rows.sparkSession, fitted, **_fit_columns(features))
     return table.drop("rounds", "converged")
 
 

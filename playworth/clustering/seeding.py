@@ -3,26 +3,24 @@
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playworth.clustering.points import Centres, Point, Points, manhattan_distance
+from playworth.operators.joins import stack
 
+# Each centre is chosen among this many more random points than the one before it.
 _CANDIDATES_PER_CENTRE = 16
 
-# Up to this rank Spark trims a ranking within each partition, before it is shuffled.
-_MAX_CANDIDATES = 1000
-
 
 def draw_centres(points: Points, count: int, seeds: Sequence[int]) -> dict[int, Centres]:
     """For each seed, ``count`` points drawn at random, or all if there are fewer.
 
-    Any leading part of a draw is a draw, too. Two equal centres would leave a cluster empty, so a
-    point is repeated only when all others have been drawn.
+    Any point can be drawn, and the first k of a draw are the same for every ``count``. Two equal
+    centres would leave a cluster empty, so a point is repeated only when all others are drawn.
     """
     drawn = {}
-    pool = max(count, min(count * _CANDIDATES_PER_CENTRE, _MAX_CANDIDATES))
-    for seed, weights in _candidates(points, pool, seeds).items():
+    for seed, weights in _candidates(points, count * _CANDIDATES_PER_CENTRE, seeds).items():
         distinct = _spread_out(list(weights), count, random.Random(seed))
         repeats = [point for point in distinct for _ in range(min(weights[point] - 1, count))]
         drawn[seed] = tuple(distinct + repeats)[:count]
@@ -30,20 +28,19 @@ def draw_centres(points: Points, count: int, seeds: Sequence[int]) -> dict[int,
 
 
 def _candidates(points: Points, count: int, seeds: Sequence[int]) -> dict[int, dict[Point, int]]:
-    """A sample of different points per seed, with their weights, which raise their chances.
+    """The first points of a random order per seed, with their weights, which raise their chances.
 
-    It is taken by a seeded hash of the coordinates, so neither row order nor partitioning matters.
+    The order is a seeded hash of the coordinates, so neither row order nor partitioning matters.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("seed", *points.features), 12) + 0.5) / 2.0**52
-    waiting_time = -F.log(uniform) / F.col("weight")
-    turn = F.row_number().over(Window.partitionBy("seed").orderBy(waiting_time, *points.features))
-    sample = (
-        points.rows.withColumn("seed", F.explode(F.lit(list(seeds))))
-        .select("seed", turn.alias("turn"), "weight", *points.features)
-        .where(F.col("turn") <= count)
-    )
+
+    def first_points(seed: int) -> DataFrame:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.features), 12)
+        turn = (-F.log((bits + 0.5) / 2.0**52) / F.col("weight")).alias("turn")
+        in_line = points.rows.select(F.lit(seed).alias("seed"), turn, *points.features, "weight")
+        return in_line.orderBy("turn", *points.features).limit(count)
+
     candidates: dict[int, dict[Point, int]] = {seed: {} for seed in seeds}
-    for seed, _, weight, *point in sorted(sample.collect()):
+    for seed, _, *point, weight in sorted(stack(map(first_points, seeds)).collect()):
         candidates[seed][tuple(point)] = weight
     return candidates
 
@@ -60,5 +57,5 @@ def _spread_out(candidates: Sequence[Point], count: int, rng: random.Random) ->
         return min(manhattan_distance(point, other) for other in chosen) / rng.expovariate()
 
     while len(chosen) < min(count, len(candidates)):
-        chosen.append(max(candidates, key=bid))
+        chosen.append(max(candidates[: (len(chosen) + 1) * _CANDIDATES_PER_CENTRE], key=bid))
     return chosen

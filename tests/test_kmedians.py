@@ -157,6 +157,11 @@ def test_centres_repeat_a_point_only_when_there_are_no_others(spark):
         assert sorted(draw_centres(held, 9, [1])[1]) == [(1, 1), (1, 1), (1, 1), (2, 2)]
 
 
+def test_the_start_for_one_k_is_the_same_however_many_are_drawn(spark):
+    with held_points(points_frame(spark, lumpy_points(3000)), XY) as held:
+        assert len({draw_centres(held, count, [1])[1][:4] for count in (4, 15, 80)}) == 1
+
+
 @pytest.mark.parametrize(
     ("costs", "k"),
     [
@@ -240,6 +245,12 @@ def test_the_rough_fit_costs_about_as_much_as_the_exact_one(spark, sample_dir):
     )
 
 
+def test_the_rough_fit_makes_moves_that_are_tiny_but_matter(spark):
+    start = ((1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 5.0))
+    rows = points_frame(spark, [(x + 0.0004, y) for x, y in start] * 250)
+    assert rows_of(model_tables.fit_kmedians_roughly(rows, XY, start), "cost") == [(0,)] * 4
+
+
 def labelled_frame(spark, points, labels):
     rows = [(*point, int(label)) for point, label in zip(points, labels, strict=True)]
     return frame(spark, rows, x="double", y="double", cluster="int")
