@@ -10,8 +10,6 @@ from playworth.cli.options import OUTPUT, TABLE_OUTPUT, WAREHOUSE, Options, opti
 from playworth.cli.registry import Commands
 from playworth.models import redemption
 from playworth.models.scorecard import Scorecard
-from playworth.models.uplift import best_offers
-from playworth.operators.play import with_theo
 from playworth.plans import learn
 from playworth.sources import schemas
 from playworth.sources.warehouse import Warehouse, read_table, write_table
@@ -66,9 +64,9 @@ def _predict_value(spark: SparkSession, args: Namespace) -> None:
     write_table(scored, f"{args.output}/predictions")
 
 
-@COMMANDS.add("recommend-offers", WAREHOUSE, _AS_OF, TABLE_OUTPUT, options.RTP)
+@COMMANDS.add("recommend-offers", WAREHOUSE, _AS_OF, OUTPUT, options.RTP)
 def _recommend_offers(spark: SparkSession, args: Namespace) -> None:
     """Choose for each active user the bonus that is expected to bring most after its cost."""
     warehouse = Warehouse(spark, args.warehouse)
-    valued = with_theo(warehouse.table("gameplay"), warehouse.table("game_rtp"), args.default_rtp)
-    write_table(best_offers(warehouse.table("bonus_offers"), valued, args.as_of), args.output)
+    advice = learn.run_uplift_model(warehouse, args.as_of, args.output, args.default_rtp)
+    write_table(advice, f"{args.output}/predictions")

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from playworth.functions.dates import count_days, day_bit
 from playworth.functions.numbers import log_scale, stable_sum
-from playworth.operators.play import play_near
+from playworth.operators.play import days_near_dates, days_near_own_dates
 
 LOOKBACK_DAYS = 56
 ACTIVE_DAYS = 28
 
+_LOOKBACK = range(-LOOKBACK_DAYS, 0)
+
 HABITS = (
     "log_days_7",
     "log_days_14",
@@ -36,28 +38,12 @@ def user_habits(play: DataFrame, as_of_dates: Sequence[date | str], amount: str)
     ``amount`` is the money column that they measure. ``idle_days``, the ``active_days`` and the
     ``daily_amount`` on those come along.
     """
-    recent = play_near(play, "as_of", as_of_dates, range(-LOOKBACK_DAYS, 0)).withColumns(
-        {"age": -F.col("offset"), "amount": F.col(amount).cast("double")}
-    )
-    age = F.col("age")
+    return _habits(days_near_dates(play, amount, as_of_dates, _LOOKBACK))
 
-    def days_within(days: int) -> Column:
-        return count_days(F.bit_or(day_bit(age - 1)).bitwiseAND(2**days - 1))
 
-    def amount_within(days: int) -> Column:
-        return F.greatest(stable_sum(F.when(age <= days, F.col("amount"))), F.lit(0.0))
-
-    daily_amount = amount_within(LOOKBACK_DAYS) / days_within(LOOKBACK_DAYS)
-    return recent.groupBy("ggpass_id", "as_of").agg(
-        *[F.log1p(days_within(days)).alias(f"log_days_{days}") for days in (7, 14, 28, 56)],
-        F.log((LOOKBACK_DAYS + 1) / F.min(age)).alias("freshness"),
-        F.log1p(F.max(age)).alias("log_tenure"),
-        *[log_scale(amount_within(days)).alias(f"log_amount_{days}") for days in (7, 28)],
-        log_scale(daily_amount).alias("log_daily_amount"),
-        F.min(age).alias("idle_days"),
-        days_within(LOOKBACK_DAYS).alias("active_days"),
-        daily_amount.alias("daily_amount"),
-    )
+def habits_on_occasions(play: DataFrame, occasions: DataFrame, amount: str) -> DataFrame:
+    """The :func:`user_habits` of just the pairs of ``ggpass_id`` and ``as_of`` in ``occasions``."""
+    return _habits(days_near_own_dates(play, amount, occasions, _LOOKBACK))
 
 
 def active_snapshots(play: DataFrame, as_of: date, horizon_days: int, amount: str) -> DataFrame:
@@ -79,3 +65,25 @@ def active_snapshots(play: DataFrame, as_of: date, horizon_days: int, amount: st
         .join(outcomes, ["ggpass_id", "as_of"], "left")
         .withColumn("is_training", F.col("as_of") < as_of)
     )
+
+
+def _habits(recent: DataFrame) -> DataFrame:
+    age = -F.col("offset")
+
+    def days_within(days: int) -> Column:
+        return count_days(F.bit_or(day_bit(age - 1)).bitwiseAND(2**days - 1))
+
+    def amount_within(days: int) -> Column:
+        return F.greatest(stable_sum(F.when(age <= days, F.col("amount"))), F.lit(0.0))
+
+    daily_amount = amount_within(LOOKBACK_DAYS) / days_within(LOOKBACK_DAYS)
+    return recent.groupBy("ggpass_id", "as_of").agg(
+        *[F.log1p(days_within(days)).alias(f"log_days_{days}") for days in (7, 14, 28, 56)],
+        F.log((LOOKBACK_DAYS + 1) / F.min(age)).alias("freshness"),
+        F.log1p(F.max(age)).alias("log_tenure"),
+        *[log_scale(amount_within(days)).alias(f"log_amount_{days}") for days in (7, 28)],
+        log_scale(daily_amount).alias("log_daily_amount"),
+        F.min(age).alias("idle_days"),
+        days_within(LOOKBACK_DAYS).alias("active_days"),
+        daily_amount.alias("daily_amount"),
+    )

@@ -2,13 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playworth.functions.numbers import ratio_or_null
-
-# Probabilities are ranked at this resolution, which bounds the ROC curve to as many points.
-_LEVELS = 10_000
+from playworth.operators.ordered import OrderedRows
 
 
 class RankingQuality(NamedTuple):
@@ -28,16 +26,27 @@ class ForecastQuality(NamedTuple):
     unexplained_share: float | None
 
 
+class UpliftQuality(NamedTuple):
+    """Extra days per sent offer of a held-out mailing: as predicted, and as its controls show."""
+
+    send_date: str | None
+    sent_offers: int
+    predicted_extra_days: float | None
+    measured_extra_days: float | None
+    standard_error: float | None
+
+
 def ranking_quality(scored: DataFrame, outcome: str) -> RankingQuality:
-    """Assess the column ``probability`` against a boolean ``outcome``."""
-    levels = scored.groupBy(F.floor(F.col("probability") * _LEVELS).alias("level")).agg(
+    """Assess the column ``probability`` against a boolean ``outcome``. The area is exact."""
+    levels = scored.groupBy("probability").agg(
         F.count_if(outcome).alias("hits"),
         F.count_if(~F.col(outcome)).alias("misses"),
         F.sum("probability").alias("expected"),
     )
-    beaten = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
+    ranked = OrderedRows.of(levels, ["probability"]).with_running_sums(so_far=F.col("misses")).rows
+    beaten = F.col("so_far") - F.col("misses") / 2
     hits, misses = F.sum("hits"), F.sum("misses")
-    figures = levels.withColumn("beaten", beaten).agg(
+    figures = ranked.withColumn("beaten", beaten).agg(
         F.coalesce(hits + misses, F.lit(0)),
         ratio_or_null(F.sum(F.col("hits") * F.col("beaten")), hits.cast("double") * misses),
         ratio_or_null(F.sum("expected"), hits + misses),

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playworth.models.habits import HABITS, user_habits
+from playworth.models.habits import HABITS, habits_on_occasions
 from playworth.models.scorecard import Scorecard
-from playworth.operators.experiments import dated_offers, send_dates
+from playworth.operators.experiments import dated_offers, mailing_occasions
 from playworth.operators.joins import lookup
 from playworth.sources.scratch import materialise
 
@@ -27,7 +27,7 @@ def with_bonus_features(offers: DataFrame) -> DataFrame:
 def describe_offers(bonus_offers: DataFrame, play: DataFrame, amount: str = "bet") -> DataFrame:
     """Offers with the model's features as of their send date, and the outcome ``redeemed``."""
     offers = dated_offers(bonus_offers).withColumn("redeemed", F.isnotnull("redeemed_at"))
-    habits = user_habits(play, send_dates(bonus_offers), amount)
+    habits = habits_on_occasions(play, mailing_occasions(bonus_offers), amount)
     habits = habits.withColumnRenamed("as_of", "send_date")
     described = lookup(offers, habits, ["ggpass_id", "send_date"])
     return with_bonus_features(described.fillna(0, subset=[*HABITS, "active_days"]))

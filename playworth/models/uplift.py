@@ -9,49 +9,68 @@ what such players do anyway, that selection is not mistaken for an effect.
 """
 
 from datetime import date
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playworth.functions.numbers import ratio_or_zero
 from playworth.models.habits import HABITS, user_habits
+from playworth.models.quality import UpliftQuality
 from playworth.models.redemption import describe_offers, fit_redemption, with_bonus_features
 from playworth.models.scorecard import Scorecard
-from playworth.operators.experiments import RESPONSE_DAYS, play_around_mailings
+from playworth.operators.experiments import (
+    RESPONSE_DAYS,
+    lift_error,
+    lift_over_controls,
+    play_around_mailings,
+)
 from playworth.operators.joins import lookup
 from playworth.sources.scratch import materialise
 
 
-def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) -> DataFrame:
-    """For every user with recent play before ``as_of``, the best of the bonus sizes tried so far.
+class _Response(NamedTuple):
+    """How likely a bonus is to be redeemed, and the extra days of play that a redemption brings."""
+
+    redemption: Scorecard
+    days_per_redemption: float
+
+    @classmethod
+    def fit(cls, offers: DataFrame) -> Self:
+        redemption = fit_redemption(offers)
+        chance = F.when(F.col("is_control"), 0.0).otherwise(redemption.score())
+        features = (*HABITS, "active_days", "chance")
+        examples = offers.withColumn("chance", chance)
+        activity = Scorecard.fit(examples, features, F.col("days_after"), logistic=False)
+        return cls(redemption, activity.weights.get("chance", 0.0))
+
+
+def finished_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) -> DataFrame:
+    """The offers whose week was over by ``as_of``, with their users' habits and response."""
+    finished = bonus_offers.where(F.date_add(F.col("sent_at").cast("date"), RESPONSE_DAYS) <= as_of)
+    described = describe_offers(finished, valued_play, "theo_win")
+    response = play_around_mailings(valued_play, finished, RESPONSE_DAYS).drop("theo_change")
+    offers = lookup(described, response, ["ggpass_id", "send_date"])
+    return materialise(offers.fillna(0, subset=["days_after", "days_change"]))
+
+
+def best_offers(offers: DataFrame, valued_play: DataFrame, as_of: date) -> DataFrame:
+    """For every user with recent play, the best of all bonus sizes in the :func:`finished_offers`.
 
     ``cb_amount`` is 0 if no bonus is expected to pay for itself. The other columns are expected
     values under that bonus: extra days are valued at the user's own theoretical win per day, and
     the cost is the bonus times the chance of redemption and the observed cash conversion.
     """
-    described = describe_offers(bonus_offers, valued_play, "theo_win")
-    described = described.where(F.date_add("send_date", RESPONSE_DAYS) <= as_of)
-    response = play_around_mailings(valued_play, bonus_offers, RESPONSE_DAYS)
-    key = ["ggpass_id", "send_date"]
-    offers = materialise(lookup(described, response.select(*key, "days_after"), key))
-    redemption = fit_redemption(offers)
-    chance = F.when(F.col("is_control"), 0.0).otherwise(redemption.score())
-    activity = Scorecard.fit(
-        offers.withColumn("chance", chance),
-        (*HABITS, "active_days", "chance"),
-        F.coalesce("days_after", F.lit(0)),
-        logistic=False,
-    )
-    sizes, cash_conversion = _bonus_terms(offers)
-
-    options = user_habits(valued_play, [as_of], "theo_win").withColumn(
-        "cb_amount", F.explode(F.lit([0, *sizes]).cast("array<bigint>"))
-    )
-    probability = F.when(F.col("cb_amount") > 0, redemption.score()).otherwise(0.0)
-    options = with_bonus_features(options).withColumn("probability", probability)
-    extra_days = F.col("probability") * activity.weights.get("chance", 0.0)
+    response = _Response.fit(offers)
+    sent = offers.where(~F.col("is_control") & (F.col("cb_amount") > 0))
+    # Bonuses are whole amounts of money, so the largest one bounds how many sizes there are.
+    sizes = sent.agg(F.array_append(F.collect_set("cb_amount"), F.lit(0).cast("bigint"))).scalar()
+    users = user_habits(valued_play, [as_of], "theo_win").withColumn("sizes", sizes)
+    options = with_bonus_features(users.withColumn("cb_amount", F.explode("sizes")))
+    probability = F.when(F.col("cb_amount") > 0, response.redemption.score()).otherwise(0.0)
+    extra_days = F.col("probability") * response.days_per_redemption
     extra_theo = extra_days * F.col("daily_amount")
-    cost = F.col("probability") * F.col("cb_amount") * cash_conversion
+    cost = F.col("probability") * F.col("cb_amount") * sent.agg(_cash_conversion()).first()[0]
     option = F.struct(
         "cb_amount",
         "probability",
@@ -60,15 +79,30 @@ def best_offers(bonus_offers: DataFrame, valued_play: DataFrame, as_of: date) ->
         cost.alias("expected_cost"),
         (extra_theo - cost).alias("net_uplift"),
     )
-    best = F.min_by(option, F.struct(cost - extra_theo, "cb_amount"))
-    return options.groupBy("ggpass_id").agg(best.alias("best")).select("ggpass_id", "best.*")
+    return (
+        options.withColumn("probability", probability)
+        .groupBy("ggpass_id")
+        .agg(F.min_by(option, F.struct(cost - extra_theo, "cb_amount")).alias("best"))
+        .select("ggpass_id", "best.*")
+    )
 
 
-def _bonus_terms(offers: DataFrame) -> tuple[list[int], float]:
-    """The sizes at the percentiles of all bonuses sent, and the cash paid per unit redeemed."""
+def held_out_uplift(offers: DataFrame) -> UpliftQuality:
+    """Learn without the last mailing of the :func:`finished_offers`, and predict its lift."""
+    (last_day,) = offers.agg(F.max("send_date").cast("string")).first()
+    is_last = F.col("send_date") == F.lit(last_day).cast("date")
+    response, is_sent = _Response.fit(offers.where(~is_last)), ~F.col("is_control")
+    figures = offers.where(is_last).agg(
+        F.count_if(is_sent),
+        F.avg(F.when(is_sent, response.redemption.score())) * response.days_per_redemption,
+        lift_over_controls("days_change"),
+        lift_error("days_change"),
+    )
+    return UpliftQuality(last_day, *figures.first())
+
+
+def _cash_conversion() -> Column:
+    """An aggregate: the cash paid per unit of bonus over the claims that are settled."""
     settled = F.col("redeemed") & F.isnotnull("cash_paid")
     paid, offered = (F.sum(F.when(settled, F.col(name))) for name in ("cash_paid", "cb_amount"))
-    percentiles = F.percentile_approx("cb_amount", [p / 100 for p in range(101)])
-    sent = offers.where(~F.col("is_control") & (F.col("cb_amount") > 0))
-    sizes, conversion = sent.agg(percentiles, ratio_or_zero(paid, offered)).first()
-    return sorted(set(sizes or ())), conversion
+    return ratio_or_zero(paid, offered)

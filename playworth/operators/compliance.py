@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.dates import day_array, first_midnight
+from playworth.functions.dates import first_midnight
 from playworth.functions.money import BET_TOTAL
 from playworth.functions.nulls import present
 from playworth.operators.eligibility import contact_tests
-from playworth.operators.experiments import dated_offers, send_dates
+from playworth.operators.experiments import was_sent
 from playworth.operators.identity import linked_player_groups, user_players
 from playworth.operators.joins import as_of_day, fits_broadcast, lookup
 from playworth.operators.play import has_stake, played_since
@@ -19,7 +19,7 @@ _ACCOUNT = ("gp_id", "brand_id")
 
 
 def on_excluded_days(account_days: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Keep the rows, one per player, brand and ``aggregated_at``, whose day began self-excluded.
+    """Keep the daily rows of players and brands whose ``aggregated_at`` began self-excluded.
 
     Versions without a time are ignored. If versions at one instant disagree, the exclusion wins.
     """
@@ -98,21 +98,16 @@ def offers_to_self_excluded(
 ) -> DataFrame:
     """The bonuses sent on a day that some player of their user began self-excluded.
 
-    An exclusion counts whatever brand it was made under, and also if it names none.
+    An exclusion counts whatever brand it was made under, and also if it names none. An offer whose
+    arm is unknown counts as sent if it has a bonus or a claim.
     """
-    sent = dated_offers(bonus_offers).where(~F.col("is_control"))
-    mailing_days = F.explode(day_array(send_dates(sent)))
-    suspect_days = _ever_excluded(accounts).withColumn("aggregated_at", mailing_days)
-    players = (
-        on_excluded_days(suspect_days, accounts)
-        .groupBy("gp_id")
-        .agg(F.collect_set("aggregated_at").alias("days"))
-    )
+    sent = _on_send_date(bonus_offers.where(was_sent()))
+    suspects = user_players(gameplay).join(_ever_excluded(accounts), "gp_id")
+    mailed_days = sent.select("ggpass_id", F.col("send_date").alias("aggregated_at")).distinct()
     users = (
-        lookup(user_players(gameplay), players, ["gp_id"], "inner")
-        .select("ggpass_id", F.explode("days").alias("send_date"))
-        .groupBy("ggpass_id", "send_date")
-        .agg(F.count("*").alias("excluded_players"))
+        on_excluded_days(mailed_days.join(suspects, "ggpass_id"), accounts)
+        .groupBy("ggpass_id", F.col("aggregated_at").alias("send_date"))
+        .agg(F.count_distinct("gp_id").alias("excluded_players"))
     )
     return lookup(sent, users, ["ggpass_id", "send_date"], "inner").select(
         "offer_id",
@@ -125,7 +120,12 @@ def offers_to_self_excluded(
 
 
 def repeated_bonus_claims(bonus_offers: DataFrame, gameplay: DataFrame, since: date) -> DataFrame:
-    """The groups of linked players that redeemed more than one bonus of the same mailing."""
+    """The groups of linked players that redeemed more than one bonus of the same mailing.
+
+    Every claim with a user and a send time counts, whatever its arm. A user without play is a
+    group alone, with no ``group_id`` and a ``group_size`` of 0. ``first_user`` is the smallest id
+    that claimed.
+    """
     owners = user_players(gameplay.where(played_since(since) & (F.col("ggpass_id") != "")))
     # A user id links its players, so they are all in one group.
     user_groups = (
@@ -133,19 +133,31 @@ def repeated_bonus_claims(bonus_offers: DataFrame, gameplay: DataFrame, since: d
         .select("ggpass_id", "group_id", "group_size")
         .distinct()
     )
-    claims = dated_offers(bonus_offers).where(F.isnotnull("redeemed_at"))
+    claimed = F.isnotnull("redeemed_at") & (F.col("ggpass_id") != "")
     return (
-        lookup(claims, user_groups, ["ggpass_id"], "inner")
-        .groupBy("send_date", "group_id", "group_size")
+        lookup(_on_send_date(bonus_offers.where(claimed)), user_groups, ["ggpass_id"])
+        .groupBy(
+            "send_date",
+            "group_id",
+            F.coalesce("group_size", F.lit(0)).alias("group_size"),
+            F.when(F.isnull("group_id"), F.col("ggpass_id")).alias("lone_user"),
+        )
         .agg(
+            F.min("ggpass_id").alias("first_user"),
             F.count("*").alias("claims"),
             F.count_distinct("ggpass_id").alias("claiming_users"),
             F.sum("cash_paid").alias("cash_paid"),
         )
         .where(F.col("claims") > 1)
+        .drop("lone_user")
     )
 
 
+def _on_send_date(offers: DataFrame) -> DataFrame:
+    dated = offers.where(present("ggpass_id", "sent_at"))
+    return dated.withColumn("send_date", F.col("sent_at").cast("date"))
+
+
 def _ever_excluded(accounts: DataFrame) -> DataFrame:
     return accounts.where(present("gp_id") & F.col("is_self_excluded")).select(*_ACCOUNT).distinct()
 

@@ -5,12 +5,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playworth.config import Assumptions
 from playworth.functions.dates import count_days, day_bit
 from playworth.functions.nulls import present
 from playworth.functions.numbers import ratio_or_null, stable_mean, stable_sum, whole_quotient
 from playworth.operators.joins import lookup, stack
 from playworth.operators.ordered import OrderedRows
-from playworth.operators.play import distinct_days, play_near
+from playworth.operators.play import days_near_own_dates
 from playworth.operators.versions import first_per_key
 
 # How long after a mailing its effect on play is measured.
@@ -50,19 +51,15 @@ def observed_conversion_rates(bonus_offers: DataFrame) -> DataFrame:
     sent = bonus_offers.where(~F.col("is_control") & (F.col("cb_amount") > 0))
     redeemed = F.isnotnull("redeemed_at")
     cashed = redeemed & (F.col("cash_paid") > 0)
-
-    def total(column: str, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
-
-    cash = total("cash_paid", cashed)
+    cash = _total("cash_paid", cashed)
     rates = [
         F.count("*").alias("offers"),
         F.count_if(redeemed).alias("redeemed"),
         F.count_if(cashed).alias("cashed"),
         ratio_or_null(F.count_if(redeemed), F.count("*")).alias("redemption_rate"),
         ratio_or_null(F.count_if(cashed), F.count_if(redeemed)).alias("success_rate"),
-        ratio_or_null(cash, total("cb_amount", cashed)).alias("premium"),
-        ratio_or_null(cash, total("cb_amount", redeemed)).alias("cash_conversion_factor"),
+        ratio_or_null(cash, _total("cb_amount", cashed)).alias("premium"),
+        ratio_or_null(cash, _total("cb_amount", redeemed)).alias("cash_conversion_factor"),
     ]
     # A rollup would leave out the total row when there are no offers.
     return stack([sent.groupBy("cb_amount").agg(*rates), sent.agg(*rates)])
@@ -75,28 +72,34 @@ def dated_offers(bonus_offers: DataFrame) -> DataFrame:
     )
 
 
-def send_dates(bonus_offers: DataFrame) -> list[str]:
-    """The days on which the :func:`dated_offers` were sent."""
-    return distinct_days(dated_offers(bonus_offers), "send_date")
+def was_sent() -> Column:
+    """Whether a bonus went out. If its arm is unknown, a bonus or a claim shows that it did."""
+    has_traces = (F.col("cb_amount") > 0).eqNullSafe(True) | F.isnotnull("redeemed_at")
+    return F.coalesce(~F.col("is_control"), has_traces)
+
+
+def mailing_occasions(bonus_offers: DataFrame) -> DataFrame:
+    """The ``ggpass_id`` of each of the :func:`dated_offers`, with its send date as ``as_of``."""
+    return dated_offers(bonus_offers).select("ggpass_id", F.col("send_date").alias("as_of"))
 
 
 def play_around_mailings(
     valued_play: DataFrame, bonus_offers: DataFrame, window_days: int
 ) -> DataFrame:
-    """How the play of each user changed around each ``send_date``, if there was any.
+    """How each user's play, if there was any, changed around each ``send_date`` of theirs.
 
     ``days_after`` covers ``window_days`` from that date on. ``days_change`` and ``theo_change``
     compare this window with the equally long one before it.
     """
     window = range(-window_days, window_days)
-    nearby = play_near(valued_play, "send_date", send_dates(bonus_offers), window)
+    nearby = days_near_own_dates(valued_play, "theo_win", mailing_occasions(bonus_offers), window)
     is_after = F.col("offset") >= 0
-    theo = F.coalesce(F.col("theo_win").cast("double"), F.lit(0.0))
+    theo = F.coalesce("amount", F.lit(0.0))
     days = F.bit_or(day_bit(F.col("offset") + window_days))
     days_after = count_days(F.shiftright(days, window_days))
     return (
         nearby.withColumn("signed_theo", F.when(is_after, 1).otherwise(-1) * theo)
-        .groupBy("ggpass_id", "send_date")
+        .groupBy("ggpass_id", F.col("as_of").alias("send_date"))
         .agg(
             days_after.alias("days_after"),
             (2 * days_after - count_days(days)).alias("days_change"),
@@ -116,49 +119,69 @@ def measured_lift(
     treated = ~F.col("is_control")
     redeemed = F.count_if(treated & F.isnotnull("redeemed_at"))
     response_rate = ratio_or_null(redeemed, F.count_if(treated))
+    lift_days = lift_over_controls("days_change")
     return (
         _with_play_changes(bonus_offers, valued_play, window_days)
         .groupBy("send_date")
         .agg(
             F.count_if(treated).alias("treated_offers"),
             F.count_if(~treated).alias("control_offers"),
-            _lift("days_change").alias("lift_days"),
-            _lift("theo_change").alias("lift_theo"),
-            ratio_or_null(_lift("days_change"), response_rate).alias("lift_days_per_responder"),
+            lift_days.alias("lift_days"),
+            lift_over_controls("theo_change").alias("lift_theo"),
+            ratio_or_null(lift_days, response_rate).alias("lift_days_per_responder"),
         )
     )
 
 
 def realised_roi(
-    bonus_offers: DataFrame, valued_play: DataFrame, window_days: int = RESPONSE_DAYS
+    bonus_offers: DataFrame,
+    valued_play: DataFrame,
+    window_days: int = RESPONSE_DAYS,
+    assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
-    """What each mailing really returned: its measured lift against the cash that it paid out.
+    """What each mailing really returned: its measured lift against the cash that it cost.
 
     ``gross_lift`` is the :func:`measured_lift` in theoretical win over all treated offers. A few
-    high rollers can swamp it, so it comes with its standard error.
+    high rollers can swamp it, so it comes with its standard error. ``unsettled_claims`` have no
+    ``cash_paid`` yet. They are not free: ``offer_cost`` includes their bonuses at the conversion
+    of the mailing's settled claims, or at the assumed one if there are none.
     """
     treated = ~F.col("is_control")
+    claimed = treated & F.isnotnull("redeemed_at")
+    settled = claimed & present("cash_paid", "cb_amount")
+    unsettled = claimed & F.isnull("cash_paid")
+    observed = ratio_or_null(_total("cash_paid", settled), _total("cb_amount", settled))
+    conversion = F.coalesce(observed, F.lit(assumptions.cash_conversion))
+    cost = _total("cash_paid", treated) + _total("cb_amount", unsettled) * conversion
     size = F.count_if(treated)
-    squared_errors = [
-        F.try_divide(F.var_samp(F.when(arm, F.col("theo_change"))), F.count_if(arm))
-        for arm in (treated, ~treated)
-    ]
-    gross = size * _lift("theo_change")
-    cash = F.coalesce(F.sum(F.when(treated, F.col("cash_paid"))).cast("double"), F.lit(0.0))
+    gross = size * lift_over_controls("theo_change")
     return (
         _with_play_changes(bonus_offers, valued_play, window_days)
         .groupBy("send_date")
         .agg(
             size.alias("treated_offers"),
             gross.alias("gross_lift"),
-            (size * F.sqrt(sum(squared_errors))).alias("gross_lift_error"),
-            cash.alias("offer_cost"),
-            (gross - cash).alias("net_lift"),
-            ratio_or_null(gross - cash, cash).alias("roi"),
+            (size * lift_error("theo_change")).alias("gross_lift_error"),
+            F.count_if(unsettled).alias("unsettled_claims"),
+            cost.alias("offer_cost"),
+            (gross - cost).alias("net_lift"),
+            ratio_or_null(gross - cost, cost).alias("roi"),
         )
     )
 
 
+def lift_over_controls(change: str) -> Column:
+    """An aggregate: the mean of a column over treated offers minus that over the controls."""
+    is_control, value = F.col("is_control"), F.col(change)
+    return stable_mean(F.when(~is_control, value)) - stable_mean(F.when(is_control, value))
+
+
+def lift_error(change: str) -> Column:
+    """The standard error of :func:`lift_over_controls`."""
+    arms = [F.when(F.col("is_control") == arm, F.col(change)) for arm in (False, True)]
+    return F.sqrt(sum(F.try_divide(F.var_samp(arm), F.count(arm)) for arm in arms))
+
+
 def _with_play_changes(
     bonus_offers: DataFrame, valued_play: DataFrame, window_days: int
 ) -> DataFrame:
@@ -167,6 +190,5 @@ def _with_play_changes(
     return offers.fillna(0, subset=["days_change", "theo_change"])
 
 
-def _lift(change: str) -> Column:
-    is_control, value = F.col("is_control"), F.col(change)
-    return stable_mean(F.when(~is_control, value)) - stable_mean(F.when(is_control, value))
+def _total(column: str, where: Column) -> Column:
+    return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))

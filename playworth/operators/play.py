@@ -14,6 +14,7 @@ from playworth.config import DEFAULT_RTP
 from playworth.functions.dates import MASK_DAYS, count_days, day_array, day_bit, week_start
 from playworth.functions.money import money_totals, theo_win
 from playworth.functions.nulls import present
+from playworth.functions.numbers import whole_quotient
 from playworth.operators.joins import broadcast_if_small, lookup
 from playworth.operators.versions import latest_per_key
 
@@ -94,21 +95,54 @@ def distinct_days(rows: DataFrame, column: str) -> list[str]:
     return [day for (day,) in days.select(F.col(column).cast("string")).collect()]
 
 
-def play_near(play: DataFrame, name: str, dates: Sequence[date | str], offsets: range) -> DataFrame:
-    """Pair users' play with each of the ``dates`` that it follows by one of the ``offsets``.
+def days_near_dates(
+    play: DataFrame, amount: str, dates: Sequence[date | str], offsets: range
+) -> DataFrame:
+    """Every user's days of play that follow one of a few ``dates`` by one of the ``offsets``.
+
+    A row has the ``ggpass_id``, the date as ``as_of``, the ``offset`` and the day's ``amount``.
+    """
+    days = F.array_distinct(day_array(dates))
+    played = _user_days(play, amount, F.array_min(days), F.array_max(days), offsets)
+    return _within(played.withColumn("as_of", F.explode(days)), offsets)
 
-    The date is added under ``name``, and the days from it to the play as ``offset``.
+
+def days_near_own_dates(
+    play: DataFrame, amount: str, occasions: DataFrame, offsets: range
+) -> DataFrame:
+    """Like :func:`days_near_dates`, for ``occasions`` that each name a ``ggpass_id`` and ``as_of``.
+
+    Play is summed by user and day once, and a day meets only that user's own dates nearby. There
+    is thus at most one row per occasion and offset, however many dates other users have.
     """
+    occasions = occasions.select("ggpass_id", "as_of").distinct()
+    span = occasions.agg(F.min("as_of").cast("string"), F.max("as_of").cast("string")).first()
+    played = _user_days(play, amount, *[F.lit(day).cast("date") for day in span], offsets)
+
+    def period(day: Column) -> Column:
+        return whole_quotient(F.unix_date(day), len(offsets))
+
+    # A window reaches into two periods of its own length at most.
+    ends = [period(F.col("as_of") + offset) for offset in (offsets[0], offsets[-1])]
+    windows = occasions.withColumn("period", F.explode(F.array_distinct(F.array(*ends))))
+    played = played.withColumn("period", period(F.col("aggregated_at")))
+    return _within(played.join(windows, ["ggpass_id", "period"]), offsets)
+
+
+def _user_days(
+    play: DataFrame, amount: str, first: Column, last: Column, offsets: range
+) -> DataFrame:
     if len(offsets) > MASK_DAYS:
         raise ValueError(f"a window covers at most {MASK_DAYS} days")
-    days = F.array_distinct(day_array(dates))
-    calendar = (
-        play.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(days).alias(name))
-        .withColumn("offset", F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]))))
-        .withColumn("aggregated_at", F.date_add(name, "offset"))
+    in_span = F.col("aggregated_at").between(first + offsets[0], last + offsets[-1])
+    return (
+        play.where(present("ggpass_id") & in_span)
+        .groupBy("ggpass_id", "aggregated_at")
+        .agg(F.sum(amount).cast("double").alias("amount"))
     )
-    first, last = F.array_min(days) + offsets[0], F.array_max(days) + offsets[-1]
-    in_span = F.col("aggregated_at").between(first, last)
-    # The calendar has one window of rows per date, however much play there is.
-    return play.where(present("ggpass_id") & in_span).join(F.broadcast(calendar), "aggregated_at")
+
+
+def _within(paired: DataFrame, offsets: range) -> DataFrame:
+    offset = F.datediff("aggregated_at", "as_of")
+    nearby = paired.where(offset.between(offsets[0], offsets[-1]))
+    return nearby.select("ggpass_id", "as_of", offset.alias("offset"), "amount")

@@ -7,19 +7,15 @@ the predicted period has passed.
 import logging
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP
 from playworth.functions.numbers import log_scale
-from playworth.models import outlook, redemption
-from playworth.models.quality import (
-    ForecastQuality,
-    RankingQuality,
-    forecast_quality,
-    ranking_quality,
-)
+from playworth.models import outlook, redemption, uplift
+from playworth.models.quality import forecast_quality, ranking_quality
 from playworth.operators.play import with_theo
 from playworth.sources import files
 from playworth.sources.warehouse import Warehouse
@@ -58,6 +54,16 @@ def run_value_forecast(
     return scored
 
 
-def _report(spark: SparkSession, quality: RankingQuality | ForecastQuality, folder: str) -> None:
+def run_uplift_model(
+    warehouse: Warehouse, as_of: date, folder: str, default_rtp: Decimal = DEFAULT_RTP
+) -> DataFrame:
+    """Choose each active user's best bonus. The method is assessed on the last past mailing."""
+    valued = with_theo(**warehouse.tables(["gameplay", "game_rtp"]), default_rtp=default_rtp)
+    offers = uplift.finished_offers(warehouse.table("bonus_offers"), valued, as_of)
+    _report(warehouse.spark, uplift.held_out_uplift(offers), folder)
+    return uplift.best_offers(offers, valued, as_of)
+
+
+def _report(spark: SparkSession, quality: NamedTuple, folder: str) -> None:
     files.write_json(spark, f"{folder}/quality.json", quality._asdict())
     log.info("%s, saved in %s", quality, folder)

@@ -63,7 +63,7 @@ WITH in_force AS (
            redeemed_at IS NOT NULL AS redeemed, gp_id, is_self_excluded
     FROM bonus_offers JOIN (SELECT DISTINCT ggpass_id, gp_id FROM gameplay) USING (ggpass_id)
     JOIN accounts USING (gp_id)
-    WHERE NOT is_control AND updated_at <= sent_at::DATE
+    WHERE coalesce(NOT is_control, cb_amount > 0 OR redeemed) AND updated_at <= sent_at::DATE
     QUALIFY updated_at = max(updated_at) OVER (PARTITION BY offer_id, gp_id, brand_id)
 )
 SELECT * EXCLUDE (gp_id, is_self_excluded), count(DISTINCT gp_id) AS excluded_players
@@ -83,9 +83,10 @@ WITH user_groups AS (
     FROM gameplay JOIN ({LINKED_PLAYER_GROUPS_SQL}) USING (gp_id)
     WHERE {IN_HISTORY} AND ggpass_id <> ''
 )
-SELECT sent_at::DATE AS send_date, group_id, group_size, count(*) AS claims,
+SELECT sent_at::DATE AS send_date, group_id, coalesce(max(group_size), 0) AS group_size,
+       min(ggpass_id) AS first_user, count(*) AS claims,
        count(DISTINCT ggpass_id) AS claiming_users, sum(cash_paid)::DECIMAL(22,2) AS cash_paid
-FROM bonus_offers JOIN user_groups USING (ggpass_id)
-WHERE sent_at IS NOT NULL AND is_control IS NOT NULL AND redeemed_at IS NOT NULL
-GROUP BY ALL HAVING count(*) > 1
+FROM bonus_offers LEFT JOIN user_groups USING (ggpass_id)
+WHERE sent_at IS NOT NULL AND ggpass_id <> '' AND redeemed_at IS NOT NULL
+GROUP BY send_date, group_id, if(group_id IS NULL, ggpass_id, NULL) HAVING count(*) > 1
 """

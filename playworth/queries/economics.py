@@ -23,7 +23,7 @@ def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rounded_sql(**figures: tuple[str, int]) -> str:
     return ", ".join(
-        f"round(({value})::DECIMAL(38,8), {places})::{'DOUBLE' if places else 'BIGINT'} AS {name}"
+        f"round(({value})::DECIMAL(38,11), {places})::{'DOUBLE' if places else 'BIGINT'} AS {name}"
         for name, (value, places) in figures.items()
     )
 
@@ -118,13 +118,13 @@ def measured_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 _PLAY_CHANGES = f"""
 WITH changes AS (
     SELECT sent_at::DATE AS send_date, is_control, redeemed_at IS NOT NULL AS redeemed, cash_paid,
-           count(DISTINCT aggregated_at) FILTER (aggregated_at >= sent_at::DATE)
+           cb_amount, count(DISTINCT aggregated_at) FILTER (aggregated_at >= sent_at::DATE)
                - count(DISTINCT aggregated_at) FILTER (aggregated_at < sent_at::DATE) AS days,
            coalesce(sum(if(aggregated_at >= sent_at::DATE, theo, -theo)), 0) AS theo
     FROM bonus_offers o LEFT JOIN ({VALUED_PLAY_SQL}) v
       ON v.ggpass_id = o.ggpass_id AND aggregated_at BETWEEN sent_at::DATE - 7 AND sent_at::DATE + 6
     WHERE o.ggpass_id IS NOT NULL AND sent_at IS NOT NULL AND is_control IS NOT NULL
-    GROUP BY offer_id, sent_at, is_control, redeemed_at, cash_paid
+    GROUP BY offer_id, sent_at, is_control, redeemed_at, cash_paid, cb_amount
 )"""
 
 MEASURED_LIFT_SQL = f"""{_PLAY_CHANGES}
@@ -151,6 +151,12 @@ SELECT send_date, count(*) FILTER (NOT is_control) AS treated_offers,
        treated_offers * sqrt(var_samp(theo) FILTER (NOT is_control) / treated_offers
                              + var_samp(theo) FILTER (is_control) / count(*) FILTER (is_control))
            AS gross_lift_error,
-       coalesce(sum(cash_paid) FILTER (NOT is_control), 0)::DOUBLE AS offer_cost, {_RETURN}
-FROM changes GROUP BY send_date
+       count(*) FILTER (claimed AND cash_paid IS NULL) AS unsettled_claims,
+       coalesce(sum(cash_paid) FILTER (NOT is_control), 0)::DOUBLE
+           + coalesce(sum(cb_amount) FILTER (claimed AND cash_paid IS NULL), 0)
+           * coalesce((sum(cash_paid) FILTER (settled))::DOUBLE
+                      / nullif(sum(cb_amount) FILTER (settled), 0), 0.55) AS offer_cost, {_RETURN}
+FROM (SELECT *, redeemed AND NOT is_control AS claimed,
+             claimed AND cash_paid IS NOT NULL AND cb_amount IS NOT NULL AS settled FROM changes)
+GROUP BY send_date
 """

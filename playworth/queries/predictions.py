@@ -4,9 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playworth.models.uplift import best_offers
 from playworth.plans import learn
-from playworth.queries.standard import REPORT_DAY, valued_play
+from playworth.queries.standard import REPORT_DAY
 from playworth.sources.scratch import new_folder
 from playworth.sources.warehouse import Warehouse
 
@@ -38,5 +37,5 @@ def theo_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bonus for the next mailing that brings each user the most theoretical win after cost."""
-    offers = Warehouse(spark, data_dir).table("bonus_offers")
-    return best_offers(offers, valued_play(spark, data_dir), REPORT_DAY + timedelta(days=1))
+    as_of, folder = REPORT_DAY + timedelta(days=1), new_folder(spark, "uplift")
+    return learn.run_uplift_model(Warehouse(spark, data_dir), as_of, folder)

@@ -14,7 +14,7 @@ from playworth.models import outlook, redemption
 from playworth.models.habits import user_habits
 from playworth.models.quality import forecast_quality, ranking_quality
 from playworth.models.scorecard import Scorecard
-from playworth.models.uplift import best_offers
+from playworth.models.uplift import best_offers, finished_offers, held_out_uplift
 from playworth.operators.play import with_theo
 from playworth.queries import predictions
 from playworth.queries.extraction import VALUED_PLAY_SQL
@@ -40,7 +40,7 @@ def assert_well_ranked(scored, outcome, least_auc):
     assert auc >= least_auc
     assert chances.mean() == pytest.approx(outcomes.mean(), abs=0.1)
     reported = (len(chances), auc, chances.mean(), outcomes.mean())
-    assert ranking_quality(scored, outcome) == pytest.approx(reported, abs=0.001)
+    assert ranking_quality(scored, outcome) == pytest.approx(reported, abs=1e-9)
 
 
 def test_redemption_of_later_offers(spark, sample_dir):
@@ -122,7 +122,8 @@ def test_uplift_recovers_a_planted_effect_although_keen_players_got_more(
             play.append(stake(str(sent_at.date() + timedelta(days=offset)), user, bet))
     tables = frames(spark, {"gameplay": play, "bonus_offers": offers, "game_rtp": []})
     valued = with_theo(tables["gameplay"], tables["game_rtp"])
-    advice = best_offers(tables["bonus_offers"], valued, date(2026, 1, 12)).toPandas()
+    past = finished_offers(tables["bonus_offers"], valued, date(2026, 1, 12))
+    advice = best_offers(past, valued, date(2026, 1, 12)).toPandas()
 
     assert len(advice) == 2000
     assert (advice.net_uplift >= 0).all()
@@ -134,6 +135,32 @@ def test_uplift_recovers_a_planted_effect_although_keen_players_got_more(
         assert set(offered.cb_amount) == {50}
 
 
+def test_a_rare_bonus_size_can_win_and_a_held_out_mailing_confirms_the_effect(spark):
+    rng, play, offers = random.Random(1), [], []
+    for user in range(2000):
+        sent_at = datetime(2026, 1, 5 if user % 2 else 12)
+        bonus = 80 if user < 7 else rng.choice([0, 5, 10, 20])
+        redeemed = rng.random() < {0: 0, 5: 0.2, 10: 0.4, 20: 0.6, 80: 0.9}[bonus]
+        claim = (sent_at, Decimal(bonus) / 2) if redeemed else (None, None)
+        offers.append((user, f"u-{user}", sent_at, bonus == 0, bonus, *claim))
+        for offset in range(-2, rng.randint(1, 3) + 2 * redeemed):
+            play.append(stake(str(sent_at.date() + timedelta(days=offset)), user, 10_000))
+    tables = frames(spark, {"gameplay": play, "bonus_offers": offers, "game_rtp": []})
+    valued, as_of = with_theo(tables["gameplay"], tables["game_rtp"]), date(2026, 1, 19)
+    past = finished_offers(tables["bonus_offers"], valued, as_of)
+
+    assert rows_of(best_offers(past, valued, as_of).select("cb_amount").distinct()) == [(80,)]
+    quality = held_out_uplift(past)
+    assert quality.send_date == "2026-01-12" and 0 < quality.standard_error < 0.1
+    assert quality.predicted_extra_days == pytest.approx(quality.measured_extra_days, abs=0.25)
+    assert quality.measured_extra_days == pytest.approx(0.8, abs=0.25)
+
+
+def test_probabilities_are_ranked_however_close_they_are(spark):
+    rows = [(0.5 + step * 1e-9, step >= 3) for step in range(6)]
+    assert ranking_quality(frame(spark, rows, probability="double", won="boolean"), "won").auc == 1
+
+
 def test_habits_end_the_day_before(spark):
     days = ("2025-11-09", "2025-11-10", "2025-12-28", "2025-12-29", "2025-12-29", "2026-01-05")
     play = frames(spark, {"gameplay": [stake(day, bet=33) for day in days]})["gameplay"]

@@ -1,16 +1,18 @@
 """The properties of the plans on which the cost at scale depends."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from playworth.models.habits import user_habits
+from playworth.operators.play import days_near_own_dates
 from playworth.operators.weekly_kpi import EXTRACT_TABLES, weekly_kpi
 from playworth.queries import audience, extraction, reports
 from playworth.queries.standard import SCOPE
 from playworth.sources.warehouse import Warehouse
-from tests.helpers import session_settings
+from tests.helpers import frame, session_settings
+from tests.warehouses import frames, stake
 
 
 @pytest.fixture
@@ -66,3 +68,16 @@ def test_model_features_read_only_the_days_they_need(spark, awkward_dir, tmp_pat
     gameplay.write.partitionBy("aggregated_at").parquet(by_day.location("gameplay"))
     plan = explain(user_habits(by_day.table("gameplay"), [date(2026, 1, 5)], "bet"))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2025-11-10[^]]*<= 2026-01-04", plan)
+
+
+def test_daily_mailings_do_not_multiply_play(spark, explain):
+    days = [date(2025, 10, 1) + timedelta(days=step) for step in range(120)]
+    rows = [stake(str(day), player) for day in days for player in range(60)] * 3
+    offers = [(f"u-{player}", days[60 + player]) for player in range(60)]
+    occasions = frame(spark, offers * 2, ggpass_id="string", as_of="date")
+    play = frames(spark, {"gameplay": rows})["gameplay"]
+    nearby = days_near_own_dates(play, "bet", occasions, range(-56, 0))
+
+    assert nearby.count() == len(offers) * 56
+    (join,) = [line for line in explain(nearby).splitlines() if "Join" in line]
+    assert re.search(r"Join \[ggpass_id#\d+, period#", join)
