@@ -23,7 +23,6 @@ from playworth.llm.token_counts import (
 )
 from playworth.llm.tokenising import TextEncoder, tokenise, tokenizer_path, works_word_by_word
 from playworth.llm.word_memo import WordMemo
-from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, unpacked
 
 FRAGMENTS = [
