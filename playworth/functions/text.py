@@ -10,6 +10,7 @@ MISSING_MARKS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # Spark's own casts also accept "41f", "3d", "inf" and "2026-1", so the shape is checked first.
 _NUMERAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_GROUPED = r"\A *[+-]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]*)? *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -28,6 +29,11 @@ def is_missing(cell: Column) -> Column:
     return cell.isNull() | F.trim(cell).isin(*MISSING_MARKS)
 
 
+def without_grouping(cell: Column) -> Column:
+    """A cell like ``1,234.50`` without its thousands separators. ``1,5`` is left as it is."""
+    return F.when(cell.rlike(_GROUPED), F.replace(cell, F.lit(","))).otherwise(cell)
+
+
 def parse_number(cell: Column) -> Column:
     """The finite number in a cell, outer spaces aside; null if it holds anything else."""
     return _numeral(F.trim(cell))

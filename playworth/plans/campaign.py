@@ -20,7 +20,7 @@ from playworth.plans.project import run_projection
 from playworth.plans.segment import segment_audience, select_audience
 from playworth.sources import files
 from playworth.sources.csv_files import write_csv
-from playworth.sources.warehouse import Warehouse, write_table
+from playworth.sources.warehouse import Warehouse, require_inputs_safe, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,8 @@ def plan_campaign(warehouse: Warehouse, campaign: Campaign, output_folder: str)
     other settings, everything is computed afresh, so that stale stages are never reused.
     """
     spark = warehouse.spark
+    sources = [warehouse.location(name) for name in EXTRACT_TABLES]
+    require_inputs_safe(spark, sources, [output_folder])
     tables = warehouse.tables(EXTRACT_TABLES)
     weekly_table = f"{output_folder}/tables/weekly_kpi"
     cohort_table = f"{output_folder}/tables/cohort"
@@ -49,7 +51,7 @@ def plan_campaign(warehouse: Warehouse, campaign: Campaign, output_folder: str)
         save_centres(spark, f"{output_folder}/centres.json", result.centres)
         write_table(result.users, cohort_table)
 
-    progress = _Progress(spark, f"{output_folder}/_progress.json", f"{warehouse.root} {campaign}")
+    progress = _Progress(spark, f"{output_folder}/_progress.json", f"{sources} {campaign}")
     progress.run_once("extract", extract)
     progress.run_once("segment", segment)
     report = run_projection(

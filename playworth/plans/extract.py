@@ -6,7 +6,7 @@ from playworth.config import ContactRules, PlayScope
 from playworth.operators.weekly_kpi import EXTRACT_TABLES, weekly_kpi
 from playworth.sources.csv_files import write_csv
 from playworth.sources.scratch import materialise
-from playworth.sources.warehouse import Warehouse
+from playworth.sources.warehouse import Warehouse, require_inputs_safe
 
 
 def run_extraction(
@@ -16,6 +16,7 @@ def run_extraction(
 
     The earlier export is replaced only once the new rows have been computed.
     """
+    require_inputs_safe(warehouse.spark, map(warehouse.location, EXTRACT_TABLES), [output_folder])
     weekly = materialise(weekly_kpi(warehouse.tables(EXTRACT_TABLES), scope, rules))
     write_csv(weekly, output_folder)
     return weekly

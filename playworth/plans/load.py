@@ -1,7 +1,6 @@
 """Loading deliveries of raw play into a fact table that is partitioned by day."""
 
 import logging
-import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,12 +13,10 @@ from playworth.functions.nulls import present
 from playworth.operators.joins import stack
 from playworth.sources import files
 from playworth.sources.schemas import DELIVERED_GAMEPLAY, conform, ddl
-from playworth.sources.warehouse import read_so_far
+from playworth.sources.warehouse import read_so_far, replace_partitions
 
 log = logging.getLogger(__name__)
 
-_DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-
 
 @dataclass(frozen=True)
 class PlayStore:
@@ -35,8 +32,7 @@ class PlayStore:
 
     def load(self, delivery: DataFrame, name: str) -> bool:
         """Load a delivery under its unique name; false if that was done before."""
-        if not _DELIVERY_NAME.fullmatch(name):
-            raise ValueError(f"a delivery name has letters, digits, '_', '.' and '-': {name!r}")
+        files.require_plain_name(name)
         receipt = f"{self.folder}/gameplay_receipts/{name}.json"
         if files.exists(self.spark, receipt):
             log.info("delivery %s is loaded already", name)
@@ -48,9 +44,9 @@ class PlayStore:
         reason = F.when(F.isnull("aggregated_at"), "no_date").otherwise("no_player")
         # Rebalancing gives a small day one file, and splits a large one between tasks.
         facts = rows.where(valid).hint("rebalance", "aggregated_at")
-        _replace_partitions(facts, self._facts, "aggregated_at", "delivery")
+        replace_partitions(facts, self._facts, "aggregated_at", "delivery")
         rejects = rows.where(~valid).withColumn("reason", reason)
-        _replace_partitions(rejects, self._quarantine, "delivery")
+        replace_partitions(rejects, self._quarantine, "delivery")
         files.write_json(self.spark, receipt, {"loaded_at": datetime.now(UTC).isoformat()})
         return True
 
@@ -86,8 +82,3 @@ class PlayStore:
     def _read(self, path: str, **extra_columns: str) -> DataFrame:
         schema = StructType.fromDDL(ddl({**DELIVERED_GAMEPLAY, **extra_columns}))
         return read_so_far(self.spark, path, schema)
-
-
-def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playworth.config import Assumptions
 from playworth.operators.roi import campaign_roi
-from playworth.sources import files
 from playworth.sources.csv_files import write_report_csv
 from playworth.sources.schemas import PRICED_USERS
 from playworth.sources.scratch import materialise
-from playworth.sources.warehouse import paths_of, read_table
+from playworth.sources.warehouse import read_table, require_inputs_safe
 
 
 def run_projection(
@@ -19,7 +18,7 @@ def run_projection(
     assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
     """Write the one-row report as CSV, replacing an earlier one, and return it."""
-    files.require_apart(spark, report_folder, *paths_of(cohort_table))
+    require_inputs_safe(spark, [cohort_table], [report_folder])
     users = read_table(spark, cohort_table, PRICED_USERS)
     report = materialise(campaign_roi(users, label, assumptions))
     write_report_csv(report, report_folder)

@@ -5,9 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playworth.config import ContactRules
+from playworth.config import ContactRules, OfferPolicy
 from playworth.operators.eligibility import ACCOUNT_TABLES, suppression_list
 from playworth.operators.experiments import holdout_split
+from playworth.operators.uploads import UPLOAD_CELLS, priced_upload
 from playworth.operators.versions import first_per_key
 from playworth.sources import files
 from playworth.sources.csv_files import read_csv, write_csv
@@ -22,7 +23,11 @@ def export_user_list(users: DataFrame, folder: str) -> None:
 
 
 def publish_user_list(
-    spark: SparkSession, csv_path: str, cohort_table: str, quarantine_folder: str
+    spark: SparkSession,
+    csv_path: str,
+    cohort_table: str,
+    quarantine_folder: str,
+    single_line: bool = False,
 ) -> DataFrame:
     """Replace the campaign table by the first row of each user in a CSV list, and return it.
 
@@ -30,8 +35,8 @@ def publish_user_list(
     list without ``row_no``, such as the segmentation's, is numbered in file order. The whole list
     is parsed before anything is replaced, so a broken upload leaves the table as it was.
     """
-    files.require_apart(spark, csv_path, quarantine_folder, *paths_of(cohort_table))
-    rows = materialise(read_csv(spark, csv_path, COHORT, position="row_no"))
+    files.require_apart(spark, csv_path, quarantine_folder, *paths_of(spark, cohort_table))
+    rows = materialise(read_csv(spark, csv_path, COHORT, "row_no", single_line))
     firsts = first_per_key(rows.where(F.isnotnull("ggpass_id")), "ggpass_id", "row_no")
     published = write_table(firsts, cohort_table)
     reason = F.when(F.isnull("ggpass_id"), "no_user").otherwise("repeated_user")
@@ -40,6 +45,28 @@ def publish_user_list(
     return published
 
 
+def import_user_list(
+    spark: SparkSession,
+    csv_path: str,
+    cohort_table: str,
+    quarantine_folder: str,
+    policy: OfferPolicy = OfferPolicy(),
+    single_line: bool = False,
+) -> DataFrame:
+    """Replace the campaign table by a list as a spreadsheet saves it, and restore its bonuses.
+
+    Returns every uploaded row with its ``outcome``. Those that are not loaded replace the
+    quarantine, with that as their ``reason`` and their cells as they came.
+    """
+    files.require_apart(spark, csv_path, quarantine_folder, *paths_of(spark, cohort_table))
+    cells = materialise(read_csv(spark, csv_path, UPLOAD_CELLS, "row_no", single_line))
+    rows, is_loaded = priced_upload(cells, policy), F.col("outcome") == "loaded"
+    write_table(rows.where(is_loaded).drop("outcome", "cells"), cohort_table)
+    set_aside = rows.where(~is_loaded).select("cells.*", F.col("outcome").alias("reason"))
+    write_csv(set_aside, quarantine_folder)
+    return rows.drop("cells")
+
+
 def export_suppression_list(
     warehouse: Warehouse, folder: str, rules: ContactRules = ContactRules()
 ) -> DataFrame:

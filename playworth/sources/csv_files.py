@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from playworth.functions.frames import earlier_rows
+from playworth.functions.text import without_grouping
 from playworth.sources import files
 from playworth.sources.schemas import Schema, require_columns
 from playworth.sources.scratch import materialise
@@ -58,14 +59,17 @@ def read_csv(
     schema: Schema,
     position: str | None = None,
     single_line: bool = False,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Read the declared columns by their names in the header, in any order and case.
 
     A missing column stops the job before any work, and a cell that is not of its declared type
-    stops it when it is read. ``position`` names the one column that files may leave out: it then
-    numbers the records in file order.
+    stops it when it is read; numbers may have thousands separators. ``optional`` columns are read
+    only if the files have them. Files may also leave out ``position``, which then numbers the
+    records in file order.
     """
     cells = read_cells(spark, path, single_line)
+    schema = _without_absent(schema, optional, cells.columns)
     require_columns(cells.columns, [name for name in schema if name != position], path)
     if position and position not in map(str.lower, cells.columns):
         cells = _number_records(cells, position)
@@ -73,14 +77,26 @@ def read_csv(
 
 
 def stream_csv(
-    spark: SparkSession, folder: str, schema: Schema, max_bytes: int = MAX_BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: Schema,
+    max_bytes: int = MAX_BYTES_PER_BATCH,
+    single_line: bool = False,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Follow a folder of CSV files that share one header, taking the declared columns by name."""
-    header = read_cells(spark, folder).columns if files.holds_data(spark, folder) else list(schema)
+    has_files = files.holds_data(spark, folder)
+    header = read_cells(spark, folder, single_line).columns if has_files else list(schema)
+    schema = _without_absent(schema, optional, header)
     require_columns(header, schema, folder)
     layout = StructType([StructField(name, StringType()) for name in header])
     reader = spark.readStream.schema(layout).options(**_READING, maxBytesPerTrigger=max_bytes)
-    return _typed(reader.csv(folder), schema, folder)
+    return _typed(reader.csv(folder, multiLine=not single_line), schema, folder)
+
+
+def _without_absent(schema: Schema, optional: Sequence[str], header: Sequence[str]) -> Schema:
+    absent = set(optional) - set(map(str.lower, header))
+    return {name: sql_type for name, sql_type in schema.items() if name not in absent}
 
 
 def _typed(cells: DataFrame, schema: Schema, source: str) -> DataFrame:
@@ -89,7 +105,7 @@ def _typed(cells: DataFrame, schema: Schema, source: str) -> DataFrame:
         if sql_type == "string":
             return cell
         failure = F.raise_error(F.concat(F.lit(f"in {source}, {name} is not {sql_type}: "), cell))
-        return F.when(cell != "", F.coalesce(cell.try_cast(sql_type), failure))
+        return F.when(cell != "", F.coalesce(without_grouping(cell).try_cast(sql_type), failure))
 
     return cells.select(*[parsed(name, sql_type).alias(name) for name, sql_type in schema.items()])
 

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark is configured for (HDFS, S3, local)."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -59,6 +60,12 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{inner} and {outer} overlap; each needs a place of its own")
 
 
+def require_plain_name(name: str) -> None:
+    """Refuse a name that could not serve as one visible file or folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"a name has letters, digits, '_', '.' and '-': {name!r}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     file_system, location = _resolve(spark, path)
@@ -80,6 +87,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished output its name, which nothing else may have."""
+    file_system, location = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise FileExistsError(f"{source} could not be renamed to {target}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """Make a folder with a new name inside ``parent``, and remove it when the block ends."""

@@ -1,14 +1,21 @@
 """A Parquet result table that takes upserts and deletes.
 
 Parquet files cannot be edited, and rewriting a large table for every small batch is wasteful.
-So each batch goes into a numbered folder of its own, and reading lays these changes over the
-last full snapshot. A folder counts only once Spark has marked it complete, so a stopped write
-leaves the previous state readable and the next write simply takes its place.
+So each batch goes into a numbered folder of its own, and reading lays these changes over what was
+there before. Rows are partitioned into *buckets* by a hash of their key: a batch reads, and in time
+compacts, only the buckets that it touches.
+
+A folder counts only once it is complete, so a stopped write leaves the previous state readable
+and the next write simply takes its place.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,37 +23,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playworth.functions.literals import empty_table
+from playworth.operators.joins import lookup
 from playworth.sources import files
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
 _LAYOUT_FILE = "_layout.json"
-_VERSION = "_version"
-_DELETED = "_deleted"
+_LIVE_FILE = "_live.json"
+_VERSION, _DELETED, _BUCKET = "_version", "_deleted", "key_bucket"
+
+# For each bucket's subfolder, the numbered folders that hold its current rows, oldest first.
+_Live = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, in which null equals null. A table has one writer at a time.
 
-    After ``max_change_sets`` batches the next upsert first folds them into a new snapshot.
-    Nothing is ever deleted; :meth:`superseded` lists the folders that readers no longer need.
+    Rows are bucketed by ``bucket_by``, some of the keys, or else by all of them. A new table gets
+    one bucket per shuffle partition. A bucket with ``max_change_sets`` batches is folded into one
+    before the next upsert. Nothing is ever deleted; :meth:`superseded` lists what may be.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
     max_change_sets: int = 16
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """A table that some job has written, for readers who know only its folder."""
         layout = files.read_json(spark, f"{folder}/{_LAYOUT_FILE}")
-        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["keys"])
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, folder, schema, layout["keys"], layout["bucket_by"])
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return self._current_rows(self._live_versions())
+        _, live = self._state()
+        return self._current_rows(live, live)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted``, read from their buckets alone.
+
+        ``wanted`` has the columns that rows are bucketed by, perhaps among others, and is read
+        twice.
+        """
+        _, live = self._state()
+        touched = wanted.select(self._bucket()).distinct().collect() if live else []
+        rows = self._current_rows(live, live.keys() & {f"{_BUCKET}={one}" for (one,) in touched})
+        return lookup(rows, wanted.distinct(), wanted.columns, "left_semi", null_safe=True)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Store a batch with one row per key; rows for which ``deleted`` is true remove theirs.
@@ -54,41 +80,61 @@ class KeyedTable:
         Storing the same batch again changes nothing. Returns the batch as it was written, so
         that callers can go on from it without computing it twice.
         """
-        live = self._live_versions()
-        if not live:
-            layout = {"keys": list(self.keys), "schema": self.schema.jsonValue()}
-            files.write_json(self.spark, f"{self.folder}/{_LAYOUT_FILE}", layout)
-        elif len(live) > self.max_change_sets:
-            self._write(self._current_rows(live), F.lit(False), live, "snapshot")
-            live = self._live_versions()
-        removes = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        return self._write(rows, removes, live, "changes" if live else "snapshot")
+        version, live = self._state()
+        if crowded := {bucket for bucket in live if len(live[bucket]) > self.max_change_sets}:
+            others = {bucket: live[bucket] for bucket in live.keys() - crowded}
+            self._write(self._current_rows(live, crowded), version + 1, "snapshot", others)
+            version, live = self._state()
+        return self._write(rows, version + 1, "changes" if live else "snapshot", live, deleted)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store one row per key in place of all that the table holds."""
+        version, _ = self._state()
+        return self._write(rows, version + 1, "snapshot", {})
 
     def superseded(self) -> list[str]:
-        """The folders older than the last snapshot, which a retention job may remove."""
-        live = self._live_versions()
-        return [f"{self.folder}/{name}" for name in self._versions() if live and name < live[0]]
-
-    def _versions(self) -> list[str]:
+        """The numbered folders that readers no longer need, which a retention job may remove."""
+        version, live = self._state()
+        needed = set(chain(*live.values()))
+        earlier = [name for name in self._folders() if _number(name) < version]
+        return [f"{self.folder}/{name}" for name in earlier if name not in needed]
+
+    @cached_property
+    def _buckets(self) -> int:
+        """The number of buckets, which is fixed when the table is first written."""
+        path = f"{self.folder}/{_LAYOUT_FILE}"
+        if not self._folders():
+            layout = {
+                "keys": list(self.keys),
+                "bucket_by": list(self.bucket_by),
+                "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                "schema": self.schema.jsonValue(),
+            }
+            files.write_json(self.spark, path, layout)
+        return files.read_json(self.spark, path)["buckets"]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(self._buckets))
+
+    def _folders(self) -> list[str]:
         return list(filter(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.folder)))
 
-    def _live_versions(self) -> list[str]:
-        """The last complete snapshot, followed by the complete change sets since."""
-        live: list[str] = []
-        for name in reversed(self._versions()):
-            if files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
-        return live
-
-    def _current_rows(self, live: list[str]) -> DataFrame:
-        if not live:
+    def _state(self) -> tuple[int, _Live]:
+        """The number of the last complete folder, and what it lists as live."""
+        for name in reversed(self._folders()):
+            path = f"{self.folder}/{name}"
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                if files.exists(self.spark, f"{path}/_SUCCESS"):
+                    return _number(name), files.read_json(self.spark, f"{path}/{_LIVE_FILE}")
+        return 0, {}
+
+    def _current_rows(self, live: _Live, buckets: Iterable[str]) -> DataFrame:
+        paths = [[f"{self.folder}/{name}/{bucket}" for name in live[bucket]] for bucket in buckets]
+        if not paths:
             return empty_table(self.spark, self.schema)
-        snapshot_path, *change_paths = (f"{self.folder}/{name}" for name in live)
         stored = StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        rows = self.spark.read.schema(stored).parquet(snapshot_path)
-        if change_paths:
+        rows = self.spark.read.schema(stored).parquet(*[first for first, *_ in paths])
+        if change_paths := [path for _, *later in paths for path in later]:
             changes = self.spark.read.schema(stored).parquet(*change_paths)
             last_changes = (
                 changes.groupBy(*self.keys)
@@ -99,12 +145,25 @@ class KeyedTable:
             rows = rows.join(changes, same_key, "left_anti").unionByName(last_changes)
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 
-    def _write(self, rows: DataFrame, deleted: Column, live: list[str], kind: str) -> DataFrame:
-        version = int(live[-1].partition("-")[0]) + 1 if live else 1
-        path = f"{self.folder}/{version:010d}-{kind}"
-        (
-            rows.withColumns({_VERSION: F.lit(version).cast("bigint"), _DELETED: deleted})
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(path, mode="overwrite")
-        )
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, kept: _Live, deleted: Column | None = None
+    ) -> DataFrame:
+        name = f"{version:010d}-{kind}"
+        path = f"{self.folder}/{name}"
+        marks = {
+            _VERSION: F.lit(version).cast("bigint"),
+            _DELETED: F.lit(False) if deleted is None else deleted.eqNullSafe(True),
+            _BUCKET: self._bucket(),
+        }
+        # Rebalancing gives a small bucket one file, and splits a large one between tasks.
+        writer = rows.withColumns(marks).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        written = [one for one in files.child_names(self.spark, path) if one.startswith(_BUCKET)]
+        live = kept | {bucket: [*kept.get(bucket, ()), name] for bucket in written}
+        files.write_json(self.spark, f"{path}/{_LIVE_FILE}", live)
+        return self.spark.read.schema(self.schema).parquet(path).drop(_BUCKET)
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])

@@ -6,11 +6,13 @@ spellings (``brandid``, ``updatedat``) are the warehouse's own.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
     NumericType,
+    StructField,
     TimestampNTZType,
     TimestampType,
 )
@@ -127,6 +129,12 @@ BONUS_OFFERS: Schema = {
     "cash_paid": "decimal(12,2)",
 }
 
+# The two feeds in which offers reach the stream that follows a mailing's cost.
+SENDS: Schema = {
+    name: BONUS_OFFERS[name] for name in ("offer_id", "sent_at", "is_control", "cb_amount")
+}
+CLAIMS: Schema = {name: BONUS_OFFERS[name] for name in ("offer_id", "redeemed_at", "cash_paid")}
+
 TABLES: Mapping[str, Schema] = {
     "players": PLAYERS,
     "consent": CONSENT,
@@ -159,12 +167,10 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise SchemaError(f"{source} lacks the columns: {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
-    """Give an input exactly the declared columns and types, or fail before any row is read.
+def require_schema(rows: DataFrame, schema: Schema, source: str) -> None:
+    """Raise :class:`SchemaError` unless an input has the declared columns and kinds of value.
 
-    Handing the schema to the reader would not do: Spark fills an absent column with nulls, and a
-    null self-exclusion flag lets the player through. Numbers and times stored at another width
-    are converted. An id stored as a number is refused, as its leading zeros are already lost.
+    An id stored as a number is refused, as its leading zeros are already lost.
     """
     stored = {field.name.lower(): field.dataType for field in rows.schema}
     require_columns(stored, schema, source)
@@ -175,9 +181,32 @@ def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     ]
     if mistyped:
         raise SchemaError(f"in {source}, {'; '.join(mistyped)}")
+
+
+def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
+    """Give an input exactly the declared columns and types, without changing any number.
+
+    Handing the schema to the reader would not do: Spark fills an absent column with nulls, and a
+    null self-exclusion flag lets the player through. Numbers and times stored at another width
+    are converted, but a number that would lose digits stops the job when it is read.
+    """
+    require_schema(rows, schema, source)
+    for field in rows.schema:
+        declared = schema.get(field.name.lower())
+        # A double is approximate by declaration, so any number may become one.
+        harmless = (None, "double", field.dataType.simpleString())
+        if isinstance(field.dataType, NumericType) and declared not in harmless:
+            rows = rows.withColumn(field.name, _checked_to_fit(field, declared, source))
     return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()])
 
 
+def _checked_to_fit(field: StructField, declared: str, source: str) -> Column:
+    value = F.col(field.name)
+    complaint = F.concat(F.lit(f"in {source}, {field.name} does not fit {declared}: "), value)
+    fits = value.try_cast(declared).try_cast(field.dataType).eqNullSafe(value)
+    return F.when(fits, value).otherwise(F.raise_error(complaint))
+
+
 def _converts(stored: DataType, declared: str) -> bool:
     if declared in ("string", "boolean"):
         return stored.simpleString() == declared

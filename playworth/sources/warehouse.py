@@ -1,8 +1,9 @@
 """Access to the warehouse tables, in batch and as streams."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from playworth.functions.literals import empty_table
 from playworth.session import concurrently
 from playworth.sources import files
-from playworth.sources.schemas import TABLES, Schema, conform, ddl
+from playworth.sources.schemas import TABLES, Schema, SchemaError, conform, ddl
 
 CATALOG_PREFIX = "table:"
 
@@ -18,18 +19,35 @@ CATALOG_PREFIX = "table:"
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
-def paths_of(location: str) -> list[str]:
-    """The path that a table's location names; none for a table of the catalog."""
-    return [] if location.startswith(CATALOG_PREFIX) else [location]
+def paths_of(spark: SparkSession, location: str) -> list[str]:
+    """The path at which a table's files lie; none for a view or a catalog table yet to be made."""
+    if not location.startswith(CATALOG_PREFIX):
+        return [location]
+    name = location.removeprefix(CATALOG_PREFIX)
+    if not spark.catalog.tableExists(name):
+        return []
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return [row.data_type for row in details if row.col_name == "Location"][-1:]
 
 
-def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """Read a Parquet path, or the catalog table ``table:<name>``, held to a declared schema."""
+def require_inputs_safe(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse paths or tables if writing one of the outputs could destroy one of the inputs."""
+    written = [path for location in outputs for path in paths_of(spark, location)]
+    for location in inputs:
+        for pair in product(paths_of(spark, location), written):
+            files.require_apart(spark, *pair)
+
+
+def stored_table(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet path, or the catalog table ``table:<name>``, just as it is stored."""
     if location.startswith(CATALOG_PREFIX):
-        stored = spark.table(location.removeprefix(CATALOG_PREFIX))
-    else:
-        stored = spark.read.parquet(location)
-    return conform(stored, schema, location)
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    return spark.read.parquet(location)
+
+
+def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """The :func:`stored_table`, held to a declared schema."""
+    return conform(stored_table(spark, location), schema, location)
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
@@ -51,6 +69,24 @@ def read_so_far(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def read_days(
+    spark: SparkSession, folder: str, schema: StructType, column: str, days: Sequence[str]
+) -> DataFrame:
+    """Like :func:`read_so_far` for some days of a folder partitioned by day; no other is listed."""
+    stored = set(files.child_names(spark, folder))
+    paths = [f"{folder}/{name}" for day in days if (name := f"{column}={day}") in stored]
+    if not paths:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", folder)
+    return reader.parquet(*paths).select(*schema.names)
+
+
+def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write rows to a job's own partitioned folder, in place of the partitions they fall into."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.parquet(folder, mode="overwrite")
+
+
 def stream_table(
     spark: SparkSession, location: str, schema: Schema, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
@@ -66,14 +102,31 @@ def stream_table(
 
 
 class Warehouse:
-    """The tables in one folder (``<folder>/<name>.parquet``) or database (``table:<database>``)."""
+    """The tables in one folder (``<folder>/<name>.parquet``) or database (``table:<database>``).
+
+    ``locations`` gives the path or ``table:<name>`` of any table that is kept elsewhere or under
+    another name. If it covers all the tables that a job reads, no ``root`` is needed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str = "", locations: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.locations = dict(locations or {})
+        if unknown := self.locations.keys() - TABLES.keys():
+            raise SchemaError(f"no table is called {', '.join(sorted(unknown))}")
+
+    def all_locations(self) -> list[str]:
+        """Every place where one of the tables is looked for."""
+        return [self.location(name) for name in (TABLES if self.root else self.locations)]
 
     def location(self, name: str) -> str:
         """Where a table is kept."""
+        if name in self.locations:
+            return self.locations[name]
+        if not self.root:
+            raise SchemaError(f"neither a warehouse nor a location is given for {name}")
         if self.root.startswith(CATALOG_PREFIX):
             return f"{self.root}.{name}"
         return f"{self.root}/{name}.parquet"

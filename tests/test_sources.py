@@ -1,6 +1,7 @@
 """Schemas, CSV files, keyed tables and the shared scratch folder."""
 
 import math
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from playworth.sources import scratch
 from playworth.sources.csv_files import read_csv, write_csv
 from playworth.sources.keyed_table import KeyedTable
+from playworth.sources.running_totals import RunningTotals
 from playworth.sources.schemas import SchemaError, conform
 from playworth.sources.warehouse import Warehouse, write_table
 from tests.helpers import (
@@ -37,6 +39,34 @@ def test_conform_names_what_is_wrong(spark):
         conform(stored, {"id": "string"}, "input")
 
 
+@pytest.mark.parametrize(
+    ("fitting", "too_fine", "declared"),
+    [
+        ("0.96540", "0.96545", "decimal(6,4)"),
+        ("0.000010", "0.000004", "decimal(18,5)"),
+        ("7.0D", "7.9D", "bigint"),
+        ("0.96D", "1e30D", "decimal(6,4)"),
+        ("7L", "5000000000L", "int"),
+    ],
+)
+def test_conform_refuses_to_change_a_number(spark, fitting, too_fine, declared):
+    def conformed(literal):
+        stored = spark.sql(f"SELECT explode(array({literal}, NULL)) AS Amount")
+        return rows_of(conform(stored, {"amount": declared}, "input"))
+
+    assert conformed(fitting) == [(Decimal(fitting.rstrip("DL")),), (None,)]
+    with pytest.raises(Exception, match="in input, Amount does not fit"):
+        conformed(too_fine)
+
+
+def test_each_table_can_have_a_location_of_its_own(spark, tiny_dir, empty_dir):
+    elsewhere = {"players": f"{tiny_dir}/players.parquet"}
+    mixed = Warehouse(spark, empty_dir, elsewhere)
+    assert mixed.table("wallets").isEmpty() and not mixed.table("players").isEmpty()
+    with pytest.raises(SchemaError, match="nor a location is given for wallets"):
+        Warehouse(spark, locations=elsewhere).table("wallets")
+
+
 def test_a_warehouse_can_be_a_catalog_database(spark, tiny_dir):
     players = Warehouse(spark, tiny_dir).table("players")
     write_table(players.limit(1), "table:default.players")
@@ -82,9 +112,15 @@ def test_csv_columns_are_read_by_name(spark, tmp_path):
         read_csv(spark, path, {"id": "string", "days": "int"})
 
 
+def test_csv_numbers_may_have_thousands_separators(spark, tmp_path):
+    path = write_csv_file(tmp_path / "a.csv", ["theo", "bonus"], [["-1,234.50", "1,000"]])
+    assert rows_of(read_csv(spark, path, {"theo": "double", "bonus": "int"})) == [(-1234.5, 1000)]
+
+
 @pytest.mark.parametrize(
     ("header", "line", "complaint"),
     [
+        (["id", "amount"], ["u", "1,5"], "amount is not int: 1,5"),
         (["id", "amount"], ["u", "many"], "amount is not int: many"),
         (["id", "amount"], ["u", "1", "234"], "MALFORMED"),
         (["amount", "id"], ["1", "2"], "header does not conform"),
@@ -131,8 +167,35 @@ def test_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, table)
         table.upsert(batch(spark, values), deleted=F.col("value") == 0)
         state |= values
         assert_same_rows(table.read().collect(), [item for item in state.items() if item[1]])
-    superseded = [Path(path).name.lstrip("0") for path in table.superseded()]
-    assert superseded[:4] == ["1-snapshot", "2-changes", "3-changes", "4-snapshot"]
+
+
+def test_only_crowded_buckets_are_folded_and_old_folders_become_superseded(spark, table):
+    def superseded():
+        return [Path(path).name.lstrip("0") for path in table.superseded()]
+
+    table.upsert(batch(spark, {str(key): key for key in range(100)}))
+    for value in range(5):
+        table.upsert(batch(spark, {"7": value}))
+    assert superseded() == ["2-changes", "3-changes", "4-snapshot", "5-changes", "6-changes"]
+    assert spark.read.parquet(f"{table.folder}/*7-snapshot").count() < 25
+    assert table.read().count() == 100
+    table.replace(table.read())
+    assert superseded()[:4] == ["1-snapshot", "2-changes", "3-changes", "4-snapshot"]
+
+
+def test_matching_rows_are_read_from_their_own_buckets(spark, table):
+    table.upsert(batch(spark, {None: -1, **{str(key): key for key in range(100)}}))
+    table.upsert(batch(spark, {"7": 70, "8": 80}))
+    found = table.matching(batch(spark, {"7": 0, None: 0}).select("key"))
+    assert rows_of(found) == [("7", 70), (None, -1)]
+    assert len({Path(path).parent.name for path in found.inputFiles()}) <= 2
+
+
+def test_running_totals_take_each_batch_once(spark, tmp_path):
+    totals = RunningTotals(batch(spark, {}), str(tmp_path), ["key"])
+    for number, values in [(0, {"a": 1, None: 2}), *[(1, {"a": 10, "b": None, None: 20})] * 2]:
+        totals.add(batch(spark, values), number)
+    assert rows_of(totals.read()) == [("a", 11), ("b", None), (None, 22)]
 
 
 def test_a_stopped_upsert_leaves_the_previous_state(spark, table, tmp_path):
