@@ -20,6 +20,9 @@ from playworth.sources.schemas import WEEKLY_COLUMNS
 
 TEXT_COLUMNS = ("ggpass_id", "cid", "nickname", "brand_id", "site_id", "top_category")
 
+# Segmentation has no use for stakes and revenue, so a file may come without them.
+UNUSED_CELLS = ("bet", "ggr")
+
 
 def clean_lines(cells: DataFrame) -> DataFrame:
     """The readable lines as :func:`weekly_lines`. Missing numbers are 0, bad weeks null."""
@@ -38,7 +41,7 @@ def weekly_lines(weekly: DataFrame) -> DataFrame:
     """
     texts = {name: empty_to_null(F.col(name)) for name in TEXT_COLUMNS}
     adt = ratio_or_zero(F.col("theo_win"), F.col("days_played"))
-    return weekly.drop("bet", "ggr").withColumns({**texts, "adt": adt})
+    return weekly.drop(*UNUSED_CELLS).withColumns({**texts, "adt": adt})
 
 
 def rejected_lines(cells: DataFrame) -> DataFrame:

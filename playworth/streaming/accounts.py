@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playworth.config import ContactRules
+from playworth.operators.changes import row_changes
 from playworth.operators.consent import CONSENT_KEY, consent_state
 from playworth.operators.eligibility import Tables, apply_records, newest_records, record_key
-from playworth.operators.joins import broadcast_if_small, lookup
+from playworth.operators.joins import stack
 from playworth.operators.versions import LINKS
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.scratch import materialise
 from playworth.streaming.job import Flow, StreamJob
 
 _VERDICT_COLUMNS = "gp_id bigint, is_eligible boolean"
+_RECORD_KEY = ("link", "key")
 
 
 def follow_consent(consent: DataFrame, folder: str) -> StreamJob:
@@ -32,16 +34,18 @@ def follow_eligibility(
 ) -> StreamJob:
     """Keep ``is_eligible`` current for every player of a static table, from the five histories.
 
-    The stream's state is the newest record per key. After each batch only the players whom a
-    changed record belongs to are assessed again, and after a start also those not listed yet.
+    The stream's state is the newest record per key. A start lists the players whose registrations
+    are new, changed or gone. After each batch only the players whom a changed record belongs to
+    are assessed again, and they are found through an index rather than by scanning all players.
     """
     updates = newest_records(histories, rules)
     contact_list = _ContactList(players, updates.schema, folder, rules)
-    return StreamJob(folder, [Flow("records", updates, contact_list.update)], contact_list.read)
+    flow = Flow("records", updates, contact_list.update)
+    return StreamJob(folder, [flow], contact_list.read, contact_list.register)
 
 
 class _ContactList:
-    """The stored verdicts, and the stored records from which they are worked out."""
+    """The stored verdicts, the records that they rest on, and the registrations by record key."""
 
     def __init__(
         self, players: DataFrame, record_schema: StructType, folder: str, rules: ContactRules
@@ -49,38 +53,53 @@ class _ContactList:
         spark, verdict_schema = players.sparkSession, StructType.fromDDL(_VERDICT_COLUMNS)
         self._registrations = players.where(F.isnotnull("gpid"))
         self._rules = rules
-        self._records = KeyedTable(spark, f"{folder}/records", record_schema, record_key(rules))
+        entries = _by_record_key(self._registrations).schema
+        self._index = KeyedTable(spark, f"{folder}/index", entries, entries.names, _RECORD_KEY)
+        self._records = KeyedTable(
+            spark, f"{folder}/records", record_schema, record_key(rules), _RECORD_KEY
+        )
         self._verdicts = KeyedTable(spark, f"{folder}/players", verdict_schema, ["gp_id"])
-        self._all_listed = False
 
     def read(self) -> DataFrame:
         return self._verdicts.read()
 
+    def register(self) -> None:
+        entries, change = _by_record_key(self._registrations.distinct()), F.col("change_type")
+        changes = row_changes(self._index.read(), entries, entries.columns)
+        changes = materialise(changes.where(change != "unchanged"))
+        if changes.isEmpty():
+            return
+        players = changes.select("gpid").distinct()
+        assessed = self._assess_some(self._registrations.join(players, "gpid", "left_semi"))
+        verdicts = players.toDF("gp_id").join(assessed, "gp_id", "left")
+        self._verdicts.upsert(verdicts, deleted=F.isnull("is_eligible"))
+        # The index goes last, so that a start after a stop finds the same changes again.
+        self._index.upsert(changes, deleted=change == "deleted")
+
     def update(self, changed_records: DataFrame, batch_number: int) -> None:
         changed = self._records.upsert(changed_records)
-        due, records = self._registrations, self._records.read()
-        if batch_number > 0:
-            due = materialise(_matching(due, self._players_to_assess(changed)))
-            records = _matching(records, _record_keys(due).drop("gp_id"))
-        assessed = apply_records(due, records, self._rules).groupBy(F.col("gpid").alias("gp_id"))
-        self._verdicts.upsert(assessed.agg(F.bool_or("is_eligible").alias("is_eligible")))
-        self._all_listed = True
-
-    def _players_to_assess(self, changed: DataFrame) -> DataFrame:
-        touched = _matching(_record_keys(self._registrations), changed.select("link", "key"))
-        players = touched.select("gp_id")
-        if not self._all_listed:
-            registered = self._registrations.select("gpid").distinct()
-            players = players.union(registered.subtract(self.read().select("gp_id")))
-        return materialise(players.toDF("gpid"))
-
-
-def _record_keys(registrations: DataFrame) -> DataFrame:
-    """The ``link`` and ``key`` of each record that a registration's ``gp_id`` depends on."""
-    owned = registrations.withColumn("gp_id", F.col("gpid"))
-    return owned.unpivot("gp_id", list(LINKS), "link", "key")
-
-
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of the keys. A few keys are found without shuffling the rows."""
-    return lookup(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+        if batch_number == 0:
+            self._verdicts.replace(self._assess(self._registrations, changed))
+            return
+        owners = self._index.matching(changed.select(*_RECORD_KEY))
+        own_keys = materialise(owners.select(F.lit("gpid"), "gpid").toDF(*_RECORD_KEY))
+        self._verdicts.upsert(self._assess_some(self._index.matching(own_keys).drop(*_RECORD_KEY)))
+
+    def _assess_some(self, registrations: DataFrame) -> DataFrame:
+        due = materialise(registrations)
+        return self._assess(due, self._records.matching(_by_record_key(due).select(*_RECORD_KEY)))
+
+    def _assess(self, registrations: DataFrame, records: DataFrame) -> DataFrame:
+        return (
+            apply_records(registrations, records, self._rules)
+            .groupBy(F.col("gpid").alias("gp_id"))
+            .agg(F.bool_or("is_eligible").alias("is_eligible"))
+        )
+
+
+def _by_record_key(registrations: DataFrame) -> DataFrame:
+    """Each registration under the ``link`` and ``key`` of every record that it depends on."""
+    return stack(
+        registrations.select(F.lit(link).alias("link"), F.col(link).alias("key"), "*")
+        for link in LINKS
+    ).where(F.isnotnull("key"))

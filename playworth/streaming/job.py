@@ -33,15 +33,21 @@ class Flow(NamedTuple):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Flows that keep their checkpoints and tables in one ``folder``, from which they resume."""
+    """Flows that keep their checkpoints and tables in one ``folder``, from which they resume.
+
+    ``prepare`` does the work that is due at every start, even if no row ever arrives.
+    """
 
     folder: str
     flows: Sequence[Flow]
     result: Callable[[], DataFrame]
+    prepare: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Start the flows, to run at an interval like ``"5 minutes"`` or else to catch up once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        if self.prepare:
+            self.prepare()
         with _STARTING, _state_defaults(self.flows[0].updates.sparkSession):
             return [
                 flow.updates.writeStream.outputMode("update")

@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 from playworth.config import DEFAULT_RTP
 from playworth.functions.nulls import present
 from playworth.operators.compliance import limits_in_force, play_despite_limits
-from playworth.operators.joins import lookup
-from playworth.operators.play import has_stake, played_since, user_weeks, with_theo
+from playworth.operators.play import distinct_days, has_stake, played_since, user_weeks, with_theo
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.scratch import materialise
-from playworth.sources.warehouse import read_so_far
+from playworth.sources.warehouse import read_days, read_so_far
 from playworth.streaming.job import Flow, StreamJob
 
 _ALERT_COLUMNS = "gp_id bigint, brand_id string, play_date date, limit_time timestamp_ntz"
@@ -28,9 +27,8 @@ def follow_weekly_theo(
     A week that reversals cancel leaves the table but stays in the state, so it can come back.
     """
     weeks = user_weeks(with_theo(gameplay, game_rtp, default_rtp))
-    table = KeyedTable(
-        gameplay.sparkSession, f"{folder}/weeks", weeks.schema, ["game_week", "ggpass_id"]
-    )
+    keys = ["game_week", "ggpass_id"]
+    table = KeyedTable(gameplay.sparkSession, f"{folder}/weeks", weeks.schema, keys, ["game_week"])
     flow = Flow("weeks", weeks, lambda batch, _: table.upsert(batch, deleted=~has_stake()))
     return StreamJob(folder, [flow], table.read)
 
@@ -47,12 +45,13 @@ def follow_shared_nicknames(gameplay: DataFrame, since: date, folder: str) -> St
         .groupBy("nickname", "gp_id")
         .agg(F.min("aggregated_at").alias("first_day"))
     )
-    holders = KeyedTable(spark, f"{folder}/holders", first_uses.schema, ["nickname", "gp_id"])
+    keys = ["nickname", "gp_id"]
+    holders = KeyedTable(spark, f"{folder}/holders", first_uses.schema, keys, ["nickname"])
     shared = KeyedTable(spark, f"{folder}/shared", _shared(holders.read()).schema, ["nickname"])
 
     def store(batch: DataFrame, _: int) -> None:
-        touched = holders.upsert(batch).select("nickname").distinct()
-        shared.upsert(_shared(lookup(holders.read(), touched, ["nickname"], "left_semi")))
+        touched = holders.upsert(batch).select("nickname")
+        shared.upsert(_shared(holders.matching(touched)))
 
     return StreamJob(folder, [Flow("holders", first_uses, store)], shared.read)
 
@@ -60,8 +59,8 @@ def follow_shared_nicknames(gameplay: DataFrame, since: date, folder: str) -> St
 def follow_restricted_play(gameplay: DataFrame, game_limits: DataFrame, folder: str) -> StreamJob:
     """Append an alert per player, brand and day with stakes despite a limit in the static table.
 
-    The alerts already written are the job's only memory. Whatever a replayed or re-delivered
-    batch finds there, it does not write again.
+    The alerts already written are the job's only memory. They are partitioned by day, and
+    whatever a replayed or re-delivered batch finds on its own days, it does not write again.
     """
     spark, path = gameplay.sparkSession, f"{folder}/alerts"
     limits = materialise(limits_in_force(game_limits))
@@ -71,9 +70,10 @@ def follow_restricted_play(gameplay: DataFrame, game_limits: DataFrame, folder:
         return read_so_far(spark, path, schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        found = play_despite_limits(batch, limits)
-        new = found.join(alerts(), ["gp_id", "brand_id", "play_date"], "left_anti")
-        new.write.parquet(path, mode="append")
+        found = materialise(play_despite_limits(batch, limits))
+        known = read_days(spark, path, schema, "play_date", distinct_days(found, "play_date"))
+        new = found.join(known, ["gp_id", "brand_id", "play_date"], "left_anti")
+        new.hint("rebalance", "play_date").write.parquet(path, "append", partitionBy="play_date")
 
     return StreamJob(folder, [Flow("alerts", gameplay, store)], alerts)
 

@@ -6,7 +6,7 @@ from playworth.clustering.assignment import nearest_cluster
 from playworth.clustering.points import Centres
 from playworth.clustering.value_space import FEATURES, with_features
 from playworth.operators.users import user_averages, worth_targeting
-from playworth.operators.weekly_export import clean_lines, rejected_lines
+from playworth.operators.weekly_export import UNUSED_CELLS, clean_lines, rejected_lines
 from playworth.sources.csv_files import stream_csv, write_csv
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.schemas import WEEKLY_CELLS
@@ -14,14 +14,19 @@ from playworth.streaming.job import Flow, StreamJob
 
 
 def follow_segment_scores(
-    spark: SparkSession, inbox: str, centres: Centres, min_weekly_theo: float, folder: str
+    spark: SparkSession,
+    inbox: str,
+    centres: Centres,
+    min_weekly_theo: float,
+    folder: str,
+    single_line: bool = False,
 ) -> StreamJob:
     """Keep the weekly means and ``cluster`` of every user worth targeting.
 
     A user whose mean falls below the threshold leaves the table. Lines with unreadable
     theoretical win go to ``quarantine``, in a subfolder per batch.
     """
-    cells = stream_csv(spark, inbox, WEEKLY_CELLS)
+    cells = stream_csv(spark, inbox, WEEKLY_CELLS, single_line=single_line, optional=UNUSED_CELLS)
     scores = (
         with_features(user_averages(clean_lines(cells)))
         .withColumn("cluster", nearest_cluster(FEATURES, centres))

@@ -2,8 +2,8 @@
 
 Rows that are equal in everything but ``loaded_at`` are one *record*. A copy can come at any time,
 so every record has to be remembered. That memory is as large as the play itself, and is therefore
-kept as Parquet (``arrivals``) rather than as stream state. Each batch is compared with the earlier
-arrivals of its own days, and only what it adds to the totals (``increments``) is summed up.
+kept as Parquet (``arrivals``, by day and then batch) rather than as stream state. Each batch is
+compared with the earlier arrivals of its own days alone, and adds what is new to the totals.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from playworth.functions.money import BET_TOTAL, GGR_TOTAL
 from playworth.operators.play import distinct_days
-from playworth.sources.keyed_table import KeyedTable
+from playworth.sources.running_totals import RunningTotals
 from playworth.sources.schemas import GAMEPLAY
 from playworth.sources.scratch import materialise
+from playworth.sources.warehouse import read_days, replace_partitions
 from playworth.streaming.job import Flow, StreamJob
 
 _DAY = "aggregated_at"
@@ -27,16 +28,15 @@ def follow_site_totals(deliveries: DataFrame, folder: str, grace_days: int = 1)
     A record is late if it was first loaded more than ``grace_days`` after the day of play.
     """
     dated = deliveries.where(F.isnotnull(_DAY))
-    schema = _sum(_first_sightings(_arrivals(dated, grace_days))).schema
-    totals = KeyedTable(deliveries.sparkSession, f"{folder}/totals", schema, _KEY)
+    example = _sum(_first_sightings(_arrivals(dated, grace_days)))
+    totals, path = RunningTotals(example, f"{folder}/totals", _KEY, [_DAY]), f"{folder}/arrivals"
 
     def store(batch: DataFrame, number: int) -> None:
-        arrivals = _add_batch(_arrivals(batch, grace_days), f"{folder}/arrivals", number)
-        days = distinct_days(arrivals.where(F.col("batch") == number), _DAY)
-        on_those_days = F.col(_DAY).isin([F.to_date(F.lit(day)) for day in days])
-        added = _increments(arrivals.where(on_those_days), number)
-        increments = _add_batch(added, f"{folder}/increments", number)
-        totals.upsert(_sum(increments.where(on_those_days)))
+        arrived = _arrivals(batch, grace_days).withColumn("batch", F.lit(number).cast("bigint"))
+        replace_partitions(arrived.hint("rebalance", _DAY), path, _DAY, "batch")
+        days = distinct_days(batch, _DAY)
+        arrivals = read_days(deliveries.sparkSession, path, arrived.schema, _DAY, days)
+        totals.add(_increments(arrivals, number), number)
 
     return StreamJob(folder, [Flow("totals", dated, store)], totals.read)
 
@@ -51,14 +51,6 @@ def _arrivals(rows: DataFrame, grace_days: int) -> DataFrame:
     )
 
 
-def _add_batch(rows: DataFrame, path: str, number: int) -> DataFrame:
-    """Write the partition of one ``batch``, replacing an earlier try, and return all batches."""
-    # Sorted days let later batches skip the row groups of other days.
-    rows.sortWithinPartitions(_DAY).write.parquet(f"{path}/batch={number}", mode="overwrite")
-    schema = rows.withColumn("batch", F.lit(number).cast("bigint")).schema
-    return rows.sparkSession.read.schema(schema).parquet(path)
-
-
 def _increments(arrivals: DataFrame, number: int) -> DataFrame:
     """What one batch adds to the totals."""
     is_earlier = F.col("batch") < number

@@ -1,22 +1,25 @@
 """Each streaming job gives the batch result, through restarts and a replayed micro-batch."""
 
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from playworth.config import ContactRules
 from playworth.operators.versions import HISTORIES
 from playworth.plans.load import PlayStore
 from playworth.queries import audience, extraction, streams
 from playworth.queries.standard import SAVED_CENTRES, SCOPE
-from playworth.sources.schemas import DELIVERED_GAMEPLAY, WEEKLY_COLUMNS
-from playworth.sources.warehouse import Warehouse, write_table
+from playworth.sources.schemas import CLAIMS, DELIVERED_GAMEPLAY, SENDS, WEEKLY_COLUMNS
+from playworth.sources.warehouse import Warehouse, stream_table, write_table
 from playworth.streaming import accounts, play
-from playworth.streaming.job import StreamJob
+from playworth.streaming.mailings import follow_mailing_spend
 from playworth.streaming.scores import follow_segment_scores
 from playworth.streaming.site_totals import follow_site_totals
-from tests.helpers import assert_matches_sql, read_csv_folder, rows_of, write_csv_file
+from tests.helpers import assert_matches_sql, frame, read_csv_folder, rows_of, write_csv_file
 from tests.warehouses import awkward_tables, contactable, frames, stake, write_table_file
 
 HISTORY_NAMES = [history.name for history in HISTORIES]
@@ -52,7 +55,7 @@ def stop_after_storing(job):
 
     flows = [flow._replace(store=failing(flow.store)) for flow in job.flows]
     with pytest.raises(StreamingQueryException, match="stopped"):
-        StreamJob(job.folder, flows, job.result).catch_up()
+        replace(job, flows=flows).catch_up()
 
 
 @pytest.fixture
@@ -179,6 +182,84 @@ def test_a_player_loses_and_regains_eligibility(spark, inbox, folder):
     assert listed() == [(1, True), (2, True), (3, False), (4, True)]
 
 
+def test_players_are_listed_before_any_version_arrives(spark, inbox, folder):
+    def listed(*players):
+        registered = frames(spark, {"players": contactable(*players)["players"]})["players"]
+        job = accounts.follow_eligibility(registered, inbox.histories(), folder)
+        return rows_of(job.catch_up())
+
+    assert listed(1, 2) == [(1, False), (2, False)]
+    assert listed(2, 3) == [(2, False), (3, False)]
+
+
+@pytest.fixture
+def parts_read(monkeypatch, folder):
+    """Runs a job's next batch, and gives the partitions that it opens of one of its tables."""
+    read_parquet, opened = DataFrameReader.parquet, []
+
+    def noting(reader, *paths):
+        opened.extend(map(Path, paths))
+        return read_parquet(reader, *paths)
+
+    def run(job, *tables):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", noting)
+            replace(job, result=lambda: None, prepare=None).catch_up()
+        own = [[one for one in opened if one.is_relative_to(f"{folder}/{name}")] for name in tables]
+        return [{path.name for path in paths if "changes" not in path.name} for paths in own]
+
+    return run
+
+
+@pytest.mark.parametrize("table", ["alerts", "arrivals", "totals", "holders"])
+def test_a_small_batch_of_play_opens_one_partition(spark, inbox, folder, parts_read, table):
+    limits = frames(spark, {"game_limits": [(1, "A", True, None, None, None)]})["game_limits"]
+
+    def job():
+        rows = inbox.stream("gameplay", DELIVERED_GAMEPLAY)
+        if table == "holders":
+            return play.follow_shared_nicknames(rows, SCOPE.history_start, folder)
+        if table == "alerts":
+            return play.follow_restricted_play(rows, limits, folder)
+        return follow_site_totals(rows, folder)
+
+    inbox.deliver(gameplay=[stake(f"2025-12-{day}", nickname=str(day)) for day in range(10, 22)])
+    job().catch_up()
+    inbox.deliver(gameplay=[stake("2025-12-15", nickname="20")])
+    assert [len(parts) for parts in parts_read(job(), table)] == [1]
+
+
+def test_a_small_batch_of_versions_opens_few_buckets(spark, inbox, folder, parts_read):
+    histories = contactable(*range(1, 60))
+    players = frames(spark, {"players": histories.pop("players")})["players"]
+    inbox.deliver(**histories)
+    accounts.follow_eligibility(players, inbox.histories(), folder).catch_up()
+    inbox.deliver(account_status=[(7, "A", "CLOSED", datetime(2025, 3, 1))])
+    job = accounts.follow_eligibility(players, inbox.histories(), folder)
+    index, records, verdicts = parts_read(job, "index", "records", "players")
+    assert len(index) == 1 and 1 <= len(records) <= 3 and not verdicts
+    assert rows_of(job.result().where("NOT is_eligible")) == [(7, False)]
+
+
+def test_claims_count_once_whether_they_come_before_or_after_their_sends(spark, tmp_path, folder):
+    def job(sends, claims):
+        feeds = []
+        for name, rows, schema in (("sends", sends, SENDS), ("claims", claims, CLAIMS)):
+            frame(spark, rows, **schema).write.parquet(f"{tmp_path}/{name}", mode="append")
+            feeds.append(stream_table(spark, f"{tmp_path}/{name}", schema))
+        return follow_mailing_spend(*feeds, folder)
+
+    sent = datetime(2026, 1, 5, 8)
+    sends = [(1, sent, False, 100), (2, sent, None, None), (3, sent, True, 0)]
+    first = job(sends, [(4, sent, 33)]).catch_up()
+    assert rows_of(first, "offers", "claims", "cash_paid") == [(1, 0, 0)]
+    stop_after_storing(job([(4, sent, False, 300), (5, None, False, 0)], [(1, sent, None)]))
+    assert rows_of(job(sends[:1], [(2, sent, 0), (3, sent, 9)]).catch_up()) == [
+        (sent.date(), 3, 3, 1, 400, 33, pytest.approx(66), pytest.approx(0.5)),
+        (None, 1, 0, 0, 0, 0, 0, None),
+    ]
+
+
 def test_a_running_job_drops_a_cancelled_week_and_brings_it_back(spark, inbox, folder):
     rates = frames(spark, {"game_rtp": []})["game_rtp"]
     job = play.follow_weekly_theo(inbox.stream("gameplay"), rates, folder)
@@ -208,3 +289,10 @@ def test_segment_scores_follow_the_files(spark, tmp_path, folder):
     last = job("3.csv", ("falls", "NA", "1"), ("rises", "600", "7")).catch_up()
     assert rows_of(last) == [("rises", 3, 600, 5, 3)]
     assert [line["theo_win"] for line in read_csv_folder(f"{folder}/quarantine")] == ["#VALUE!"]
+
+
+def test_scores_follow_single_line_files_without_stakes(spark, tmp_path, folder):
+    header = [name for name in WEEKLY_COLUMNS if name not in ("bet", "ggr")]
+    write_csv_file(tmp_path / "weekly" / "1.csv", header, [["", "u", *[""] * 5, "15", "1"]])
+    job = follow_segment_scores(spark, f"{tmp_path}/weekly", SAVED_CENTRES, 10, folder, True)
+    assert rows_of(job.catch_up()) == [("u", 1, 15, 1, 0)]
