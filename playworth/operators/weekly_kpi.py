@@ -23,6 +23,10 @@ _ATTRIBUTES = ("nickname", "brand_id", "site_id", "top_category")
 # A user with several players can have several rows in a week.
 WEEKLY_KEY = ("game_week", "ggpass_id", *_ATTRIBUTES)
 
+# The grains at which play can be summed up without losing anything that the extract needs.
+HISTORY_KEY = ("gp_id", "ggpass_id", "nickname", "brand_id", "site_id", "category_id")
+GAME_WEEK_KEY = ("game_week", "gp_id", "ggpass_id", "nickname", "game_type")
+
 
 def weekly_kpi(tables: Tables, scope: PlayScope, rules: ContactRules = ContactRules()) -> DataFrame:
     """Weekly stakes, revenue, theoretical win and days played in the campaign's scope.
@@ -61,6 +65,49 @@ def reachable_nicknames(gameplay: DataFrame, eligible: DataFrame, scope: PlaySco
     )
 
 
+def attributed_weeks(
+    counted: DataFrame,
+    game_rtp: DataFrame,
+    reachable: DataFrame,
+    scope: PlayScope,
+    split_by: Sequence[str] = (),
+) -> DataFrame:
+    """The extract's rows for play in scope, or totals of it, that has its week and weekdays."""
+    valued = play.with_theo(counted, game_rtp, scope.default_rtp)
+    # Summing before the player-sized join shrinks a hot player to one row per week.
+    player_weeks = play.weekly_totals(
+        valued.withColumnRenamed("nickname", "played_as"),
+        [*split_by, "ggpass_id", "gp_id", "played_as"],
+    )
+    attributed = lookup(player_weeks, reachable, ["gp_id", "played_as"], "inner")
+    totals = play.weekly_totals(attributed, [*split_by, "ggpass_id", *_ATTRIBUTES])
+    return (
+        play.with_days_played(totals.where(play.has_stake()))
+        .withColumn("cid", compact_id(F.col("ggpass_id")))
+        .select(*split_by, *WEEKLY_COLUMNS)
+    )
+
+
+def condensed_history(gameplay: DataFrame, scope: PlayScope) -> DataFrame:
+    """One row per :data:`HISTORY_KEY`, on which :func:`reachable_nicknames` works as on play."""
+    return (
+        gameplay.where(play.played_since(scope.history_start) & present("gp_id"))
+        .groupBy(*HISTORY_KEY)
+        .agg(F.max("aggregated_at").alias("aggregated_at"), F.sum("bet").alias("bet"))
+    )
+
+
+def condensed_weeks(gameplay: DataFrame, scope: PlayScope) -> DataFrame:
+    """The play in scope per :data:`GAME_WEEK_KEY`. It is not valued yet, as rates may change."""
+    counts = play.played_since(scope.kpi_start) & play.on_sites(scope.sites) & present("gp_id")
+    return (
+        play.with_week(gameplay.where(counts & play.with_provider(scope.provider)))
+        .groupBy(*GAME_WEEK_KEY)
+        .agg(*[F.sum(name).alias(name) for name in ("bet", "ggr")], F.bit_or("weekdays"))
+        .toDF(*GAME_WEEK_KEY, "bet", "ggr", "weekdays")
+    )
+
+
 def extract_reconciliation(
     tables: Tables, scope: PlayScope, rules: ContactRules = ContactRules()
 ) -> DataFrame:
@@ -123,17 +170,6 @@ def _weekly_rows(
     split_by: Sequence[str],
 ) -> DataFrame:
     in_scope = counted.where(play.played_since(scope.kpi_start) & play.on_sites(scope.sites))
-    valued = play.with_week(play.with_theo(in_scope, tables["game_rtp"], scope.default_rtp))
-    # Summing before the player-sized join shrinks a hot player to one row per week.
-    player_weeks = play.weekly_totals(
-        valued.withColumnRenamed("nickname", "played_as"),
-        [*split_by, "ggpass_id", "gp_id", "played_as"],
-    )
+    dated = play.with_week(in_scope)
     reachable = reachable_nicknames(tables["gameplay"], eligible_players(tables, rules), scope)
-    attributed = lookup(player_weeks, reachable, ["gp_id", "played_as"], "inner")
-    totals = play.weekly_totals(attributed, [*split_by, "ggpass_id", *_ATTRIBUTES])
-    return (
-        play.with_days_played(totals.where(play.has_stake()))
-        .withColumn("cid", compact_id(F.col("ggpass_id")))
-        .select(*split_by, *WEEKLY_COLUMNS)
-    )
+    return attributed_weeks(dated, tables["game_rtp"], reachable, scope, split_by)

@@ -3,32 +3,68 @@
 A stopped run leaves the previous state readable, and running again with the same input is safe.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playworth.config import ContactRules, PlayScope
+from playworth.operators import weekly_kpi
 from playworth.operators.changes import row_changes
-from playworth.operators.eligibility import Tables, relevant_versions
+from playworth.operators.eligibility import Tables, eligible_players, relevant_versions
+from playworth.operators.joins import lookup, stack
+from playworth.operators.play import latest_rtp
 from playworth.operators.versions import History, current_versions
-from playworth.operators.weekly_kpi import WEEKLY_KEY, weekly_kpi
+from playworth.sources import files
 from playworth.sources.keyed_table import KeyedTable
+from playworth.sources.running_totals import RunningTotals
 from playworth.sources.scratch import materialise
 
+_USER_WEEK = ("game_week", "ggpass_id")
+
+
+class RefreshRefused(ValueError):
+    """A refresh does not continue where the stored table stands."""
+
 
 def refresh_weekly_table(
-    tables: Tables, scope: PlayScope, folder: str, rules: ContactRules = ContactRules()
+    tables: Tables,
+    delivery: str,
+    scope: PlayScope,
+    folder: str,
+    rules: ContactRules = ContactRules(),
 ) -> tuple[KeyedTable, DataFrame]:
-    """Bring the stored weekly extract up to date. Returns it, and every key's ``change_type``.
+    """Add a delivery of play to the stored weekly extract. Returns it, and each ``change_type``.
 
-    No week can be assumed settled: one new row can change a player's profile or make a nickname
-    ambiguous, and with that every week of theirs. So the whole extract is compared.
+    ``tables`` holds the whole account tables and rates, but only the new ``gameplay``, whose unique
+    name is ``delivery``. Earlier play is never read again: what the extract needs of it is kept as
+    totals under ``_state``. Rows are worked out anew for the users' weeks that the delivery
+    touches, and for all those of a player whose eligibility, profile or nicknames changed or of a
+    game whose rate did. A delivery that was added before brings in just those other changes.
     """
-    current = weekly_kpi(tables, scope, rules)
-    table = KeyedTable(current.sparkSession, folder, current.schema, WEEKLY_KEY)
-    changes = materialise(row_changes(table.read(), current, WEEKLY_KEY))
-    change = F.col("change_type")
-    table.upsert(changes.where(change != "unchanged"), deleted=change == "deleted")
-    return table, changes
+    spark, state = tables["gameplay"].sparkSession, f"{folder}/_state"
+    with _next_delivery(spark, f"{state}/deliveries", delivery, scope) as number:
+        history, weeks, delivered = _fold_in(tables["gameplay"], number, scope, state)
+        eligible = eligible_players(tables, rules)
+        reachable = materialise(weekly_kpi.reachable_nicknames(history, eligible, scope))
+        players = _Mirror(reachable, f"{state}/reachable", ["played_as", "gp_id"])
+        rates = _Mirror(latest_rtp(tables["game_rtp"]), f"{state}/rates", ["game_code"])
+
+        games = rates.changed.select(F.col("game_code").alias("game_type"))
+        causes = (players.changed.select("gp_id"), games)
+        stale = [delivered, *(weeks.join(cause, cause.columns, "left_semi") for cause in causes)]
+        due = materialise(stack(stale).select(*_USER_WEEK).distinct())
+        counted = lookup(weeks, due, _USER_WEEK, "left_semi", null_safe=True)
+        rows = weekly_kpi.attributed_weeks(counted, tables["game_rtp"], reachable, scope)
+        extract = _Mirror(rows, folder, weekly_kpi.WEEKLY_KEY, ["game_week"], within=due)
+        # The causes go last, so that a refresh after a stop finds the same weeks stale.
+        for mirror in (extract, players, rates):
+            mirror.store()
+
+    untouched = lookup(extract.table.read(), due, _USER_WEEK, "left_anti", null_safe=True)
+    unchanged = untouched.withColumn("change_type", F.lit("unchanged"))
+    return extract.table, stack([extract.compared, unchanged])
 
 
 def merge_versions(
@@ -40,11 +76,66 @@ def merge_versions(
     more than once. Of consent, the table keeps the channel and product of the ``rules``.
     """
     key = history.key
-    arrivals = current_versions(relevant_versions(batch, history, rules), history)
+    arrivals = materialise(current_versions(relevant_versions(batch, history, rules), history))
     table = KeyedTable(batch.sparkSession, folder, arrivals.schema, [key])
-    # A small batch picks its keys out of the table by broadcast, so the table is not shuffled.
-    rivals = table.read().join(arrivals, key, "left_semi")
-    stored = rivals.select(key, history.version().alias("stored"))
+    stored = table.matching(arrivals.select(key)).select(key, history.version().alias("stored"))
     is_newer = F.isnull("stored") | (history.version() < F.col("stored"))
     table.upsert(arrivals.join(stored, key, "left").where(is_newer).drop("stored"))
     return table
+
+
+class _Mirror:
+    """Some rows compared with their stored copy, or with the part of it that matches ``within``."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        within: DataFrame | None = None,
+    ) -> None:
+        self.table = KeyedTable(rows.sparkSession, folder, rows.schema, keys, bucket_by)
+        stored = self.table.read() if within is None else self.table.matching(within)
+        self.compared = materialise(row_changes(stored, rows, keys))
+        self.changed = self.compared.where(F.col("change_type") != "unchanged")
+
+    def store(self) -> None:
+        self.table.upsert(self.changed, deleted=F.col("change_type") == "deleted")
+
+
+def _fold_in(
+    gameplay: DataFrame, number: int | None, scope: PlayScope, state: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The condensed history and weeks of all play so far, and the weeks that this play touched."""
+    new_history = weekly_kpi.condensed_history(gameplay, scope)
+    new_weeks = weekly_kpi.condensed_weeks(gameplay, scope)
+    history = RunningTotals(
+        new_history, f"{state}/history", weekly_kpi.HISTORY_KEY, ["gp_id"], {"aggregated_at": F.max}
+    )
+    weeks = RunningTotals(
+        new_weeks, f"{state}/weeks", weekly_kpi.GAME_WEEK_KEY, ["game_week"], {"weekdays": F.bit_or}
+    )
+    if number is None:
+        return history.read(), weeks.read(), new_weeks.limit(0)
+    history.add(new_history, number)
+    touched = weeks.add(new_weeks, number)
+    return history.read(), weeks.read(), touched
+
+
+@contextmanager
+def _next_delivery(
+    spark: SparkSession, folder: str, name: str, scope: PlayScope
+) -> Iterator[int | None]:
+    """The number of a delivery while it is being added; None if that was finished before."""
+    files.require_plain_name(name)
+    begun, finished = (files.child_names(spark, f"{folder}/{step}") for step in ("begun", "done"))
+    if stopped := set(begun) - set(finished) - {name}:
+        raise RefreshRefused(f"the delivery {stopped.pop()} was stopped and must be finished first")
+    if not begun:
+        files.write_json(spark, f"{folder}/scope.json", str(scope))
+    if (stored := files.read_json(spark, f"{folder}/scope.json")) != str(scope):
+        raise RefreshRefused(f"the table holds play in {stored}; another scope needs a new one")
+    files.write_bytes(spark, f"{folder}/begun/{name}", b"")
+    yield None if name in finished else len(finished)
+    files.write_bytes(spark, f"{folder}/done/{name}", b"")

@@ -6,10 +6,11 @@ from playworth.operators import audits, weekly_kpi
 from playworth.operators.eligibility import ACCOUNT_TABLES
 from playworth.operators.versions import HISTORIES
 from playworth.operators.weekly_export import audit_lines
+from playworth.plans.freeze import freeze_sources
 from playworth.queries.extraction import ASSESSED_PLAY_SQL
 from playworth.queries.segmentation import PARSED_LINES_SQL
-from playworth.queries.standard import SCOPE
-from playworth.sources.schemas import WEEKLY_COLUMNS
+from playworth.queries.standard import SCOPE, SNAPSHOT_CUTOFF
+from playworth.sources.schemas import DELIVERED_GAMEPLAY, TABLES, WEEKLY_COLUMNS
 from playworth.sources.warehouse import Warehouse
 
 
@@ -108,3 +109,29 @@ SELECT coalesce(dropped_by, if(week_bet > 0, 'kept', 'no_stake')) AS outcome, co
        count(DISTINCT gp_id) AS player_count, sum(bet)::DECIMAL(28,5) AS bet
 FROM weighed GROUP BY ALL
 """
+
+
+def snapshot_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze the eight source tables as of a cut-off, and describe every column of the copy."""
+    folder = new_folder(spark, "snapshot")
+    return freeze_sources(Warehouse(spark, data_dir), SNAPSHOT_CUTOFF, folder)
+
+
+def _column_counts_sql(table: str, time: str) -> str:
+    known = f"FROM {table} WHERE ({time} < TIMESTAMP '{SNAPSHOT_CUTOFF}') IS NOT FALSE"
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+                   count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count
+            {known}"""
+        for name in (DELIVERED_GAMEPLAY if table == "gameplay" else TABLES[table])
+    )
+
+
+SNAPSHOT_MANIFEST_SQL = " UNION ALL ".join(
+    [
+        _column_counts_sql("players", "NULL"),
+        *(_column_counts_sql(history.name, history.time) for history in HISTORIES),
+        _column_counts_sql("game_rtp", "updated_at"),
+        _column_counts_sql("gameplay", "loaded_at"),
+    ]
+)

@@ -1,6 +1,6 @@
 """The settings of the standard campaign, and the inputs that several named queries share."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,9 @@ SAVED_CENTRES = ((1.23, 1.0), (1.7, 2.0), (2.09, 3.0), (2.62, 5.0))
 # The last day of play that the standard reports cover.
 REPORT_DAY = date(2026, 2, 1)
 
+# The standard snapshot holds what was known before this moment.
+SNAPSHOT_CUTOFF = datetime(2026, 1, 5)
+
 
 def valued_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """All play with its theoretical win at the newest rates."""

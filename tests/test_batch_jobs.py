@@ -9,19 +9,19 @@ import pytest
 
 from playworth.config import Segmentation
 from playworth.operators.versions import ACCOUNT_STATUS
-from playworth.operators.weekly_kpi import weekly_kpi
-from playworth.plans import campaign, load
+from playworth.operators.weekly_kpi import EXTRACT_TABLES, weekly_kpi
+from playworth.plans import campaign, freeze, load, upkeep
 from playworth.plans.extract import run_extraction
 from playworth.plans.project import run_projection
-from playworth.plans.publish import export_holdout, publish_user_list
-from playworth.plans.upkeep import merge_versions, refresh_weekly_table
+from playworth.plans.publish import export_holdout, import_user_list, publish_user_list
+from playworth.plans.upkeep import RefreshRefused, merge_versions, refresh_weekly_table
 from playworth.queries import segmentation
 from playworth.queries.extraction import WEEKLY_KPI_SQL
 from playworth.queries.standard import CAMPAIGN, SCOPE
 from playworth.sources.schemas import COHORT, WEEKLY_COLUMNS, SchemaError
 from playworth.sources.warehouse import Warehouse
 from tests.helpers import arrow_table, duck, read_csv_folder, rows_of, write_csv_file
-from tests.warehouses import contactable, frames, stake, write_warehouse
+from tests.warehouses import awkward_tables, contactable, frames, stake, write_warehouse
 
 SMALL_CAMPAIGN = replace(CAMPAIGN, segmentation=Segmentation(max_clusters=4))
 
@@ -160,9 +160,10 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
         stake("2025-12-09", player=4, bet=0, site_id=None),
     ]
     before = frames(spark, {**contactable(1, 2, 3, 4), "game_rtp": [], "gameplay": early})
+    delivered = before | frames(spark, {"gameplay": late})
     after = before | frames(spark, {"gameplay": early + late})
-    refresh_weekly_table(before, SCOPE, str(tmp_path))
-    table, changes = refresh_weekly_table(after, SCOPE, str(tmp_path))
+    refresh_weekly_table(before, "early", SCOPE, str(tmp_path))
+    table, changes = refresh_weekly_table(delivered, "late", SCOPE, str(tmp_path))
 
     assert rows_of(changes, "ggpass_id", "site_id", "change_type") == [
         ("u-1", "SITE01", "unchanged"),
@@ -172,11 +173,74 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
         ("u-4", None, "inserted"),
     ]
     assert spark.read.parquet(f"{tmp_path}/*-changes").count() == 4
-    _, again = refresh_weekly_table(after, SCOPE, str(tmp_path))
+    _, again = refresh_weekly_table(delivered, "late", SCOPE, str(tmp_path))
     assert rows_of(again, "change_type") == [("unchanged",)] * 3
     assert rows_of(table.read()) == rows_of(weekly_kpi(after, SCOPE))
 
 
+def test_refreshes_follow_new_rates_and_accounts_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    old, new, folder = awkward_tables(seed=2), awkward_tables(seed=1), str(tmp_path)
+    first = frames(spark, old | {"gameplay": new["gameplay"][40:]})
+    second = frames(spark, new | {"gameplay": new["gameplay"][:40]})
+    refresh_weekly_table(first, "first", SCOPE, folder)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(upkeep, "eligible_players", stop)
+        refresh_weekly_table(second, "second", SCOPE, folder)
+    with pytest.raises(RefreshRefused, match="second was stopped"):
+        refresh_weekly_table(second, "third", SCOPE, folder)
+    with pytest.raises(RefreshRefused, match="another scope"):
+        refresh_weekly_table(second, "second", replace(SCOPE, provider="STUDIO_B"), folder)
+
+    table, _ = refresh_weekly_table(second, "second", SCOPE, folder)
+    assert rows_of(table.read()) == rows_of(weekly_kpi(frames(spark, new), SCOPE))
+
+
+def test_a_spreadsheet_list_is_priced_and_its_bad_rows_are_set_aside(spark, tmp_path):
+    header = ["GGPASS_ID", "Cluster", "AVG_WEEKLY_THEO_WIN", "AVG_WEEKLY_DAYS_PLAYED"]
+    # The users and the broken cells are made up for the test.
+    lines = [
+        ["007", 1, "1,234.56", "2.00"],
+        ["007", 1, "-34.56", "1.00"],
+        ["a", 1, "1,5", ""],
+        ["", 1, "9,000.00", "1.00"],
+        ["b", 2, "0.01", "1.00"],
+    ]
+    upload = write_csv_file(tmp_path / "upload.csv", header, lines)
+    table, quarantine = f"{tmp_path}/table", f"{tmp_path}/set_aside"
+    import_user_list(spark, upload, table, quarantine)
+    assert rows_of(import_user_list(spark, upload, table, quarantine, single_line=True)) == [
+        (2, "007", 1, 1234.56, 2, 60, "loaded"),
+        (3, "007", 1, -34.56, 1, 60, "loaded"),
+        (4, "a", 1, None, None, None, "unreadable"),
+        (5, None, 1, 9000, 1, None, "incomplete"),
+        (6, "b", 2, 0.01, 1, 10, "loaded"),
+    ]
+    set_aside = {row["avg_weekly_theo_win"]: row["reason"] for row in read_csv_folder(quarantine)}
+    assert set_aside == {"1,5": "unreadable", "9,000.00": "incomplete"}
+    assert run_projection(spark, table, "list", f"{tmp_path}/roi").first().num_targeted_players == 2
+
+
+def test_a_snapshot_is_whole_or_absent_and_serves_the_extraction(spark, tmp_path, monkeypatch):
+    cutoff, folder = datetime(2026, 1, 5), tmp_path / "snapshot"
+    play = [stake(loaded_at=time) for time in (None, datetime(2026, 1, 4), cutoff)]
+    root = write_warehouse(tmp_path / "live", {**contactable(1), "gameplay": play})
+    rates = "SELECT 'game0' game_code, 0.900000 GAME_RTP, timestamp(NULL) updated_at, 1 extra"
+    spark.sql(rates).write.parquet(f"{tmp_path}/rates")
+    warehouse = Warehouse(spark, root, {"game_rtp": f"{tmp_path}/rates"})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(freeze.files, "rename", stop)
+        freeze.freeze_sources(warehouse, cutoff, str(folder))
+    assert not list(folder.iterdir())
+
+    assert freeze.freeze_sources(warehouse, cutoff, str(folder)).count() == 44
+    assert spark.read.parquet(f"{folder}/game_rtp.parquet").dtypes == spark.sql(rates).dtypes
+    weekly = weekly_kpi(Warehouse(spark, str(folder)).tables(EXTRACT_TABLES), SCOPE)
+    assert rows_of(weekly, "bet", "theo_win") == [(200, 20)]
+    for taken in (str(folder), f"{tmp_path}/rates/inside"):
+        with pytest.raises(FileExistsError):
+            freeze.freeze_sources(warehouse, cutoff, taken)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_versions_merge_to_the_same_state_in_any_order(spark, tmp_path, order):
     old, new = datetime(2025, 1, 1), datetime(2025, 2, 1)
