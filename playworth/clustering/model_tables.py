@@ -15,7 +15,6 @@ from playworth.clustering.fitting import (
     Fit,
     MeanStep,
     cluster_totals,
-    final_centres,
     fit_models,
     labelling_centres,
 )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playworth.clustering.assignment import nearest_cluster
-from playworth.clustering.fitting import fit_models
-from playworth.clustering.points import Centres, held_points
+from playworth.clustering.fitting import Fit, fit_models
+from playworth.clustering.points import Centres, Points, held_points
 from playworth.clustering.seeding import draw_centres
 from playworth.clustering.selection import cost_curve
 from playworth.clustering.value_space import FEATURES, with_features
@@ -31,20 +31,20 @@ class Segments(NamedTuple):
     users: DataFrame
     chosen_k: int
     centres: Centres
+    converged: bool
 
 
 def segment_users(users: DataFrame, settings: Segmentation = Segmentation()) -> Segments:
-    """Cluster users by value and frequency, with k at the elbow, and give each cluster a bonus.
+    """Cluster users by value and frequency, with k given or at the elbow, and price each cluster.
 
     Non-empty clusters are numbered from 1 by ascending mean value, so there can be fewer than k.
-    ``users`` is read several times and should be materialised.
+    Fewer users than a given k form one cluster without a centre. ``users`` is read several times
+    and should be materialised.
     """
     located = with_features(users)
     with held_points(located, FEATURES) as points:
-        curve = cost_curve(points, settings.max_clusters, settings.seed, settings.max_iterations)
-    chosen = next(point for point in curve if point.is_chosen)
-    fitted = chosen.fit.assigned_by
-    labelled = located.withColumn("cluster", _label(FEATURES, fitted))
+        k, fit = _chosen_fit(points, settings)
+    labelled = located.withColumn("cluster", _label(FEATURES, fit.assigned_by))
 
     # There are at most k prices, so they can be put into the plan as constants.
     prices = rank_clusters(labelled, settings.offer).orderBy("cluster_rank").collect()
@@ -57,7 +57,8 @@ def segment_users(users: DataFrame, settings: Segmentation = Segmentation()) ->
         F.get(bonuses, rank - 1).alias("cb_amount"),
         *users.drop("ggpass_id").columns,
     )
-    return Segments(priced, chosen.k, tuple(fitted[row.cluster] for row in prices))
+    centres = tuple(fit.centres[row.cluster] for row in prices if fit.centres)
+    return Segments(priced, k, centres, fit.converged)
 
 
 def category_mix_segments(gameplay: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -148,5 +149,15 @@ def segment_migration(user_weeks: DataFrame, centres: Centres, min_weekly_theo:
     return counts.withColumn("observed", observed).where("observed").drop("observed")
 
 
+def _chosen_fit(points: Points, settings: Segmentation) -> tuple[int, Fit]:
+    k, seed, iterations = settings.clusters, settings.seed, settings.max_iterations
+    if k is None:
+        curve = cost_curve(points, settings.max_clusters, seed, iterations)
+        return next((point.k, point.fit) for point in curve if point.is_chosen)
+    if points.count < k:
+        return k, Fit((), ())
+    return k, fit_models(points, draw_centres(points, k, [seed]), max_iterations=iterations)[seed]
+
+
 def _label(features: Sequence[str], centres: Centres) -> Column:
     return nearest_cluster(features, centres) if centres else F.lit(0)

@@ -60,19 +60,25 @@ class OfferPolicy:
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Who is worth targeting, how they are clustered and how the clusters are priced."""
+    """Who is worth targeting, how they are clustered and how the clusters are priced.
+
+    Unless ``clusters`` fixes their number, it is chosen at the elbow, up to ``max_clusters``.
+    """
 
     min_weekly_theo: float = 10.0
     max_clusters: int = 15
     max_iterations: int = 100
     seed: int = 100
     offer: OfferPolicy = OfferPolicy()
+    clusters: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_weekly_theo <= -1:
             raise ValueError("min_weekly_theo must exceed -1, as value is clustered on a log scale")
         if self.max_clusters < 1 or self.max_iterations < 1:
             raise ValueError("max_clusters and max_iterations must be at least 1")
+        if self.clusters is not None and self.clusters < 1:
+            raise ValueError("clusters must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,19 @@
 """Stage two: from the weekly CSV export to a user list with clusters and bonuses."""
 
 import logging
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playworth.clustering.model_store import ModelStore, Tier
 from playworth.clustering.points import Centres
 from playworth.clustering.segments import segment_users
 from playworth.config import Segmentation
-from playworth.operators.offers import cluster_summary
+from playworth.operators.offers import DAYS, THEO, cluster_summary
 from playworth.operators.users import user_features
-from playworth.operators.weekly_export import clean_lines, rejected_lines
+from playworth.operators.weekly_export import UNUSED_CELLS, clean_lines, rejected_lines
 from playworth.session import concurrently
 from playworth.sources import files
 from playworth.sources.csv_files import read_csv, write_csv, write_report_csv
@@ -34,6 +37,7 @@ class SegmentationResult(NamedTuple):
     chosen_k: int
     bonuses: dict[int, int]
     centres: Centres
+    converged: bool
 
 
 def load_weekly_csv(
@@ -43,13 +47,13 @@ def load_weekly_csv(
     strict: bool = False,
     single_line: bool = False,
 ) -> DataFrame:
-    """The cleaned lines of a weekly CSV file or folder, with or without a ``line_no`` column.
+    """The cleaned lines of a weekly CSV, which needs no line numbers, stakes or revenue.
 
     Lines with unreadable theoretical win go to the quarantine as they are, where they can be
     corrected and handed in again. If ``strict``, any such line then stops the job.
     """
     files.require_apart(spark, path, quarantine_folder)
-    cells = read_csv(spark, path, WEEKLY_EXPORT, position="line_no", single_line=single_line)
+    cells = read_csv(spark, path, WEEKLY_EXPORT, "line_no", single_line, optional=UNUSED_CELLS)
     rejected = rejected_lines(cells)
     write_csv(rejected, quarantine_folder)
     if strict and (line := rejected.orderBy("line_no").first()):
@@ -75,7 +79,7 @@ def segment_audience(
     audience: DataFrame, users_folder: str, summary_folder: str, settings: Segmentation
 ) -> SegmentationResult:
     """Cluster and price a selected audience, and replace the two CSV outputs."""
-    users, chosen_k, centres = segment_users(audience, settings)
+    users, chosen_k, centres, converged = segment_users(audience, settings)
     summary, _ = concurrently(
         audience.sparkSession,
         lambda: materialise(cluster_summary(users)),
@@ -86,8 +90,9 @@ def segment_audience(
     clusters = sorted(summary.select("cluster", "cb_amount", "user_count").collect())
     bonuses = {row.cluster: row.cb_amount for row in clusters}
     audience_size = sum(row.user_count for row in clusters)
-    log.info("%d users, elbow at k=%d, bonuses %s", audience_size, chosen_k, bonuses)
-    return SegmentationResult(users, summary, audience_size, chosen_k, bonuses, centres)
+    choice = "given" if settings.clusters else "elbow at"
+    log.info("%d users, %s k=%d, bonuses %s", audience_size, choice, chosen_k, bonuses)
+    return SegmentationResult(users, summary, audience_size, chosen_k, bonuses, centres, converged)
 
 
 def run_segmentation(
@@ -106,3 +111,37 @@ def run_segmentation(
     lines = load_weekly_csv(spark, input_path, quarantine_folder, strict, single_line)
     audience = select_audience(lines, settings.min_weekly_theo)
     return segment_audience(audience, users_folder, summary_folder, settings)
+
+
+def save_segments(result: SegmentationResult, store: ModelStore, day: date) -> None:
+    """Keep a segmentation's centres and bonuses as the model of a day."""
+    sizes = dict(result.summary.select("cluster", "user_count").collect())
+    tiers = [
+        Tier(cluster, *centre, sizes[cluster], None, result.bonuses[cluster])
+        for cluster, centre in enumerate(result.centres, 1)
+    ]
+    store.save(day, tiers)
+
+
+def price_tiers(
+    spark: SparkSession,
+    input_path: str,
+    folder: str,
+    settings: Segmentation,
+    model_name: str,
+    model_date: date,
+) -> DataFrame:
+    """Run the stage into one folder, keep its model in ``models`` there, and list each user's tier.
+
+    A user comes with the two averages, the tier's bonus and centre, and whether the fit converged.
+    """
+    files.require_apart(spark, input_path, folder)
+    store = ModelStore(spark, f"{folder}/models", model_name)
+    result = run_segmentation(spark, input_path, f"{folder}/users", f"{folder}/summary", settings)
+    save_segments(result, store, model_date)
+    centre = ("centre_log_theo", "centre_days")
+    return (
+        result.users.join(store.read([model_date]).select("cluster", *centre), "cluster", "left")
+        .select("ggpass_id", "cluster", "cb_amount", THEO, DAYS, *centre)
+        .withColumn("converged", F.lit(result.converged))
+    )

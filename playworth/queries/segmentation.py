@@ -1,14 +1,25 @@
 """From the weekly export to users and segments, and the whole campaign in one run."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playworth.clustering import segments
+from playworth.clustering.model_store import ModelStore
 from playworth.operators.weekly_export import clean_lines
 from playworth.plans import campaign
+from playworth.plans.refit import refit_weekly
 from playworth.plans.segment import segment_audience, select_audience
 from playworth.queries.clusters import NEAREST_SAVED_CENTRE
 from playworth.queries.extraction import WEEKLY_USER_THEO_SQL, weekly_user_theo
-from playworth.queries.standard import CAMPAIGN, MIN_WEEKLY_THEO, SAVED_CENTRES, SEED
+from playworth.queries.standard import (
+    CAMPAIGN,
+    MIN_WEEKLY_THEO,
+    REPORT_DAY,
+    SAVED_CENTRES,
+    SEED,
+    valued_play,
+)
 from playworth.sources.scratch import new_folder
 from playworth.sources.warehouse import Warehouse
 
@@ -72,6 +83,14 @@ def plan_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved segments retrained every Monday of the campaign, each from the one before."""
+    store = ModelStore(spark, new_folder(spark, "models"), "weekly")
+    days = CAMPAIGN.scope.kpi_start, REPORT_DAY + timedelta(days=1)
+    play = valued_play(spark, data_dir)
+    return refit_weekly(play, store, *days, SAVED_CENTRES, CAMPAIGN.segmentation)
+
+
 def category_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters of users by how they spread their stakes over the game categories."""
     gameplay = Warehouse(spark, data_dir).table("gameplay")
