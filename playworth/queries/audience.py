@@ -5,8 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playworth.config import ContactRules
-from playworth.operators import consent, eligibility
+from playworth.operators import consent, eligibility, eligibility_history
 from playworth.operators.eligibility import ACCOUNT_TABLES, Tables
+from playworth.operators.versions import CONSENT, HISTORIES, History
 from playworth.plans.publish import export_suppression_list
 from playworth.sources.scratch import new_folder
 from playworth.sources.warehouse import Warehouse, write_table
@@ -174,6 +175,54 @@ UNION ALL SELECT gp_id, 'removed' FROM earlier ANTI JOIN today USING (gp_id)
 """
 
 
+def eligibility_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each player could be contacted and what ended it, as evidence for any past mailing."""
+    periods = eligibility_history.eligibility_periods(_account_tables(spark, data_dir))
+    return write_table(periods, new_folder(spark, "eligibility-periods"))
+
+
+def _in_force_sql(history: History) -> str:
+    """Joins the version of a history that holds for a registration at its ``instant``."""
+    scope = "channel_type = 'Email' AND product_type = 'Casino'" if history is CONSENT else "true"
+    return f"""
+    ASOF LEFT JOIN (
+        SELECT DISTINCT ON (key, since) *, {history.key} AS key, {history.brand} AS brand,
+               coalesce(epoch_us({history.time}), -(1::BIGINT << 62)) AS since
+        FROM {history.name} WHERE {scope} ORDER BY brand, {", ".join(history.values)}
+    ) {history.name} ON {history.name}.key = p.{history.link} AND instant >= {history.name}.since"""
+
+
+_INSTANTS = " UNION ".join(
+    f"""SELECT gpid, {history.time} AS moment FROM players
+        JOIN {history.name} h ON h.{history.key} = {history.link}"""
+    for history in HISTORIES
+)
+ELIGIBILITY_PERIODS_SQL = f"""
+WITH assessed AS (
+    SELECT gpid, moment, instant,
+           [(consent.brand = p.brandid AND is_marketing_consent) IS TRUE,
+            (game_limits.brand = p.brandid AND (casino OR slot OR livedealer)) IS NOT TRUE,
+            (accounts.brand = p.brandid AND is_self_excluded) IS NOT TRUE,
+            (accounts.brand = p.brandid AND NOT is_promotion_enabled) IS NOT TRUE,
+            (account_status.brand = p.brandid AND status = 'ACTIVE') IS TRUE,
+            (wallets.brand = p.brandid AND is_active) IS TRUE] AS passed
+    FROM (SELECT *, coalesce(epoch_us(moment), -(1::BIGINT << 62)) AS instant
+          FROM players JOIN ({_INSTANTS}) USING (gpid)) p
+    {"".join(map(_in_force_sql, HISTORIES))}
+), turns AS (
+    SELECT gpid, moment, instant, bool_or(list_bool_and(passed)) AS eligible,
+           list(passed) AS results
+    FROM assessed GROUP BY gpid, moment, instant
+    QUALIFY eligible <> lag(eligible, 1, false) OVER (PARTITION BY gpid ORDER BY instant)
+)
+SELECT gpid AS gp_id, moment AS valid_from, lead(moment) OVER later AS valid_to,
+       lead(array_to_string([name FOR name, place IN {_TEST_NAMES}
+                             IF NOT list_bool_and([one[place] FOR one IN results])], ','))
+           OVER later AS ended_by
+FROM turns WINDOW later AS (PARTITION BY gpid ORDER BY instant) QUALIFY eligible
+"""
+
+
 def consent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of the periods in which each player was opted in or out."""
     periods = consent.consent_periods(Warehouse(spark, data_dir).table("consent"))

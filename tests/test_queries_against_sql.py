@@ -27,6 +27,7 @@ STATED_IN_SQL = {
     audience.suppression_list: audience.SUPPRESSION_LIST_SQL,
     audience.restriction_leaks: audience.RESTRICTION_LEAKS_SQL,
     audience.audience_changes: audience.AUDIENCE_CHANGES_SQL,
+    audience.eligibility_periods: audience.ELIGIBILITY_PERIODS_SQL,
     audience.consent_periods: audience.CONSENT_PERIODS_SQL,
     audience.daily_consent_reach: audience.DAILY_CONSENT_REACH_SQL,
     compliance.play_while_self_excluded: compliance.PLAY_WHILE_SELF_EXCLUDED_SQL,
@@ -37,6 +38,7 @@ STATED_IN_SQL = {
     audits.source_key_audit: audits.SOURCE_KEY_AUDIT_SQL,
     audits.version_conflicts: audits.VERSION_CONFLICTS_SQL,
     audits.extract_reconciliation: audits.EXTRACT_RECONCILIATION_SQL,
+    audits.snapshot_sources: audits.SNAPSHOT_MANIFEST_SQL,
     clusters.assign_clusters: clusters.ASSIGN_CLUSTERS_SQL,
     clusters.update_centres: clusters.CENTRE_DRIFT_SQL,
     clusters.fit_kmedians: clusters.FIT_KMEDIANS_SQL,
