@@ -4,28 +4,46 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from playworth.cli import batch_jobs, model_jobs, stream_jobs
+from pyspark.sql import SparkSession
+
+from playworth.cli import batch_jobs, model_jobs, options, stream_jobs
 from playworth.plans.segment import UnreadableExport
+from playworth.plans.upkeep import RefreshRefused
 from playworth.session import job_session
 from playworth.sources.schemas import SchemaError
+from playworth.sources.warehouse import require_inputs_safe
 
 COMMANDS = batch_jobs.COMMANDS | stream_jobs.COMMANDS | model_jobs.COMMANDS
 
+_REFUSALS = (SchemaError, UnreadableExport, RefreshRefused, FileExistsError, FileNotFoundError)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, then start Spark and run the job."""
     parser = argparse.ArgumentParser("playworth", description="Plan bonus campaigns on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, (run, options) in COMMANDS.items():
+    for name, (run, flags) in COMMANDS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for flag, settings in options.items():
+        for flag, settings in flags.items():
             job.add_argument(flag, **settings)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playworth").setLevel(logging.INFO)
     run, _ = COMMANDS[args.job]
+    spark = job_session(args.job)
     try:
-        run(job_session(args.job), args)
-    except (SchemaError, UnreadableExport, FileExistsError) as refusal:
+        _protect_inputs(spark, args)
+        run(spark, args)
+    except _REFUSALS as refusal:
         parser.exit(1, f"playworth {args.job}: {refusal}\n")
+
+
+def _protect_inputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refuse any command whose output is, holds or lies inside one of its inputs."""
+    given = vars(args).values()
+    inputs = [value for value in given if isinstance(value, options.Source)]
+    if "source" in args:
+        inputs += options.warehouse(spark, args).all_locations()
+    outputs = [value for value in given if isinstance(value, options.Target)]
+    require_inputs_safe(spark, inputs, outputs)

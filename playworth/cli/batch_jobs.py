@@ -1,6 +1,7 @@
 """The subcommands of the batch jobs."""
 
 from argparse import Namespace
+from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.sql import SparkSession
@@ -12,22 +13,36 @@ from playworth.cli.options import (
     RULES,
     TABLE_OUTPUT,
     WAREHOUSE,
+    Target,
     optional,
     required,
+    source,
     switch,
+    target,
 )
 from playworth.cli.registry import Commands
-from playworth.clustering.value_space import label_users, load_centres, save_centres
+from playworth.clustering.model_store import ModelStore
+from playworth.clustering.value_space import label_users, save_centres
 from playworth.config import Campaign
+from playworth.operators.eligibility import ACCOUNT_TABLES
 from playworth.operators.versions import HISTORIES
-from playworth.operators.weekly_kpi import EXTRACT_TABLES
-from playworth.plans import campaign, extract, load, project, publish, segment, upkeep
+from playworth.plans import campaign, extract, freeze, load, project, publish, segment, upkeep
 from playworth.queries.catalog import named_queries
 from playworth.sources import schemas
 from playworth.sources.keyed_table import KeyedTable
-from playworth.sources.warehouse import Warehouse, read_table, write_table
+from playworth.sources.warehouse import Warehouse, read_table, require_inputs_safe, write_table
 
 _HISTORIES = {history.name: history for history in HISTORIES}
+_UPLOAD = {
+    "--input": source("the user list as a CSV file or folder"),
+    "--cohort": target("the campaign table's Parquet path, or table:<name>"),
+    "--quarantine": target("folder for the rows that are set aside"),
+    **options.SINGLE_LINE,
+}
+_DELIVERY = {
+    "--delivery": source("Parquet path of the delivered play, or table:<name>"),
+    "--name": required("unique name of the delivery"),
+}
 
 COMMANDS = Commands()
 
@@ -44,28 +59,31 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
         segmentation=options.segmentation(args),
         assumptions=options.assumptions(args),
     )
-    report = campaign.plan_campaign(Warehouse(spark, args.warehouse), settings, args.output)
+    report = campaign.plan_campaign(options.warehouse(spark, args), settings, args.output)
     report.show(vertical=True, truncate=False)
 
 
 @COMMANDS.add("extract", WAREHOUSE, OUTPUT, options.SCOPE, RULES)
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Export the weekly figures of the players who may be contacted."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     extract.run_extraction(warehouse, options.scope(args), args.output, options.rules(args))
 
 
 @COMMANDS.add(
     "segment",
     {
-        "--input": required("the weekly CSV file or folder"),
-        "--users": required("output folder of the user list"),
-        "--summary": required("output folder of the cluster summary"),
-        "--quarantine": {"help": "folder for unreadable lines (default beside the user list)"},
-        "--centres": {"help": "JSON file in which to save the clusters' centres"},
+        "--input": source("the weekly CSV file or folder"),
+        "--users": target("output folder of the user list"),
+        "--summary": target("output folder of the cluster summary"),
+        "--quarantine": {"type": Target, "help": "for unreadable lines, if not beside --users"},
+        "--centres": {"type": Target, "help": "JSON file in which to save the clusters' centres"},
+        "--models": {"type": Target, "help": "table in which to save centres and bonuses"},
+        "--model-name": optional("name of that model", "segments"),
+        "--model-date": {"type": date.fromisoformat, "help": "date of that model (default today)"},
         "--strict": switch("stop if any theoretical win is unreadable"),
-        "--single-line": switch("no cell holds a line break, so large files can be split"),
     },
+    options.SINGLE_LINE,
     options.SEGMENTATION,
 )
 def _segment(spark: SparkSession, args: Namespace) -> None:
@@ -82,25 +100,32 @@ def _segment(spark: SparkSession, args: Namespace) -> None:
     )
     if args.centres:
         save_centres(spark, args.centres, result.centres)
+    if args.models:
+        store = ModelStore(spark, args.models, args.model_name)
+        segment.save_segments(result, store, args.model_date or date.today())
 
 
 @COMMANDS.add("label", options.COHORT, CENTRES, TABLE_OUTPUT, options.THRESHOLD)
 def _label(spark: SparkSession, args: Namespace) -> None:
     """Put the users of a list into the clusters of saved centres, without fitting again."""
     users = read_table(spark, args.cohort, schemas.COHORT)
-    centres = load_centres(spark, args.centres)
+    centres = options.centres(spark, args)
     write_table(label_users(users, centres, args.min_weekly_theo), args.output)
 
 
-@COMMANDS.add(
-    "publish",
-    {"--input": required("the user list as a CSV file or folder")},
-    options.COHORT,
-    {"--quarantine": required("folder for rows without a user and for repeated users")},
-)
+@COMMANDS.add("publish", _UPLOAD)
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Load a CSV user list into the campaign table."""
-    publish.publish_user_list(spark, args.input, args.cohort, args.quarantine)
+    """Load a CSV user list into the campaign table, with one row per user."""
+    publish.publish_user_list(spark, args.input, args.cohort, args.quarantine, args.single_line)
+
+
+@COMMANDS.add("import", _UPLOAD, options.OFFER)
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Load a spreadsheet's user list into the campaign table, restoring its bonuses."""
+    rows = publish.import_user_list(
+        spark, args.input, args.cohort, args.quarantine, options.offer(args), args.single_line
+    )
+    rows.groupBy("outcome").count().show()
 
 
 @COMMANDS.add("project", options.COHORT, OUTPUT, options.ASSUMPTIONS)
@@ -114,7 +139,7 @@ def _project(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("suppress", WAREHOUSE, OUTPUT, RULES)
 def _suppress(spark: SparkSession, args: Namespace) -> None:
     """Export the do-not-contact list."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     publish.export_suppression_list(warehouse, args.output, options.rules(args))
 
 
@@ -132,25 +157,30 @@ def _holdout(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    "load",
-    {
-        "--delivery": required("Parquet path of the delivered play"),
-        "--name": required("unique name of the delivery"),
-        "--warehouse": required("folder that holds gameplay.parquet"),
-    },
+    "freeze",
+    WAREHOUSE,
+    {"--cutoff": required("first moment that is left out", type=datetime.fromisoformat)},
+    OUTPUT,
 )
+def _freeze(spark: SparkSession, args: Namespace) -> None:
+    """Copy the source tables as they stood at a moment to a new warehouse folder."""
+    freeze.freeze_sources(options.warehouse(spark, args), args.cutoff, args.output).show()
+
+
+@COMMANDS.add("load", _DELIVERY, {"--warehouse": target("folder that holds gameplay.parquet")})
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery of raw play to the fact table, once."""
     delivery = read_table(spark, args.delivery, schemas.DELIVERED_GAMEPLAY)
     load.PlayStore(spark, args.warehouse).load(delivery, args.name)
 
 
-@COMMANDS.add("refresh", WAREHOUSE, OUTPUT, options.SCOPE, RULES)
+@COMMANDS.add("refresh", _DELIVERY, WAREHOUSE, OUTPUT, options.SCOPE, RULES)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring a stored weekly table up to date."""
-    tables = Warehouse(spark, args.warehouse).tables(EXTRACT_TABLES)
+    """Bring a stored weekly table up to date with a delivery of play."""
+    tables = options.warehouse(spark, args).tables([*ACCOUNT_TABLES, "game_rtp"])
+    tables["gameplay"] = read_table(spark, args.delivery, schemas.GAMEPLAY)
     scope, rules = options.scope(args), options.rules(args)
-    _, changes = upkeep.refresh_weekly_table(tables, scope, args.output, rules)
+    _, changes = upkeep.refresh_weekly_table(tables, args.name, scope, args.output, rules)
     changes.groupBy("change_type").count().show()
 
 
@@ -158,7 +188,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     "merge",
     {
         "--history": required("the kind of versions", choices=list(_HISTORIES)),
-        "--batch": required("Parquet path of the new versions"),
+        "--batch": source("Parquet path of the new versions"),
     },
     OUTPUT,
 )
@@ -169,7 +199,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    "snapshot", {"--table": required("folder of a table that a job keeps current")}, TABLE_OUTPUT
+    "snapshot", {"--table": source("folder of a table that a job keeps current")}, TABLE_OUTPUT
 )
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the current rows of a refreshed, merged or streamed table to a plain one."""
@@ -179,9 +209,10 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     "query",
     {"name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"}},
-    WAREHOUSE,
+    {"--warehouse": required("folder of <table>.parquet inputs, or table:<database>")},
     TABLE_OUTPUT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query with the standard campaign's settings."""
+    require_inputs_safe(spark, Warehouse(spark, args.warehouse).all_locations(), [args.output])
     write_table(named_queries()[args.name](spark, args.warehouse), args.output).show()

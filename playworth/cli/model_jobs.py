@@ -1,22 +1,24 @@
 """The subcommands that train and apply the learned models."""
 
 from argparse import Namespace
-from datetime import date
 
 from pyspark.sql import SparkSession
 
 from playworth.cli import options
-from playworth.cli.options import OUTPUT, TABLE_OUTPUT, WAREHOUSE, Options, optional, required
+from playworth.cli.options import OUTPUT, TABLE_OUTPUT, WAREHOUSE, Options, day, optional, source
 from playworth.cli.registry import Commands
+from playworth.clustering.model_store import ModelStore
+from playworth.clustering.value_space import load_centres
+from playworth.config import Segmentation
 from playworth.models import redemption
 from playworth.models.scorecard import Scorecard
+from playworth.operators.play import with_theo
 from playworth.plans import learn
+from playworth.plans.refit import refit_weekly
 from playworth.sources import schemas
-from playworth.sources.warehouse import Warehouse, read_table, write_table
+from playworth.sources.warehouse import read_table, write_table
 
-_AS_OF: Options = {
-    "--as-of": required("first day that the model must not learn from", type=date.fromisoformat)
-}
+_AS_OF: Options = {"--as-of": day("first day that the model must not learn from")}
 _HORIZON: Options = {"--horizon-days": optional("length of the predicted period", 28)}
 
 COMMANDS = Commands()
@@ -25,15 +27,15 @@ COMMANDS = Commands()
 @COMMANDS.add("learn-redemption", WAREHOUSE, _AS_OF, OUTPUT)
 def _learn_redemption(spark: SparkSession, args: Namespace) -> None:
     """Learn how likely offers are to be redeemed, and score the later ones."""
-    scored = learn.run_redemption_model(Warehouse(spark, args.warehouse), args.as_of, args.output)
+    scored = learn.run_redemption_model(options.warehouse(spark, args), args.as_of, args.output)
     write_table(scored, f"{args.output}/predictions")
 
 
 @COMMANDS.add(
     "score-offers",
     {
-        "--model": required("file of a saved redemption model"),
-        "--offers": required("the offers' Parquet path, or table:<name>"),
+        "--model": source("file of a saved redemption model"),
+        "--offers": source("the offers' Parquet path, or table:<name>"),
     },
     WAREHOUSE,
     TABLE_OUTPUT,
@@ -41,7 +43,7 @@ def _learn_redemption(spark: SparkSession, args: Namespace) -> None:
 def _score_offers(spark: SparkSession, args: Namespace) -> None:
     """Estimate how likely the offers of a mailing are to be redeemed."""
     offers = read_table(spark, args.offers, schemas.BONUS_OFFERS)
-    gameplay = Warehouse(spark, args.warehouse).table("gameplay")
+    gameplay = options.warehouse(spark, args).table("gameplay")
     described = redemption.describe_offers(offers, gameplay)
     write_table(redemption.score_offers(described, Scorecard.load(spark, args.model)), args.output)
 
@@ -49,7 +51,7 @@ def _score_offers(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("predict-lapse", WAREHOUSE, _AS_OF, _HORIZON, OUTPUT)
 def _predict_lapse(spark: SparkSession, args: Namespace) -> None:
     """Estimate which active users are about to stop playing."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     scored = learn.run_lapse_model(warehouse, args.as_of, args.horizon_days, args.output)
     write_table(scored, f"{args.output}/predictions")
 
@@ -57,7 +59,7 @@ def _predict_lapse(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("predict-value", WAREHOUSE, _AS_OF, _HORIZON, OUTPUT, options.RTP)
 def _predict_value(spark: SparkSession, args: Namespace) -> None:
     """Forecast each active user's theoretical win."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     scored = learn.run_value_forecast(
         warehouse, args.as_of, args.horizon_days, args.output, args.default_rtp
     )
@@ -67,6 +69,33 @@ def _predict_value(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("recommend-offers", WAREHOUSE, _AS_OF, OUTPUT, options.RTP)
 def _recommend_offers(spark: SparkSession, args: Namespace) -> None:
     """Choose for each active user the bonus that is expected to bring most after its cost."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     advice = learn.run_uplift_model(warehouse, args.as_of, args.output, args.default_rtp)
     write_table(advice, f"{args.output}/predictions")
+
+
+@COMMANDS.add(
+    "refit",
+    WAREHOUSE,
+    {
+        "--models": options.target("the table of models"),
+        "--model-name": options.required("name under which the models are kept"),
+        "--first-day": day("first day of the range whose Mondays get a model"),
+        "--last-day": day("last day of that range"),
+        "--first-centres": source("JSON file of the start to use without an earlier model"),
+    },
+    options.THRESHOLD,
+    options.OFFER,
+    options.RTP,
+)
+def _refit(spark: SparkSession, args: Namespace) -> None:
+    """Retrain the segments for every Monday from the model before, resuming a stopped run."""
+    tables = options.warehouse(spark, args).tables(["gameplay", "game_rtp"])
+    refit_weekly(
+        with_theo(**tables, default_rtp=args.default_rtp),
+        ModelStore(spark, args.models, args.model_name),
+        args.first_day,
+        args.last_day,
+        load_centres(spark, args.first_centres),
+        Segmentation(args.min_weekly_theo, offer=options.offer(args)),
+    ).show()

@@ -5,6 +5,11 @@ from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from playworth.clustering.model_store import ModelStore
+from playworth.clustering.points import Centres
+from playworth.clustering.value_space import load_centres
 from playworth.config import (
     DEFAULT_RTP,
     Assumptions,
@@ -13,11 +18,35 @@ from playworth.config import (
     PlayScope,
     Segmentation,
 )
+from playworth.sources.warehouse import Warehouse
 
 # Flags with the arguments that argparse takes for them.
 Options = dict[str, dict[str, Any]]
 
 
+class Source(str):
+    """The type of an option that names a path or table which a job reads."""
+
+
+class Target(str):
+    """The type of an option that names one which a job writes. It may overlap no source."""
+
+
+def source(description: str) -> dict[str, Any]:
+    """A :class:`Source` that must be given."""
+    return required(description, type=Source)
+
+
+def target(description: str) -> dict[str, Any]:
+    """A :class:`Target` that must be given."""
+    return required(description, type=Target)
+
+
+def day(description: str) -> dict[str, Any]:
+    """A date that must be given."""
+    return required(description, type=date.fromisoformat)
+
+
 def required(description: str, **settings: Any) -> dict[str, Any]:
     """An option that must be given."""
     return {"required": True, "help": description, **settings}
@@ -41,16 +70,38 @@ def rate(text: str) -> Decimal:
         raise ValueError(text) from None
 
 
+def named_location(text: str) -> tuple[str, str]:
+    """A table's name and where it is kept, from ``NAME=LOCATION``."""
+    name, location = text.split("=", 1)
+    return name, location
+
+
 WAREHOUSE: Options = {
-    "--warehouse": required("folder of <table>.parquet inputs, or table:<database>")
+    "--warehouse": {"default": "", "help": "folder of <table>.parquet inputs, or table:<database>"},
+    "--source": {
+        "action": "append",
+        "default": [],
+        "type": named_location,
+        "metavar": "NAME=LOCATION",
+        "help": "Parquet path or table:<name> of an input that is kept elsewhere; repeatable",
+    },
 }
-OUTPUT: Options = {"--output": required("output folder")}
-TABLE_OUTPUT: Options = {"--output": required("Parquet path, or table:<name>")}
-CENTRES: Options = {"--centres": required("JSON file of centres saved by a segmentation")}
-COHORT: Options = {"--cohort": required("the user list's Parquet path, or table:<name>")}
-HISTORY_START: Options = {
-    "--history-start": required("first day for profiles and nicknames", type=date.fromisoformat)
+OUTPUT: Options = {"--output": target("output folder")}
+TABLE_OUTPUT: Options = {"--output": target("Parquet path, or table:<name>")}
+CENTRES: Options = {
+    "--centres": source("JSON file of saved centres or, with --model-name, a table of models"),
+    "--model-name": {"help": "name of the model in that table"},
+    "--model-date": {
+        "default": date.max,
+        "type": date.fromisoformat,
+        "help": "take the newest model up to this day, rather than the newest of all",
+    },
 }
+COHORT: Options = {"--cohort": source("the user list's Parquet path, or table:<name>")}
+SINGLE_LINE: Options = {
+    "--single-line": switch("no cell holds a line break, so large files can be split")
+}
+HISTORY_START: Options = {"--history-start": day("first day for profiles and nicknames")}
 RTP: Options = {
     "--default-rtp": optional("rate of games without one", DEFAULT_RTP) | {"type": rate}
 }
@@ -67,19 +118,24 @@ RULES: Options = {
 
 SCOPE: Options = {
     **HISTORY_START,
-    "--kpi-start": required("first day of the weekly figures", type=date.fromisoformat),
+    "--kpi-start": day("first day of the weekly figures"),
     "--sites": required("the sites that count", nargs="+"),
     "--provider": required("the game provider to promote"),
     **RTP,
 }
 
+OFFER: Options = {
+    "--offer-rate": optional("bonus as a share of weekly value", OfferPolicy.rate),
+    "--offer-step": optional("multiple that bonuses are raised to", OfferPolicy.step),
+}
+
 SEGMENTATION: Options = {
     **THRESHOLD,
+    "--clusters": {"type": int, "help": "number of tiers, instead of choosing it at the elbow"},
     "--max-clusters": optional("largest k to try", Segmentation.max_clusters),
     "--max-iterations": optional("most iterations per fit", Segmentation.max_iterations),
     **SEED,
-    "--offer-rate": optional("bonus as a share of weekly value", OfferPolicy.rate),
-    "--offer-step": optional("multiple that bonuses are raised to", OfferPolicy.step),
+    **OFFER,
 }
 
 ASSUMPTIONS: Options = {
@@ -90,6 +146,25 @@ ASSUMPTIONS: Options = {
 }
 
 
+def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The tables of the :data:`WAREHOUSE` options."""
+    return Warehouse(spark, args.warehouse, dict(args.source))
+
+
+def centres(spark: SparkSession, args: Namespace) -> Centres:
+    """The saved centres that the :data:`CENTRES` options name."""
+    if not args.model_name:
+        return load_centres(spark, args.centres)
+    if saved := ModelStore(spark, args.centres, args.model_name).centres(args.model_date):
+        return saved
+    raise FileNotFoundError(f"{args.centres} has no such model named {args.model_name}")
+
+
+def offer(args: Namespace) -> OfferPolicy:
+    """The settings of the :data:`OFFER` options."""
+    return OfferPolicy(args.offer_rate, args.offer_step)
+
+
 def rules(args: Namespace) -> ContactRules:
     """The settings of the :data:`RULES` options."""
     return ContactRules(channel=args.channel, product=args.product, strict=args.strict_exclusions)
@@ -108,7 +183,8 @@ def segmentation(args: Namespace) -> Segmentation:
         max_clusters=args.max_clusters,
         max_iterations=args.max_iterations,
         seed=args.seed,
-        offer=OfferPolicy(args.offer_rate, args.offer_step),
+        offer=offer(args),
+        clusters=args.clusters,
     )
 
 

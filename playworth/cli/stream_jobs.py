@@ -5,17 +5,15 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from playworth.cli import options
-from playworth.cli.options import CENTRES, RULES, WAREHOUSE, Options, required
+from playworth.cli.options import CENTRES, RULES, WAREHOUSE, Options, source, target
 from playworth.cli.registry import Commands
-from playworth.clustering.value_space import load_centres
 from playworth.operators.versions import HISTORIES
 from playworth.sources import schemas
-from playworth.sources.warehouse import Warehouse
 from playworth.streaming import accounts, play, scores, site_totals
 from playworth.streaming.job import StreamJob
 
 _STREAM: Options = {
-    "--output": required("folder of the job's tables and checkpoints, from which it resumes"),
+    "--output": target("folder of the job's tables and checkpoints, from which it resumes"),
     "--every": {"help": "keep running at this interval, such as '5 minutes', rather than once"},
 }
 
@@ -25,7 +23,7 @@ COMMANDS = Commands()
 @COMMANDS.add("follow-weekly-theo", WAREHOUSE, _STREAM, options.RTP)
 def _follow_weekly_theo(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's weekly figures current."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     gameplay, rates = warehouse.stream("gameplay"), warehouse.table("game_rtp")
     _follow(spark, play.follow_weekly_theo(gameplay, rates, args.output, args.default_rtp), args)
 
@@ -33,14 +31,14 @@ def _follow_weekly_theo(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("follow-consent", WAREHOUSE, _STREAM)
 def _follow_consent(spark: SparkSession, args: Namespace) -> None:
     """Keep every player's consent current."""
-    changes = Warehouse(spark, args.warehouse).stream("consent")
+    changes = options.warehouse(spark, args).stream("consent")
     _follow(spark, accounts.follow_consent(changes, args.output), args)
 
 
 @COMMANDS.add("follow-eligibility", WAREHOUSE, _STREAM, RULES)
 def _follow_eligibility(spark: SparkSession, args: Namespace) -> None:
     """Keep the contact list current."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     histories = {history.name: warehouse.stream(history.name) for history in HISTORIES}
     players, rules = warehouse.table("players"), options.rules(args)
     _follow(spark, accounts.follow_eligibility(players, histories, args.output, rules), args)
@@ -49,14 +47,14 @@ def _follow_eligibility(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("follow-nicknames", WAREHOUSE, _STREAM, options.HISTORY_START)
 def _follow_nicknames(spark: SparkSession, args: Namespace) -> None:
     """Flag nicknames as they become shared."""
-    gameplay = Warehouse(spark, args.warehouse).stream("gameplay")
+    gameplay = options.warehouse(spark, args).stream("gameplay")
     _follow(spark, play.follow_shared_nicknames(gameplay, args.history_start, args.output), args)
 
 
 @COMMANDS.add("follow-restricted-play", WAREHOUSE, _STREAM)
 def _follow_restricted_play(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts on stakes despite a game limit."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = options.warehouse(spark, args)
     gameplay, limits = warehouse.stream("gameplay"), warehouse.table("game_limits")
     _follow(spark, play.follow_restricted_play(gameplay, limits, args.output), args)
 
@@ -64,21 +62,24 @@ def _follow_restricted_play(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("follow-site-totals", WAREHOUSE, _STREAM)
 def _follow_site_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep daily totals per site, counting re-delivered rows once."""
-    deliveries = Warehouse(spark, args.warehouse).stream("gameplay", schemas.DELIVERED_GAMEPLAY)
+    deliveries = options.warehouse(spark, args).stream("gameplay", schemas.DELIVERED_GAMEPLAY)
     _follow(spark, site_totals.follow_site_totals(deliveries, args.output), args)
 
 
 @COMMANDS.add(
     "follow-scores",
-    {"--input": required("folder in which weekly CSV files arrive")},
+    {"--input": source("folder in which weekly CSV files arrive")},
     CENTRES,
     _STREAM,
     options.THRESHOLD,
+    options.SINGLE_LINE,
 )
 def _follow_scores(spark: SparkSession, args: Namespace) -> None:
     """Relabel users with saved centres as weekly files arrive."""
-    centres, least = load_centres(spark, args.centres), args.min_weekly_theo
-    job = scores.follow_segment_scores(spark, args.input, centres, least, args.output)
+    centres, least = options.centres(spark, args), args.min_weekly_theo
+    job = scores.follow_segment_scores(
+        spark, args.input, centres, least, args.output, args.single_line
+    )
     _follow(spark, job, args)
 
 

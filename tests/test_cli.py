@@ -1,10 +1,12 @@
 """The command line, run as an operator would chain it."""
 
 import json
+import shutil
 
 import pytest
 
 from playworth.cli import COMMANDS, main
+from playworth.cli.options import Target
 from playworth.queries.catalog import named_queries
 from tests.helpers import read_csv_folder, rows_of
 
@@ -50,7 +52,9 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, spark, awk
     [
         "suppress --warehouse {data} --strict-exclusions --output {out}",
         "load --delivery {data}/gameplay.parquet --name first --warehouse {out}",
-        "refresh --warehouse {data} --output {out} " + SCOPE,
+        "refresh --delivery {data}/gameplay.parquet --name first --warehouse {data} "
+        "--output {out} " + SCOPE,
+        "freeze --warehouse {data} --cutoff 2026-01-05 --output {out}",
         "merge --history wallets --batch {data}/wallets.parquet --output {out}",
         "predict-lapse --warehouse {data} --as-of 2026-01-05 --output {out}",
         "predict-value --warehouse {data} --as-of 2026-01-05 --horizon-days 7 --output {out}",
@@ -81,6 +85,58 @@ def test_a_learned_model_is_reported_on_and_scores_again(run, spark, awkward_dir
     assert set(predictions) < set(rows_of(spark.read.parquet(f"{out}/again")))
 
 
+def test_tiers_of_a_chosen_number_become_a_model_to_label_and_refit(run, spark, tiny_dir, tmp_path):
+    out, play = tmp_path, f"--source gameplay={tiny_dir}/gameplay.parquet"
+    run(f"extract --warehouse {tiny_dir} {SCOPE} --output {out}/weekly")
+    model = f"--models {out}/models --model-name tiers"
+    outputs = f"--users {out}/users --summary {out}/summary --centres {out}/centres.json"
+    run(f"segment --input {out}/weekly --clusters 4 {outputs} {model} --model-date 2026-01-01")
+    bonuses = [(row["cluster"], int(row["cb_amount"])) for row in read_csv_folder(out / "summary")]
+    assert [tier for tier, _ in sorted(bonuses, key=lambda pair: pair[1])] == ["1", "2", "3", "4"]
+
+    days = f"--first-day 2026-01-05 --last-day 2026-01-11 --first-centres {out}/centres.json"
+    run(f"refit {play} --source game_rtp={tiny_dir}/game_rtp.parquet {model} {days}")
+    run(f"import --input {out}/users --cohort {out}/imported --quarantine {out}/set_aside")
+    run(f"publish --input {out}/users --cohort {out}/cohort --quarantine {out}/set_aside")
+    saved = f"--centres {out}/models --model-name tiers --model-date 2026-01-04"
+    run(f"label --cohort {out}/cohort {saved} --output {out}/labelled")
+
+    assert spark.read.parquet(f"{out}/models").count() == 8
+    imported = spark.read.parquet(f"{out}/imported")
+    labelled = rows_of(spark.read.parquet(f"{out}/labelled"), "ggpass_id", "cluster", "cb_amount")
+    assert labelled == rows_of(imported.selectExpr("ggpass_id", "cluster - 1", "cb_amount"))
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "label --cohort {data}/cohort.parquet --centres {data}.json --output {data}/cohort.parquet",
+        "label --cohort table:linked --centres {data}.json --output {data}/cohort.parquet",
+        "query assign_offers --warehouse {data} --output {data}/cohort.parquet",
+        "query assign_offers --warehouse {data} --output table:linked",
+        "suppress --warehouse {data} --output {data}",
+        "suppress --source players={data}/cohort.parquet --output {data}/cohort.parquet/inside",
+        "holdout --cohort {data}/cohort.parquet --output {data}",
+    ],
+)
+def test_a_command_refuses_to_write_over_its_input(run, spark, tiny_dir, tmp_path, capsys, command):
+    cohort = tmp_path / "cohort.parquet"
+    cohort.mkdir()
+    shutil.copy(f"{tiny_dir}/cohort.parquet", cohort / "part-0.parquet")
+    table = f"linked_{tmp_path.name}"
+    spark.catalog.createTable(table, str(cohort))
+    with pytest.raises(SystemExit, match="1"):
+        run(command.replace("linked", table).format(data=tmp_path))
+    assert "overlap" in capsys.readouterr().err
+    assert [path.name for path in cohort.iterdir()] == ["part-0.parquet"]
+
+
+@pytest.mark.parametrize("name", COMMANDS)
+def test_every_command_declares_what_it_writes(name):
+    _, flags = COMMANDS[name]
+    assert any(settings.get("type") is Target for settings in flags.values())
+
+
 def test_a_refused_input_ends_with_a_message(run, empty_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run(f"project --cohort {empty_dir}/players.parquet {RESPONSE} --output {tmp_path}")
