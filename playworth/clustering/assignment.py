@@ -47,9 +47,10 @@ class Assignment:
             [f"get(centres, {cluster * size + axis})" for axis in range(size)]
             for cluster in range(clusters)
         ]
+        distances = _distances(points.features, places, metric)
+        self._measured = [F.col("*"), distances.alias("distances")]
         self._labelled = [
             F.col("*"),
-            _distances(points.features, places, metric).alias("distances"),
             _nearest(F.col("distances")).alias("cluster"),
             F.array_min("distances").alias("distance"),
         ]
@@ -76,7 +77,7 @@ class Assignment:
 
     def label(self, paired: DataFrame) -> DataFrame:
         """Add all ``distances`` of paired rows, the nearest ``cluster`` and its ``distance``."""
-        return paired.select(*self._labelled)
+        return paired.select(*self._measured).select(*self._labelled)
 
 
 def _as_sql(centres: Centres) -> list[list[str]]:

@@ -1,14 +1,15 @@
 """Fitting many cluster models side by side, by alternating assignment and recentring.
 
 With Manhattan distance and medians this is the k-medians of Bradley, Mangasarian and Street,
-"Clustering via Concave Minimization" (NIPS 1996). All models share each pass over the points and
-drop out as they settle, so fifteen fits take as many passes as the slowest of them.
+"Clustering via Concave Minimization" (NIPS 1996). Models share their passes over the points and
+drop out as they settle, so fifteen fits take as long as the slowest of them.
 """
 
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import batched, chain
 from typing import NamedTuple, Self
 
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from playworth.clustering.assignment import Assignment, Metric
 from playworth.clustering.medians import MedianStep
 from playworth.clustering.points import Centres, Points
 from playworth.functions.numbers import stable_sum
+from playworth.session import concurrently
 
 MAX_ITERATIONS = 100
 
@@ -25,6 +27,10 @@ MAX_ITERATIONS = 100
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
+# Models are fitted in up to this many lanes at once, so that one lane's pass is being planned
+# while another's runs, and small models need not make room for the centres of large ones.
+_LANES = 4
+
 # One pass over the points: from the models' centres to the next centres of those that are ready.
 Step = Callable[[Mapping[int, Centres]], dict[int, Centres]]
 
@@ -86,16 +92,22 @@ def fit_models(
     tolerance: float = ABSOLUTE_TOLERANCE,
 ) -> dict[int, Fit]:
     """Iterate every model from its start until it converges or runs out of iterations."""
-    step = method(points, max(map(len, starts.values()), default=1))
-    fits = {model: Fit(centres, centres) for model, centres in starts.items()}
-    while running := {
-        model: fit.centres
-        for model, fit in fits.items()
-        if not fit.converged and fit.iterations < max_iterations
-    }:
-        for model, proposed in step(running).items():
-            fits[model] = fits[model].advanced(proposed, tolerance)
-    return fits
+
+    def fit_lane(models: tuple[int, ...]) -> dict[int, Fit]:
+        step = method(points, max(len(starts[model]) for model in models))
+        fits = {model: Fit(starts[model], starts[model]) for model in models}
+        while running := {
+            model: fit.centres
+            for model, fit in fits.items()
+            if not fit.converged and fit.iterations < max_iterations
+        }:
+            for model, proposed in step(running).items():
+                fits[model] = fits[model].advanced(proposed, tolerance)
+        return fits
+
+    lanes = batched(starts, math.ceil(len(starts) / _LANES) or 1)
+    fitted = concurrently(points.rows.sparkSession, *[partial(fit_lane, lane) for lane in lanes])
+    return {model: fit for fits in fitted for model, fit in fits.items()}
 
 
 def final_centres(fits: Mapping[int, Fit]) -> dict[int, Centres]:

@@ -66,14 +66,14 @@ def read_csv(
     A missing column stops the job before any work, and a cell that is not of its declared type
     stops it when it is read; numbers may have thousands separators. ``optional`` columns are read
     only if the files have them. Files may also leave out ``position``, which then numbers the
-    records in file order.
+    records in file order. The files are parsed once, however often the result is read.
     """
     cells = read_cells(spark, path, single_line)
     schema = _without_absent(schema, optional, cells.columns)
     require_columns(cells.columns, [name for name in schema if name != position], path)
     if position and position not in map(str.lower, cells.columns):
-        cells = _number_records(cells, position)
-    return _typed(cells, schema, path)
+        return _typed(_number_records(cells, position), schema, path)
+    return _typed(materialise(cells.select(*schema)), schema, path)
 
 
 def stream_csv(
