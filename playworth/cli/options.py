@@ -138,10 +138,14 @@ SEGMENTATION: Options = {
     **OFFER,
 }
 
-ASSUMPTIONS: Options = {
-    "--label": required("name of the audience in the report"),
+PAYOUT: Options = {
     "--redemption-rate": optional("share of users who redeem", Assumptions.redemption_rate),
     "--cash-conversion": optional("cash paid per unit redeemed", Assumptions.cash_conversion),
+}
+
+ASSUMPTIONS: Options = {
+    "--label": required("name of the audience in the report"),
+    **PAYOUT,
     "--lift-days": optional("extra days of play per redeemer", Assumptions.lift_days),
 }
 

@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 from playworth.cli import options
 from playworth.cli.options import CENTRES, RULES, WAREHOUSE, Options, source, target
 from playworth.cli.registry import Commands
+from playworth.config import Assumptions
 from playworth.operators.versions import HISTORIES
 from playworth.sources import schemas
-from playworth.streaming import accounts, play, scores, site_totals
+from playworth.sources.warehouse import stream_table
+from playworth.streaming import accounts, mailings, play, scores, site_totals
 from playworth.streaming.job import StreamJob
 
 _STREAM: Options = {
@@ -83,6 +85,23 @@ def _follow_scores(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, job, args)
 
 
+@COMMANDS.add(
+    "follow-mailing-spend",
+    {
+        "--sends": source("Parquet folder or table:<name> in which sent offers arrive"),
+        "--claims": source("Parquet folder or table:<name> in which their claims arrive"),
+    },
+    _STREAM,
+    options.PAYOUT,
+)
+def _follow_mailing_spend(spark: SparkSession, args: Namespace) -> None:
+    """Follow each mailing's claims and cash against its projected cost."""
+    sends = stream_table(spark, args.sends, schemas.SENDS)
+    claims = stream_table(spark, args.claims, schemas.CLAIMS)
+    assumptions = Assumptions(args.redemption_rate, args.cash_conversion)
+    _follow(spark, mailings.follow_mailing_spend(sends, claims, args.output, assumptions), args)
+
+
 def _follow(spark: SparkSession, job: StreamJob, args: Namespace) -> None:
     if args.every:
         job.start(args.every)

@@ -25,8 +25,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def uri_of(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority, so that it names the same place on every machine."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return _qualified(spark, path).toUri().toASCIIString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -54,7 +53,7 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse a job's paths if one is, or lies inside, another, which its output would replace."""
-    qualified = [f"{uri_of(spark, path).rstrip('/')}/" for path in paths]
+    qualified = [f"{_qualified(spark, path).toString().rstrip('/')}/" for path in paths]
     for outer, inner in permutations(qualified, 2):
         if inner.startswith(outer):
             raise FileExistsError(f"{inner} and {outer} overlap; each needs a place of its own")
@@ -70,7 +69,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} does not exist")
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
@@ -112,6 +111,11 @@ def _count(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def _qualified(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -66,6 +66,8 @@ def test_the_stages_one_by_one_give_the_report_of_the_whole_plan(run, spark, awk
         "follow-nicknames --warehouse {data} --history-start 2025-01-01 --output {out}",
         "follow-restricted-play --warehouse {data} --output {out}",
         "follow-site-totals --warehouse {data} --output {out}",
+        "follow-mailing-spend --sends {data}/bonus_offers.parquet "
+        "--claims {data}/bonus_offers.parquet --output {out}",
     ],
     ids=lambda command: command.split()[0],
 )
