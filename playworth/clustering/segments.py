@@ -21,9 +21,6 @@ from playworth.operators.play import has_stake
 from playworth.operators.users import user_averages, worth_targeting
 from playworth.sources.scratch import materialise
 
-# Stakes have five decimal places, so this many units of them are a whole number.
-_STAKE_UNITS = 10**5
-
 
 class Segments(NamedTuple):
     """A user list with ``cluster`` and ``cb_amount``, and the ``centres`` in order of cluster."""
@@ -69,7 +66,7 @@ def category_mix_segments(gameplay: DataFrame, clusters: int, seed: int) -> Data
     stakes = materialise(
         gameplay.where(present("ggpass_id", "category_id") & has_stake())
         .groupBy("ggpass_id", "category_id")
-        .agg((F.sum("bet") * _STAKE_UNITS).alias("units"))
+        .agg((F.sum("bet") * 10 ** gameplay.schema["bet"].dataType.scale).alias("units"))
     )
     # The categories are the features, so this list is as long as one row of the result.
     categories = sorted(name for (name,) in stakes.select("category_id").distinct().collect())

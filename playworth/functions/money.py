@@ -1,16 +1,16 @@
-"""The money rules of the business: theoretical win, bonus size and the stored decimal types."""
+"""The money rules of the business: theoretical win, bonus size and the types of totals."""
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP, OfferPolicy
 
-# Types of summed stakes, revenue and theoretical win, however many times they were added up.
-BET_TOTAL = "decimal(28,5)"
-GGR_TOTAL = "decimal(30,7)"
-THEO_TOTAL = "decimal(36,9)"
+# Digits before the point of summed stakes, revenue and theoretical win, however many times they
+# were added up. The digits after it are always those of the values that are summed.
+_WHOLE_DIGITS = {"bet": 23, "ggr": 23, "theo_win": 27}
+_MAX_DIGITS = 38
 
 
 def rtp_or_default(rtp: Column, default_rtp: Decimal = DEFAULT_RTP) -> Column:
@@ -23,13 +23,15 @@ def theo_win(bet: Column, rtp: Column, default_rtp: Decimal = DEFAULT_RTP) -> Co
     return bet * (1 - rtp_or_default(rtp, default_rtp))
 
 
-def money_totals() -> list[Column]:
-    """Exact sums of the columns ``bet``, ``ggr`` and ``theo_win``, under the same names."""
-    return [
-        F.sum("bet").cast(BET_TOTAL).alias("bet"),
-        F.sum("ggr").cast(GGR_TOTAL).alias("ggr"),
-        F.sum("theo_win").cast(THEO_TOTAL).alias("theo_win"),
-    ]
+def total_type(rows: DataFrame, name: str) -> str:
+    """The decimal type that holds exact sums of the column ``bet``, ``ggr`` or ``theo_win``."""
+    places = rows.schema[name].dataType.scale
+    return f"decimal({min(_WHOLE_DIGITS[name] + places, _MAX_DIGITS)},{places})"
+
+
+def money_totals(rows: DataFrame, *names: str) -> list[Column]:
+    """Exact sums of the named money columns, or of all three, under the same names."""
+    return [F.sum(name).cast(total_type(rows, name)).alias(name) for name in names or _WHOLE_DIGITS]
 
 
 def offer_amount(weekly_theo: Column, policy: OfferPolicy = OfferPolicy()) -> Column:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.money import THEO_TOTAL
+from playworth.functions.money import total_type
 from playworth.functions.numbers import log_scale
 from playworth.models.habits import HABITS, active_snapshots
 from playworth.models.scorecard import Scorecard
@@ -37,7 +37,7 @@ def theo_forecast(valued_play: DataFrame, as_of: date, horizon_days: int) -> Dat
     rollers do not set the fit for everybody.
     """
     users = materialise(active_snapshots(valued_play, as_of, horizon_days, "theo_win"))
-    actual = F.greatest("later_amount", F.lit(0)).cast(THEO_TOTAL)
+    actual = F.greatest("later_amount", F.lit(0)).cast(total_type(valued_play, "theo_win"))
     model = Scorecard.fit(users.where("is_training"), HABITS, log_scale(actual), logistic=False)
     digits = F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(_MAX_DIGITS))
     return users.where(~F.col("is_training")).select(

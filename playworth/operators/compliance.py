@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playworth.functions.dates import first_midnight
-from playworth.functions.money import BET_TOTAL
+from playworth.functions.money import money_totals
 from playworth.functions.nulls import present
 from playworth.operators.eligibility import contact_tests
 from playworth.operators.experiments import was_sent
@@ -42,7 +42,7 @@ def play_while_self_excluded(gameplay: DataFrame, accounts: DataFrame) -> DataFr
         .agg(
             F.sum("row_count").alias("breach_rows"),
             F.count("*").alias("breach_days"),
-            F.sum("bet").cast(BET_TOTAL).alias("bet"),
+            *money_totals(gameplay, "bet"),
             F.min("aggregated_at").alias("first_day"),
             F.max("aggregated_at").alias("last_day"),
         )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.money import BET_TOTAL
+from playworth.functions.money import total_type
 from playworth.functions.nulls import present
 from playworth.operators.components import component_roots
 from playworth.operators.joins import lookup
@@ -37,7 +37,7 @@ def top_category(gameplay: DataFrame, since: date, sites: Sequence[str]) -> Data
         _known_players(gameplay, since)
         .where(on_sites(sites))
         .groupBy("gp_id", F.col("category_id").alias("top_category"))
-        .agg(F.sum("bet").cast(BET_TOTAL).alias("total_bet"))
+        .agg(F.sum("bet").cast(total_type(gameplay, "bet")).alias("total_bet"))
     )
     total, category = F.col("total_bet"), F.col("top_category")
     largest_first = F.struct(total.isNull(), -total, category.isNull(), category, total)

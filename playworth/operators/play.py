@@ -69,7 +69,7 @@ def with_week(gameplay: DataFrame) -> DataFrame:
 def weekly_totals(play: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum valued play, or earlier weekly totals, by ``game_week`` and ``keys``."""
     return play.groupBy("game_week", *keys).agg(
-        *money_totals(), F.bit_or("weekdays").alias("weekdays")
+        *money_totals(play), F.bit_or("weekdays").alias("weekdays")
     )
 
 

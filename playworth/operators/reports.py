@@ -5,13 +5,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playworth.config import DEFAULT_RTP
 from playworth.functions.dates import first_midnight, week_start
 from playworth.functions.frames import all_rows
-from playworth.functions.money import THEO_TOTAL, money_totals, rtp_or_default, theo_win
+from playworth.functions.money import money_totals, rtp_or_default, theo_win, total_type
 from playworth.functions.nulls import present
 from playworth.functions.numbers import ratio_or_null, whole_quotient
 from playworth.operators.joins import as_of_day, lookup
@@ -36,7 +36,8 @@ def kpi_rollup(valued_play: DataFrame) -> DataFrame:
     )
     # A rollup copies its input once per grain, so each measure is first reduced as far as it can
     # be: money to a few rows per week, and users to one row each per site and week.
-    money = dated.groupBy(*levels).agg(*money_totals()).rollup(*levels).agg(grain, *money_totals())
+    totals = money_totals(dated)
+    money = dated.groupBy(*levels).agg(*totals).rollup(*levels).agg(grain, *totals)
     users = (
         dated.select(*levels, "ggpass_id")
         .distinct()
@@ -66,13 +67,14 @@ def game_hold_report(
         .when(F.col("is_listed"), "null_rate")
         .otherwise("unlisted")
     )
-    return with_theo(games, game_rtp, default_rtp).select(
+    valued = with_theo(games, game_rtp, default_rtp)
+    return valued.select(
         "game_type",
         source.alias("rtp_source"),
         "player_count",
         "bet",
         "ggr",
-        F.col("theo_win").cast(THEO_TOTAL),
+        F.col("theo_win").cast(total_type(valued, "theo_win")),
         ratio_or_null(F.col("ggr"), F.col("bet")).alias("actual_hold"),
         ratio_or_null(F.col("theo_win"), F.col("bet")).alias("theo_hold"),
     )
@@ -102,14 +104,16 @@ def theo_at_historic_rtp(
     rated = as_of_day(game_days, changes, ["game_type"], "aggregated_at")
     historic = F.col("historic_rtp")
     differs = rtp_or_default(historic, default_rtp) != rtp_or_default(F.col("rtp"), default_rtp)
+    valued = with_theo(rated, game_rtp, default_rtp)
+    total = total_type(valued, "theo_win")
     return (
-        with_week(with_theo(rated, game_rtp, default_rtp))
+        with_week(valued)
         .groupBy("game_week", "provider")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum(F.when(differs, F.col("row_count")).otherwise(0)).alias("changed_rows"),
-            _theo_total(theo_win(F.col("bet"), historic, default_rtp)).alias("theo_historic"),
-            _theo_total().alias("theo_latest"),
+            F.sum(theo_win(F.col("bet"), historic, default_rtp)).cast(total).alias("theo_historic"),
+            F.sum("theo_win").cast(total).alias("theo_latest"),
         )
     )
 
@@ -124,7 +128,7 @@ def top_users_per_site(valued_play: DataFrame, top: int) -> DataFrame:
     users = (
         with_week(valued_play.where(present("aggregated_at", "site_id", "ggpass_id", "bet")))
         .groupBy(*board, "ggpass_id")
-        .agg(_theo_total().alias("theo_win"))
+        .agg(*money_totals(valued_play, "theo_win"))
         .where(F.col("theo_win") > 0)
     )
     by_value = Window.partitionBy(*board).orderBy(F.desc("theo_win"), "ggpass_id")
@@ -142,7 +146,7 @@ def theo_concentration(valued_play: DataFrame, buckets: int = 100) -> DataFrame:
     users = (
         valued_play.where(F.isnotnull("ggpass_id"))
         .groupBy("ggpass_id")
-        .agg(_theo_total().alias("theo_win"))
+        .agg(*money_totals(valued_play, "theo_win"))
         .where(F.col("theo_win") > 0)
         .withColumn("largest_first", -F.col("theo_win"))
     )
@@ -150,7 +154,7 @@ def theo_concentration(valued_play: DataFrame, buckets: int = 100) -> DataFrame:
     bucket = 1 + whole_quotient((F.col("place") - 1) * buckets, F.col("place_total"))
     totals = ranked.rows.groupBy(bucket.cast("int").alias("bucket")).agg(
         F.count("*").alias("user_count"),
-        _theo_total().alias("theo_win"),
+        *money_totals(valued_play, "theo_win"),
         F.min("theo_win").alias("min_theo"),
     )
     so_far = Window.orderBy("bucket")
@@ -182,7 +186,3 @@ def weekly_retention(gameplay: DataFrame) -> DataFrame:
         "active_users",
         (F.col("active_users") / starters).alias("retention"),
     )
-
-
-def _theo_total(theo: Column | str = "theo_win") -> Column:
-    return F.sum(theo).cast(THEO_TOTAL)

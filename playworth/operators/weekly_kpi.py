@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playworth.config import ContactRules, PlayScope
 from playworth.functions.dates import week_start
-from playworth.functions.money import BET_TOTAL
+from playworth.functions.money import money_totals
 from playworth.functions.nulls import present
 from playworth.functions.text import compact_id
 from playworth.operators import identity, play
@@ -103,8 +103,7 @@ def condensed_weeks(gameplay: DataFrame, scope: PlayScope) -> DataFrame:
     return (
         play.with_week(gameplay.where(counts & play.with_provider(scope.provider)))
         .groupBy(*GAME_WEEK_KEY)
-        .agg(*[F.sum(name).alias(name) for name in ("bet", "ggr")], F.bit_or("weekdays"))
-        .toDF(*GAME_WEEK_KEY, "bet", "ggr", "weekdays")
+        .agg(*money_totals(gameplay, "bet", "ggr"), F.bit_or("weekdays").alias("weekdays"))
     )
 
 
@@ -157,7 +156,7 @@ def extract_reconciliation(
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count_distinct("gp_id").alias("player_count"),
-            F.sum("bet").cast(BET_TOTAL).alias("bet"),
+            *money_totals(gameplay, "bet"),
         )
     )
 

@@ -47,9 +47,8 @@ def plan_campaign(warehouse: Warehouse, campaign: Campaign, output_folder: str)
         lines = weekly_lines(spark.read.parquet(weekly_table))
         audience = select_audience(lines, settings.min_weekly_theo, position="game_week")
         exports = f"{output_folder}/segmented_users", f"{output_folder}/cluster_summary"
-        result = segment_audience(audience, *exports, settings)
+        result = segment_audience(audience, *exports, settings, cohort_table)
         save_centres(spark, f"{output_folder}/centres.json", result.centres)
-        write_table(result.users, cohort_table)
 
     progress = _Progress(spark, f"{output_folder}/_progress.json", f"{sources} {campaign}")
     progress.run_once("extract", extract)

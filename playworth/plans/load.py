@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playworth.functions.money import BET_TOTAL, GGR_TOTAL
+from playworth.functions.money import money_totals
 from playworth.functions.nulls import present
 from playworth.operators.joins import stack
 from playworth.sources import files
@@ -64,11 +64,7 @@ class PlayStore:
         return (
             stack([stored, self.quarantined()])
             .groupBy("aggregated_at", F.col("reason").alias("outcome"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.sum("bet").cast(BET_TOTAL).alias("bet"),
-                F.sum("ggr").cast(GGR_TOTAL).alias("ggr"),
-            )
+            .agg(F.count("*").alias("row_count"), *money_totals(stored, "bet", "ggr"))
         )
 
     @property

@@ -76,15 +76,21 @@ def select_audience(
 
 
 def segment_audience(
-    audience: DataFrame, users_folder: str, summary_folder: str, settings: Segmentation
+    audience: DataFrame,
+    users_folder: str,
+    summary_folder: str,
+    settings: Segmentation,
+    users_table: str | None = None,
 ) -> SegmentationResult:
-    """Cluster and price a selected audience, and replace the two CSV outputs."""
+    """Cluster and price a selected audience; replace the two CSV outputs and any table given."""
     users, chosen_k, centres, converged = segment_users(audience, settings)
-    summary, _ = concurrently(
-        audience.sparkSession,
+    outputs = [
         lambda: materialise(cluster_summary(users)),
         lambda: write_csv(users, users_folder, order_by=["ggpass_id"]),
-    )
+    ]
+    if users_table:
+        outputs.append(lambda: write_table(users, users_table))
+    summary, *_ = concurrently(audience.sparkSession, *outputs)
     write_report_csv(summary, summary_folder, order_by=["cluster"])
 
     clusters = sorted(summary.select("cluster", "cb_amount", "user_count").collect())

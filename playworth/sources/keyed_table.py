@@ -27,6 +27,7 @@ from playworth.operators.joins import lookup
 from playworth.sources import files
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
+_USUAL_BUCKETS = 32
 _LAYOUT_FILE = "_layout.json"
 _LIVE_FILE = "_live.json"
 _VERSION, _DELETED, _BUCKET = "_version", "_deleted", "key_bucket"
@@ -40,8 +41,9 @@ class KeyedTable:
     """One row per key, in which null equals null. A table has one writer at a time.
 
     Rows are bucketed by ``bucket_by``, some of the keys, or else by all of them. A new table gets
-    one bucket per shuffle partition. A bucket with ``max_change_sets`` batches is folded into one
-    before the next upsert. Nothing is ever deleted; :meth:`superseded` lists what may be.
+    one bucket per core, at least 32, but no more than there are shuffle partitions. A bucket with
+    ``max_change_sets`` batches is folded into one before the next upsert. Nothing is ever deleted;
+    :meth:`superseded` lists what may be.
     """
 
     spark: SparkSession
@@ -104,10 +106,12 @@ class KeyedTable:
         """The number of buckets, which is fixed when the table is first written."""
         path = f"{self.folder}/{_LAYOUT_FILE}"
         if not self._folders():
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            cores = self.spark.sparkContext.defaultParallelism
             layout = {
                 "keys": list(self.keys),
                 "bucket_by": list(self.bucket_by),
-                "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                "buckets": min(partitions, max(cores, _USUAL_BUCKETS)),
                 "schema": self.schema.jsonValue(),
             }
             files.write_json(self.spark, path, layout)

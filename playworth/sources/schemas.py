@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
+    DoubleType,
     NumericType,
     StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -67,6 +70,8 @@ GAME_RTP: Schema = {
     "updated_at": "timestamp_ntz",
 }
 
+_BET_PLACES = 5
+
 GAMEPLAY: Schema = {
     "aggregated_at": "date",
     "gp_id": "bigint",
@@ -77,10 +82,13 @@ GAMEPLAY: Schema = {
     "category_id": "string",
     "game_type": "string",
     "general_game_type": "string",
-    "bet": "decimal(18,5)",
+    "bet": f"decimal(18,{_BET_PLACES})",
     "ggr": "decimal(20,7)",
 }
 
+# Stakes that were converted from another currency come with up to seven decimal places.
+FINE_BET = "decimal(20,7)"
+
 # Only the jobs that follow the arrival of play need to know when a row was loaded.
 DELIVERED_GAMEPLAY: Schema = {**GAMEPLAY, "loaded_at": "timestamp_ntz"}
 
@@ -183,6 +191,15 @@ def require_schema(rows: DataFrame, schema: Schema, source: str) -> None:
         raise SchemaError(f"in {source}, {'; '.join(mistyped)}")
 
 
+def with_stored_precision(schema: Schema, stored: StructType) -> Schema:
+    """The schema, with :data:`FINE_BET` for stakes that are stored with more places than usual."""
+    bet = next((field.dataType for field in stored if field.name.lower() == "bet"), None)
+    is_fine = bet == DoubleType() or isinstance(bet, DecimalType) and bet.scale > _BET_PLACES
+    if is_fine and schema.get("bet") == GAMEPLAY["bet"]:
+        return {**schema, "bet": FINE_BET}
+    return schema
+
+
 def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     """Give an input exactly the declared columns and types, without changing any number.
 

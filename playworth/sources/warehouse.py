@@ -11,7 +11,14 @@ from pyspark.sql.types import StructType
 from playworth.functions.literals import empty_table
 from playworth.session import concurrently
 from playworth.sources import files
-from playworth.sources.schemas import TABLES, Schema, SchemaError, conform, ddl
+from playworth.sources.schemas import (
+    TABLES,
+    Schema,
+    SchemaError,
+    conform,
+    ddl,
+    with_stored_precision,
+)
 
 CATALOG_PREFIX = "table:"
 
@@ -47,7 +54,7 @@ def stored_table(spark: SparkSession, location: str) -> DataFrame:
 
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The :func:`stored_table`, held to a declared schema."""
-    return conform(stored_table(spark, location), schema, location)
+    return _held_to(stored_table(spark, location), schema, location)
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
@@ -93,12 +100,16 @@ def stream_table(
     """Follow a table that grows by new files, held to a declared schema."""
     reader = spark.readStream.option("maxBytesPerTrigger", max_bytes)
     if location.startswith(CATALOG_PREFIX):
-        return conform(reader.table(location.removeprefix(CATALOG_PREFIX)), schema, location)
+        return _held_to(reader.table(location.removeprefix(CATALOG_PREFIX)), schema, location)
     has_files = files.holds_data(spark, location)
     stored = spark.read.parquet(location).schema if has_files else ddl(schema)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     source = re.sub(r"[^/]+$", r"{\g<0>}", location) if files.is_file(spark, location) else location
-    return conform(reader.schema(stored).parquet(source), schema, location)
+    return _held_to(reader.schema(stored).parquet(source), schema, location)
+
+
+def _held_to(rows: DataFrame, schema: Schema, location: str) -> DataFrame:
+    return conform(rows, with_stored_precision(schema, rows.schema), location)
 
 
 class Warehouse:

@@ -9,7 +9,7 @@ compared with the earlier arrivals of its own days alone, and adds what is new t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playworth.functions.money import BET_TOTAL, GGR_TOTAL
+from playworth.functions.money import money_totals
 from playworth.operators.play import distinct_days
 from playworth.sources.running_totals import RunningTotals
 from playworth.sources.schemas import GAMEPLAY
@@ -95,7 +95,5 @@ def _one_if(condition: Column) -> Column:
 
 def _sum(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_KEY).agg(
-        *[F.sum(name).alias(name) for name in _COUNTS],
-        F.sum("bet").cast(BET_TOTAL).alias("bet"),
-        F.sum("ggr").cast(GGR_TOTAL).alias("ggr"),
+        *[F.sum(name).alias(name) for name in _COUNTS], *money_totals(parts, "bet", "ggr")
     )

@@ -18,7 +18,7 @@ from playworth.plans.upkeep import RefreshRefused, merge_versions, refresh_weekl
 from playworth.queries import segmentation
 from playworth.queries.extraction import WEEKLY_KPI_SQL
 from playworth.queries.standard import CAMPAIGN, SCOPE
-from playworth.sources.schemas import COHORT, WEEKLY_COLUMNS, SchemaError
+from playworth.sources.schemas import COHORT, GAMEPLAY, WEEKLY_COLUMNS, SchemaError
 from playworth.sources.warehouse import Warehouse
 from tests.helpers import arrow_table, duck, read_csv_folder, rows_of, write_csv_file
 from tests.warehouses import awkward_tables, contactable, frames, stake, write_warehouse
@@ -46,6 +46,16 @@ def test_a_rerun_of_the_extraction_replaces_the_export(spark, tmp_path):
     assert (record["ggr"], record["theo_win"]) == ("0.0000000", "2.000000000")
 
 
+def test_stakes_with_seven_decimals_reach_the_export_exactly(spark, tmp_path):
+    warehouse = Warehouse(spark, write_warehouse(tmp_path, contactable(1)))
+    play = [stake(bet="0.0000004"), stake(bet="12.3456789")]
+    fine = arrow_table(play, {**GAMEPLAY, "bet": "decimal(20,7)"})
+    pq.write_table(fine, warehouse.location("gameplay"))
+    run_extraction(warehouse, SCOPE, f"{tmp_path}/export")
+    (record,) = read_csv_folder(tmp_path / "export")
+    assert (record["bet"], record["theo_win"]) == ("12.3456793", "0.49382717200")
+
+
 def test_a_missing_column_stops_the_jobs_before_any_output(spark, tmp_path):
     warehouse, output = Warehouse(spark, write_warehouse(tmp_path, {})), tmp_path / "output"
     pq.write_table(arrow_table([], {"gp_id": "bigint"}), tmp_path / "accounts.parquet")
