@@ -42,11 +42,14 @@ class SparseRows:
         return cls(offsets, columns.ravel().astype(np.int32), values.ravel().astype(np.float32))
 
     @classmethod
-    def from_arrow(cls, table: pa.Table) -> Self:
-        """The rows in the list columns ``columns`` and ``values``."""
-        columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-        offsets = offsets_of(columns.value_lengths().to_numpy())
-        return cls(offsets, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    def from_arrow(cls, table: pa.Table, order: np.ndarray) -> Self:
+        """Rows of the list columns ``columns`` and ``values``, which are copied just once."""
+        offsets = offsets_of(pc.list_value_length(table["columns"]).to_numpy()[order])
+        rows = cls(offsets, np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32))
+        for entries, lists in ((rows.columns, table["columns"]), (rows.values, table["values"])):
+            for place, row in enumerate(order.tolist()):
+                entries[offsets[place] : offsets[place + 1]] = lists[row].values
+        return rows
 
     def to_arrow(self) -> dict[str, pa.Array]:
         """The rows as the list columns ``columns`` and ``values``."""
@@ -59,9 +62,11 @@ class SparseRows:
         entries = spread(self.offsets[rows], lengths)
         return type(self)(offsets_of(lengths), self.columns[entries], self.values[entries])
 
-    def where(self, kept: np.ndarray) -> Self:
-        """All rows with some of their entries."""
-        entries = np.flatnonzero(kept)
+    def among(self, columns: np.ndarray) -> Self:
+        """All rows with just their entries in some columns."""
+        wanted = np.zeros(max(self.columns.max(initial=0), columns.max(initial=0)) + 1, bool)
+        wanted[columns] = True
+        entries = np.flatnonzero(wanted[self.columns])
         offsets = np.searchsorted(entries, self.offsets)
         return type(self)(offsets, self.columns[entries], self.values[entries])
 

@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playworth.llm.arrays import chunks
 from playworth.llm.documents import document_id
 from playworth.llm.features import STRUCTURE_STATISTICS, SparseRows, Words, structure_statistics
-from playworth.llm.tasks import Batches, map_batches
-from playworth.llm.training import labelled_sample, score_column, sigmoid
+from playworth.llm.training import collect_examples, labelled_sample, score_column, sigmoid
 
 MAX_TRAINING_ROWS = 8_000
 THRESHOLD = 0.5
@@ -88,9 +86,8 @@ def train_quality(
     labelled row, every document scores 0.5 and passes.
     """
     sample = labelled_sample(docs, labels, label, max_rows, _tags(metadata).alias("tags"))
-    schema = "doc_id long, label boolean, columns array<int>, values array<float>"
-    table = map_batches(sample.rows, _featurise, schema).toArrow().sort_by("doc_id")
-    rows, truth = SparseRows.from_arrow(table), table["label"].to_numpy()
+    rows, marks = collect_examples(sample.rows, lambda rows: _features(rows["text"], rows["tags"]))
+    truth = np.array(marks, bool)
     statistics = rows.values[rows.columns >= _FIRST_STATISTIC].reshape(-1, STRUCTURE_STATISTICS)
     statistics = statistics if len(rows) else np.zeros((1, STRUCTURE_STATISTICS), np.float32)
     centre, spread = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.05)
@@ -181,9 +178,3 @@ def _standardised(rows: SparseRows, centre: np.ndarray, spread: np.ndarray) -> S
     deviations = (values[is_statistic].reshape(-1, STRUCTURE_STATISTICS) - centre) / spread
     values[is_statistic] = deviations.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS).ravel()
     return SparseRows(rows.offsets, rows.columns, values)
-
-
-def _featurise(batches: Batches) -> Batches:
-    for chunk in chunks(batches, "text"):
-        features = _features(chunk["text"], chunk["tags"]).to_arrow()
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], **features})

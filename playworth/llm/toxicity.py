@@ -17,11 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playworth.llm.arrays import chunks
 from playworth.llm.documents import document_id
 from playworth.llm.features import SparseRows, Words
-from playworth.llm.tasks import Batches, map_batches
-from playworth.llm.training import labelled_sample, score_column, sigmoid
+from playworth.llm.training import collect_examples, labelled_sample, score_column, sigmoid
 
 MAX_TRAINING_ROWS = 12_000
 THRESHOLD = 0.5
@@ -71,8 +69,7 @@ class ToxicityChain:
     def probabilities(self, texts: pa.Array) -> pa.StructArray:
         """Each category's probability for each text."""
         rows, found = _text_features(texts), []
-        used = np.concatenate([link.features for link in self.links.values()])
-        rows = rows.where(np.isin(rows.columns, used, kind="table"))
+        rows = rows.among(np.concatenate([link.features for link in self.links.values()]))
         for place, link in enumerate(self.links.values()):
             found.append(link.probabilities(rows))
             rows = _with_probability(rows, place, found[-1])
@@ -98,11 +95,10 @@ def train_toxicity(
     sample = labelled_sample(docs, labels, label, max_rows, given=F.array(*given))
     names = [*categories, UNCUED_CATEGORY, label] if cued else [*categories, label]
     targets = F.array_append(_cued(categories) if cued else "given", F.col("label"))
-    schema = "doc_id long, targets array<boolean>, columns array<int>, values array<float>"
-    examples = sample.rows.select("doc_id", targets.alias("targets"), "text")
-    table = map_batches(examples, _featurise, schema).toArrow().sort_by("doc_id")
-    truth = np.array(table["targets"].to_pylist(), bool).reshape(-1, len(names))
-    links = fit_chain(SparseRows.from_arrow(table), truth, sample.weights(truth[:, -1]))
+    examples = sample.rows.select("doc_id", targets.alias("label"), "text")
+    rows, marks = collect_examples(examples, lambda chunk: _text_features(chunk["text"]))
+    truth = np.array(marks, bool).reshape(-1, len(names))
+    links = fit_chain(rows, truth, sample.weights(truth[:, -1]))
     return ToxicityChain(dict(zip(names, links, strict=True)))
 
 
@@ -134,8 +130,7 @@ def fit_chain(rows: SparseRows, truth: np.ndarray, weights: np.ndarray) -> list[
         # One training set leaves out each fold, and the last leaves out nothing.
         training_sets = [folds != fold for fold in range(_FOLDS + 1)]
         chosen = [_telling_features(rows, target, included) for included in training_sets]
-        used = np.concatenate([features for features, _ in chosen])
-        narrow = rows.where(np.isin(rows.columns, used, kind="table")).beside(earlier)
+        narrow = rows.among(np.concatenate([features for features, _ in chosen])).beside(earlier)
         *partial_fits, whole_fit = (
             _fit_link(
                 narrow,
@@ -176,19 +171,13 @@ def _text_features(texts: pa.Array) -> SparseRows:
     return SparseRows(counts.offsets, counts.columns, np.sqrt(counts.values / damping))
 
 
-def _featurise(batches: Batches) -> Batches:
-    for chunk in chunks(batches, "text"):
-        features = _text_features(chunk["text"]).to_arrow()
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "targets": chunk["targets"], **features})
-
-
 def _with_probability(rows: SparseRows, place: int, probability: np.ndarray) -> SparseRows:
     return rows.beside(SparseRows.dense(2**_FEATURE_BITS + place, probability[:, None]))
 
 
 def _only(rows: SparseRows, features: np.ndarray) -> SparseRows:
     """The entries of some ascending features, renumbered from 0."""
-    rows = rows.where(np.isin(rows.columns, features))
+    rows = rows.among(features)
     return SparseRows(rows.offsets, np.searchsorted(features, rows.columns), rows.values)
 
 
@@ -196,19 +185,25 @@ def _telling_features(
     rows: SparseRows, target: np.ndarray, included: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features far more common inside a category than outside, and their log count ratios."""
-    inside, outside = (rows.columns[rows.per_entry(included & side)] for side in (target, ~target))
-    if not len(inside) or not len(outside):
-        return np.empty(0, np.int32), np.empty(0)
-    features, hits = np.unique(inside, return_counts=True)
-    misses = np.bincount(outside, minlength=2**_FEATURE_BITS)[features]
-    odds = len(inside) / len(outside)
+    inside, outside = (_texts_per_feature(rows, included & side) for side in (target, ~target))
+    if not inside.any() or not outside.any():
+        return np.empty(0, np.int64), np.empty(0)
+    features = np.flatnonzero(inside > 1)
+    hits, misses, odds = inside[features], outside[features], inside.sum() / outside.sum()
     significance = (hits - odds * misses) / np.sqrt((hits + misses) * odds)
-    lopsided = (hits > 1) & (hits >= _MIN_RATIO * odds * misses)
+    lopsided = hits >= _MIN_RATIO * odds * misses
     telling = np.flatnonzero(lopsided & (significance >= _MIN_SIGNIFICANCE))
     best = np.sort(telling[np.argsort(-significance[telling], kind="stable")[:_MAX_FEATURES]])
     return features[best], np.log((hits[best] + 2) / (odds * misses[best] + 2))
 
 
+def _texts_per_feature(rows: SparseRows, counted: np.ndarray) -> np.ndarray:
+    counts = np.zeros(2**_FEATURE_BITS, np.int32)
+    for row in np.flatnonzero(counted).tolist():
+        counts[rows.columns[rows.offsets[row] : rows.offsets[row + 1]]] += 1
+    return counts
+
+
 def _fit_link(
     rows: SparseRows,
     features: np.ndarray,

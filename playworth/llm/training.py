@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playworth.llm.arrays import chunk_slices
+from playworth.llm.arrays import chunk_slices, chunks
 from playworth.llm.documents import document_id, whole_text
-from playworth.llm.tasks import ship_package
+from playworth.llm.features import SparseRows
+from playworth.llm.tasks import Batches, map_batches, ship_package
 from playworth.sources.scratch import materialise
 
 
@@ -65,6 +66,23 @@ def labelled_sample(
     return Sample(rows, positive_share or 0.0)
 
 
+def collect_examples(
+    sampled: DataFrame, featurise: Callable[[pa.RecordBatch], SparseRows]
+) -> tuple[SparseRows, list]:
+    """The features and ``label`` of the rows of a bounded sample, in the order of their ids."""
+
+    def examples(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "text"):
+            features = featurise(chunk).to_arrow()
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], **features})
+
+    label_type = sampled.schema["label"].dataType.simpleString()
+    schema = f"doc_id long, label {label_type}, columns array<int>, values array<float>"
+    table = map_batches(sampled, examples, schema).toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    return SparseRows.from_arrow(table, order), table["label"].take(order).to_pylist()
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(margins / 2)) / 2
