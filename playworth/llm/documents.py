@@ -41,9 +41,10 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     # Positional names keep the caller's columns clear of the ones added here.
     places = [f"column_{place}" for place in range(len(names))]
     others = [place for place, name in zip(places, names, strict=True) if name != "text"]
-    keyed = docs.select(F.struct(document_id(), text_hash()), "*").toDF("key", *places)
+    # As plain text that is never null, the key lets the window and the join share one shuffle.
+    keyed = docs.select(F.concat_ws(":", document_id(), text_hash()), "*").toDF("key", *places)
     repeats = Window.partitionBy("key").orderBy(F.struct(*others).cast("string"))
-    wanted = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
+    wanted = verdicts.where("kept").select(F.concat_ws(":", "doc_id", "text_hash").alias("key"))
     return (
         keyed.withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
