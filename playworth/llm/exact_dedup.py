@@ -24,7 +24,9 @@ from playworth.sources.scratch import materialise
 WHITE_SPACE = " \t\n\v\f\r"
 
 _HEAD_BYTES = 16
-_RUN_SCHEMA = "doc_id long, text_hash long, chars int, digest binary, run long, content binary"
+_RUN_SCHEMA = (
+    "doc_id long, text_hash long, chars int, digest binary, row long, run long, content binary"
+)
 
 
 def exact_duplicates(docs: DataFrame, prefer_longest: bool = False) -> DataFrame:
@@ -38,7 +40,7 @@ def exact_duplicates(docs: DataFrame, prefer_longest: bool = False) -> DataFrame
     Null, empty and blank texts form one group. A null ``doc_id`` ranks last, and exactly one row
     of a group is kept even among repeated rows. Other odd rows are as in :mod:`.documents`.
     """
-    return rank_groups(equal_content_groups(_sort_keys(docs)), prefer_longest)
+    return _verdicts(equal_content_groups(_sort_keys(docs)), prefer_longest)
 
 
 def drop_exact_duplicates(docs: DataFrame, prefer_longest: bool = False) -> DataFrame:
@@ -53,7 +55,7 @@ def equal_content_groups(rows: DataFrame) -> DataFrame:
         rows.repartitionByRange(head, "digest", "doc_id")
         .sortWithinPartitions(head, "digest", "content")
         .select("doc_id", "text_hash", "chars", "digest", "content")
-        .withColumn("run", F.monotonically_increasing_id())
+        .withColumn("row", F.monotonically_increasing_id())
     )
     runs = materialise(map_batches(in_order, _mark_runs, _RUN_SCHEMA))
     first_equal_run = F.min("run").over(Window.partitionBy("content"))
@@ -65,33 +67,22 @@ def equal_content_groups(rows: DataFrame) -> DataFrame:
     )
 
 
-def rank_groups(members: DataFrame, prefer_longest: bool) -> DataFrame:
-    """The verdict on each row of :func:`equal_content_groups`."""
-    rank = F.struct(
-        (-F.col("chars") if prefer_longest else F.lit(0)).alias("length"),
-        F.isnull("doc_id").alias("unknown"),
-        "doc_id",
-        "text_hash",
-    )
-    # Repeated rows cannot be told apart, so they are counted here and written out again below.
-    distinct = materialise(members.groupBy("group", "digest", rank.alias("rank")).count())
+def _verdicts(members: DataFrame, prefer_longest: bool) -> DataFrame:
+    longest_first = -F.col("chars") if prefer_longest else F.lit(0)
+    rank = F.struct(longest_first, F.isnull("doc_id"), "doc_id", "text_hash", "row")
     groups = (
-        distinct.groupBy("group")
-        .agg(F.sum("count").alias("size"), F.min("rank").alias("best"))
+        members.groupBy("group")
+        .agg(F.count("*").alias("size"), F.min(rank).alias("best"))
         .where(F.col("size") > 1)
     )
-    best = F.coalesce("best", "rank")
-    return (
-        lookup(distinct, groups, ["group"])
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-        .select(
-            "rank.doc_id",
-            best["doc_id"].alias("keep_id"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
-            ((F.col("rank") == best) & (F.col("repeat") == 1)).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-            "rank.text_hash",
-        )
+    best = F.coalesce("best", rank)
+    return lookup(members, groups, ["group"]).select(
+        "doc_id",
+        best["doc_id"].alias("keep_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        (F.col("row") == best["row"]).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+        "text_hash",
     )
 
 
@@ -112,20 +103,20 @@ def _normalised(text: Column) -> Column:
 
 
 def _mark_runs(batches: Batches) -> Batches:
-    """Give each row the ``run`` number of the first of its equal neighbours, and drop its content.
+    """Give each row as its ``run`` the number of the first equal row, in place of its content.
 
     A run can continue in another partition only if it shares its digest with this partition's
     first or last row. The first row of each such run is passed on once more, with its content.
     """
     last_start, first_digest, borders = None, None, []
     for batch in filter(len, batches):
-        content, numbers = batch["content"], batch["run"].to_numpy().copy()
+        content, numbers = batch["content"], batch["row"].to_numpy().copy()
         starts = np.r_[True, pc.not_equal(content[1:], content[:-1])].astype(bool)
         continues = last_start is not None and last_start["content"][0] == content[0]
         if continues:
             numbers[0] = last_start["run"][0].as_py()
         runs = pa.array(np.maximum.accumulate(np.where(starts, numbers, 0)))
-        marked = batch.drop_columns(["content", "run"]).append_column("run", runs)
+        marked = batch.drop_columns("content").append_column("run", runs)
         yield marked.append_column("content", pa.nulls(len(batch), content.type))
 
         marked = marked.append_column("content", content)
