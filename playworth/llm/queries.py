@@ -129,7 +129,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, the verdict, and each category's probability."""
-    return score_toxicity(corpus_table(spark, data_dir), toxicity_chain(spark, data_dir))
+    chain = toxicity_chain(spark, data_dir)
+    *categories, _ = chain.links
+    by_category = {f"{name}_score": F.col("categories")[name] for name in categories}
+    scores = score_toxicity(corpus_table(spark, data_dir), chain)
+    return scores.withColumns(by_category).drop("categories")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
