@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playworth.operators import experiments, roi
+from playworth.operators import experiments, roi, trials
 from playworth.plans.project import run_projection
 from playworth.queries.extraction import VALUED_PLAY_SQL
 from playworth.queries.offers import FINITE_COHORT_SQL
@@ -160,3 +160,31 @@ FROM (SELECT *, redeemed AND NOT is_control AS claimed,
              claimed AND cash_paid IS NOT NULL AND cb_amount IS NOT NULL AS settled FROM changes)
 GROUP BY send_date
 """
+
+
+def bonus_size_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bonus size brought per band of user value in the randomised test mailings."""
+    tested = Warehouse(spark, data_dir).table("bonus_trials")
+    return trials.bonus_size_returns(tested, valued_play(spark, data_dir))
+
+
+BONUS_SIZE_RETURNS_SQL = f"""
+WITH known AS (
+    SELECT *, (SELECT sum(theo) FROM ({VALUED_PLAY_SQL}) v WHERE v.ggpass_id = t.ggpass_id
+               AND aggregated_at BETWEEN sent_at::DATE - 28 AND sent_at::DATE - 1) AS past
+    FROM bonus_trials t WHERE COLUMNS(*) IS NOT NULL
+), arms AS (
+    SELECT CASE WHEN past >= 4000 THEN 1000 WHEN past >= 400 THEN 100 WHEN past >= 40 THEN 10
+                ELSE 0 END AS value_band,
+           cb_amount, count(*) AS trials, avg(days_played) AS days, avg(theo_win) AS theo,
+           avg(theo_win - cash_paid) AS net, var_samp(theo_win - cash_paid) / count(*) AS variance
+    FROM known GROUP BY value_band, cb_amount
+)
+SELECT a.value_band, a.cb_amount, a.trials, a.days - c.days AS extra_days,
+       a.theo - c.theo AS extra_theo, a.net - c.net AS net_uplift,
+       sqrt(a.variance + c.variance) AS net_uplift_error,
+       (net_uplift > 0) IS TRUE AND row_number() OVER best_first = 1 AS is_best
+FROM arms a LEFT JOIN arms c ON c.value_band = a.value_band AND c.cb_amount = 0
+WHERE a.cb_amount <> 0
+WINDOW best_first AS (PARTITION BY a.value_band ORDER BY a.net DESC, a.cb_amount)
+"""

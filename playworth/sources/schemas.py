@@ -137,6 +137,17 @@ BONUS_OFFERS: Schema = {
     "cash_paid": "decimal(12,2)",
 }
 
+# A test mailing's randomly drawn bonus, 0 for a control, and what came of it within a week.
+BONUS_TRIALS: Schema = {
+    "trial_id": "bigint",
+    "ggpass_id": "string",
+    "sent_at": "timestamp_ntz",
+    "cb_amount": "bigint",
+    "days_played": "int",
+    "theo_win": "decimal(18,5)",
+    "cash_paid": "decimal(12,2)",
+}
+
 # The two feeds in which offers reach the stream that follows a mailing's cost.
 SENDS: Schema = {
     name: BONUS_OFFERS[name] for name in ("offer_id", "sent_at", "is_control", "cb_amount")
@@ -155,6 +166,7 @@ TABLES: Mapping[str, Schema] = {
     "weekly_export": WEEKLY_EXPORT,
     "cohort": COHORT,
     "bonus_offers": BONUS_OFFERS,
+    "bonus_trials": BONUS_TRIALS,
 }
 
 

@@ -51,6 +51,7 @@ STATED_IN_SQL = {
     economics.observed_conversion_rates: economics.OBSERVED_CONVERSION_RATES_SQL,
     economics.measured_campaign_lift: economics.MEASURED_LIFT_SQL,
     economics.realised_mailing_roi: economics.REALISED_ROI_SQL,
+    economics.bonus_size_returns: economics.BONUS_SIZE_RETURNS_SQL,
     extraction.weekly_kpi_extract: extraction.WEEKLY_KPI_SQL,
     extraction.latest_game_rtp: extraction.LATEST_GAME_RTP_SQL,
     extraction.latest_profile: extraction.LATEST_PROFILE_SQL,

@@ -388,6 +388,25 @@ def test_realised_mailing_roi_prices_a_claim_that_is_not_settled(result):
     assert realised == [(JAN_5, 2, 52, error, 1, 8 + 20 * 0.8, 28, 28 / 24)]
 
 
+def test_bonus_size_returns(result):
+    outcomes = [
+        ("u-1", 0, 1, 7, 0),
+        ("u-1", 0, 1, 13, 0),
+        ("u-1", 10, 2, 26, 0),
+        ("u-1", 10, 3, 44, 10),
+        ("u-1", 80, 4, 60, 70),
+        ("u-1", 80, 7, 999, None),
+        ("u-2", 10, 1, 5, 0),
+    ]
+    tested = [(number, user, SENT, *values) for number, (user, *values) in enumerate(outcomes)]
+    play = [stake("2025-12-08", 1, 1000), stake("2026-01-05", 2, 9000)]
+    assert result(economics.bonus_size_returns, bonus_trials=tested, gameplay=play) == [
+        (0, 10, 1, None, None, None, None, False),
+        (10, 10, 2, 1.5, 25, 20, 5, True),
+        (10, 80, 1, 3, 50, -20, None, False),
+    ]
+
+
 def test_weekly_export_audit(result):
     # The broken cells are made up for the test.
     clean = {"game_week": "2025-12-01", "ggpass_id": "u", "theo_win": "1,200", "days_played": " 7"}

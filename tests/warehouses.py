@@ -75,7 +75,7 @@ def write_table_file(path, name, rows):
 
 
 def write_warehouse(folder, tables):
-    """Write all eleven tables, empty unless rows are given, and return the folder's path."""
+    """Write all twelve tables, empty unless rows are given, and return the folder's path."""
     for name in STORED_SCHEMAS:
         write_table_file(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
@@ -189,6 +189,10 @@ def awkward_tables(seed):
         amount, cash = 0 if is_control else pick([0, 5, 25]), Decimal(pick(["0", "7.25"]))
         return (user(player), sent_at, is_control, amount, redeemed_at, cash)
 
+    def trial(player):
+        theo, cash = Decimal(rng.randrange(10**7)) / 10**5, Decimal(pick(["0", "7.25"]))
+        return (user(player), pick(_INSTANTS[3:8]), pick([0, 10, 80]), pick(range(8)), theo, cash)
+
     def history(count, key_offset, values):
         return table(count, lambda p: (key_offset + p, pick(_BRANDS), *values(), pick(_INSTANTS)))
 
@@ -212,4 +216,5 @@ def awkward_tables(seed):
         "weekly_export": [(2 + 3 * i, *line) for i, line in enumerate(table(300, export_line))],
         "cohort": [(row[0], 5 * i, *row[1:]) for i, row in enumerate(table(150, listed_user))],
         "bonus_offers": [(i, *row) for i, row in enumerate(table(200, offer))],
+        "bonus_trials": [(i, *row) for i, row in enumerate(table(150, trial))],
     }
