@@ -16,7 +16,7 @@ from playworth.config import Segmentation
 from playworth.functions.frames import all_rows
 from playworth.functions.nulls import present
 from playworth.operators.joins import lookup
-from playworth.operators.offers import rank_clusters
+from playworth.operators.offers import cluster_prices
 from playworth.operators.play import has_stake
 from playworth.operators.users import user_averages, worth_targeting
 from playworth.sources.scratch import materialise
@@ -44,7 +44,8 @@ def segment_users(users: DataFrame, settings: Segmentation = Segmentation()) ->
     labelled = located.withColumn("cluster", _label(FEATURES, fit.assigned_by))
 
     # There are at most k prices, so they can be put into the plan as constants.
-    prices = rank_clusters(labelled, settings.offer).orderBy("cluster_rank").collect()
+    prices = cluster_prices(labelled, settings.offer).collect()
+    prices.sort(key=lambda row: (row.cluster_mean, row.cluster))
     by_rank = F.lit([row.cluster for row in prices]).cast("array<int>")
     rank = F.array_position(by_rank, F.col("cluster")).cast("int")
     bonuses = F.lit([row.offer_amount for row in prices]).cast("array<bigint>")

@@ -4,7 +4,7 @@ A *user list* has a row per user with ``avg_weekly_theo_win`` and ``avg_weekly_d
 where needed a ``cluster`` and a bonus ``cb_amount``. Uploaded lists may repeat users.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playworth.config import Assumptions, OfferPolicy
@@ -37,13 +37,17 @@ def cluster_means(users: DataFrame) -> DataFrame:
     return _valued(users).groupBy("cluster").agg(stable_mean(F.col(THEO)).alias("cluster_mean"))
 
 
+def cluster_prices(users: DataFrame, policy: OfferPolicy = OfferPolicy()) -> DataFrame:
+    """The :func:`cluster_means`, each with the ``offer_amount`` that it earns."""
+    price = offer_amount(F.col("cluster_mean"), policy)
+    return cluster_means(users).withColumn("offer_amount", price)
+
+
 def rank_clusters(users: DataFrame, policy: OfferPolicy = OfferPolicy()) -> DataFrame:
-    """Number the clusters from 1 by ascending mean value, and price each by that mean."""
-    return cluster_means(users).select(
-        "cluster",
-        F.row_number().over(Window.orderBy("cluster_mean", "cluster")).alias("cluster_rank"),
-        "cluster_mean",
-        offer_amount(F.col("cluster_mean"), policy).alias("offer_amount"),
+    """Number the :func:`cluster_prices` from 1 by ascending mean value, however many there are."""
+    by_value = OrderedRows.of(cluster_prices(users, policy), ["cluster_mean", "cluster"])
+    return by_value.with_running_sums(place=F.lit(1)).rows.select(
+        "cluster", F.col("place").cast("int").alias("cluster_rank"), "cluster_mean", "offer_amount"
     )
 
 
