@@ -12,15 +12,17 @@ shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playworth.llm.documents import document_id
 from playworth.llm.features import STRUCTURE_STATISTICS, SparseRows, Words, structure_statistics
 from playworth.llm.training import collect_examples, labelled_sample, score_column, sigmoid
+from playworth.sources import files
 
 MAX_TRAINING_ROWS = 8_000
 THRESHOLD = 0.5
@@ -65,6 +67,20 @@ class QualityModel:
     centre: np.ndarray
     spread: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` wrote."""
+        saved = files.read_json(spark, path)
+        parameters, centre, spread = (np.array(values, np.float32) for values in saved["arrays"])
+        machine = FactorisationMachine(saved["bias"], parameters)
+        return cls(machine, tuple(saved["metadata"]), centre, spread)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a JSON file, to score other corpora without training again."""
+        arrays = [values.tolist() for values in (self.machine.parameters, self.centre, self.spread)]
+        saved = {"bias": self.machine.bias, "metadata": self.metadata, "arrays": arrays}
+        files.write_json(spark, path, saved)
+
     def scores(self, texts: pa.Array, tags: pa.ListArray) -> pa.Array:
         """The probability of label 1 for each text, given the hashes of its metadata."""
         rows = _standardised(_features(texts, tags), self.centre, self.spread)

@@ -44,7 +44,7 @@ _UNSETTLED_CHARS = 2
 _MODEL_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
-def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def prefix_token_counts(docs: DataFrame, tokenizer_file: str, with_text: bool = False) -> DataFrame:
     """Each row's ``doc_id``, its UTF-8 size ``n_bytes`` and its table ``prefix_tokens``.
 
     Element ``i`` of the table, from 0, is the number of tokens that the ``tokenizers`` library
@@ -54,8 +54,28 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     definition = Path(tokenizer_file).read_bytes()
     _require_plain_byte_bpe(json.loads(definition), tokenizer_file)
-    schema = "doc_id long, n_bytes long, prefix_tokens array<int>"
-    return map_batches(ids_and_texts(docs), partial(_tabulate, definition), schema)
+    schema = "doc_id long, n_bytes long, prefix_tokens array<int>" + ", text string" * with_text
+    return map_batches(ids_and_texts(docs), partial(_tabulate, definition, with_text), schema)
+
+
+def truncate_to_budget(docs: DataFrame, tokenizer_file: str, budget: int) -> DataFrame:
+    """Each row's ``doc_id`` with the longest prefix of its ``text`` that fits a budget of tokens.
+
+    ``n_tokens`` is exactly what that prefix encodes to, and ``truncated`` says if anything was cut.
+    """
+    if budget < 0:
+        raise ValueError("a budget cannot be negative")
+    table, chars = F.col("prefix_tokens"), F.col("chars")
+    return (
+        prefix_token_counts(docs, tokenizer_file, with_text=True)
+        .withColumn("chars", chars_within_budget(table, budget).cast("int"))
+        .select(
+            "doc_id",
+            F.left("text", chars).alias("text"),
+            tokens_in_prefix(table, chars).alias("n_tokens"),
+            (chars < F.size(table) - 1).alias("truncated"),
+        )
+    )
 
 
 def total_tokens(table: Column) -> Column:
@@ -190,13 +210,12 @@ def _worker_counter(definition: bytes) -> PrefixCounter:
     return PrefixCounter(json.loads(definition))
 
 
-def _tabulate(definition: bytes, batches: Batches) -> Batches:
+def _tabulate(definition: bytes, with_text: bool, batches: Batches) -> Batches:
     counter = _worker_counter(definition)
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
-                "prefix_tokens": counter.tables(chunk["text"]),
-            }
-        )
+        columns = {
+            "doc_id": chunk["doc_id"],
+            "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
+            "prefix_tokens": counter.tables(chunk["text"]),
+        }
+        yield pa.record_batch(columns | {"text": chunk["text"]} if with_text else columns)

@@ -11,15 +11,17 @@ shuffle.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from types import MappingProxyType
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playworth.llm.documents import document_id
 from playworth.llm.features import SparseRows, Words
 from playworth.llm.training import collect_examples, labelled_sample, score_column, sigmoid
+from playworth.sources import files
 
 MAX_TRAINING_ROWS = 12_000
 THRESHOLD = 0.5
@@ -66,6 +68,23 @@ class ToxicityChain:
 
     links: dict[str, Link]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a chain that :meth:`save` wrote."""
+        links = {
+            name: Link(np.array(features, np.int64), np.array(weights), bias)
+            for name, (features, weights, bias) in files.read_json(spark, path).items()
+        }
+        return cls(links)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the chain as a JSON file, to filter other corpora without training again."""
+        links = {
+            name: (link.features.tolist(), link.weights.tolist(), link.bias)
+            for name, link in self.links.items()
+        }
+        files.write_json(spark, path, links)
+
     def probabilities(self, texts: pa.Array) -> pa.StructArray:
         """Each category's probability for each text."""
         rows, found = _text_features(texts), []

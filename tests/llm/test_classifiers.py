@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from playworth.llm.features import SparseRows, Words
 from playworth.llm.quality import (
     FactorisationMachine,
+    QualityModel,
     drop_low_quality,
     fit_machine,
     score_quality,
     train_quality,
 )
 from playworth.llm.queries import corpus_table, held_out, quality_model, quality_scores
-from playworth.llm.toxicity import drop_toxic, fit_chain, score_toxicity, train_toxicity
+from playworth.llm.toxicity import (
+    ToxicityChain,
+    drop_toxic,
+    fit_chain,
+    score_toxicity,
+    train_toxicity,
+)
 from playworth.llm.training import labelled_sample
 from tests.helpers import executed_plan, frame, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -140,6 +147,16 @@ def test_odd_rows_are_scored_and_filtered_without_a_shuffle(spark, chain, model)
         assert rows_of(kept, "doc_id") == [(key,) for key, score in scored if passes(score)]
 
 
+def test_saved_models_score_as_before(spark, labelled, chain, model, tmp_path):
+    docs, path = labelled[0], f"{tmp_path}/model.json"
+    for kind, fitted, score in [
+        (ToxicityChain, chain, score_toxicity),
+        (QualityModel, model, score_quality),
+    ]:
+        fitted.save(spark, path)
+        assert rows_of(score(docs, kind.load(spark, path))) == rows_of(score(docs, fitted))
+
+
 def test_without_labels_nothing_is_dropped(spark):
     docs, labels = documents(spark, ODD_ROWS), frame(spark, [], doc_id="bigint", mark="int")
     assert drop_toxic(docs, train_toxicity(docs, labels, "mark")).count() == len(ODD_ROWS)

@@ -20,6 +20,7 @@ from playworth.llm.token_counts import (
     prefix_token_counts,
     tokens_in_prefix,
     total_tokens,
+    truncate_to_budget,
 )
 from playworth.llm.tokenising import TextEncoder, tokenise, tokenizer_path, works_word_by_word
 from playworth.llm.word_memo import WordMemo
@@ -169,6 +170,14 @@ def test_budget_questions_are_answered_from_the_table(spark, byte_tokenizer):
     assert sizes == [0, 0, counts[7], counts[-1]]
 
 
+def test_truncation_keeps_the_longest_prefix_that_fits(spark, byte_tokenizer):
+    text = "é🙂 " + prose(5, 30)
+    fitting = [text[:n] for n in range(len(text)) if len(byte_tokenizer.encode(text[:n])) <= 20]
+    docs = documents(spark, [(1, text), (2, "Short."), (3, None)])
+    cut = sorted(truncate_to_budget(docs, tokenizer_path(BYTE_TOKENIZER), 20).collect())
+    assert cut == [(1, fitting[-1], 20, True), (2, "Short.", 2, False), (3, "", 0, False)]
+
+
 def test_counting_refuses_other_kinds_of_tokenizer(spark):
     with pytest.raises(ValueError, match="byte-level"):
         prefix_token_counts(documents(spark, []), tokenizer_path(WORD_TOKENIZER))
