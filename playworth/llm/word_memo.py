@@ -84,6 +84,8 @@ class WordMemo:
         found = self._values.take(places)
         if self.nbytes > self._max_bytes:
             self._forget()
+        # Arrow would otherwise keep the pages of the hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         first_words = np.searchsorted(offsets, text_offsets)
         return found.values.to_numpy(), found.offsets.to_numpy()[first_words].astype(np.int64)
 
