@@ -19,7 +19,7 @@ _ACCOUNT = ("gp_id", "brand_id")
 
 
 def on_excluded_days(account_days: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Keep the daily rows of players and brands whose ``aggregated_at`` began self-excluded.
+    """Keep the rows, one per player, brand and ``aggregated_at``, whose day began self-excluded.
 
     Versions without a time are ignored. If versions at one instant disagree, the exclusion wins.
     """
@@ -104,8 +104,10 @@ def offers_to_self_excluded(
     sent = _on_send_date(bonus_offers.where(was_sent()))
     suspects = user_players(gameplay).join(_ever_excluded(accounts), "gp_id")
     mailed_days = sent.select("ggpass_id", F.col("send_date").alias("aggregated_at")).distinct()
+    mailed = mailed_days.join(suspects, "ggpass_id")
+    barred = on_excluded_days(mailed.drop("ggpass_id").distinct(), accounts)
     users = (
-        on_excluded_days(mailed_days.join(suspects, "ggpass_id"), accounts)
+        mailed.join(barred, ["gp_id", "aggregated_at"], "left_semi")
         .groupBy("ggpass_id", F.col("aggregated_at").alias("send_date"))
         .agg(F.count_distinct("gp_id").alias("excluded_players"))
     )

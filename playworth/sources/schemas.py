@@ -86,7 +86,7 @@ GAMEPLAY: Schema = {
     "ggr": "decimal(20,7)",
 }
 
-# Stakes that were converted from another currency come with up to seven decimal places.
+# Some warehouses keep stakes, like revenue, to seven decimal places.
 FINE_BET = "decimal(20,7)"
 
 # Only the jobs that follow the arrival of play need to know when a row was loaded.
