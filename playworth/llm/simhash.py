@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from playworth.llm.arrays import chunks
 from playworth.llm.byte_index import near_links
 from playworth.llm.documents import document_id, kept_documents, text_hash, whole_text
-from playworth.llm.tasks import Batches, map_batches
+from playworth.llm.tasks import Batches, map_batches, shuffle_partitions
 from playworth.operators.components import component_roots
 from playworth.operators.joins import lookup
 from playworth.sources.scratch import materialise
@@ -39,7 +39,10 @@ def near_duplicates(
     :mod:`.documents`.
     """
     rows = materialise(fingerprints(docs, shingle_words))
-    links = near_links(materialise(rows.select("fingerprint").distinct()), max_distance)
+    # Fingerprints are few bytes but many index entries, so their partitions must not be merged.
+    tasks = shuffle_partitions(docs.sparkSession)
+    distinct = rows.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    links = near_links(materialise(distinct), max_distance)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     root = F.coalesce("root", "fingerprint")
     members = lookup(rows, roots, ["fingerprint"]).withColumn("root", root)
