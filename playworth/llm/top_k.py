@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playworth.functions.numbers import is_finite
 from playworth.llm.tasks import ship_package
 
 GROUP_VALUES = 2**21
+MAX_SCORE = 2**63 - 1
 
 _DIMENSION_BLOCKS = 8
 _QUERIES_AT_ONCE = 64
@@ -28,22 +30,18 @@ _CANDIDATES_AT_ONCE = 2048
 _COMPACT_BELOW = 1 / 16
 # Bounds are computed in doubles, and widened by this share of the norms to cover their error.
 _SLACK = 1e-9
-_NO_SCORE = np.iinfo(np.int64).min + 1
 
 
 def quantise(rows: DataFrame, id_column: str, vector_column: str, scale: int = 1024) -> DataFrame:
     """Each usable row as ``vec_id`` and an integer ``vector`` of ``floor(scale * component)``.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    the integer vector's norm reaches 2**31, beyond which a score might not fit into a long.
+    A row takes no part if its id or vector is null, or if a component is null or not finite.
+    A component beyond the range of a long becomes the nearest long.
     """
-    scaled = rows.select(
+    components = F.col(vector_column).cast("array<double>")
+    return rows.where(F.isnotnull(id_column) & F.forall(components, is_finite)).select(
         F.col(id_column).cast("long").alias("vec_id"),
-        F.transform(vector_column, lambda x: x.cast("double") * scale).alias("scaled"),
-    )
-    squared_norm = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    return scaled.where(F.isnotnull("vec_id") & (squared_norm < 2.0**62)).select(
-        "vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector")
+        F.transform(components, lambda x: F.floor(x * scale)).alias("vector"),
     )
 
 
@@ -55,7 +53,8 @@ def top_k(
     Both sides are as :func:`quantise` gives them. A candidate with the query's own id is skipped,
     ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
     A shorter vector counts as filled up with zeros. Repeated candidates each take a rank; repeated
-    queries are answered once. A task holds about ``group_values`` components of each side.
+    queries are answered once. A score beyond ``MAX_SCORE``, either way, counts as that limit.
+    A task holds about ``group_values`` components of each side.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -68,7 +67,7 @@ def top_k(
     groups = {"query_group": query_groups, "candidate_group": candidate_groups}
     found = (
         _tiles(queries, "query_group", groups)
-        .cogroup(_tiles(candidates, "candidate_group", groups))
+        .cogroup(_tiles(_able_to_rank(candidates, k), "candidate_group", groups))
         .applyInArrow(
             lambda asked, offered: _search_tile(asked, offered, k),
             "query_id long, vec_id long, score long",
@@ -85,6 +84,13 @@ def _groups_needed(vectors: DataFrame, group_values: int) -> int:
     return math.ceil((values or 1) / group_values)
 
 
+def _able_to_rank(candidates: DataFrame, k: int) -> DataFrame:
+    """Repeats of a row are counted before the shuffle, as only ``k`` of them can take a rank."""
+    repeats = F.array_repeat("vec_id", F.least("count", F.lit(k)).cast("int"))
+    counted = candidates.groupBy("vec_id", "vector").count()
+    return counted.select(F.explode(repeats).alias("vec_id"), "vector")
+
+
 def _tiles(vectors: DataFrame, own: str, groups: dict[str, int]):
     """Put each vector into one group of its own side, and send it to every group of the other."""
     (other,) = set(groups) - {own}
@@ -105,9 +111,10 @@ class _Vertical:
         rows = rows.sort_by("vec_id")
         vectors = rows["vector"].combine_chunks()
         self.ids = rows["vec_id"].to_numpy()
-        self.columns = np.zeros((blocks[-1].stop, len(rows)))
-        present = np.arange(len(self.columns)) < vectors.value_lengths().to_numpy()[:, None]
-        self.columns.T[present] = vectors.flatten().to_numpy()
+        self.integers = np.zeros((blocks[-1].stop, len(rows)), np.int64)
+        present = np.arange(len(self.integers)) < vectors.value_lengths().to_numpy()[:, None]
+        self.integers.T[present] = vectors.flatten().to_numpy()
+        self.columns = self.integers.astype(np.float64)
         masses = np.array([np.square(self.columns[block]).sum(axis=0) for block in blocks])
         # Row b holds the norm of what lies in block b and after it, and the last row is zero.
         self.rest = np.sqrt(np.cumsum(np.vstack([masses, np.zeros(len(rows))])[::-1], axis=0))[::-1]
@@ -133,16 +140,15 @@ def _search(
     The first stretches of candidates are short, as they only serve to raise the bar for the rest.
     """
     query_ids = queries.ids[asking]
-    best, kth_scores = np.empty((3, 0), np.int64), np.full(len(query_ids), _NO_SCORE)
+    best, kth_scores = np.empty((3, 0), np.int64), np.full(len(query_ids), -np.inf)
     start = 0
     while start < len(candidates.ids):
         stretch = slice(start, start + min(max(4 * k, start), _CANDIDATES_AT_ONCE))
         start = stretch.stop
         # Later candidates have larger ids and lose ties, so they must beat the k-th score.
         query, candidate = _survivors(queries, asking, candidates, stretch, blocks, kth_scores + 1)
-        one = queries.columns[:, asking][:, query].astype(np.int64)
-        other = candidates.columns[:, stretch][:, candidate].astype(np.int64)
-        new = np.stack([query, candidates.ids[stretch][candidate], (one * other).sum(axis=0)])
+        scores = _exact_scores(queries, asking.start + query, candidates, stretch.start + candidate)
+        new = np.stack([query, candidates.ids[stretch][candidate], scores])
         best = np.hstack([best, new[:, new[1] != query_ids[query]]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
@@ -151,6 +157,18 @@ def _search(
     return np.stack([query_ids[best[0]], best[1], best[2]])
 
 
+def _exact_scores(
+    queries: _Vertical, query: np.ndarray, candidates: _Vertical, candidate: np.ndarray
+) -> np.ndarray:
+    """The scores of some pairs; in unbounded integers where the norms would let a long overflow."""
+    one, other = queries.integers[:, query], candidates.integers[:, candidate]
+    scores = (one * other).sum(axis=0)
+    large = queries.rest[0, query] * candidates.rest[0, candidate] > MAX_SCORE / 2
+    unbounded = (one[:, large].astype(object) * other[:, large].astype(object)).sum(axis=0)
+    scores[large] = unbounded.clip(-MAX_SCORE, MAX_SCORE)
+    return scores
+
+
 def _survivors(
     queries: _Vertical,
     asking: slice,

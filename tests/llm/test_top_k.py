@@ -1,6 +1,7 @@
 """Branch and bound against scoring every pair."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -15,15 +16,19 @@ def vectors(spark, rows):
     return quantise(spark.createDataFrame(with_clashes, schema), "id", "embedding")
 
 
+def integers(vector):
+    return [min(max(math.floor(1024 * x), -(2**63)), 2**63 - 1) for x in vector]
+
+
+def score(one, other):
+    return min(max(sum(map(mul, one, other)), 1 - 2**63), 2**63 - 1)
+
+
 def brute_force(queries, candidates, k):
-    result = []
-    for query_id, query in queries:
-        scores = [
-            (-sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in pairs), key)
-            for key, other in candidates
-            if key != query_id
-            for pairs in [zip(query, other, strict=False)]
-        ]
+    result, offered = [], [(key, integers(vector)) for key, vector in candidates]
+    for query_id, vector in queries:
+        query = integers(vector)
+        scores = [(-score(query, other), key) for key, other in offered if key != query_id]
         result += [(query_id, n, key, -s) for n, (s, key) in enumerate(sorted(scores)[:k], start=1)]
     return sorted(result)
 
@@ -49,11 +54,27 @@ def test_odd_vectors(spark):
         (7, [2e6 + 1 / 1024, 1 / 1024]),
         (8, [2e6 + 1 / 1024, 2 / 1024]),
     ]
-    unusable = [(10, None), (11, [None]), (12, [math.nan]), (13, [-math.inf]), (14, [1e300])]
+    unusable = [(10, None), (11, [None]), (12, [math.nan]), (13, [-math.inf]), (14, [1.0, None])]
     everything = vectors(spark, [*usable, usable[0], *unusable, (None, [1.0])])
     assert rows_of(top_k(everything, everything)) == brute_force(usable, [*usable, usable[0]], 10)
 
 
+@pytest.mark.parametrize("k", [3, 200])
+def test_huge_vectors_take_part_with_exact_scores(spark, k):
+    random = np.random.default_rng(k)
+    points = random.normal(size=(150, 9)) * 10.0 ** random.integers(-3, 14, (150, 1))
+    cancelling = [[1e12, -1e12, 1 / 1024], [1e12, 1e12, 5 / 1024]]
+    rows = list(enumerate([*points.tolist(), *cancelling, [1e300], [-1e300]]))
+    found = top_k(vectors(spark, rows), vectors(spark, rows), k)
+    assert rows_of(found) == brute_force(rows, rows, k)
+
+
+def test_a_row_that_is_repeated_fills_as_many_ranks_as_it_earns(spark):
+    rows = [(1, [1.0]), (2, [3.0]), *[(3, [2.0])] * 3_000, (4, [-1.0])]
+    found = top_k(vectors(spark, rows[:1]), vectors(spark, rows), 4)
+    assert rows_of(found, "rank", "vec_id") == [(1, 2), (2, 3), (3, 3), (4, 3)]
+
+
 def test_a_query_without_candidates_has_no_rows(spark):
     alone = vectors(spark, [(1, [1.0])])
     assert top_k(alone, alone).isEmpty() and top_k(alone, vectors(spark, [])).isEmpty()
