@@ -25,6 +25,12 @@ def nearest_cluster(
     return _nearest(_distances(features, _as_sql(centres), metric))
 
 
+def nearest_to_vector(vector: str, centres: Centres) -> Column:
+    """Like :func:`nearest_cluster`, for coordinates that are held in one array column."""
+    flat = f"from_json('{json.dumps(list(chain(*centres)))}', 'array<double>')"
+    return _nearest(_vector_distances(vector, len(centres[0]), flat, Metric.MANHATTAN))
+
+
 def assign_clusters(rows: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest ``cluster`` and the Manhattan ``distance`` to it."""
     distances = _distances(features, _as_sql(centres), Metric.MANHATTAN)
@@ -41,14 +47,7 @@ class Assignment:
     def __init__(self, points: Points, clusters: int, metric: Metric = Metric.MANHATTAN) -> None:
         self._points = points
         self._grouped = "group" in points.rows.columns
-        size = len(points.features)
-        # A model with fewer centres has null distances in the spare places.
-        places = [
-            [f"get(centres, {cluster * size + axis})" for axis in range(size)]
-            for cluster in range(clusters)
-        ]
-        distances = _distances(points.features, places, metric)
-        self._measured = [F.col("*"), distances.alias("distances")]
+        self._measured = [F.col("*"), _model_distances(points, clusters, metric).alias("distances")]
         self._labelled = [
             F.col("*"),
             _nearest(F.col("distances")).alias("cluster"),
@@ -80,6 +79,27 @@ class Assignment:
         return paired.select(*self._measured).select(*self._labelled)
 
 
+def _model_distances(points: Points, clusters: int, metric: Metric) -> Column:
+    """A point's distances to the ``centres`` of the model that it is paired with."""
+    size = points.dimensions
+    if points.vector_length:
+        return _vector_distances(points.features[0], size, "centres", metric)
+    # A model with fewer centres has null distances in the spare places.
+    places = [
+        [f"get(centres, {cluster * size + axis})" for axis in range(size)]
+        for cluster in range(clusters)
+    ]
+    return _distances(points.features, places, metric)
+
+
+def _vector_distances(vector: str, size: int, centres: str, metric: Metric) -> Column:
+    """The distances of an array to the centres that follow each other in another, given as SQL."""
+    starts = f"sequence(1, size({centres}), {size})"
+    centre, term = f"slice({centres}, start, {size})", metric.value.format("own - other")
+    terms = f"zip_with(`{vector}`, {centre}, (own, other) -> {term})"
+    return F.expr(f"transform({starts}, start -> aggregate({terms}, 0D, (sum, one) -> sum + one))")
+
+
 def _as_sql(centres: Centres) -> list[list[str]]:
     return [[f"({float(value)!r}D)" for value in centre] for centre in centres]
 

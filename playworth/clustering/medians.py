@@ -65,7 +65,7 @@ class MedianStep:
         self._next_ranges: dict[int, list[_Range]] = {}
 
         def cell(axis: Column | int) -> Column:
-            return F.col("cluster") * len(points.features) + axis
+            return F.col("cluster") * points.dimensions + axis
 
         def bin_of(value: str, axis: Column | int) -> Column:
             share = (F.col(value) - F.get("starts", cell(axis))) / F.get("widths", cell(axis))
@@ -74,7 +74,7 @@ class MedianStep:
         first, *others = points.features
         run_points = stand_ins(first, in_one_bin=bin_of(first, 0) == bin_of("end", 0))
         self._unpacked = ["model", "centres", "starts", "widths", *others, run_points]
-        self._by_axis = [F.col("*"), F.posexplode(F.array(*points.features)).alias("axis", "value")]
+        self._by_axis = [F.col("*"), F.posexplode(points.coordinates).alias("axis", "value")]
         axis = F.col("axis")
         self._bin_key = ["model", cell(axis).alias("cell"), bin_of("value", axis).alias("bin")]
         self._bin_figures = [
@@ -110,7 +110,7 @@ class MedianStep:
 
         moved = {}
         for model in models.keys() - unfinished:
-            moved[model] = tuple(batched(medians[model], len(self._points.features)))
+            moved[model] = tuple(batched(medians[model], self._points.dimensions))
             ranges[model] = _ranges_around(moved[model], models[model])
         self._next_ranges |= ranges
         return moved

@@ -29,17 +29,31 @@ class Points:
     Models are known by a number. Every model sees all points, unless the points have a ``group``:
     each model then sees those of the group with its number. Where it pays, the same points are
     also held as ``runs``.
+
+    Each feature is a column of numbers. Where the data decides how many coordinates there are, the
+    only feature is an array of ``vector_length`` numbers instead, so that plans keep their size.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     count: int
     runs: DataFrame | None = None
+    vector_length: int = 0
+
+    @property
+    def dimensions(self) -> int:
+        """How many coordinates a point has."""
+        return self.vector_length or len(self.features)
+
+    @property
+    def coordinates(self) -> Column:
+        """A point as an array."""
+        return F.col(*self.features) if self.vector_length else F.array(*self.features)
 
 
 @contextmanager
 def held_points(
-    rows: DataFrame, features: Sequence[str], group: Column | None = None
+    rows: DataFrame, features: Sequence[str], group: Column | None = None, vector_length: int = 0
 ) -> Iterator[Points]:
     """Hold the finite ``features`` of rows as :class:`Points` for the length of a fit.
 
@@ -65,6 +79,6 @@ def held_points(
             # Once Spark knows that one task's worth is one partition, it plans no shuffles for it.
             return frame.coalesce(1) if tasks == 1 else frame
 
-        length = run_length(distinct, lines)
+        length = 0 if vector_length else run_length(distinct, lines)
         runs = hold(materialise(pack_runs(weighted, features[0], length))) if length else None
-        yield Points(hold(weighted), tuple(features), count or 0, runs)
+        yield Points(hold(weighted), tuple(features), count or 0, runs, vector_length)

@@ -36,11 +36,12 @@ def _candidates(points: Points, count: int, seeds: Sequence[int]) -> dict[int, d
     def first_points(seed: int) -> DataFrame:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.features), 12)
         turn = (-F.log((bits + 0.5) / 2.0**52) / F.col("weight")).alias("turn")
-        in_line = points.rows.select(F.lit(seed).alias("seed"), turn, *points.features, "weight")
-        return in_line.orderBy("turn", *points.features).limit(count)
+        point = points.coordinates.alias("point")
+        in_line = points.rows.select(F.lit(seed).alias("seed"), turn, point, "weight")
+        return in_line.orderBy("turn", "point").limit(count)
 
     candidates: dict[int, dict[Point, int]] = {seed: {} for seed in seeds}
-    for seed, _, *point, weight in sorted(stack(map(first_points, seeds)).collect()):
+    for seed, _, point, weight in sorted(stack(map(first_points, seeds)).collect()):
         candidates[seed][tuple(point)] = weight
     return candidates
 

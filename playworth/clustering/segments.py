@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playworth.clustering.assignment import nearest_cluster
+from playworth.clustering.assignment import nearest_cluster, nearest_to_vector
 from playworth.clustering.fitting import Fit, fit_models
 from playworth.clustering.points import Centres, Points, held_points
 from playworth.clustering.seeding import draw_centres
@@ -41,7 +41,8 @@ def segment_users(users: DataFrame, settings: Segmentation = Segmentation()) ->
     located = with_features(users)
     with held_points(located, FEATURES) as points:
         k, fit = _chosen_fit(points, settings)
-    labelled = located.withColumn("cluster", _label(FEATURES, fit.assigned_by))
+    label = nearest_cluster(FEATURES, fit.assigned_by) if fit.assigned_by else F.lit(0)
+    labelled = located.withColumn("cluster", label)
 
     # There are at most k prices, so they can be put into the plan as constants.
     prices = cluster_prices(labelled, settings.offer).collect()
@@ -64,30 +65,14 @@ def category_mix_segments(gameplay: DataFrame, clusters: int, seed: int) -> Data
 
     With fewer different mixes than ``clusters``, everyone is in cluster 0.
     """
-    stakes = materialise(
-        gameplay.where(present("ggpass_id", "category_id") & has_stake())
-        .groupBy("ggpass_id", "category_id")
-        .agg((F.sum("bet") * 10 ** gameplay.schema["bet"].dataType.scale).alias("units"))
-    )
-    # The categories are the features, so this list is as long as one row of the result.
-    categories = sorted(name for (name,) in stakes.select("category_id").distinct().collect())
-    features = [f"share_{index}" for index in range(len(categories))]
-
-    def share(category: str) -> Column:
-        # Whole numbers convert exactly, so equal proportions give the very same doubles.
-        part = F.sum(F.when(F.col("category_id") == category, F.col("units")))
-        return F.coalesce(part.cast("double"), F.lit(0.0)) / F.sum("units").cast("double")
-
-    shares = F.array(*map(share, categories)).cast("array<double>")
-    mixes = stakes.groupBy("ggpass_id").agg(shares.alias("shares"))
-    mixes = mixes.withColumns({name: F.col("shares")[index] for index, name in enumerate(features)})
-    centres: Centres = ()
+    mixes, categories = _category_mixes(gameplay)
+    label = F.lit(0)
     if categories:
-        with held_points(mixes, features) as points:
+        with held_points(mixes, ["shares"], vector_length=categories) as points:
             start = draw_centres(points, clusters, [seed])[seed]
             if len(set(start)) == clusters:
-                centres = fit_models(points, {0: start})[0].assigned_by
-    return mixes.select("ggpass_id", "shares", _label(features, centres).alias("cluster"))
+                label = nearest_to_vector("shares", fit_models(points, {0: start})[0].assigned_by)
+    return mixes.withColumn("cluster", label)
 
 
 def segment_personas(labelled: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -157,5 +142,23 @@ def _chosen_fit(points: Points, settings: Segmentation) -> tuple[int, Fit]:
     return k, fit_models(points, draw_centres(points, k, [seed]), max_iterations=iterations)[seed]
 
 
-def _label(features: Sequence[str], centres: Centres) -> Column:
-    return nearest_cluster(features, centres) if centres else F.lit(0)
+def _category_mixes(gameplay: DataFrame) -> tuple[DataFrame, int]:
+    """Each user's ``shares``, and the number of categories. No list here is longer than that."""
+    stakes = materialise(
+        gameplay.where(present("ggpass_id", "category_id") & has_stake())
+        .groupBy("ggpass_id", "category_id")
+        .agg((F.sum("bet") * 10 ** gameplay.schema["bet"].dataType.scale).alias("units"))
+    )
+    categories = stakes.select("category_id").distinct()
+    in_order = categories.agg(F.sort_array(F.collect_list("category_id"))).scalar()
+    # Whole numbers convert exactly, so equal proportions give the very same doubles.
+    parts = F.collect_list(F.struct("category_id", F.col("units").cast("double")))
+    users = stakes.groupBy("ggpass_id").agg(
+        F.map_from_entries(parts).alias("parts"), F.sum("units").cast("double").alias("total")
+    )
+
+    def share(category: Column) -> Column:
+        return F.coalesce(F.try_element_at("parts", category), F.lit(0.0)) / F.col("total")
+
+    shares = F.transform("categories", share).alias("shares")
+    return users.withColumn("categories", in_order).select("ggpass_id", shares), categories.count()

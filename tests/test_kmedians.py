@@ -141,6 +141,15 @@ def test_a_large_audience_is_packed_and_outlives_the_loss_of_its_cache(spark):
     assert not cached()
 
 
+def test_points_in_one_array_are_drawn_and_fitted_as_those_in_columns(spark):
+    in_columns, fits = points_frame(spark, lumpy_points(300)), []
+    in_array = in_columns.selectExpr("array(x, y) AS xy")
+    for held in (held_points(in_columns, XY), held_points(in_array, ["xy"], vector_length=2)):
+        with held as points:
+            fits.append(fit_models(points, draw_centres(points, 3, [7]), max_iterations=2))
+    assert fits[0] == fits[1]
+
+
 def test_cost_never_rises_within_a_fit(spark):
     with held_points(points_frame(spark, lumpy_points(200)), XY) as held:
         path = [((0.1, 1.0), (0.2, 1.0), (0.3, 1.5))]

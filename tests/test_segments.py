@@ -153,3 +153,21 @@ def test_equal_proportions_are_one_mix(spark):
     ]
     mixes = category_mix_segments(frames(spark, {"gameplay": play})["gameplay"], clusters=3, seed=1)
     assert rows_of(mixes, "shares", "cluster") == [([0, 1], 0), *[([2 / 3, 1 / 3], 0)] * 3]
+
+
+def test_a_thousand_stray_category_codes_are_features_like_any_other(spark):
+    # The stray codes are made up for the test.
+    play = [
+        stake(player=player, bet=bet, category_id=category)
+        for player in range(1, 101)
+        for bet, category in [
+            (str(100 + player), "AB"[player % 2]),
+            *[("1", f"stray {player:03d} {code}") for code in range(10)],
+        ]
+    ]
+    mixes = category_mix_segments(frames(spark, {"gameplay": play})["gameplay"], clusters=2, seed=1)
+    shares, labels = map(np.array, zip(*rows_of(mixes, "shares", "cluster"), strict=True))
+
+    assert shares.shape == (100, 1_002) and shares.sum(axis=1) == pytest.approx(1)
+    assert len(set(zip(labels, shares[:, 0] > 0, strict=True))) == len(set(labels)) == 2
+    assert_nearest_own_median(shares, labels)
