@@ -8,6 +8,9 @@ A null text counts as empty, a row with a null ``doc_id`` is judged like any oth
 give no rows out.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playworth.llm.exact_dedup import drop_exact_duplicates
@@ -21,8 +24,10 @@ from playworth.llm.queries import (
     toxicity_chain,
 )
 from playworth.llm.simhash import drop_near_duplicates
+from playworth.llm.staged_run import run_stages
 from playworth.llm.tokenising import tokenizer_path
 from playworth.llm.toxicity import drop_toxic
+from playworth.session import job_session
 from playworth.sources.scratch import new_folder
 
 
@@ -63,11 +68,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the documents that pass all stages.
 
-    Each stage's result is written as Parquet to a new folder under ``spark.checkpoint.dir`` and
-    read back, so that a lost executor costs part of one stage at most.
+    Each stage's result is written as Parquet to a new folder under ``spark.checkpoint.dir``, and
+    read back as the next one's ``docs``.
     """
-    folder, docs = new_folder(spark, "corpus"), corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, new_folder(spark, "corpus"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate and pack a corpus, and print how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+
+    spark = job_session("corpus")
+    try:
+        run_stages(spark, STAGES, args.corpus, args.output)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{refusal}\n")
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{args.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
