@@ -5,8 +5,9 @@ neighbours, and each text is compared in full with the one before it. No hash de
 
 The sort key is a text's first bytes, then its digest, then all its bytes. Splitters need only the
 first two parts, so their sample stays small however long the texts are. They also hold the
-``doc_id``, which lets a huge group of copies span many partitions; the texts at the partitions'
-borders are then compared once more to join up such a group.
+``doc_id`` and the partition that a row came from, which lets a huge group of copies span many
+partitions even if they share one id; the texts at the partitions' borders are then compared once
+more to join up such a group.
 """
 
 import numpy as np
@@ -52,7 +53,8 @@ def equal_content_groups(rows: DataFrame) -> DataFrame:
     """Replace each row's ``content`` by a ``group`` number; ``digest`` is any hash of it."""
     head = F.substring("content", 1, _HEAD_BYTES)
     in_order = (
-        rows.repartitionByRange(head, "digest", "doc_id")
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(head, "digest", "doc_id", "origin")
         .sortWithinPartitions(head, "digest", "content")
         .select("doc_id", "text_hash", "chars", "digest", "content")
         .withColumn("row", F.monotonically_increasing_id())

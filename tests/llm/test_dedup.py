@@ -82,6 +82,17 @@ def test_equal_digests_do_not_make_texts_equal(spark, spread_out):
         assert sorted(members for _, members in groups.collect()) == [[0], [1], [2], [3], [4]]
 
 
+def test_a_row_repeated_whole_is_sorted_by_many_tasks_into_one_group(spark, spread_out):
+    rows = spark.range(4_000, numPartitions=8).select(
+        *[F.lit(7).cast("long").alias(name) for name in ("doc_id", "text_hash")],
+        F.lit(4).alias("chars"),
+        *[F.lit(b"same").alias(name) for name in ("digest", "content")],
+    )
+    tasks = F.count_distinct(F.shiftright("row", 33)).alias("tasks")
+    (group,) = equal_content_groups(rows).groupBy("group").agg(F.count("*"), tasks).collect()
+    assert group[1] == 4_000 and group.tasks >= 4
+
+
 @pytest.mark.parametrize("size", [1, 4])
 def test_fingerprints_follow_their_definition(size):
     for text in [*ODD_TEXTS, "A b", "A b c D", "a b c d e", "x y " * 9, prose(1, 2**15 + 2) + " "]:
