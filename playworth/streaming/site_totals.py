@@ -6,11 +6,14 @@ kept as Parquet (``arrivals``, by day and then batch) rather than as stream stat
 compared with the earlier arrivals of its own days alone, and adds what is new to the totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from playworth.functions.literals import small_table
 from playworth.functions.money import money_totals
-from playworth.operators.play import distinct_days
 from playworth.sources.running_totals import RunningTotals
 from playworth.sources.schemas import GAMEPLAY
 from playworth.sources.scratch import materialise
@@ -21,33 +24,69 @@ _DAY = "aggregated_at"
 _KEY = (_DAY, "site_id")
 _COUNTS = ("record_count", "repeat_rows", "late_records")
 
+# A task holds its records in memory, so a larger batch gets more tasks rather than larger ones.
+_ROWS_PER_TASK = 400_000
+
 
 def follow_site_totals(deliveries: DataFrame, folder: str, grace_days: int = 1) -> StreamJob:
     """Keep records, repeated rows, late records and money per day and site.
 
     A record is late if it was first loaded more than ``grace_days`` after the day of play.
     """
-    dated = deliveries.where(F.isnotnull(_DAY))
-    example = _sum(_first_sightings(_arrivals(dated, grace_days)))
+    spark, dated = deliveries.sparkSession, deliveries.where(F.isnotnull(_DAY))
+    example = _sum(_first_sightings(_arrivals(dated, grace_days, days=[])))
     totals, path = RunningTotals(example, f"{folder}/totals", _KEY, [_DAY]), f"{folder}/arrivals"
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = _arrivals(batch, grace_days).withColumn("batch", F.lit(number).cast("bigint"))
-        replace_partitions(arrived.hint("rebalance", _DAY), path, _DAY, "batch")
-        days = distinct_days(batch, _DAY)
-        arrivals = read_days(deliveries.sparkSession, path, arrived.schema, _DAY, days)
+        days = _day_sizes(batch)
+        records = _arrivals(batch, grace_days, days)
+        arrived = records.withColumn("batch", F.lit(number).cast("bigint"))
+        replace_partitions(arrived, path, _DAY, "batch")
+        arrivals = read_days(spark, path, arrived.schema, _DAY, [day.text for day in days])
         totals.add(_increments(arrivals, number), number)
 
     return StreamJob(folder, [Flow("totals", dated, store)], totals.read)
 
 
-def _arrivals(rows: DataFrame, grace_days: int) -> DataFrame:
-    """A batch's records with their ``copies``, and whether all timed copies were ``late``."""
+def _day_sizes(rows: DataFrame) -> list[Row]:
+    """The days of some rows, which the calendar bounds, in order and each with its ``size``."""
+    sizes = rows.groupBy(_DAY).agg(F.count("*").alias("size"))
+    number, text = F.unix_date(_DAY), F.col(_DAY).cast("string")
+    return sorted(sizes.select(number.alias("number"), text.alias("text"), "size").collect())
+
+
+def _arrivals(rows: DataFrame, grace_days: int, days: Sequence[Row]) -> DataFrame:
+    """A batch's records with their ``copies``, and whether all timed copies were ``late``.
+
+    Nearly every row is a record of its own, so grouping before the shuffle would hold all that a
+    task reads in memory and save nothing. Rows are therefore dealt out first, and grouped there.
+    """
     late = F.datediff(F.col("loaded_at").cast("date"), _DAY) > grace_days
+    digested = rows.select(*GAMEPLAY, F.xxhash64(*GAMEPLAY).alias("digest"), late.alias("late"))
+    return (
+        _dealt(digested, days)
+        .groupBy("task", *GAMEPLAY, "digest")
+        .agg(F.count("*").alias("copies"), F.bool_and("late").alias("late"))
+        .drop("task")
+    )
+
+
+def _dealt(rows: DataFrame, days: Sequence[Row]) -> DataFrame:
+    """Rows partitioned by ``task``, an even stretch of their ``days`` laid end to end.
+
+    A row's digest gives its place within its day. So copies meet in one task, a large day spans
+    several, and each task writes to few days.
+    """
+    spark = rows.sparkSession
+    *starts, total = accumulate((day.size for day in days), initial=0)
+    per_task = min(_ROWS_PER_TASK, total // spark.sparkContext.defaultParallelism + 1)
+    bounds = [(day.number, start, day.size) for day, start in zip(days, starts, strict=True)]
+    spans = small_table(spark, bounds, number="int", start="bigint", size="bigint")
+    place = F.col("start") + F.pmod("digest", "size")
     return (
-        rows.groupBy(*GAMEPLAY)
-        .agg(F.count("*").alias("copies"), F.bool_and(late).alias("late"))
-        .withColumn("digest", F.xxhash64(*GAMEPLAY))
+        rows.join(F.broadcast(spans), F.unix_date(_DAY) == F.col("number"))
+        .select(*rows.columns, (place / per_task).cast("int").alias("task"))
+        .repartitionById(total // per_task + 1, "task")
     )
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
@@ -15,7 +16,7 @@ from playworth.queries import audience, extraction, streams
 from playworth.queries.standard import SAVED_CENTRES, SCOPE
 from playworth.sources.schemas import CLAIMS, DELIVERED_GAMEPLAY, SENDS, WEEKLY_COLUMNS
 from playworth.sources.warehouse import Warehouse, stream_table, write_table
-from playworth.streaming import accounts, play
+from playworth.streaming import accounts, play, site_totals
 from playworth.streaming.mailings import follow_mailing_spend
 from playworth.streaming.scores import follow_segment_scores
 from playworth.streaming.site_totals import follow_site_totals
@@ -139,6 +140,20 @@ def test_site_totals(replay, inbox, static, folder):
     assert_matches_sql(result, streams.DAILY_SITE_TOTALS_SQL, static.root)
 
 
+def test_a_large_day_is_deduplicated_in_tasks_of_bounded_size(inbox, folder, monkeypatch):
+    monkeypatch.setattr(site_totals, "_ROWS_PER_TASK", 100, raising=False)
+    records = [stake(bet=bet, loaded_at=datetime(2025, 12, 9)) for bet in range(3000)]
+    copies = [record | {"loaded_at": datetime(2025, 12, 2)} for record in records[::10]]
+    inbox.deliver(gameplay=records)
+    inbox.deliver(gameplay=copies)
+    totals = follow_site_totals(inbox.stream("gameplay", DELIVERED_GAMEPLAY), folder).catch_up()
+
+    assert rows_of(totals) == [(date(2025, 12, 1), "SITE01", 3000, 300, 2700, 4_498_500, 3000)]
+    # Each task writes the records that it held into one file.
+    held = [pq.read_metadata(path).num_rows for path in Path(folder, "arrivals").rglob("*.parquet")]
+    assert sum(held) == 3000 and max(held) <= 200
+
+
 def test_consent(replay, inbox, static, folder):
     result = replay(["consent"], lambda: accounts.follow_consent(inbox.stream("consent"), folder))
     assert_matches_sql(result, streams.CONSENT_STATE_SQL, static.root)
