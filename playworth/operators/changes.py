@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,9 +14,14 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     """
     row = F.struct(*new.columns)
     before, after = F.col("before"), F.col("after")
-    paired = old.select(row.alias("before")).join(
-        new.select(row.alias("after")), [before[key].eqNullSafe(after[key]) for key in keys], "full"
-    )
+
+    def key_hash(side: Column) -> Column:
+        return F.hash(*[side[key].try_cast(new.schema[key].dataType) for key in keys])
+
+    # The join sorts fast only if its first column tells rows apart, which a key like a week won't.
+    match = [key_hash(before) == key_hash(after)]
+    match += [before[key].eqNullSafe(after[key]) for key in keys]
+    paired = old.select(row.alias("before")).join(new.select(row.alias("after")), match, "full")
     change = (
         F.when(before.isNull(), "inserted")
         .when(after.isNull(), "deleted")

@@ -16,10 +16,11 @@ from playworth.operators.eligibility import Tables, eligible_players, relevant_v
 from playworth.operators.joins import lookup, stack
 from playworth.operators.play import latest_rtp
 from playworth.operators.versions import History, current_versions
+from playworth.session import concurrently
 from playworth.sources import files
 from playworth.sources.keyed_table import KeyedTable
 from playworth.sources.running_totals import RunningTotals
-from playworth.sources.scratch import materialise
+from playworth.sources.scratch import materialise, shared_folder
 
 _USER_WEEK = ("game_week", "ggpass_id")
 
@@ -44,24 +45,34 @@ def refresh_weekly_table(
     game whose rate did. A delivery that was added before brings in just those other changes.
     """
     spark, state = tables["gameplay"].sparkSession, f"{folder}/_state"
+    # Steps that run side by side must not each choose a checkpoint folder.
+    shared_folder(spark)
     with _next_delivery(spark, f"{state}/deliveries", delivery, scope) as number:
-        history, weeks, delivered = _fold_in(tables["gameplay"], number, scope, state)
-        eligible = eligible_players(tables, rules)
+        (history, weeks, delivered), eligible, rates = concurrently(
+            spark,
+            lambda: _fold_in(tables["gameplay"], number, scope, state),
+            lambda: materialise(eligible_players(tables, rules)),
+            lambda: _Mirror(latest_rtp(tables["game_rtp"]), f"{state}/rates", ["game_code"]),
+        )
         reachable = materialise(weekly_kpi.reachable_nicknames(history, eligible, scope))
         players = _Mirror(reachable, f"{state}/reachable", ["played_as", "gp_id"])
-        rates = _Mirror(latest_rtp(tables["game_rtp"]), f"{state}/rates", ["game_code"])
-
-        games = rates.changed.select(F.col("game_code").alias("game_type"))
-        causes = (players.changed.select("gp_id"), games)
-        stale = [delivered, *(weeks.join(cause, cause.columns, "left_semi") for cause in causes)]
-        due = materialise(stack(stale).select(*_USER_WEEK).distinct())
-        counted = lookup(weeks, due, _USER_WEEK, "left_semi", null_safe=True)
-        rows = weekly_kpi.attributed_weeks(counted, tables["game_rtp"], reachable, scope)
+
+        # The first delivery touches every week, so only later ones have to pick theirs out.
+        due = None
+        if number != 0:
+            games = rates.changed.select(F.col("game_code").alias("game_type"))
+            causes = (players.changed.select("gp_id"), games)
+            stale = [weeks.join(cause, cause.columns, "left_semi") for cause in causes]
+            due = materialise(stack([delivered, *stale]).select(*_USER_WEEK).distinct())
+            weeks = lookup(weeks, due, _USER_WEEK, "left_semi", null_safe=True)
+        rows = weekly_kpi.attributed_weeks(weeks, tables["game_rtp"], reachable, scope)
         extract = _Mirror(rows, folder, weekly_kpi.WEEKLY_KEY, ["game_week"], within=due)
         # The causes go last, so that a refresh after a stop finds the same weeks stale.
-        for mirror in (extract, players, rates):
-            mirror.store()
+        extract.store()
+        concurrently(spark, players.store, rates.store)
 
+    if due is None:
+        return extract.table, extract.compared
     untouched = lookup(extract.table.read(), due, _USER_WEEK, "left_anti", null_safe=True)
     unchanged = untouched.withColumn("change_type", F.lit("unchanged"))
     return extract.table, stack([extract.compared, unchanged])
@@ -118,8 +129,11 @@ def _fold_in(
     )
     if number is None:
         return history.read(), weeks.read(), new_weeks.limit(0)
-    history.add(new_history, number)
-    touched = weeks.add(new_weeks, number)
+    _, touched = concurrently(
+        gameplay.sparkSession,
+        lambda: history.add(new_history, number, one_per_key=True),
+        lambda: weeks.add(new_weeks, number, one_per_key=True),
+    )
     return history.read(), weeks.read(), touched
 
 

@@ -28,6 +28,7 @@ from playworth.sources import files
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
 _USUAL_BUCKETS = 32
+_LARGE_BATCH_SHARE = 0.25
 _LAYOUT_FILE = "_layout.json"
 _LIVE_FILE = "_live.json"
 _VERSION, _DELETED, _BUCKET = "_version", "_deleted", "key_bucket"
@@ -65,6 +66,24 @@ class KeyedTable:
         _, live = self._state()
         return self._current_rows(live, live)
 
+    def is_new(self) -> bool:
+        """Whether there are no stored rows to read, not even deleted ones."""
+        _, live = self._state()
+        return not live
+
+    def is_worth_replacing(self, batch: DataFrame) -> bool:
+        """Whether a batch touches every bucket and has at least a quarter as many rows as they do.
+
+        Laying such a batch over the table would cost each reader about as much as one rewrite.
+        """
+        _, live = self._state()
+        sizes = dict(batch.groupBy(self._bucket()).count().collect())
+        if live.keys() - {f"{_BUCKET}={one}" for one in sizes}:
+            return False
+        paths = [f"{self.folder}/{name}/{bucket}" for bucket in live for name in live[bucket]]
+        stored = self.spark.read.schema(self.schema).parquet(*paths).count() if paths else 0
+        return sum(sizes.values()) >= stored * _LARGE_BATCH_SHARE
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted``, read from their buckets alone.
 
@@ -140,13 +159,14 @@ class KeyedTable:
         rows = self.spark.read.schema(stored).parquet(*[first for first, *_ in paths])
         if change_paths := [path for _, *later in paths for path in later]:
             changes = self.spark.read.schema(stored).parquet(*change_paths)
+            # Sorting is fast only if the first column tells rows apart, as the keys' hash does.
             last_changes = (
-                changes.groupBy(*self.keys)
+                changes.groupBy(F.hash(*self.keys), *self.keys)
                 .agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row"))
                 .select("row.*")
             )
-            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            rows = rows.join(changes, same_key, "left_anti").unionByName(last_changes)
+            kept = lookup(rows, changes.select(*self.keys), self.keys, "left_anti", null_safe=True)
+            rows = kept.unionByName(last_changes)
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 
     def _write(

@@ -35,21 +35,37 @@ class RunningTotals:
         """The totals so far."""
         return self._table.read().drop(_LAST_BATCH)
 
-    def add(self, increments: DataFrame, batch: int) -> DataFrame:
-        """Add a batch whose number is no lower than any before; returns the totals it touched."""
+    def add(self, increments: DataFrame, batch: int, one_per_key: bool = False) -> DataFrame:
+        """Add a batch whose number is no lower than any before; returns the totals it touched.
+
+        A small batch writes only those. A large one is merged with all stored totals in one pass
+        and replaces them, so that neither it nor later readers have to join the two. A first batch
+        whose rows are known to be ``one_per_key`` is stored as it is.
+        """
         table = self._table
+        if one_per_key and table.is_new():
+            first = increments.withColumn(_LAST_BATCH, F.lit(batch))
+            typed = [F.col(field.name).cast(field.dataType) for field in table.schema]
+            return table.replace(first.select(*typed)).drop(_LAST_BATCH)
         increments = materialise(increments)
-        stored = table.matching(increments.select(*table.keys))
+        if table.is_new() or table.is_worth_replacing(increments):
+            stored, write = table.read(), table.replace
+        else:
+            stored, write = table.matching(increments.select(*table.keys)), table.upsert
+        parts = stored.unionByName(increments, allowMissingColumns=True)
+        written = write(self._totals(parts, batch))
+        return written.where(F.col(_LAST_BATCH) == batch).drop(_LAST_BATCH)
+
+    def _totals(self, parts: DataFrame, batch: int) -> DataFrame:
+        """Merge stored totals, which name their last batch, with increments, which name none."""
         is_stored, is_replay = F.isnotnull(_LAST_BATCH), F.max(_LAST_BATCH) >= batch
 
         def merged(name: str) -> Column:
             merge, value = self._merges.get(name, F.sum), F.col(name)
             return F.when(is_replay, merge(F.when(is_stored, value))).otherwise(merge(value))
 
-        totals = (
-            stored.unionByName(increments, allowMissingColumns=True)
-            .groupBy(*table.keys)
-            .agg(*[merged(one.name).cast(one.dataType).alias(one.name) for one in self._values])
-            .withColumn(_LAST_BATCH, F.lit(batch).cast("bigint"))
+        last_batch = F.when(F.bool_and(is_stored), F.max(_LAST_BATCH)).otherwise(batch)
+        return parts.groupBy(*self._table.keys).agg(
+            *[merged(one.name).cast(one.dataType).alias(one.name) for one in self._values],
+            last_batch.alias(_LAST_BATCH),
         )
-        return table.upsert(totals).drop(_LAST_BATCH)

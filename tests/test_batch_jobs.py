@@ -188,6 +188,22 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(weekly_kpi(after, SCOPE))
 
 
+def test_a_large_delivery_leaves_totals_that_need_no_merging(spark, tmp_path):
+    early = [stake(player=player) for player in range(1, 81)]
+    late = [stake("2025-12-02", player=player) for player in range(1, 61)]
+    tables = frames(spark, {**contactable(*range(1, 81)), "game_rtp": [], "gameplay": early})
+    _, first = refresh_weekly_table(tables, "early", SCOPE, str(tmp_path))
+    assert rows_of(first, "bet", "change_type") == [(100, "inserted")] * 80
+
+    tables |= frames(spark, {"gameplay": late})
+    _, changes = refresh_weekly_table(tables, "late", SCOPE, str(tmp_path))
+    expected = [(100, 1, "unchanged")] * 20 + [(200, 2, "updated")] * 60
+    assert rows_of(changes, "bet", "days_played", "change_type") == expected
+    assert spark.read.parquet(f"{tmp_path}/*-changes").count() == 60
+    for totals in ("history", "weeks"):
+        assert not list(tmp_path.glob(f"_state/{totals}/*-changes"))
+
+
 def test_refreshes_follow_new_rates_and_accounts_and_survive_a_stop(spark, tmp_path, monkeypatch):
     old, new, folder = awkward_tables(seed=2), awkward_tables(seed=1), str(tmp_path)
     first = frames(spark, old | {"gameplay": new["gameplay"][40:]})

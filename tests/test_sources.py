@@ -198,6 +198,22 @@ def test_running_totals_take_each_batch_once(spark, tmp_path):
     assert rows_of(totals.read()) == [("a", 11), ("b", None), (None, 22)]
 
 
+def test_a_large_batch_rewrites_running_totals_and_a_small_one_only_its_rows(spark, tmp_path):
+    totals = RunningTotals(batch(spark, {}), str(tmp_path), ["key"])
+    keys = [None, *map(str, range(399))]
+    totals.add(batch(spark, dict.fromkeys(keys, 1)), 0)
+    half = batch(spark, dict.fromkeys(keys[:200], 5))
+    for _ in range(2):
+        touched = totals.add(half.union(half), 1)
+        assert_same_rows(touched.collect(), [(key, 11) for key in keys[:200]])
+    assert len({Path(path).parent.parent for path in totals.read().inputFiles()}) == 1
+
+    assert rows_of(totals.add(batch(spark, {"398": 2}), 2)) == [("398", 3)]
+    assert spark.read.parquet(f"{tmp_path}/*-changes").count() == 1
+    expected = dict.fromkeys(keys, 1) | dict.fromkeys(keys[:200], 11) | {"398": 3}
+    assert_same_rows(totals.read().collect(), expected.items())
+
+
 def test_a_stopped_upsert_leaves_the_previous_state(spark, table, tmp_path):
     table.upsert(batch(spark, {"a": 1}))
     table.upsert(batch(spark, {"a": 2, "b": 2}))
